@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -40,11 +41,6 @@ def quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def sql_text(text: str) -> str:
-    """A SQL constant for text that comes from data; as hex it cannot be taken for syntax."""
-    return f"CAST(X'{text.encode('utf-8').hex()}' AS string)"
-
-
 def text_array(texts: Sequence[str]) -> Column:
-    """A constant array, built as one expression because there may be thousands of items."""
-    return F.expr(f"CAST(array({', '.join(map(sql_text, texts))}) AS array<string>)")
+    """A constant array, sent to Spark as one value because there may be thousands of items."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

@@ -14,10 +14,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from gradeloom.functions.text import quoted_name, sql_text, text_array
+from gradeloom.functions.text import quoted_name, text_array
 
 NO_LABEL = ""
 BEFORE_ALL_LOADS = -(2**63)
@@ -61,10 +62,9 @@ def upsert_load(
     ascending order, by a single aggregation. A null value leaves the cell as it was unless
     ``null_clears``. The result keeps ``load_no``, the last load that addressed each cell.
     """
-    stored = existing.withColumn("load_no", F.lit(BEFORE_ALL_LOADS))
     writes = F.col("load_no") if null_clears else F.when(F.isnotnull(value), F.col("load_no"))
     return (
-        stored.unionByName(incoming.select(*stored.columns))
+        _stack(existing, incoming)
         .groupBy(*key, "label")
         .agg(
             F.max_by(value, writes).alias(value),
@@ -74,6 +74,34 @@ def upsert_load(
     )
 
 
+def load_effects(existing: DataFrame, incoming: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """What each load of an ``upsert_load`` does to the table as the loads before it left it.
+
+    Per ``load_no``: ``rows_written``, ``rows_added``, ``cells_added`` and ``sum_added``.
+    """
+    addressed = existing.join(incoming, list(key), "left_semi")
+    earlier = Window.partitionBy(*key, "label").orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
+    new, old = F.col(value).cast("double"), F.col("old")
+    return (
+        _stack(addressed, incoming)
+        .withColumn("old", F.last(new, ignorenulls=True).over(earlier))
+        .groupBy(*key, "load_no")
+        .agg(
+            F.count_if(F.isnotnull(new) & F.isnull(old)).alias("cells_added"),
+            F.sum(F.zeroifnull(new - F.zeroifnull(old))).alias("sum_added"),
+        )
+        .withColumn("first_load", F.min("load_no").over(Window.partitionBy(*key)))
+        .where(F.col("load_no") != BEFORE_ALL_LOADS)
+        .groupBy("load_no")
+        .agg(
+            F.count("*").alias("rows_written"),
+            F.count_if(F.col("load_no") == F.col("first_load")).alias("rows_added"),
+            F.sum("cells_added").alias("cells_added"),
+            F.sum("sum_added").alias("sum_added"),
+        )
+    )
+
+
 def pack_cells(cells: DataFrame, key: Sequence[str], value: str, **totals: Column) -> DataFrame:
     """Cells, one per key and label, to sparse rows; ``totals`` are further per-row aggregates."""
     entry = F.when(F.isnotnull(value) & F.isnotnull("label"), F.struct("label", value))
@@ -96,15 +124,16 @@ def widen_cells(
     Other labels lose their cells but not their rows. With ``sort_by``, an ordering of ``key``, the
     rows come out sorted in key ranges of even size, so a hot leading key spans many tasks.
     """
-    position = F.array_position(text_array(labels), F.col("label")).cast("int")
-    numbered = cells.withColumn("label", F.nullif(position, F.lit(0)))
     if sort_by:
-        rows = pack_cells(numbered.repartitionByRange(*sort_by), key, value, **totals)
+        rows = pack_cells(cells.repartitionByRange(*sort_by), key, value, **totals)
         rows = rows.sortWithinPartitions(*sort_by)
     else:
-        rows = pack_cells(numbered, key, value, **totals)
-    columns = [f"cells[{number}] AS cell_{number}" for number in range(1, len(labels) + 1)]
-    return rows.selectExpr(*key, *totals, *columns).toDF(*key, *totals, *labels)
+        rows = pack_cells(cells, key, value, **totals)
+    # The cast places just the cells that a row has, where a lookup per label would search the map
+    # hundreds of times for each row.
+    kind = cells.schema[value].dataType
+    record = F.to_variant_object("cells").cast(StructType([StructField(label, kind) for label in labels]))
+    return rows.withColumn("cells", record).select(*key, *totals, "cells.*")
 
 
 def pivot_wide(
@@ -130,26 +159,27 @@ def pivot_wide(
     return widen_cells(cells, index, value, labels)
 
 
-def sparse_cells(wide: DataFrame, key: Sequence[str], value_type: str = "float") -> DataFrame:
+def sparse_cells(wide: DataFrame, key: Sequence[str]) -> DataFrame:
     """Wide rows to sparse rows; every column outside ``key`` is a label."""
-    names, entries = list(wide.columns), []
-    for number, label in enumerate(wide.columns):
-        if label not in key:
-            cell = names[number] = f"cell_{number}"
-            entry = f"named_struct('label', {sql_text(label)}, 'value', {cell})"
-            entries.append(f"if({cell} IS NULL, array(), array({entry}))")
-    nothing = f"CAST(array() AS array<struct<label: string, value: {value_type}>>)"
-    filled = f"map_from_entries(concat({', '.join([nothing, *entries])})) AS cells"
-    return wide.toDF(*names).selectExpr(*key, filled)
+    labels, values = _labels_of(wide, key), F.col("values")
+    filled = F.filter(F.sequence(F.lit(0), F.size(values)), lambda at: F.isnotnull(F.get(values, at)))
+    cells = F.map_from_entries(F.transform(filled, lambda at: F.struct(labels[at], values[at])))
+    return _values_as_array(wide, key).select(*key, cells.alias("cells"))
 
 
 def unpivot_cells(wide: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Wide rows to their non-null cells; a row without any appears once, with ``NO_LABEL``.
 
-    Spark's ``unpivot`` would first make a row of every null as well, which is most of the table.
+    This compiles to one short loop. Spark's ``unpivot`` generates code per column and is far slower.
     """
-    cells = sparse_cells(wide, key).select(*key, F.explode_outer("cells").alias("label", value))
-    return cells.withColumn("label", F.coalesce("label", F.lit(NO_LABEL)))
+    label = F.when(F.isnotnull(value), _labels_of(wide, key)[F.col("position")]).otherwise(NO_LABEL)
+    return (
+        _values_as_array(wide, key)
+        .withColumn("is_empty", F.isnull(F.array_max("values")))
+        .select(*key, "is_empty", F.posexplode("values").alias("position", value))
+        .where(F.isnotnull(value) | (F.col("is_empty") & (F.col("position") == 0)))
+        .select(*key, label.alias("label"), value)
+    )
 
 
 def sparse_avg(
@@ -167,13 +197,30 @@ def sparse_avg(
 
 def cell_totals(wide: DataFrame, key: Sequence[str], *by: Column | str) -> DataFrame:
     """``row_count``, ``cell_count`` and ``value_sum`` of wide rows, overall or per ``by``."""
-    row_sum = F.aggregate(F.map_values("cells"), F.lit(0.0), lambda so_far, cell: so_far + cell)
+    starts_row = F.col("position") == 0
     return (
-        sparse_cells(wide, key)
+        _values_as_array(wide, key)
+        .select(*key, F.posexplode("values").alias("position", "value"))
+        .where(F.isnotnull("value") | starts_row)
         .groupBy(*by)
         .agg(
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(F.size("cells")), F.lit(0)).alias("cell_count"),
-            F.coalesce(F.sum(row_sum), F.lit(0.0)).alias("value_sum"),
+            F.count_if(starts_row).alias("row_count"),
+            F.count("value").alias("cell_count"),
+            F.coalesce(F.sum("value"), F.lit(0.0)).alias("value_sum"),
         )
     )
+
+
+def _stack(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    stored = existing.withColumn("load_no", F.lit(BEFORE_ALL_LOADS))
+    return stored.unionByName(incoming.select(*stored.columns))
+
+
+def _labels_of(wide: DataFrame, key: Sequence[str]) -> Column:
+    return text_array([name for name in wide.columns if name not in key])
+
+
+def _values_as_array(wide: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The key and ``values``: the other columns in order, then a null so that it is never empty."""
+    others = f"* EXCEPT ({', '.join(key)})"
+    return wide.selectExpr(*key, f"array({others}, CAST(NULL AS float)) AS values")

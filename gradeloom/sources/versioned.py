@@ -146,6 +146,11 @@ class VersionedTable:
         )
         self._commit(df.schema, [part for part in earlier if part.holds_any(None)] + added, notes)
 
+    def annotate(self, **notes: Any) -> None:
+        """Add notes to the current content. Notes last until the next write, which brings its own."""
+        version = self.current()
+        self._commit(StructType.fromJson(version.schema), version.parts, version.notes | notes)
+
     def _parts(self) -> list[Part]:
         version = self.current()
         return version.parts if version else []
@@ -156,7 +161,8 @@ class VersionedTable:
     def _scan(self, parts: list[Part], schema: StructType, skip: Sequence[int] = ()) -> DataFrame:
         folders = [self._folder(part.folder) for part in parts]
         rows = self.spark.read.load(folders, self._format, schema, **self._options)
-        if self._partition_by:
+        if rows.columns != schema.names:
+            # Spark moves partition columns to the end.
             rows = rows.to(schema.toNullable())
         return rows.where(~self._slice_by.isin(list(skip))) if skip else rows
 
@@ -168,8 +174,8 @@ class VersionedTable:
         return name
 
     def _commit(self, schema: StructType, parts: list[Part], notes: dict[str, Any]) -> None:
-        earlier = self.current() or Version(0, {}, [], {})
-        version = Version(earlier.number + 1, schema.jsonValue(), parts, {**earlier.notes, **notes})
+        earlier = self.current()
+        version = Version(earlier.number + 1 if earlier else 1, schema.jsonValue(), parts, notes)
         (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
 
 

@@ -6,10 +6,10 @@ course label, in folders by partition key and sorted by clustering key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Literal
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import FloatType, IntegerType, StructType
 
 from gradeloom.functions.dates import TERM, term_index
 from gradeloom.functions.ordering import hash_bucket
-from gradeloom.operators.cells import merge_by_key, unpivot_cells, upsert_load, widen_cells
+from gradeloom.operators.cells import load_effects, merge_by_key, unpivot_cells, upsert_load, widen_cells
 from gradeloom.operators.relational import cast_keys, union_all
 from gradeloom.runtime import run_concurrently
 from gradeloom.sources.schemas import WIDE_KEY, ddl
@@ -125,7 +125,7 @@ class WideTable:
     def truncate_reload(self, cells: DataFrame, labels: Sequence[str]) -> None:
         """Replace all rows and columns."""
         self.create(labels)
-        self.store.replace(self._rows(self._on_own_key(cells), labels))
+        self.store.replace(self._rows(self._on_own_key(cells), labels), buckets=self._bucket_count())
 
     def upsert(
         self,
@@ -133,8 +133,9 @@ class WideTable:
         labels: Sequence[str],
         terms: Sequence[int] | None = None,
         null_clears: bool = False,
-    ) -> Sequence[int]:
-        """Write cells over the stored ones, adding rows and columns, and return the terms touched.
+        **notes: Any,
+    ) -> None:
+        """Write cells over the stored ones, adding rows and columns as needed.
 
         Several loads, told apart by ``load_no``, take effect in that order but cost one rewrite.
         A caller that knows the ``terms`` of the cells saves the pass that finds them.
@@ -142,20 +143,28 @@ class WideTable:
         self.create(labels)
         terms = self.store.slices_of(cells) if terms is None else terms
         key, carried = self.layout.key, self.layout.carried
-        incoming = self._on_own_key(cells)
-        merged = upsert_load(self.cells(terms), incoming, key, "grade", carried, null_clears)
-        self.store.replace_slices(self._rows(merged, {*self.labels(), *labels}), terms)
-        return terms
+        merged = upsert_load(self.cells(terms), self._on_own_key(cells), key, "grade", carried, null_clears)
+        self._write_terms(merged, labels, terms, **notes)
+
+    def preview_upsert(self, cells: DataFrame, terms: Sequence[int]) -> DataFrame:
+        """The ``load_effects`` that an upsert of the same cells would have."""
+        return load_effects(self.cells(terms), self._on_own_key(cells), self.layout.key, "grade")
 
     def replace_terms(self, cells: DataFrame, labels: Sequence[str], terms: Sequence[int]) -> None:
         """Make ``cells`` the whole content of ``terms``."""
         self.create(labels)
-        rows = self._rows(self._on_own_key(cells), {*self.labels(), *labels})
-        self.store.replace_slices(rows, terms)
+        self._write_terms(self._on_own_key(cells), labels, terms)
 
     def compact(self) -> None:
         """Rewrite a table that upserts have spread over several writes as one sorted folder."""
-        self.truncate_reload(self.cells(), self.labels())
+        cells = self.cells().withColumn("load_no", F.lit(0))
+        self.store.replace(self._rows(cells, self.labels()), **self.store.notes())
+
+    def _write_terms(
+        self, cells: DataFrame, labels: Sequence[str], terms: Sequence[int], **notes: Any
+    ) -> None:
+        rows = self._rows(cells, {*self.labels(), *labels})
+        self.store.replace_slices(rows, terms, buckets=self._bucket_count(), **notes)
 
     def _bucket_count(self) -> int:
         return self.store.notes()["buckets"]
@@ -167,7 +176,7 @@ class WideTable:
             return cells
         return merge_by_key(cells, [*self.layout.key, "load_no"], "grade", self.layout.carried)
 
-    def _rows(self, cells: DataFrame, labels: Sequence[str] | set[str]) -> DataFrame:
+    def _rows(self, cells: DataFrame, labels: Iterable[str]) -> DataFrame:
         layout = self.layout
         cells = cast_keys(cells, WIDE_KEY)
         if layout.hashed:
