@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ LABEL_PREFIX = "grades_"
 
 def sanitize_identifier(text: Column | str) -> Column:
     """Text as a wide-column store spells an unquoted name: lower case, with ``_`` for ``-``."""
-    return F.lower(F.replace(text, F.lit("-"), F.lit("_")))
+    # The first call of lower() makes each JVM build Unicode case tables for seconds; codes rarely need it.
+    is_ascii = F.length(text) == F.octet_length(text)
+    folded = F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
+    return F.replace(folded, F.lit("-"), F.lit("_"))
 
 
 def course_label(course_id: str = "course_id", sia_code: str = "sia_code") -> Column:

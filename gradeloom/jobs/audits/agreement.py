@@ -18,7 +18,7 @@ def reconcile_documents_with_wide(spark: SparkSession, source: Source) -> DataFr
     the first attempt and is compared with the best grade among the wide rows.
     """
     warehouse = open_warehouse(spark, source)
-    documents = of_known_owners(first_records(warehouse, "grade"), warehouse).select(
+    documents = of_known_owners(first_records(warehouse), warehouse).select(
         *DOCUMENT_KEY, F.col("grade").alias("document_grade"), F.lit(True).alias("has_document")
     )
     wide = (

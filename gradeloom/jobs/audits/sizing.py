@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gradeloom.functions.grades import total
 from gradeloom.functions.records import make_record, record_to_json
 from gradeloom.functions.text import text_array
-from gradeloom.plans.documents import first_records, record_count, student_documents
+from gradeloom.plans.documents import OWNER_KEY, dates_as_text, documented_students, first_records
 from gradeloom.plans.wide_grades import loadable_facts
-from gradeloom.sources.schemas import STUDENT_DOCUMENT
-from gradeloom.sources.warehouse import Source, open_warehouse
+from gradeloom.sources.schemas import GRADE_RECORD, HISTORY_RECORD, STUDENT_DOCUMENT, Fields, is_list
+from gradeloom.sources.warehouse import Source, Warehouse, open_warehouse
 from gradeloom.sources.wide_tables import BY_STUDENT, LAYOUTS, Layout
 
 SHARD_KEY_CANDIDATES = (
@@ -69,7 +69,7 @@ def shard_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rate the id fields of the flat grade documents as shard keys: values, nulls, hottest value."""
     warehouse = open_warehouse(spark, source)
     counts = (
-        first_records(warehouse, "group_id", "professor_id")
+        first_records(warehouse)
         .join(warehouse.students, "student_id", "left_semi")
         .join(warehouse.histories, "academic_history_id")
         .unpivot([], list(SHARD_KEY_CANDIDATES), "field_name", "value")
@@ -88,17 +88,40 @@ def shard_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     return fields.join(profile, "field_name", "left").fillna(0, ["distinct_values", "null_documents"])
 
 
+def student_document_sizes(warehouse: Warehouse) -> DataFrame:
+    """The ``size_bytes`` and ``grade_records`` of each nested student document.
+
+    Sizes are added up from those of the parts, so a document too large to build can be measured.
+    """
+
+    def own_bytes(fields: Fields) -> Column:
+        values = (F.array().alias(name) if is_list(kind) else name for name, kind in fields.items())
+        return F.octet_length(record_to_json(make_record(*values))).cast("long")
+
+    def with_commas(item_bytes: Column) -> Column:
+        return (F.sum(item_bytes + 1) - 1).alias("list_bytes")
+
+    return (
+        first_records(warehouse)
+        .groupBy(*OWNER_KEY)
+        .agg(with_commas(own_bytes(GRADE_RECORD)), F.count("*").alias("grade_records"))
+        .join(dates_as_text(warehouse.histories), "academic_history_id")
+        .groupBy("student_id")
+        .agg(
+            with_commas(own_bytes(HISTORY_RECORD) + F.col("list_bytes")),
+            F.sum("grade_records").alias("grade_records"),
+        )
+        .join(documented_students(warehouse), "student_id")
+        .withColumn("size_bytes", own_bytes(STUDENT_DOCUMENT) + F.col("list_bytes"))
+        .select("student_id", "size_bytes", "grade_records")
+    )
+
+
 def largest_student_documents(spark: SparkSession, source: Source, top: int = 100) -> DataFrame:
     """Rank the largest nested student documents by their size as compact UTF-8 JSON."""
-    size = F.octet_length(record_to_json(make_record(*STUDENT_DOCUMENT)))
     largest_first = [F.desc("size_bytes"), F.asc("student_id")]
     return (
-        student_documents(open_warehouse(spark, source))
-        .select(
-            "student_id",
-            size.cast("long").alias("size_bytes"),
-            record_count().cast("long").alias("grade_records"),
-        )
+        student_document_sizes(open_warehouse(spark, source))
         .orderBy(*largest_first)
         .limit(top)
         .withColumn("size_rank", F.row_number().over(Window.orderBy(*largest_first)))

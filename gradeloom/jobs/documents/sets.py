@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.functions.records import record_to_json
-from gradeloom.runtime import output_folder
 from gradeloom.plans.documents import DOCUMENT_KEY
+from gradeloom.runtime import output_folder
 from gradeloom.sources import schemas
 from gradeloom.sources.jsonl import document_set, scan_documents, write_jsonl
 
@@ -44,7 +44,7 @@ class DocumentSet:
 
 
 def lists_as_text(documents: DataFrame) -> DataFrame:
-    lists = [name for name, kind in documents.dtypes if kind.startswith("array")]
+    lists = [name for name, kind in documents.dtypes if schemas.is_list(kind)]
     return documents.withColumns({name: record_to_json(name) for name in lists})
 
 

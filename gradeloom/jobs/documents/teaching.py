@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM
 from gradeloom.jobs.documents.sets import DocumentSet
-from gradeloom.operators.nesting import Level, nest_children, nest_levels
+from gradeloom.operators.nesting import MAX_DOCUMENT_RECORDS, Level, nest_children, nest_within_limit
 from gradeloom.operators.numbering import paginate
 from gradeloom.plans.documents import OWNER_KEY, first_records, of_known_owners
 from gradeloom.plans.star import with_term_and_group
@@ -51,7 +51,7 @@ def group_roster_documents(
     A mass group is numbered across many tasks, and no task gathers more than one page in a list.
     """
     warehouse = open_warehouse(spark, source)
-    records = of_known_owners(first_records(warehouse, "group_id", "grade", "approved"), warehouse)
+    records = of_known_owners(first_records(warehouse), warehouse).select(*GROUP_KEY, *ROSTER_ENTRY)
     paged = paginate(materialize(records), GROUP_KEY, OWNER_KEY, page_size)
     roster = Level([*ROSTER_PAGES.key, "page_count"], "roster", list(ROSTER_ENTRY), OWNER_KEY)
     pages = nest_children(paged, roster).withColumn("entries", F.size("roster"))
@@ -59,9 +59,12 @@ def group_roster_documents(
 
 
 def professor_teaching_documents(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, max_records: int = MAX_DOCUMENT_RECORDS
 ) -> DataFrame:
-    """Export one document per professor: the terms taught, and each group's students and passes."""
+    """Export one document per professor: the terms taught, and each group's students and passes.
+
+    A record of more than ``max_records`` groups continues in further documents.
+    """
     warehouse = open_warehouse(spark, source)
     taught = ["professor_id", *TERM, *GROUP_KEY]
     facts = warehouse.facts_for("student_id", *GROUP_KEY)
@@ -76,12 +79,10 @@ def professor_teaching_documents(
             F.count_if(F.col("approved") & F.isnotnull("student_id")).alias("passed"),
         )
     )
-    terms = nest_levels(
-        groups,
-        [
-            Level(["professor_id", *TERM], "groups", list(TAUGHT_GROUP), GROUP_KEY),
-            Level(["professor_id"], "terms", list(TAUGHT_TERM), TERM),
-        ],
-    )
+    levels = [
+        Level(["professor_id", *TERM], "groups", list(TAUGHT_GROUP), GROUP_KEY),
+        Level(["professor_id"], "terms", list(TAUGHT_TERM), TERM),
+    ]
+    terms = nest_within_limit(groups, levels, max_records, drawn_from=warehouse.facts)
     everyone = warehouse.professors.join(terms, "professor_id", "left")
     return TEACHING_RECORDS.export(everyone.withColumn("terms", F.coalesce("terms", F.array())), output)

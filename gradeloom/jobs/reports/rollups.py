@@ -49,7 +49,7 @@ def pass_rates_by_demographics(spark: SparkSession, source: Source) -> DataFrame
 
     warehouse = open_warehouse(spark, source)
     return (
-        first_records(warehouse, "grade", "approved")
+        first_records(warehouse)
         .join(warehouse.histories, "academic_history_id", "left_semi")
         .groupBy("student_id")
         .agg(*outcome_sums())

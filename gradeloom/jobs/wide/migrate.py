@@ -129,7 +129,7 @@ def publish_wide_tables(
     if catalog:
         sink = CassandraSink(catalog, keyspace, replication_factor)
     else:
-        sink = FolderSink(f"{namespace}/published")
+        sink = FolderSink(f"{namespace}/published", omit_nulls=True)
     deliveries = [
         partial(publish, sink, layout.name, table.scan(), layout.partition_key, layout.clustering_key)
         for layout, table in zip(LAYOUTS, loaded_tables(warehouse, namespace, *LAYOUTS))

@@ -16,12 +16,14 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType
 
 from gradeloom.functions.text import quoted_name, text_array
 
 NO_LABEL = ""
 BEFORE_ALL_LOADS = -(2**63)
+# Up to this many labels, one aggregate per label is cheaper than gathering and placing the cells.
+FEW_LABELS = 24
 
 
 def merge_by_key(
@@ -49,14 +51,14 @@ def merge_by_key(
 
 
 def upsert_load(
-    existing: DataFrame,
+    existing: DataFrame | None,
     incoming: DataFrame,
     key: Sequence[str],
     value: str,
     carry: Sequence[str] = (),
     null_clears: bool = False,
 ) -> DataFrame:
-    """Write loads over existing cells: written cells replace old ones and all others survive.
+    """Write loads over existing cells, if any: written cells replace old ones and all others survive.
 
     ``incoming`` has one cell per key, label and ``load_no``. Any number of loads are applied, in
     ascending order, by a single aggregation. A null value leaves the cell as it was unless
@@ -74,16 +76,20 @@ def upsert_load(
     )
 
 
-def load_effects(existing: DataFrame, incoming: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+def load_effects(
+    existing: DataFrame | None, incoming: DataFrame, key: Sequence[str], value: str
+) -> DataFrame:
     """What each load of an ``upsert_load`` does to the table as the loads before it left it.
 
-    Per ``load_no``: ``rows_written``, ``rows_added``, ``cells_added`` and ``sum_added``.
+    Per ``load_no``: ``rows_written``, ``rows_added``, ``cells_added`` and ``sum_added``. A key brings
+    its task at most one cell per label and load.
     """
-    addressed = existing.join(incoming, list(key), "left_semi")
+    addressed = None if existing is None else existing.join(incoming, list(key), "left_semi")
     earlier = Window.partitionBy(*key, "label").orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
     new, old = F.col(value).cast("double"), F.col("old")
     return (
         _stack(addressed, incoming)
+        .repartition(*key)
         .withColumn("old", F.last(new, ignorenulls=True).over(earlier))
         .groupBy(*key, "load_no")
         .agg(
@@ -121,19 +127,33 @@ def widen_cells(
 ) -> DataFrame:
     """Cells, one per key and label, to wide rows with a column for each of ``labels``.
 
-    Other labels lose their cells but not their rows. With ``sort_by``, an ordering of ``key``, the
-    rows come out sorted in key ranges of even size, so a hot leading key spans many tasks.
+    Other labels lose their cells but not their rows. ``totals`` are further per-row aggregates.
+    With ``sort_by``, an ordering of ``key``, the rows come out sorted in key ranges of even size, so
+    a hot leading key spans many tasks. One sort both gathers the rows and orders them.
     """
+    position = F.array_position(text_array(labels), F.col("label")).cast("int")
+    placed = cells.withColumn("position", position)
+    if sort_by:
+        placed = placed.repartitionByRange(*sort_by)
+    in_order = Window.partitionBy(*(sort_by or key)).orderBy("position")
+    whole_row = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entry = F.when(F.isnotnull(value) & (F.col("position") > 0), F.struct("position", value))
+    rows = placed.select(
+        *key,
+        *(aggregate.over(whole_row).alias(name) for name, aggregate in totals.items()),
+        F.collect_list(entry).over(whole_row).alias("entries"),
+        F.row_number().over(in_order).alias("cell_no"),
+    ).where(F.col("cell_no") == 1)
     if sort_by:
-        rows = pack_cells(cells.repartitionByRange(*sort_by), key, value, **totals)
         rows = rows.sortWithinPartitions(*sort_by)
-    else:
-        rows = pack_cells(cells, key, value, **totals)
-    # The cast places just the cells that a row has, where a lookup per label would search the map
-    # hundreds of times for each row.
-    kind = cells.schema[value].dataType
-    record = F.to_variant_object("cells").cast(StructType([StructField(label, kind) for label in labels]))
-    return rows.withColumn("cells", record).select(*key, *totals, "cells.*")
+
+    # Inserting beyond the end pads with nulls, so the work is per filled cell and not per label.
+    no_values = F.array().cast(ArrayType(cells.schema[value].dataType))
+    values = F.aggregate(
+        "entries", no_values, lambda so_far, cell: F.array_insert(so_far, cell["position"], cell[value])
+    )
+    columns = (f"get(values, {at})" for at in range(len(labels)))
+    return rows.withColumn("values", values).selectExpr(*key, *totals, *columns).toDF(*key, *totals, *labels)
 
 
 def pivot_wide(
@@ -150,6 +170,9 @@ def pivot_wide(
     """
     if on_duplicate not in ("error", "max"):
         raise ValueError(f"on_duplicate must be 'error' or 'max', not {on_duplicate!r}")
+    if on_duplicate == "max" and 0 < len(labels) <= FEW_LABELS:
+        greatest = (F.max(F.when(F.col(column) == label, F.col(value))).alias(label) for label in labels)
+        return df.groupBy(*index).agg(*greatest)
     long_rows = df.select(*index, F.col(column).alias("label"), value)
     cells = merge_by_key(long_rows, index, value, claims=F.count("*"))
     if on_duplicate == "error":
@@ -211,7 +234,9 @@ def cell_totals(wide: DataFrame, key: Sequence[str], *by: Column | str) -> DataF
     )
 
 
-def _stack(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def _stack(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    if existing is None:
+        return incoming
     stored = existing.withColumn("load_no", F.lit(BEFORE_ALL_LOADS))
     return stored.unionByName(incoming.select(*stored.columns))
 

@@ -1,36 +1,32 @@
 """Choosing one row per key.
 
-These are aggregations rather than windows: every map task reduces a key to one candidate before
-the shuffle, so a key with a third of all rows costs no more than any other.
+Every map task reduces a key to one candidate before the shuffle, so a key with a third of all rows
+costs no more than any other. Spark does that for aggregates, and for a window of which only the
+first row is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.functions.ordering import nulls_last_key
+
+def dedup_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Per key, the whole first row by ``order_by`` (ascending, nulls last)."""
+    in_order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order_by))
+    return df.withColumn("turn", F.row_number().over(in_order)).where(F.col("turn") == 1).drop("turn")
 
 
 def group_header(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Per key, ``columns`` as they stand in its first row (ascending, nulls last), even if null."""
-    first = F.min_by(F.struct(*columns), nulls_last_key(order_by))
-    return df.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
-
+    return dedup_first(df, keys, order_by).select(*keys, *columns)
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Per key, the whole first row by ``order_by`` (ascending, nulls last)."""
-    others = [name for name in df.columns if name not in keys]
-    return group_header(df, keys, others, order_by).select(*df.columns)
 
-
-def dedup_last(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column
-) -> DataFrame:
+def dedup_last(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """Per key, the whole last row by ``order_by`` (ascending, nulls first).
 
     ``totals`` are aggregates over all of the key's rows; they replace columns of the same name.

@@ -3,50 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.records import make_record
+from gradeloom.operators.numbering import paginate
+from gradeloom.runtime import materialize
+
+# Most of a gigabyte of JSON. Spark cannot hold a value of more than two.
+MAX_DOCUMENT_RECORDS = 5_000_000
 
 
 @dataclass(frozen=True)
 class Level:
     """One list of a document: per ``keys``, a list ``name`` of ``fields`` sorted by ``order_by``.
 
-    ``header`` holds the parent's attributes, one row for each value of the keys that it has. It is
-    joined after the children are gathered, so its text is never copied to them or shuffled with
-    them. A parent without a header row is left out.
+    ``header`` names the parent's attributes, which must be equal in all rows of one key.
     """
 
     keys: Sequence[str]
     name: str
     fields: Sequence[str]
     order_by: Sequence[str]
-    header: DataFrame | None = None
+    header: Sequence[str] = ()
 
 
 def nest_children(df: DataFrame, level: Level) -> DataFrame:
-    """One row per parent with its list of children.
-
-    A list is one value and must fit in memory. Where nothing bounds it, number the children with
-    ``paginate`` first and make the page part of the keys.
-    """
+    """One row per parent with its list of children, where something bounds their number."""
     sortable = make_record(*level.order_by, record=make_record(*level.fields))
     children = F.sort_array(F.collect_list(sortable)).getField("record")
-    parents = df.groupBy(*level.keys).agg(children.alias(level.name))
-    if level.header is None:
-        return parents
-    shared = [name for name in level.keys if name in level.header.columns]
-    attributes = [name for name in level.header.columns if name not in shared]
-    return parents.join(level.header, shared).select(*level.keys, *attributes, level.name)
+    return df.groupBy(*level.keys, *level.header).agg(children.alias(level.name))
 
 
 def nest_levels(df: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Nest several levels, innermost first; each may list what the one before it produced."""
-    return reduce(nest_children, levels, df)
+    """Nest several levels in one shuffle, innermost first; each may list what the one before made."""
+    return reduce(nest_children, levels, df.repartition(*levels[-1].keys))
+
+
+def nest_within_limit(
+    df: DataFrame, levels: Sequence[Level], max_records: int, drawn_from: DataFrame | None = None
+) -> DataFrame:
+    """As ``nest_levels``, where nothing bounds the number of a parent's rows.
+
+    A parent with more than ``max_records`` continues in further rows with the same keys. Each has
+    the next stretch of the list and is built by a task of its own, so no record is left out and
+    no task gathers more than the limit. If ``df`` is costly, name a table that it is ``drawn_from``,
+    with at least as many rows for each parent: counting that is enough to rule such parents out.
+    """
+    parent = levels[-1].keys
+    sizes = (df if drawn_from is None else drawn_from).groupBy(*parent).count()
+    if sizes.where(F.col("count") > max_records).isEmpty():
+        return nest_levels(df, levels)
+    document_order = [name for level in reversed(levels) for name in level.order_by]
+    pages = paginate(materialize(df), parent, document_order, max_records)
+    by_page = [replace(level, keys=[*level.keys, "page_no"]) for level in levels]
+    return nest_levels(pages, by_page).drop("page_no")
 
 
 def unnest_children(df: DataFrame, name: str, position: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import date_to_string
 from gradeloom.operators.dedup import dedup_first, dedup_last, group_header
-from gradeloom.operators.nesting import Level, nest_children, nest_levels
+from gradeloom.operators.nesting import MAX_DOCUMENT_RECORDS, Level, nest_within_limit
 from gradeloom.operators.relational import (
     drop_null_keys,
     join_composite,
@@ -30,6 +30,26 @@ ATTEMPT_ORDER = ("grade_date_id", "group_id", "professor_id", "grade", "approved
 # A student who lacks any of these has no nested document.
 REQUIRED_STUDENT_FIELDS = ("name", "nationality", "gender", "country", "city")
 
+GRADES_LEVEL = Level(
+    keys=OWNER_KEY,
+    name="grades",
+    fields=list(schemas.GRADE_RECORD),
+    order_by=["course_id"],
+    header=["program_id", "start_date", "end_date", "status"],
+)
+HISTORIES_LEVEL = Level(
+    keys=["student_id"],
+    name="academic_histories",
+    fields=list(schemas.HISTORY_RECORD),
+    order_by=["academic_history_id"],
+)
+GROUPS_LEVEL = Level(
+    keys=["course_id"],
+    name="groups",
+    fields=list(schemas.GROUP_RECORD),
+    order_by=["group_id"],
+)
+
 
 def dates_as_text(df: DataFrame) -> DataFrame:
     return df.withColumns({name: date_to_string(name) for name, kind in df.dtypes if kind == "date"})
@@ -42,12 +62,10 @@ def grade_records(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return join_composite(drop_null_keys(rows, OWNER_KEY).drop("program_id"), groups, GROUP_KEY)
 
 
-def first_records(warehouse: Warehouse, *fields: str) -> DataFrame:
-    """The earliest attempt per student, history and course; ``fields`` narrows the record."""
-    records = grade_records(warehouse.facts_for(*DOCUMENT_KEY), warehouse)
-    wanted = list(dict.fromkeys((*DOCUMENT_KEY, *fields) if fields else RECORD_COLUMNS))
-    candidates = records.select(*dict.fromkeys((*wanted, *ATTEMPT_ORDER)))
-    return dedup_first(candidates, DOCUMENT_KEY, ATTEMPT_ORDER).select(*wanted)
+def first_records(warehouse: Warehouse) -> DataFrame:
+    """The earliest attempt per student, history and course."""
+    records = grade_records(warehouse.facts_for("student_id"), warehouse)
+    return dedup_first(records, DOCUMENT_KEY, ATTEMPT_ORDER).select(*RECORD_COLUMNS)
 
 
 def latest_records(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -86,28 +104,24 @@ def flat_documents(records: DataFrame, warehouse: Warehouse, *extra: str) -> Dat
     return with_student.select(*schemas.GRADE_DOCUMENT, *extra)
 
 
+def documented_students(warehouse: Warehouse, drop_incomplete: bool = True) -> DataFrame:
+    """The students who get a nested document if they have grades, as it shows them."""
+    students = dates_as_text(warehouse.students)
+    return drop_null_keys(students, REQUIRED_STUDENT_FIELDS) if drop_incomplete else students
+
+
 def nested_documents(
-    records: DataFrame, warehouse: Warehouse, drop_incomplete: bool = True
+    records: DataFrame,
+    warehouse: Warehouse,
+    drop_incomplete: bool = True,
+    max_records: int = MAX_DOCUMENT_RECORDS,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Nest records under their history, and histories under their student."""
-    students = dates_as_text(warehouse.students)
-    if drop_incomplete:
-        students = drop_null_keys(students, REQUIRED_STUDENT_FIELDS)
-    grades = Level(
-        keys=OWNER_KEY,
-        name="grades",
-        fields=list(schemas.GRADE_RECORD),
-        order_by=["course_id"],
-        header=dates_as_text(warehouse.histories),
-    )
-    histories = Level(
-        keys=["student_id"],
-        name="academic_histories",
-        fields=list(schemas.HISTORY_RECORD),
-        order_by=["academic_history_id"],
-        header=students,
-    )
-    return nest_levels(records, [grades, histories])
+    """Nest records under their history, and histories under their student; see ``nest_within_limit``."""
+    with_history = join_dimension(records, dates_as_text(warehouse.histories), "academic_history_id")
+    nested = nest_within_limit(with_history, [GRADES_LEVEL, HISTORIES_LEVEL], max_records, drawn_from)
+    students = documented_students(warehouse, drop_incomplete)
+    return join_dimension(nested, students, "student_id").select(*schemas.STUDENT_DOCUMENT)
 
 
 def records_in(student_documents: DataFrame) -> DataFrame:
@@ -130,8 +144,11 @@ def grade_documents(warehouse: Warehouse) -> DataFrame:
     return flat_documents(first_records(warehouse), warehouse)
 
 
-def student_documents(warehouse: Warehouse, drop_incomplete: bool = True) -> DataFrame:
-    return nested_documents(first_records(warehouse), warehouse, drop_incomplete)
+def student_documents(
+    warehouse: Warehouse, drop_incomplete: bool = True, max_records: int = MAX_DOCUMENT_RECORDS
+) -> DataFrame:
+    records = first_records(warehouse)
+    return nested_documents(records, warehouse, drop_incomplete, max_records, drawn_from=warehouse.facts)
 
 
 def course_headers(warehouse: Warehouse) -> DataFrame:
@@ -140,10 +157,9 @@ def course_headers(warehouse: Warehouse) -> DataFrame:
     return group_header(warehouse.groups, ["course_id"], attributes, ["group_id"])
 
 
-def course_documents(warehouse: Warehouse) -> DataFrame:
-    fields = list(schemas.GROUP_RECORD)
-    groups = Level(["course_id"], "groups", fields, ["group_id"], course_headers(warehouse))
-    return nest_children(warehouse.groups, groups)
+def course_documents(warehouse: Warehouse, max_records: int = MAX_DOCUMENT_RECORDS) -> DataFrame:
+    nested = nest_within_limit(warehouse.groups, [GROUPS_LEVEL], max_records)
+    return join_dimension(nested, course_headers(warehouse), "course_id").select(*schemas.COURSE_DOCUMENT)
 
 
 def professor_documents(warehouse: Warehouse) -> DataFrame:

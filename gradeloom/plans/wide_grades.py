@@ -20,6 +20,8 @@ from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
 CELL_KEY = (*WIDE_KEY, "label")
 OWNER_IDS = ("program_id", "student_id", "academic_history_id")
 MAX_LABEL_COLUMNS = 10_000
+# Where the facts are one load among the batches, this number puts them first.
+FACTS_BATCH = -(2**32)
 
 
 def distinct_courses(warehouse: Warehouse) -> DataFrame:
@@ -29,8 +31,7 @@ def distinct_courses(warehouse: Warehouse) -> DataFrame:
 
 def labels_in(df: DataFrame) -> list[str]:
     """The values of ``label`` in code point order, to become columns."""
-    labels = df.select("label").where(F.isnotnull("label"))
-    return collect_values(labels, MAX_LABEL_COLUMNS, "course labels; store sparse rows instead")
+    return collect_values(df.select("label"), MAX_LABEL_COLUMNS, "course labels; store sparse rows instead")
 
 
 def course_labels(warehouse: Warehouse) -> list[str]:
@@ -41,7 +42,7 @@ def course_labels(warehouse: Warehouse) -> list[str]:
 def loadable_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The facts or updates that have a whole wide key, with their term and ``label``."""
     keyed = with_term(drop_null_keys(rows, OWNER_IDS), warehouse)
-    return join_composite(keyed, _labelled_groups(warehouse).where(F.isnotnull("label")), GROUP_KEY)
+    return join_composite(keyed, _labelled_groups(warehouse), GROUP_KEY)
 
 
 def loadable_facts(warehouse: Warehouse) -> DataFrame:
@@ -85,6 +86,12 @@ def batch_cells(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
     return greatest_cells(loadable_rows(updates, warehouse).withColumnRenamed("batch_no", "load_no"))
 
 
+def all_loads(warehouse: Warehouse, updates: DataFrame) -> DataFrame:
+    """The cells of the facts, as load ``FACTS_BATCH``, and those of each batch of ``updates``."""
+    facts = fact_cells(warehouse).withColumn("load_no", F.lit(FACTS_BATCH))
+    return facts.unionByName(batch_cells(updates, warehouse))
+
+
 def wide_grades(
     warehouse: Warehouse,
     labels: Sequence[str] | None = None,
@@ -97,4 +104,4 @@ def wide_grades(
 
 
 def _labelled_groups(warehouse: Warehouse) -> DataFrame:
-    return warehouse.groups.select(*GROUP_KEY, course_label().alias("label"))
+    return warehouse.groups.where(F.isnotnull("sia_code")).select(*GROUP_KEY, course_label().alias("label"))

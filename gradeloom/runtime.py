@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,10 +38,14 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache this survives the loss of executors, cuts the lineage of iterative jobs and
     gives the optimizer the true size when it decides whether to broadcast.
     """
-    spark = df.sparkSession
-    folder = f"{scratch_folder(spark, 'stage')}/rows"
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _written_to(scratch_folder(df.sparkSession, "stage"), df)
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, but the space is given back when the block ends."""
+    with scratch_folder(df.sparkSession, "stage") as scratch:
+        yield _written_to(scratch, df)
 
 
 def spread_small_scan(scan: DataFrame, *keys: str) -> DataFrame:
@@ -69,3 +74,8 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _written_to(scratch: ScratchFolder, df: DataFrame) -> DataFrame:
+    df.write.parquet(f"{scratch}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{scratch}/rows")

@@ -9,11 +9,6 @@ from pyspark.sql import SparkSession
 # Applied only where neither spark-defaults.conf nor spark-submit has a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Streams remember every update id, which is too much for the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Split a hot join key even when the aggregation that follows then needs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A wide table has about a hundred folders; listing those is quicker than a job to list them.

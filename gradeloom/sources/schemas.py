@@ -17,6 +17,10 @@ def list_of(fields: Fields) -> str:
     return f"array<struct<{ddl(fields)}>>"
 
 
+def is_list(kind: str) -> bool:
+    return kind.startswith("array<")
+
+
 def _dates_as_text(fields: Fields) -> Fields:
     return {name: "string" if kind == "date" else kind for name, kind in fields.items()}
 

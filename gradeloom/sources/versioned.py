@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -26,7 +26,7 @@ MAX_SLICES = 100_000
 
 @dataclass(frozen=True)
 class Part:
-    """One written folder: the slices it is for (``None`` for any), less those replaced since."""
+    """One written folder: the slices it is for (``None`` for any), and those replaced since."""
 
     folder: str
     slices: list[int] | None = None
@@ -38,10 +38,14 @@ class Part:
         current = set(self.slices) - set(self.replaced)
         return bool(current if wanted is None else current & set(wanted))
 
+    def without(self, slices: Sequence[int]) -> Part:
+        own = set(slices) if self.slices is None else set(slices) & set(self.slices)
+        return Part(self.folder, self.slices, sorted(own.union(self.replaced)))
+
 
 @dataclass(frozen=True)
 class Version:
-    """What a table holds; ``notes`` are facts that were recorded together with its data."""
+    """What a table holds. ``notes`` are committed with the data; each write brings its own."""
 
     number: int
     schema: dict[str, Any]
@@ -128,8 +132,12 @@ class VersionedTable:
         if not self.exists():
             self._commit(schema, [], notes)
 
-    def replace(self, df: DataFrame, **notes: Any) -> None:
-        self._commit(df.schema, [Part(self._write(df))], notes)
+    def replace(self, df: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any) -> None:
+        """Make ``df`` the whole content. ``check`` sees the written rows first, and may raise to refuse."""
+        written = [Part(self._write(df))]
+        if check:
+            check(self._scan(written, df.schema))
+        self._commit(df.schema, written, notes)
 
     def append(self, df: DataFrame, **notes: Any) -> None:
         self._commit(df.schema, [*self._parts(), Part(self._write(df))], notes)
@@ -140,17 +148,9 @@ class VersionedTable:
         ``df`` may have more columns than the table had; they are null in the other slices.
         """
         added = [Part(self._write(df), list(slices))] if slices else []
-        earlier = (
-            Part(part.folder, part.slices, sorted({*part.replaced, *slices}))
-            for part in self._parts()
-        )
+        earlier = (part.without(slices) for part in self._parts())
         self._commit(df.schema, [part for part in earlier if part.holds_any(None)] + added, notes)
 
-    def annotate(self, **notes: Any) -> None:
-        """Add notes to the current content. Notes last until the next write, which brings its own."""
-        version = self.current()
-        self._commit(StructType.fromJson(version.schema), version.parts, version.notes | notes)
-
     def _parts(self) -> list[Part]:
         version = self.current()
         return version.parts if version else []

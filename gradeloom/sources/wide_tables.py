@@ -26,6 +26,8 @@ from gradeloom.sources.versioned import VersionedTable
 LoadMode = Literal["replace", "upsert"]
 
 BUCKET = "key_bucket"
+# Parquet would count every empty cell into a histogram that Spark never reads.
+SPARSE_PARQUET = {"parquet.size.statistics.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,11 @@ LAYOUTS = (BY_PROGRAM, BY_TERM, BY_STUDENT)
 class WideTable:
     """One layout in one namespace.
 
-    Loads are given as cells: the wide key, ``label`` and a float ``grade``, one row per cell. Every
-    layout has the term in its key and later grades concern few terms, so an upsert rewrites only
-    the terms that it touches. Terms are given as ``term_index`` values.
+    A load is given as cells: the wide key, ``label`` and a float ``grade``, one row per cell. Several
+    loads, told apart by ``load_no``, take effect in that order but cost one write.
+
+    Every layout has the term in its key and later grades concern few terms, so an upsert rewrites
+    only the terms that it touches. Terms are given as ``term_index`` values.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, layout: Layout):
@@ -80,7 +84,8 @@ class WideTable:
         self.layout = layout
         self._bucket = (BUCKET,) if layout.hashed else ()
         folders = self._bucket or layout.partition_key
-        self.store = VersionedTable(spark, f"{namespace}/{layout.name}", folders, term_index())
+        path = f"{namespace}/{layout.name}"
+        self.store = VersionedTable(spark, path, folders, term_index(), options=SPARSE_PARQUET)
 
     def labels(self) -> list[str]:
         version = self.store.current()
@@ -122,10 +127,13 @@ class WideTable:
             schema.add(name, IntegerType())
         self.store.create(schema, buckets=buckets or self.spark.sparkContext.defaultParallelism)
 
-    def truncate_reload(self, cells: DataFrame, labels: Sequence[str]) -> None:
+    def truncate_reload(self, cells: DataFrame, labels: Sequence[str], **notes: Any) -> None:
         """Replace all rows and columns."""
         self.create(labels)
-        self.store.replace(self._rows(self._on_own_key(cells), labels), buckets=self._bucket_count())
+        merged = self._on_own_key(cells)
+        if "load_no" in cells.columns:
+            merged = upsert_load(None, merged, self.layout.key, "grade", self.layout.carried)
+        self.store.replace(self._rows(merged, labels), buckets=self._bucket_count(), **notes)
 
     def upsert(
         self,
@@ -137,7 +145,6 @@ class WideTable:
     ) -> None:
         """Write cells over the stored ones, adding rows and columns as needed.
 
-        Several loads, told apart by ``load_no``, take effect in that order but cost one rewrite.
         A caller that knows the ``terms`` of the cells saves the pass that finds them.
         """
         self.create(labels)
@@ -146,6 +153,10 @@ class WideTable:
         merged = upsert_load(self.cells(terms), self._on_own_key(cells), key, "grade", carried, null_clears)
         self._write_terms(merged, labels, terms, **notes)
 
+    def preview_reload(self, cells: DataFrame) -> DataFrame:
+        """The ``load_effects`` that a reload with the same cells would have."""
+        return load_effects(None, self._on_own_key(cells), self.layout.key, "grade")
+
     def preview_upsert(self, cells: DataFrame, terms: Sequence[int]) -> DataFrame:
         """The ``load_effects`` that an upsert of the same cells would have."""
         return load_effects(self.cells(terms), self._on_own_key(cells), self.layout.key, "grade")

@@ -18,21 +18,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gradeloom.files import ScratchFolder, SharedPath
-from gradeloom.runtime import output_folder, scratch_folder, spread_small_scan
-from gradeloom.sources.schemas import TABLES, Fields, ddl
+from gradeloom.functions.dates import utc_day
+from gradeloom.runtime import output_folder
+from gradeloom.sources.schemas import TABLES, UPDATE, Fields, ddl
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.warehouse import Source, open_warehouse
 
 FILES_PER_PIECE = 1_000
 REPLAY_DELIVERIES = 3
 
+JOURNAL_ENTRY = {**UPDATE, "posted_day": "date", "piece_no": "bigint"}
+
 
 class Consumer(ABC):
-    """A job that folds a feed of Parquet files into tables below ``output``."""
+    """A job that folds Parquet files with the schema of table ``feed`` into tables below ``output``."""
 
-    feed = "grade_updates"
-    arrival_no = "update_id"
-    output_mode = "append"
+    feed: str
+    arrival_no: str
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
         self.spark = spark
@@ -44,13 +46,9 @@ class Consumer(ABC):
     def open_tables(self) -> None:
         """Open the job's tables, creating those that are absent."""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that Spark runs incrementally, with its own state."""
-        return stream
-
     @abstractmethod
-    def store(self, piece: DataFrame, piece_no: int) -> None:
-        """Fold one piece of the transformed stream into the tables."""
+    def consume(self, piece: DataFrame, piece_no: int) -> None:
+        """Fold one piece of the stream into the tables that do not have it yet."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -66,10 +64,8 @@ class Consumer(ABC):
             .parquet(str(landing))
         )
         return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
+            stream.writeStream.foreachBatch(self.consume)
             .option("checkpointLocation", f"{self.output}/progress")
-            .foreachBatch(self._stage_and_store)
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .start()
         )
@@ -85,13 +81,6 @@ class Consumer(ABC):
         table.create(StructType.fromDDL(ddl(fields)))
         return table
 
-    def _stage_and_store(self, batch: DataFrame, piece_no: int) -> None:
-        # Writing the piece down runs its stateful steps exactly once, however often it is read,
-        # and lets the merges be planned adaptively, which a streaming session does not do.
-        with scratch_folder(self.spark, "piece") as scratch:
-            batch.write.parquet(f"{scratch}/rows")
-            self.store(self.spark.read.schema(batch.schema).parquet(f"{scratch}/rows"), piece_no)
-
     def _replay(self) -> Iterator[str]:
         """Land the feed in a few deliveries by arrival number, pausing after each."""
         rows, arrival = self.warehouse.table(self.feed), F.col(self.arrival_no)
@@ -106,15 +95,44 @@ class Consumer(ABC):
         for low in range(first, last + 1, length):
             high = min(low + length - 1, last)
             with ScratchFolder(self.spark, self.output, "delivery") as scratch:
-                delivery = spread_small_scan(rows.where(arrival.between(low, high)), self.arrival_no)
-                delivery.write.parquet(f"{scratch}/rows")
+                rows.where(arrival.between(low, high)).write.parquet(f"{scratch}/rows")
                 (scratch / "rows").publish_as(landing / f"until{high}")
             yield str(landing)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each update once. The state is one id per update, so a long feed wants the RocksDB store."""
-    return stream.dropDuplicates(["update_id"])
+class PostingConsumer(Consumer):
+    """A consumer of grade updates that sees each of them once, however often it is delivered.
+
+    First deliveries are kept in the table ``journal``. Spark's ``dropDuplicates`` would hold every id
+    in the state store for ever, as there is no watermark, and send all copies of one to a single
+    task. Here copies are combined before the shuffle, and only the journal's files that overlap
+    the piece's ids are read.
+    """
+
+    feed = "grade_updates"
+    arrival_no = "update_id"
+
+    def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
+        super().__init__(spark, source, output)
+        self.journal = self.table("journal", JOURNAL_ENTRY, slice_by=F.col("piece_no"))
+
+    @abstractmethod
+    def store(self, postings: DataFrame, piece_no: int) -> None:
+        """Fold one piece's journal entries into the tables that do not have them yet."""
+
+    def consume(self, piece: DataFrame, piece_no: int) -> None:
+        if not has_piece(self.journal, piece_no):
+            stamps = {"posted_day": utc_day("posted_at"), "piece_no": F.lit(piece_no).cast("long")}
+            entries = self._first_deliveries(piece).withColumns(stamps)
+            self.journal.replace_slices(entries, [piece_no], piece_no=piece_no)
+        self.store(self.journal.read([piece_no]), piece_no)
+
+    def _first_deliveries(self, piece: DataFrame) -> DataFrame:
+        update_id = F.col("update_id")
+        first, last = piece.agg(F.min(update_id), F.max(update_id)).first()
+        nearby = self.journal.read().where(update_id.between(first, last))
+        repeated = nearby.join(piece, "update_id", "left_semi")
+        return piece.distinct().join(repeated, "update_id", "left_anti")
 
 
 def has_piece(table: VersionedTable, piece_no: int) -> bool:

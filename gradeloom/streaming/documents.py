@@ -21,11 +21,11 @@ from gradeloom.plans.raw_documents import (
     parse_lines,
     rejected_lines,
 )
-from gradeloom.runtime import run_concurrently
+from gradeloom.runtime import materialized, run_concurrently, spread_small_scan
 from gradeloom.sources.jsonl import JSON_OPTIONS
 from gradeloom.sources.schemas import GRADE_DOCUMENT, RAW_LINE, STUDENT_DOCUMENT, UPDATE
 from gradeloom.sources.warehouse import Source
-from gradeloom.streaming.consumer import Consumer, append_once, first_deliveries, merge_once
+from gradeloom.streaming.consumer import Consumer, PostingConsumer, append_once, merge_once
 
 POSTED_DOCUMENT = {"update_id": "bigint", **GRADE_DOCUMENT}
 IMPORTED_STUDENT = {**STUDENT_DOCUMENT, "line_id": "bigint", "versions": "bigint"}
@@ -35,23 +35,23 @@ STUDENT_RUN_BITS = 10
 STUDENT_SLICES = 1024
 
 
-class GradeDocuments(Consumer):
+class GradeDocuments(PostingConsumer):
+    """A JSON Lines set that grows by one folder per piece."""
+
     def open_tables(self) -> None:
         self.documents = self.table(
             "posted_grades", POSTED_DOCUMENT, file_format="json", options=JSON_OPTIONS
         )
         self.quarantine = self.table("quarantine", {**UPDATE, "reason": "string"})
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream)
-
-    def store(self, piece: DataFrame, piece_no: int) -> None:
-        documents = flat_documents(grade_records(piece, self.warehouse), self.warehouse, "update_id")
+    def store(self, postings: DataFrame, piece_no: int) -> None:
+        documents = flat_documents(grade_records(postings, self.warehouse), self.warehouse, "update_id")
+        unmatched = unmatched_rows(postings.select(*UPDATE), self.warehouse)
         run_concurrently(
             self.spark,
             [
                 partial(append_once, self.documents, documents.select(*POSTED_DOCUMENT), piece_no),
-                partial(append_once, self.quarantine, unmatched_rows(piece, self.warehouse), piece_no),
+                partial(append_once, self.quarantine, unmatched, piece_no),
             ],
         )
 
@@ -60,6 +60,8 @@ class GradeDocuments(Consumer):
 
 
 class DocumentImport(Consumer):
+    """The newest document of each student; a piece rewrites only the id ranges that it brings."""
+
     feed = STUDENT_LINES.table
     arrival_no = "line_id"
 
@@ -68,11 +70,12 @@ class DocumentImport(Consumer):
         self.collection = self.table(STUDENT_LINES.collection, IMPORTED_STUDENT, slice_by=id_run)
         self.quarantine = self.table("quarantine", {**RAW_LINE, "reason": "string"})
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream, STUDENT_LINES)
+    def consume(self, piece: DataFrame, piece_no: int) -> None:
+        with materialized(parse_lines(spread_small_scan(piece, "line_id"), STUDENT_LINES)) as parsed:
+            self.store(parsed, piece_no)
 
-    def store(self, piece: DataFrame, piece_no: int) -> None:
-        arrived = accepted_documents(piece).withColumn("versions", F.lit(1))
+    def store(self, parsed: DataFrame, piece_no: int) -> None:
+        arrived = accepted_documents(parsed).withColumn("versions", F.lit(1))
 
         def merge(stored: DataFrame) -> DataFrame:
             both = stored.unionByName(arrived)
@@ -82,7 +85,7 @@ class DocumentImport(Consumer):
             self.spark,
             [
                 lambda: merge_once(self.collection, self.collection.slices_of(arrived), merge, piece_no),
-                partial(append_once, self.quarantine, rejected_lines(piece), piece_no),
+                partial(append_once, self.quarantine, rejected_lines(parsed), piece_no),
             ],
         )
 

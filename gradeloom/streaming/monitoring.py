@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, period_index, utc_day
+from gradeloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, period_index
 from gradeloom.operators.intervals import merge_intervals
 from gradeloom.operators.relational import drop_null_keys
 from gradeloom.sources.warehouse import Source
-from gradeloom.streaming.consumer import Consumer, append_once, first_deliveries, merge_once
+from gradeloom.streaming.consumer import PostingConsumer, append_once, merge_once
 
 SESSION_GAP_SECONDS = 30 * 60
-REVERSAL_SECONDS = 7 * SECONDS_PER_DAY
+REVERSAL_DAYS = 7
+REVERSAL_SECONDS = REVERSAL_DAYS * SECONDS_PER_DAY
 
-DAILY_FIGURES = {
-    "posted_day": "date",
-    "program_id": "bigint",
-    "postings": "bigint",
-    "failed": "bigint",
-    "ungraded": "bigint",
-    "mean_grade": "double",
-}
+DAILY_KEY = {"posted_day": "date", "program_id": "bigint"}
+DAILY_SUMS = {"postings": "bigint", "failed": "bigint", "ungraded": "bigint", "grade_sum": "double"}
 SESSION = {
     "professor_id": "bigint",
     "first_posted": "timestamp_ltz",
@@ -30,12 +25,6 @@ SESSION = {
     "failed": "bigint",
 }
 EXAM_KEY = ("student_id", "academic_history_id", "course_id", "grade_date_id")
-VERDICT = {
-    **dict.fromkeys(EXAM_KEY, "bigint"),
-    "approved": "boolean",
-    "week": "bigint",
-    "posting": "struct<micros: bigint, update_id: bigint, grade: double, approved: boolean>",
-}
 ALERT = {
     "earlier_update_id": "bigint",
     "later_update_id": "bigint",
@@ -47,37 +36,34 @@ ALERT = {
 }
 
 
-class DailyPostings(Consumer):
-    """Spark keeps the running figures and hands over those that a piece changed."""
-
-    output_mode = "update"
+class DailyPostings(PostingConsumer):
+    """Sums per day and program; a piece adds to the days on which its postings were entered."""
 
     def open_tables(self) -> None:
-        self.figures = self.table("daily_postings", DAILY_FIGURES, slice_by=F.unix_date("posted_day"))
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            first_deliveries(drop_null_keys(stream, ["program_id"]))
-            .groupBy(utc_day("posted_at").alias("posted_day"), "program_id")
-            .agg(
-                F.count("*").alias("postings"),
-                F.count_if(~F.col("approved")).alias("failed"),
-                F.count_if(F.isnull("grade")).alias("ungraded"),
-                F.avg("grade").alias("mean_grade"),
-            )
+        day = F.unix_date("posted_day")
+        self.figures = self.table("daily_postings", DAILY_KEY | DAILY_SUMS, slice_by=day)
+
+    def store(self, postings: DataFrame, piece_no: int) -> None:
+        added = drop_null_keys(postings, ["program_id"]).select(
+            *DAILY_KEY,
+            F.lit(1).alias("postings"),
+            F.col("approved").eqNullSafe(False).cast("int").alias("failed"),
+            F.isnull("grade").cast("int").alias("ungraded"),
+            F.col("grade").alias("grade_sum"),
         )
 
-    def store(self, piece: DataFrame, piece_no: int) -> None:
         def merge(stored: DataFrame) -> DataFrame:
-            return stored.join(piece, ["posted_day", "program_id"], "left_anti").unionByName(piece)
+            sums = (F.sum(name).alias(name) for name in DAILY_SUMS)
+            return stored.unionByName(added).groupBy(*DAILY_KEY).agg(*sums)
 
-        merge_once(self.figures, self.figures.slices_of(piece), merge, piece_no)
+        merge_once(self.figures, self.figures.slices_of(added), merge, piece_no)
 
     def result(self) -> DataFrame:
-        return self.figures.read()
+        mean_grade = F.try_divide("grade_sum", F.col("postings") - F.col("ungraded"))
+        return self.figures.read().withColumn("mean_grade", mean_grade).drop("grade_sum")
 
 
-class GradingSessions(Consumer):
+class GradingSessions(PostingConsumer):
     """Sessions are stored by the day they end, and reopened from a piece's earliest posting on.
 
     Spark's session windows would have to drop late postings or emit every session with each piece.
@@ -87,8 +73,8 @@ class GradingSessions(Consumer):
         last_day = period_index("last_posted", SECONDS_PER_DAY)
         self.sessions = self.table("grading_sessions", SESSION, slice_by=last_day)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(drop_null_keys(stream, ["professor_id"])).select(
+    def store(self, postings: DataFrame, piece_no: int) -> None:
+        instants = drop_null_keys(postings, ["professor_id"]).select(
             "professor_id",
             F.col("posted_at").alias("first_posted"),
             F.col("posted_at").alias("last_posted"),
@@ -96,10 +82,9 @@ class GradingSessions(Consumer):
             F.col("approved").eqNullSafe(False).cast("int").alias("failed"),
         )
 
-    def store(self, piece: DataFrame, piece_no: int) -> None:
         def merge(stored: DataFrame) -> DataFrame:
             return merge_intervals(
-                stored.unionByName(piece),
+                stored.unionByName(instants),
                 ["professor_id"],
                 "first_posted",
                 "last_posted",
@@ -107,7 +92,7 @@ class GradingSessions(Consumer):
                 sums=["postings", "failed"],
             )
 
-        if posted_days := self.sessions.slices_of(piece):
+        if posted_days := self.sessions.slices_of(instants):
             # The gap is under a day, so a session that ended before the eve cannot be extended.
             reopened = [day for day in self.sessions.written_slices() if day >= posted_days[0] - 1]
             merge_once(self.sessions, sorted({*posted_days, *reopened}), merge, piece_no)
@@ -116,40 +101,40 @@ class GradingSessions(Consumer):
         return self.sessions.read()
 
 
-class VerdictReversals(Consumer):
+class VerdictReversals(PostingConsumer):
     """Each new verdict is looked up among the opposite ones of its own and the adjacent weeks.
 
-    Verdicts are kept in a table rather than in join state, so that those of other weeks stay on disk.
+    Earlier verdicts come from the journal rather than from join state, so other weeks stay on disk.
     """
 
     def open_tables(self) -> None:
-        self.verdicts = self.table("verdicts", VERDICT)
         self.alerts = self.table("reversal_alerts", ALERT)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        micros = F.unix_micros("posted_at").alias("micros")
-        return first_deliveries(drop_null_keys(stream, [*EXAM_KEY, "approved"])).select(
-            *EXAM_KEY,
-            "approved",
-            period_index("posted_at", REVERSAL_SECONDS).alias("week"),
-            F.struct(micros, "update_id", "grade", "approved").alias("posting"),
-        )
-
-    def store(self, piece: DataFrame, piece_no: int) -> None:
-        first, last = piece.agg(F.min("week"), F.max("week")).first()
+    def store(self, postings: DataFrame, piece_no: int) -> None:
+        day = F.col("posted_day")
+        first, last = postings.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
         if first is None:
             return
-        known = self.verdicts.read().where(F.col("week").between(first - 1, last + 1))
-        with_known = _opposed(piece, known)
-        among_new = _opposed(piece, piece).where("posting.approved")
-        # Alerts first: once the piece's verdicts are stored they would be found as known ones.
-        append_once(self.alerts, _as_alerts(with_known.unionByName(among_new)), piece_no)
-        append_once(self.verdicts, piece, piece_no)
+        reach = (F.date_from_unix_date(F.lit(end)) for end in (first - REVERSAL_DAYS, last + REVERSAL_DAYS))
+        earlier_pieces = self.journal.read().where(F.col("piece_no") < piece_no)
+        new, known = _verdicts(postings), _verdicts(earlier_pieces.where(day.between(*reach)))
+        among_new = _opposed(new.where("approved"), new)
+        append_once(self.alerts, _as_alerts(_opposed(new, known).unionByName(among_new)), piece_no)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
+def _verdicts(postings: DataFrame) -> DataFrame:
+    micros = F.unix_micros("posted_at").alias("micros")
+    return drop_null_keys(postings, [*EXAM_KEY, "approved"]).select(
+        *EXAM_KEY,
+        "approved",
+        period_index("posted_at", REVERSAL_SECONDS).alias("week"),
+        F.struct(micros, "update_id", "grade", "approved").alias("posting"),
+    )
+
+
 def _opposed(verdicts: DataFrame, others: DataFrame) -> DataFrame:
     """Each verdict's ``posting`` with every ``other`` that contradicts it within the time limit."""
     week = F.col("week")
@@ -161,8 +146,7 @@ def _opposed(verdicts: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _as_alerts(pairs: DataFrame) -> DataFrame:
-    earlier: Column = F.least("posting", "other")
-    later: Column = F.greatest("posting", "other")
+    earlier, later = F.least("posting", "other"), F.greatest("posting", "other")
     return pairs.select(
         earlier["update_id"].alias("earlier_update_id"),
         later["update_id"].alias("later_update_id"),

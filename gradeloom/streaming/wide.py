@@ -26,17 +26,17 @@ from gradeloom.sources.schemas import UPDATE, WIDE_KEY
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.warehouse import POSTING_ORDER, Source, Warehouse
 from gradeloom.sources.wide_tables import BY_TERM
-from gradeloom.streaming.consumer import Consumer, append_once, merge_once
+from gradeloom.streaming.consumer import PostingConsumer, append_once, merge_once
 
 WIDE_ROW = {**WIDE_KEY, "postings": "map<string, struct<posted_at: timestamp_ltz, update_id: bigint>>"}
 
 
-def _written_cells(piece: DataFrame, warehouse: Warehouse) -> DataFrame:
-    graded = loadable_rows(piece.where(F.isnotnull("grade")), warehouse)
+def _written_cells(postings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    graded = loadable_rows(postings.where(F.isnotnull("grade")), warehouse)
     return graded.select(*CELL_KEY, F.col("grade").cast("float"), *POSTING_ORDER)
 
 
-class WideUpsert(Consumer):
+class WideUpsert(PostingConsumer):
     """A wide table by term, whose extra column ``postings`` maps each label to its posting."""
 
     def open_tables(self) -> None:
@@ -44,27 +44,22 @@ class WideUpsert(Consumer):
         self.quarantine = self.table("quarantine", {**UPDATE, "reason": "string"})
         self.labels = course_labels(self.warehouse)
 
-    def store(self, piece: DataFrame, piece_no: int) -> None:
-        written = _written_cells(piece, self.warehouse)
+    def store(self, postings: DataFrame, piece_no: int) -> None:
+        written = _written_cells(postings, self.warehouse)
+        unloadable = unloadable_rows(postings.select(*UPDATE), self.warehouse)
 
         def merge(stored: DataFrame) -> DataFrame:
             cells = latest_cells(self._cells(stored).unionByName(written))
             labels = sorted({*self.labels, *stored.columns} - {*WIDE_ROW})
-            posting = F.struct("label", F.struct(*POSTING_ORDER))
-            return widen_cells(
-                cells.withColumn("posting", posting),
-                list(WIDE_KEY),
-                "grade",
-                labels,
-                sort_by=BY_TERM.key,
-                postings=F.map_from_entries(F.collect_list("posting")),
-            )
+            origins = F.collect_list(F.struct("label", F.struct(*POSTING_ORDER)))
+            rows = widen_cells(cells, list(WIDE_KEY), "grade", labels, BY_TERM.key, postings=origins)
+            return rows.withColumn("postings", F.map_from_entries("postings"))
 
         run_concurrently(
             self.spark,
             [
                 lambda: merge_once(self.wide, self.wide.slices_of(written), merge, piece_no),
-                partial(append_once, self.quarantine, unloadable_rows(piece, self.warehouse), piece_no),
+                partial(append_once, self.quarantine, unloadable, piece_no),
             ],
         )
 
@@ -78,7 +73,7 @@ class WideUpsert(Consumer):
         return posted.select(*CELL_KEY, "grade", "posting.*")
 
 
-class TermAverages(Consumer):
+class TermAverages(PostingConsumer):
     """The current cells, at first those of the facts, and their averages per term and label."""
 
     def open_tables(self) -> None:
@@ -90,8 +85,8 @@ class TermAverages(Consumer):
         if not self.averages.exists():
             self.averages.replace(self._averaged(self.cells.read()))
 
-    def store(self, piece: DataFrame, piece_no: int) -> None:
-        written = _written_cells(piece, self.warehouse)
+    def store(self, postings: DataFrame, piece_no: int) -> None:
+        written = _written_cells(postings, self.warehouse)
         terms = self.cells.slices_of(written)
 
         def merge(stored: DataFrame) -> DataFrame:
@@ -109,11 +104,12 @@ class TermAverages(Consumer):
 
     @staticmethod
     def _averaged(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(*TERM, "label").agg(
+        figures = cells.groupBy(*TERM, "label").agg(
             F.count("grade").alias("cell_count"),
             F.count("update_id").alias("updated_cells"),
             F.avg("grade").alias("avg_grade"),
-        ).where("cell_count > 0")
+        )
+        return figures.where(F.col("cell_count") > 0)
 
 
 def stream_wide_upsert(
