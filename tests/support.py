@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame
 
 from gradeloom.sources.schemas import TABLES
 
+DATED_FACTS = "grades_fact JOIN date_dim ON date_id = grade_date_id"
+DATED_FACTS_OF_GROUPS = f"{DATED_FACTS} JOIN course_group USING (course_id, group_id)"
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -69,6 +73,23 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: tuple(map(sortable, row)))
 
 
+def sets_by_key(rows: Iterable[tuple]) -> dict[tuple, set]:
+    """The last values of rows, gathered by all their other values."""
+    gathered = defaultdict(set)
+    for *key, value in rows:
+        gathered[tuple(key)].add(value)
+    return gathered
+
+
+def components(groups: Iterable[Iterable[int]]) -> dict[int, int]:
+    """For every member of a group, the least member that a chain of groups connects it with."""
+    connected: dict[int, set[int]] = {}
+    for group in groups:
+        joined = set().union(*(connected.get(member, {member}) for member in group))
+        connected.update(dict.fromkeys(joined, joined))
+    return {member: min(others) for member, others in connected.items()}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The same rows in any order, allowing for floating-point sums taken in another order."""
 
