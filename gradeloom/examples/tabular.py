@@ -85,7 +85,7 @@ def birthdates_as_text(spark: SparkSession, source: Source) -> DataFrame:
 
 def first_attempts(spark: SparkSession, source: Source) -> DataFrame:
     """The whole earliest fact per student, history and course."""
-    facts = open_warehouse(spark, source).facts_for(*DOCUMENT_KEY)
+    facts = open_warehouse(spark, source).facts
     return dedup_first(facts, DOCUMENT_KEY, [*ATTEMPT_ORDER, "program_id"])
 
 

@@ -22,7 +22,7 @@ def reconcile_documents_with_wide(spark: SparkSession, source: Source) -> DataFr
         *DOCUMENT_KEY, F.col("grade").alias("document_grade"), F.lit(True).alias("has_document")
     )
     wide = (
-        loadable_rows(warehouse.facts_for(*DOCUMENT_KEY), warehouse)
+        loadable_rows(warehouse.facts, warehouse)
         .groupBy(*DOCUMENT_KEY)
         .agg(F.max("grade").alias("wide_grade"), F.count_distinct(*TERM).alias("wide_terms"))
     )

@@ -44,7 +44,7 @@ def warehouse_integrity_report(spark: SparkSession, source: Source) -> DataFrame
                 program_mismatch=F.when(F.col("program_id") != F.col("enrolled_in"), copies),
             ),
             _tally(
-                warehouse.facts_for(*FACT).groupBy(*FACT).count(),
+                warehouse.facts.groupBy(*FACT).count(),
                 copies,
                 grade_range=F.when(~on_scale(), copies),
                 repeated_fact=copies - 1,

@@ -19,10 +19,10 @@ LOTS = 1_000_000
 def sample_students_for_staging(
     spark: SparkSession, source: Source, output: str | None = None, share: float = 0.1
 ) -> DataFrame:
-    """Store a share of the students with all their facts, histories and groups, and list them.
+    """Store a share of the students with all their facts and what those refer to, and list them.
 
     A hash of the id decides, so the choice is repeatable, new students never change it for others,
-    and a larger share includes a smaller one.
+    and a larger share includes a smaller one. ``output`` can then be the source of either migration.
     """
     warehouse, output = open_warehouse(spark, source), output_folder(spark, output)
 
@@ -32,10 +32,19 @@ def sample_students_for_staging(
     chosen = hash_bucket("student_id", LOTS) < share * LOTS
     students = store("student", warehouse.students.where(chosen))
     facts = store("grades_fact", warehouse.facts.where(chosen).join(students, "student_id", "left_semi"))
-    histories = warehouse.histories.join(facts, "academic_history_id", "left_semi")
-    groups = warehouse.groups.join(facts, list(GROUP_KEY), "left_semi")
+
+    def store_matched(name: str, *key: str) -> DataFrame:
+        return store(name, warehouse.table(name).join(facts.select(*key).distinct(), list(key)))
+
     run_concurrently(
-        spark, [partial(store, "academic_history", histories), partial(store, "course_group", groups)]
+        spark,
+        [
+            partial(store_matched, "academic_history", "academic_history_id"),
+            partial(store_matched, "course_group", *GROUP_KEY),
+            partial(store_matched, "professor", "professor_id"),
+            partial(store, "date_dim", warehouse.dates),
+            partial(store, "study_program", warehouse.programs),
+        ],
     )
     records = facts.groupBy("student_id").agg(
         F.count("*").alias("fact_count"), F.count_distinct("academic_history_id").alias("histories")

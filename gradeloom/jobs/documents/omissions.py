@@ -21,7 +21,7 @@ from gradeloom.sources.warehouse import Source, open_warehouse
 def grade_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Denormalise every attempt, numbered per student, history and course; documents keep number 1."""
     warehouse = open_warehouse(spark, source)
-    records = grade_records(warehouse.facts_for(*DOCUMENT_KEY), warehouse)
+    records = grade_records(warehouse.facts, warehouse)
     numbered = number_rows(records, DOCUMENT_KEY, ATTEMPT_ORDER)
     attempts = numbered.withColumn("attempt_no", F.col("row_no").cast("int"))
     return flat_documents(attempts, warehouse, "grade_date_id", "attempt_no")

@@ -52,7 +52,7 @@ def group_roster_documents(
     """
     warehouse = open_warehouse(spark, source)
     records = of_known_owners(first_records(warehouse), warehouse).select(*GROUP_KEY, *ROSTER_ENTRY)
-    paged = paginate(materialize(records), GROUP_KEY, OWNER_KEY, page_size)
+    paged = paginate(materialize(records), ["group_id", "course_id"], OWNER_KEY, page_size)
     roster = Level([*ROSTER_PAGES.key, "page_count"], "roster", list(ROSTER_ENTRY), OWNER_KEY)
     pages = nest_children(paged, roster).withColumn("entries", F.size("roster"))
     return ROSTER_PAGES.export(pages, output)
@@ -67,7 +67,7 @@ def professor_teaching_documents(
     """
     warehouse = open_warehouse(spark, source)
     taught = ["professor_id", *TERM, *GROUP_KEY]
-    facts = warehouse.facts_for("student_id", *GROUP_KEY)
+    facts = warehouse.facts
     known = facts.join(warehouse.professors, "professor_id", "left_semi")
     groups = (
         with_term_and_group(known, warehouse)

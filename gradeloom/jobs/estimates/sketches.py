@@ -112,7 +112,7 @@ def approx_shard_boundaries(spark: SparkSession, source: Source, chunks: int = 3
     random, so its answer is written down once instead of being drawn again for every reader.
     """
     warehouse = open_warehouse(spark, source)
-    matched = with_group(warehouse.facts_for(*DOCUMENT_KEY), warehouse)
+    matched = with_group(warehouse.facts, warehouse)
     documents = of_known_owners(matched.select(*DOCUMENT_KEY).distinct(), warehouse)
     shares = F.lit([number / chunks for number in range(1, chunks)]).cast("array<double>")
     cuts = F.when(F.col("total_documents") > 0, F.kll_sketch_get_quantile_bigint("ids", shares))

@@ -21,7 +21,7 @@ def course_difficulty(spark: SparkSession, source: Source, ridge: float = 5.0) -
     Each student's best grade in a course is one observation. ``ridge`` pulls every effect towards
     zero as that many average observations would.
     """
-    facts = open_warehouse(spark, source).facts_for(*STUDENT_COURSE)
+    facts = open_warehouse(spark, source).facts
     graded = drop_null_keys(facts, STUDENT_COURSE).where(on_scale())
     best = graded.groupBy(*STUDENT_COURSE).agg(F.max("grade").alias("grade"))
     model = fit_effects(best, *STUDENT_COURSE, "grade", ridge)

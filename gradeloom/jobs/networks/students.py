@@ -48,7 +48,7 @@ def classmate_distance(
     """
     warehouse = open_warehouse(spark, source)
     students, in_class = warehouse.students.select("student_id"), [*GROUP_KEY, *TERM]
-    facts = warehouse.facts_for("student_id", *GROUP_KEY).join(students, "student_id", "left_semi")
+    facts = warehouse.facts.join(students, "student_id", "left_semi")
     seats = with_term_and_group(facts, warehouse).select("student_id", *in_class).distinct()
     sources = students.where(F.col("student_id").isin(list(student_ids)))
     return students.join(nearest_sources(seats, "student_id", in_class, sources), "student_id", "left")
@@ -62,6 +62,6 @@ def similar_schedules(
     Such pairs are study partners, or one record entered twice. The search is exact.
     """
     warehouse, history = open_warehouse(spark, source), "academic_history_id"
-    attended = with_group(warehouse.facts_for(history, *GROUP_KEY).where(F.isnotnull(history)), warehouse)
+    attended = with_group(warehouse.facts.where(F.isnotnull(history)), warehouse)
     pairs = similar_sets(attended, history, GROUP_KEY, Fraction(str(min_similarity)), min_groups)
     return pairs.toDF("history_a", "history_b", "shared_groups", "similarity")

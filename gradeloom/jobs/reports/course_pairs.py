@@ -31,7 +31,7 @@ def course_grade_correlation(
     The moments of all pairs come from matrix products. The few pairs in which a course's grades
     hardly vary are measured again row by row, so that constant grades give null and not noise.
     """
-    facts = open_warehouse(spark, source).facts_for(*HISTORY_COURSE)
+    facts = open_warehouse(spark, source).facts
     graded = drop_null_keys(facts, HISTORY_COURSE).where(on_scale())
     best = graded.groupBy(*HISTORY_COURSE).agg(F.max("grade").alias("grade"))
 
@@ -100,7 +100,7 @@ def frequent_course_bundles(
     history terms and in ``min_baskets`` of them.
     """
     warehouse = open_warehouse(spark, source)
-    facts = drop_null_keys(warehouse.facts_for("academic_history_id"), HISTORY_COURSE)
+    facts = drop_null_keys(warehouse.facts, HISTORY_COURSE)
     baskets = materialize(
         with_term(facts, warehouse)
         .groupBy("academic_history_id", *TERM)

@@ -58,7 +58,7 @@ def _median_grades(attempts: DataFrame) -> DataFrame:
 def retake_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Show how first, second and later tries at each course end; a try is one term of it."""
     warehouse = open_warehouse(spark, source)
-    facts = drop_null_keys(warehouse.facts_for(*DOCUMENT_KEY), DOCUMENT_KEY)
+    facts = drop_null_keys(warehouse.facts, DOCUMENT_KEY)
     in_time = Window.partitionBy(*DOCUMENT_KEY).orderBy(*TERM)
     return (
         with_term(facts, warehouse)
@@ -78,7 +78,7 @@ def retake_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def group_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """Compare every group's enrolment per term with its seats, to find crowded and unused groups."""
     warehouse = open_warehouse(spark, source)
-    facts = warehouse.facts_for("student_id", *GROUP_KEY).where(F.isnotnull("student_id"))
+    facts = warehouse.facts.where(F.isnotnull("student_id"))
     enrolments = (
         with_term(facts, warehouse)
         .groupBy(*GROUP_KEY, *TERM)

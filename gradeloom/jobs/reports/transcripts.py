@@ -40,7 +40,7 @@ def transcript_averages(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     so_far = Window.partitionBy(*OWNER_KEY).orderBy(*TERM)
     credits_so_far = F.sum("term_credits").over(so_far)
-    return _term_points(warehouse.facts_for(*OWNER_KEY, "course_id"), warehouse, OWNER_KEY).select(
+    return _term_points(warehouse.facts, warehouse, OWNER_KEY).select(
         *OWNER_KEY,
         *TERM,
         "term_credits",
@@ -58,7 +58,7 @@ def top_students_by_term(spark: SparkSession, source: Source, places: int = 10)
     """
     warehouse = open_warehouse(spark, source)
     hundredths = (F.col("grade").try_cast("decimal(3,2)") * 100).cast("long")
-    facts = warehouse.facts_for("student_id", "course_id").where(on_scale())
+    facts = warehouse.facts.where(on_scale())
     best_first = Window.partitionBy("program_id", *TERM).orderBy(F.desc("standing"))
     return (
         _term_points(facts.withColumn("grade", hundredths), warehouse, ["program_id", "student_id"])
@@ -73,7 +73,7 @@ def top_students_by_term(spark: SparkSession, source: Source, places: int = 10)
 def degree_progress(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the credits that each history has earned, once per course, with its program's quotas."""
     warehouse = open_warehouse(spark, source)
-    passes = warehouse.facts_for("academic_history_id", "course_id").where("approved")
+    passes = warehouse.facts.where("approved")
     earned = (
         with_group(passes, warehouse, "credits")
         .groupBy("academic_history_id", "course_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.records import make_record
-from gradeloom.operators.numbering import paginate
+from gradeloom.operators.numbering import has_group_above, paginate
 from gradeloom.runtime import materialize
 
 # Most of a gigabyte of JSON. Spark cannot hold a value of more than two.
@@ -54,8 +54,7 @@ def nest_within_limit(
     with at least as many rows for each parent: counting that is enough to rule such parents out.
     """
     parent = levels[-1].keys
-    sizes = (df if drawn_from is None else drawn_from).groupBy(*parent).count()
-    if sizes.where(F.col("count") > max_records).isEmpty():
+    if not has_group_above(df if drawn_from is None else drawn_from, parent, max_records):
         return nest_levels(df, levels)
     document_order = [name for level in reversed(levels) for name in level.order_by]
     pages = paginate(materialize(df), parent, document_order, max_records)

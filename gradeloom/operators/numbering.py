@@ -12,6 +12,11 @@ from gradeloom.runtime import materialize
 LARGE_GROUP_ROWS = 20_000
 
 
+def has_group_above(df: DataFrame, keys: Sequence[str], rows: int) -> bool:
+    """Whether any value of ``keys`` has more than so many rows."""
+    return not df.groupBy(*keys).count().where(F.col("count") > rows).isEmpty()
+
+
 def number_rows(
     df: DataFrame,
     keys: Sequence[str],
@@ -22,21 +27,20 @@ def number_rows(
 
     A window sorts each group in a single task. That is kept for ordinary groups; those above
     ``large_group_rows`` are cut into ranges that are numbered in parallel, with the same result.
+    Put the key with the most values first, since counting by that alone often rules them out.
     """
     order = [F.asc_nulls_last(name) for name in order_by]
+    if not has_group_above(df, keys[:1], large_group_rows):
+        return _number_whole_groups(df, keys, order)
     group = F.struct(*keys)
     sizes = df.groupBy(*keys).count()
     large = materialize(sizes.where(F.col("count") > large_group_rows).select(group.alias("large")))
-    if large.isEmpty():
-        return _number_whole_groups(df, keys, order)
     is_large = group == F.col("large")
     ordinary = _number_whole_groups(df.join(large, is_large, "left_anti"), keys, order)
     return ordinary.unionByName(_number_in_ranges(df.join(large, is_large, "left_semi"), keys, order))
 
 
-def paginate(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], page_size: int
-) -> DataFrame:
+def paginate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], page_size: int) -> DataFrame:
     """Add ``page_no``, from 1, and ``page_count``; only a key's last page may be short."""
     if page_size < 1:
         raise ValueError("page_size must be at least 1")

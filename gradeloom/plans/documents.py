@@ -64,7 +64,7 @@ def grade_records(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def first_records(warehouse: Warehouse) -> DataFrame:
     """The earliest attempt per student, history and course."""
-    records = grade_records(warehouse.facts_for("student_id"), warehouse)
+    records = grade_records(warehouse.facts, warehouse)
     return dedup_first(records, DOCUMENT_KEY, ATTEMPT_ORDER).select(*RECORD_COLUMNS)
 
 

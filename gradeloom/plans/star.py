@@ -33,13 +33,13 @@ def grades_long(warehouse: Warehouse) -> DataFrame:
 
 def distinct_facts(warehouse: Warehouse) -> DataFrame:
     """The facts, counting rows that are equal in every column once."""
-    return warehouse.facts_for("student_id", "course_id").distinct()
+    return warehouse.facts.distinct()
 
 
 def term_grades(warehouse: Warehouse) -> DataFrame:
     """Each student's best grade on the scale in each course and ``term``."""
     key = ("student_id", "course_id")
-    graded = drop_null_keys(warehouse.facts_for(*key), key).where(on_scale())
+    graded = drop_null_keys(warehouse.facts, key).where(on_scale())
     return (
         with_term(graded, warehouse)
         .groupBy(*key, term_index().alias("term"))

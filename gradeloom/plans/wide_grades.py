@@ -46,7 +46,7 @@ def loadable_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def loadable_facts(warehouse: Warehouse) -> DataFrame:
-    return loadable_rows(warehouse.facts_for(*OWNER_IDS), warehouse)
+    return loadable_rows(warehouse.facts, warehouse)
 
 
 def unloadable_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -48,17 +48,10 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(scratch, df)
 
 
-def spread_small_scan(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a table of very few file splits among all cores before heavy per-row work.
-
-    With the keys of the aggregation that follows, this shuffle replaces that one. Anything larger
-    than ``SMALL_SCAN_SPLITS`` is returned as it is and keeps its map-side aggregation, so a hot key
-    never brings one task more than a few splits' worth of rows.
-    """
+def spread_small_scan(scan: DataFrame, unique_id: str) -> DataFrame:
+    """Deal out a table with too few file splits to keep the cores busy, before heavy per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > min(SMALL_SCAN_SPLITS, cores // 2):
-        return scan
-    return scan.repartition(*keys)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, unique_id)
 
 
 def collect_values(df: DataFrame, limit: int, what: str) -> list[Any]:

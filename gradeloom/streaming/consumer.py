@@ -131,7 +131,7 @@ class PostingConsumer(Consumer):
         update_id = F.col("update_id")
         first, last = piece.agg(F.min(update_id), F.max(update_id)).first()
         nearby = self.journal.read().where(update_id.between(first, last))
-        repeated = nearby.join(piece, "update_id", "left_semi")
+        repeated = nearby.join(piece.select(update_id).distinct(), "update_id")
         return piece.distinct().join(repeated, "update_id", "left_anti")
 
 
