@@ -37,6 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         origin.add_argument("--source", help="folder that holds <table>.parquet for each table")
         origin.add_argument("--database", type=Path, help="JSON file that describes a SQL database")
         command.add_argument("--result", help="new Parquet folder for the result, which is else shown")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
         types = typing.get_type_hints(job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "source", "database"):
@@ -47,7 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = dict(vars(arguments))
+    options = {name: value for name, value in vars(arguments).items() if name != "conf"}
     job, result = JOBS[options.pop("job")], options.pop("result")
     folder, database_file = options.pop("source"), options.pop("database")
     if database_file:
@@ -72,7 +73,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gradeloom").setLevel(logging.INFO)
-    with build_session(f"gradeloom {arguments.job}") as spark:
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    with build_session(f"gradeloom {arguments.job}", settings) as spark:
         run(spark, arguments)
 
 

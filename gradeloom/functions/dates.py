@@ -26,6 +26,6 @@ def period_index(timestamp: Column | str, seconds: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, length), length)
 
 
-def utc_day(timestamp: Column | str) -> Column:
-    """The UTC calendar day of an instant, in any session time zone."""
-    return F.date_from_unix_date(period_index(timestamp, SECONDS_PER_DAY).cast("int"))
+def epoch_day(timestamp: Column | str) -> Column:
+    """The UTC day of an instant, counted from the epoch, in any session time zone."""
+    return period_index(timestamp, SECONDS_PER_DAY).cast("int")

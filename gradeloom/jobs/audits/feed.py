@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import MICROS_PER_SECOND
+from gradeloom.operators.relational import join_by_group
 from gradeloom.sources.warehouse import Source, open_warehouse
 
 
@@ -23,10 +24,9 @@ def update_feed_audit(spark: SparkSession, source: Source) -> DataFrame:
         .select("batch_no", F.max("newest").over(earlier_batches).alias("mark"))
     )
     behind = F.greatest(F.unix_micros("mark") - F.unix_micros("posted_at"), F.lit(0))
+    deliveries = updates.groupBy("batch_no", "update_id", "posted_at").count()
     return (
-        updates.groupBy("batch_no", "update_id", "posted_at")
-        .count()
-        .join(marks, "batch_no")
+        join_by_group(deliveries, marks, ["batch_no"])
         .groupBy("batch_no")
         .agg(
             F.sum("count").alias("delivered"),

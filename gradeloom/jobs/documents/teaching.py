@@ -10,7 +10,7 @@ from gradeloom.jobs.documents.sets import DocumentSet
 from gradeloom.operators.nesting import MAX_DOCUMENT_RECORDS, Level, nest_children, nest_within_limit
 from gradeloom.operators.numbering import paginate
 from gradeloom.plans.documents import OWNER_KEY, first_records, of_known_owners
-from gradeloom.plans.star import with_term_and_group
+from gradeloom.plans.star import with_group, with_term
 from gradeloom.runtime import materialize
 from gradeloom.sources.schemas import list_of
 from gradeloom.sources.warehouse import GROUP_KEY, Source, open_warehouse
@@ -67,10 +67,8 @@ def professor_teaching_documents(
     """
     warehouse = open_warehouse(spark, source)
     taught = ["professor_id", *TERM, *GROUP_KEY]
-    facts = warehouse.facts
-    known = facts.join(warehouse.professors, "professor_id", "left_semi")
-    groups = (
-        with_term_and_group(known, warehouse)
+    counted = (
+        with_term(warehouse.facts, warehouse)
         .groupBy(*taught, "student_id")
         .agg(F.bool_or("approved").alias("approved"))
         .groupBy(*taught)
@@ -79,6 +77,7 @@ def professor_teaching_documents(
             F.count_if(F.col("approved") & F.isnotnull("student_id")).alias("passed"),
         )
     )
+    groups = with_group(counted, warehouse).join(warehouse.professors.select("professor_id"), "professor_id")
     levels = [
         Level(["professor_id", *TERM], "groups", list(TAUGHT_GROUP), GROUP_KEY),
         Level(["professor_id"], "terms", list(TAUGHT_TERM), TERM),

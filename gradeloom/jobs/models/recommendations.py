@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import term_index
-from gradeloom.operators.relational import drop_null_keys, union_all
+from gradeloom.operators.relational import drop_null_keys, join_by_group, union_all
 from gradeloom.plans.star import with_term_and_group
 from gradeloom.runtime import materialize
 from gradeloom.sources.warehouse import Source, open_warehouse
@@ -70,7 +70,7 @@ def _with_stages(facts: DataFrame) -> DataFrame:
 def _votes_of_peers(current: DataFrame, taken: DataFrame, peers: list[str], weight: float) -> DataFrame:
     share = F.col("count") / F.sum("count").over(Window.partitionBy(*peers))
     shares = taken.groupBy(*peers, "course_id").count().withColumn("vote", share * weight)
-    return current.join(shares, peers).select(HISTORY, "course_id", "vote")
+    return join_by_group(current, shares, peers).select(HISTORY, "course_id", "vote")
 
 
 def _votes_of_popularity(

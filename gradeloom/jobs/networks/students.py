@@ -12,9 +12,10 @@ from gradeloom.functions.dates import TERM
 from gradeloom.functions.text import normal_name
 from gradeloom.jobs.wide.workloads import STANDARD_STUDENTS
 from gradeloom.operators.graph import connected_components, group_edges, nearest_sources
+from gradeloom.operators.relational import drop_null_keys, join_by_group
 from gradeloom.operators.similarity import similar_sets
 from gradeloom.plans.documents import OWNER_KEY, of_known_owners
-from gradeloom.plans.star import with_group, with_term_and_group
+from gradeloom.plans.star import with_group, with_term
 from gradeloom.sources.warehouse import GROUP_KEY, Source, open_warehouse
 
 
@@ -31,7 +32,7 @@ def student_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     namesakes = group_edges(identified, "student_id", ["name", "birthdate"])
     co_owners = group_edges(enrolled, "student_id", ["academic_history_id"])
     people = connected_components(namesakes.union(co_owners)).toDF("student_id", "person_id")
-    sized = people.join(people.groupBy("person_id").count(), "person_id")
+    sized = join_by_group(people, people.groupBy("person_id").count(), ["person_id"])
     return warehouse.students.join(sized, "student_id", "left").select(
         "student_id",
         F.coalesce("person_id", "student_id").alias("person_id"),
@@ -48,8 +49,8 @@ def classmate_distance(
     """
     warehouse = open_warehouse(spark, source)
     students, in_class = warehouse.students.select("student_id"), [*GROUP_KEY, *TERM]
-    facts = warehouse.facts.join(students, "student_id", "left_semi")
-    seats = with_term_and_group(facts, warehouse).select("student_id", *in_class).distinct()
+    taken = with_term(warehouse.facts, warehouse).select("student_id", *in_class).distinct()
+    seats = with_group(taken, warehouse).join(students, "student_id")
     sources = students.where(F.col("student_id").isin(list(student_ids)))
     return students.join(nearest_sources(seats, "student_id", in_class, sources), "student_id", "left")
 
@@ -62,6 +63,7 @@ def similar_schedules(
     Such pairs are study partners, or one record entered twice. The search is exact.
     """
     warehouse, history = open_warehouse(spark, source), "academic_history_id"
-    attended = with_group(warehouse.facts.where(F.isnotnull(history)), warehouse)
+    named = drop_null_keys(warehouse.facts, [history]).select(history, *GROUP_KEY).distinct()
+    attended = with_group(named, warehouse)
     pairs = similar_sets(attended, history, GROUP_KEY, Fraction(str(min_similarity)), min_groups)
     return pairs.toDF("history_a", "history_b", "shared_groups", "similarity")

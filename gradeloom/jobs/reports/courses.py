@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM
 from gradeloom.functions.grades import on_scale
-from gradeloom.operators.relational import drop_null_keys
+from gradeloom.operators.relational import drop_null_keys, join_by_group
 from gradeloom.plans.documents import DOCUMENT_KEY
 from gradeloom.plans.star import distinct_facts, with_term, with_term_and_group
 from gradeloom.runtime import materialize
@@ -115,7 +115,7 @@ def professor_grading_gap(spark: SparkSession, source: Source) -> DataFrame:
     )
     peer_mean = (F.col("all_sum") - F.col("own_sum")) / (F.col("all_count") - F.col("own_count"))
     gaps = (
-        own.join(everyone, COURSE_TERM)
+        join_by_group(own, everyone, COURSE_TERM)
         .where("all_count > own_count")
         .groupBy("professor_id")
         .agg(

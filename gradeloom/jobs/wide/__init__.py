@@ -13,7 +13,7 @@ from gradeloom.jobs.wide.preflight import (
     wide_column_catalog,
     wide_load_rejects,
 )
-from gradeloom.jobs.wide.repair import repair_term_table
+from gradeloom.jobs.wide.repair import compact_wide_tables, repair_term_table
 from gradeloom.jobs.wide.variants import (
     merge_student_rows_last_write,
     pivot_selected_courses,
@@ -32,6 +32,7 @@ __all__ = [
     "avg_by_program",
     "avg_by_student",
     "avg_by_term",
+    "compact_wide_tables",
     "duplicate_grade_cells",
     "extract_sql_source",
     "lookup_students",

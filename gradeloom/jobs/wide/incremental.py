@@ -19,6 +19,7 @@ from gradeloom.plans.wide_grades import (
     greatest_cells,
     labels_in,
     latest_cells,
+    loadable_facts,
     loadable_rows,
 )
 from gradeloom.runtime import materialize, output_folder, run_concurrently
@@ -75,21 +76,26 @@ def widen_wide_table(spark: SparkSession, source: Source, namespace: str | None
     warehouse = open_warehouse(spark, source)
     table = WideTable(spark, output_folder(spark, namespace), BY_TERM)
     if not table.is_loaded():
-        graded = labels_in(loadable_rows(warehouse.facts, warehouse))
-        table.truncate_reload(fact_cells(warehouse), graded)
+        table.truncate_reload(fact_cells(warehouse), labels_in(loadable_facts(warehouse)))
 
-    def filled(name: str) -> DataFrame:
-        return table.cells().groupBy("label").agg(F.count("grade").alias(name))
-
-    labels_before, before = table.labels(), filled("cells_before")
     updates = materialize(greatest_cells(loadable_rows(warehouse.updates, warehouse)))
-    table.upsert(updates, labels_in(updates))
+    terms = table.store.slices_of(updates)
+    labels_before, rewritten = table.labels(), table.cells(terms)
+    table.upsert(updates, labels_in(updates), terms)
+
+    # The cells of untouched terms are read once and count for both before and after.
+    earlier = rewritten.withColumns({"before": F.lit(True), "after": F.lit(False)})
+    current = table.cells().withColumns({"before": ~term_index().isin(terms), "after": F.lit(True)})
+    filled = (
+        earlier.unionByName(current)
+        .groupBy("label")
+        .agg(F.count_if("before").alias("cells_before"), F.count_if("after").alias("cells_after"))
+    )
     return (
         spark.range(1)
         .select(F.explode(text_array(table.labels())).alias("label"))
         .withColumn("added", ~F.array_contains(text_array(labels_before), F.col("label")))
-        .join(before, "label", "left")
-        .join(filled("cells_after"), "label", "left")
+        .join(filled, "label", "left")
         .fillna(0)
         .withColumn("nulls_after", table.scan().count() - F.col("cells_after"))
     )
@@ -103,8 +109,8 @@ def wide_cell_changes(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     writes = batch_cells(warehouse.updates.where(F.isnotnull("grade")), warehouse)
-    overwritten = loadable_rows(warehouse.facts, warehouse).join(writes, list(CELL_KEY), "left_semi")
-    history = writes.unionByName(greatest_cells(overwritten), allowMissingColumns=True)
+    overwritten = fact_cells(warehouse).join(writes, list(CELL_KEY), "left_semi")
+    history = writes.unionByName(overwritten, allowMissingColumns=True)
     in_order = Window.partitionBy(*CELL_KEY).orderBy(F.asc_nulls_first("load_no"))
     return (
         history.withColumn("old_grade", F.lag("grade").over(in_order))

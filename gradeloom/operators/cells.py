@@ -183,11 +183,12 @@ def pivot_wide(
 
 
 def sparse_cells(wide: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Wide rows to sparse rows; every column outside ``key`` is a label."""
-    labels, values = _labels_of(wide, key), F.col("values")
-    filled = F.filter(F.sequence(F.lit(0), F.size(values)), lambda at: F.isnotnull(F.get(values, at)))
-    cells = F.map_from_entries(F.transform(filled, lambda at: F.struct(labels[at], values[at])))
-    return _values_as_array(wide, key).select(*key, cells.alias("cells"))
+    """Wide rows of floats to sparse rows; every column outside ``key`` is a label.
+
+    JSON skips nulls in compiled code and keeps floats exact; ``map_filter`` would interpret every cell.
+    """
+    filled = F.to_json(F.expr(f"struct({_all_but(key)})"), {"ignoreNullFields": "true"})
+    return wide.select(*key, F.from_json(filled, "map<string, float>").alias("cells"))
 
 
 def unpivot_cells(wide: DataFrame, key: Sequence[str], value: str) -> DataFrame:
@@ -195,7 +196,8 @@ def unpivot_cells(wide: DataFrame, key: Sequence[str], value: str) -> DataFrame:
 
     This compiles to one short loop. Spark's ``unpivot`` generates code per column and is far slower.
     """
-    label = F.when(F.isnotnull(value), _labels_of(wide, key)[F.col("position")]).otherwise(NO_LABEL)
+    labels = text_array([name for name in wide.columns if name not in key])
+    label = F.when(F.isnotnull(value), labels[F.col("position")]).otherwise(NO_LABEL)
     return (
         _values_as_array(wide, key)
         .withColumn("is_empty", F.isnull(F.array_max("values")))
@@ -241,11 +243,10 @@ def _stack(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
     return stored.unionByName(incoming.select(*stored.columns))
 
 
-def _labels_of(wide: DataFrame, key: Sequence[str]) -> Column:
-    return text_array([name for name in wide.columns if name not in key])
+def _all_but(key: Sequence[str]) -> str:
+    return f"* EXCEPT ({', '.join(map(quoted_name, key))})"
 
 
 def _values_as_array(wide: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key and ``values``: the other columns in order, then a null so that it is never empty."""
-    others = f"* EXCEPT ({', '.join(key)})"
-    return wide.selectExpr(*key, f"array({others}, CAST(NULL AS float)) AS values")
+    return wide.selectExpr(*key, f"array({_all_but(key)}, CAST(NULL AS float)) AS values")

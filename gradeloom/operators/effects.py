@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators.gram import ONE, basket, pair_sums
 from gradeloom.operators.linear import solve_fixed_point
+from gradeloom.operators.relational import join_by_group
 from gradeloom.runtime import materialize
 
 
@@ -43,9 +44,9 @@ def fit_effects(observations: DataFrame, rater: str, item: str, value: str, ridg
     alone = (F.col("total") - F.col("n") * F.lit(mean)) * shrink
     raters = raters.withColumns({"shrink": shrink, "alone": alone})
     items = _fit_items(raters, mean, ridge).withColumnRenamed("node", item)
+    rated = raters.select(rater, "alone", "shrink", F.explode("seen.item").alias(item))
     rater_effects = (
-        raters.select(rater, "alone", "shrink", F.explode("seen.item").alias(item))
-        .join(items, item)
+        join_by_group(rated, items, [item])
         .groupBy(rater, "alone", "shrink")
         .agg((F.col("alone") - F.col("shrink") * F.sum("item_effect")).alias("rater_effect"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.operators.linear import solve_fixed_point
+from gradeloom.operators.relational import join_by_group
 from gradeloom.runtime import materialize
 
 HOPS_PER_CONSOLIDATION = 8
@@ -22,7 +23,7 @@ def group_edges(members: DataFrame, node: str, group: Sequence[str]) -> DataFram
     """Edges from ``high`` to ``low`` that tie every member of a group to its least member."""
     leaders = members.groupBy(*group).agg(F.min(node).alias("low"), F.max(node).alias("last"))
     shared = leaders.where(F.col("low") < F.col("last"))
-    edges = members.join(shared, list(group)).select(F.col(node).alias("high"), "low")
+    edges = join_by_group(members, shared, group).select(F.col(node).alias("high"), "low")
     return edges.where("high > low").distinct()
 
 
@@ -41,16 +42,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's own least neighbour."""
-    least = edges.groupBy(F.col("high").alias("via")).agg(F.min("low").alias("least"))
-    moved = edges.join(least, F.col("low") == F.col("via"), "left")
+    moved = join_by_group(edges, _least_neighbours(edges).toDF("low", "least"), ["low"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    paired = join_by_group(edges, _least_neighbours(edges), ["high"])
     end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(end.alias("high"), F.col("least").alias("low")).distinct()
+    return paired.select(end.alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -76,7 +80,7 @@ def nearest_sources(
     while not frontier.isEmpty():
         hops += 1
         entered = members.join(frontier, node).groupBy(*group).agg(least_source)
-        met = members.join(entered, list(group)).groupBy(node).agg(least_source)
+        met = join_by_group(members, entered, group).groupBy(node).agg(least_source)
         frontier = materialize(met.join(reached, node, "left_anti").withColumn("hops", F.lit(hops)))
         reached = reached.unionByName(frontier)
         if hops % HOPS_PER_CONSOLIDATION == 0:
@@ -93,7 +97,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     edges = materialize(edges)
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = damping * F.col("weight") / F.col("out_weight")
-    links = edges.join(leaving, "source").withColumn("weight", share)
+    links = join_by_group(edges, leaving, ["source"]).withColumn("weight", share)
     nodes = materialize(nodes.join(leaving.withColumnRenamed("source", "node"), "node", "left"))
     solved = solve_fixed_point(nodes.withColumn("constant", F.lit(1.0)), links)
     score = F.col("value") / F.lit(solved.agg(F.sum("value")).first()[0])

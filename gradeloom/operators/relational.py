@@ -47,6 +47,18 @@ def join_composite(
     return fact.join(dimension, list(keys), how)
 
 
+def join_by_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Attach what was aggregated by ``keys`` to rows of which one group may hold a large share.
+
+    Spark splits a hot key only if both sides come straight from a shuffle and no later step relies
+    on the join's partitioning. An aggregation by the same keys, before or after, prevents that;
+    joining on the keys as one record does not. As in a grouping, null keys match each other.
+    """
+    group = F.struct(*keys)
+    keyed = per_group.withColumn("joined_group", group).drop(*keys)
+    return rows.join(keyed, group == F.col("joined_group"), how).drop("joined_group")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matching columns by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

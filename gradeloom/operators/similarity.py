@@ -30,17 +30,17 @@ def similar_sets(
 ) -> DataFrame:
     """All pairs ``set_a < set_b`` of at least ``min_size`` tokens and Jaccard ``threshold``.
 
-    ``shared`` is the size of the intersection. Sets above ``max_array_tokens`` are never gathered
-    into one value: their intersections are counted by a join.
+    ``members`` has one row per set and token; ``shared`` is the size of the intersection. Sets above
+    ``max_array_tokens`` are never gathered into one value: their intersections are counted by a join.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    distinct = materialize(members.select(F.col(set_id).alias("id"), *token).distinct())
-    frequencies = distinct.groupBy(*token).agg(F.count("*").alias("frequency"))
+    members = materialize(members.select(F.col(set_id).alias("id"), *token))
+    frequencies = members.groupBy(*token).agg(F.count("*").alias("frequency"))
     vocabulary = materialize(frequencies.withColumn("token", F.monotonically_increasing_id()))
-    counted = distinct.groupBy("id").agg(F.count("*").alias("size"))
+    counted = members.groupBy("id").agg(F.count("*").alias("size"))
     sizes = materialize(counted.where(F.col("size") >= min_size))
-    tokens = distinct.join(sizes, "id").join(vocabulary, list(token))
+    tokens = members.join(sizes, "id").join(vocabulary, list(token))
     tokens = tokens.select("id", "size", "token", "frequency")
 
     pairs = _pairs_of_arrays(tokens.where(F.col("size") <= max_array_tokens), threshold)

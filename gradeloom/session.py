@@ -6,6 +6,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed when Spark starts, so only the caller's own settings replace them.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The code generated for a wide table is slow to compile, and jobs meet the same table repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where neither spark-defaults.conf nor spark-submit has a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,7 +26,7 @@ SQL_DEFAULTS = {
 
 
 def build_session(name: str = "gradeloom", settings: Mapping[str, str] | None = None) -> SparkSession:
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():

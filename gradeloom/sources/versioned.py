@@ -3,7 +3,7 @@
 Spark writes every result to a new folder below ``data/``. Only then is a small version file added
 below ``_versions/``, naming the folders that make up the table. A job that fails or is stopped
 therefore leaves the earlier content readable, and a job may read the table that it is replacing.
-Nothing is ever overwritten or deleted. A table has one writer at a time.
+Nothing is ever overwritten or deleted. Of two writes that overlap in time, the later to finish fails.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from gradeloom.runtime import collect_values
 
 MAX_SLICES = 100_000
 
+Notes = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class Part:
@@ -50,7 +52,7 @@ class Version:
     number: int
     schema: dict[str, Any]
     parts: list[Part]
-    notes: dict[str, Any]
+    notes: Notes
 
 
 class VersionedTable:
@@ -87,7 +89,7 @@ class VersionedTable:
     def exists(self) -> bool:
         return bool(self._versions.names())
 
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Notes:
         version = self.current()
         return version.notes if version else {}
 
@@ -105,7 +107,7 @@ class VersionedTable:
         return collect_values(df.select(self._slice_by), MAX_SLICES, f"slices of {self.path}")
 
     def written_slices(self) -> list[int]:
-        """The slices that ``replace_slices`` has written, known without reading any data."""
+        """The slices that writes have named, known without reading any data."""
         return sorted({number for part in self._parts() for number in part.slices or ()})
 
     def read(self, slices: Sequence[int] | None = None, schema: str | None = None) -> DataFrame:
@@ -130,26 +132,31 @@ class VersionedTable:
     def create(self, schema: StructType, **notes: Any) -> None:
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(schema, [], notes)
+            self._commit(None, schema, [], notes)
 
     def replace(self, df: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any) -> None:
         """Make ``df`` the whole content. ``check`` sees the written rows first, and may raise to refuse."""
+        base = self.current()
         written = [Part(self._write(df))]
         if check:
             check(self._scan(written, df.schema))
-        self._commit(df.schema, written, notes)
+        self._commit(base, df.schema, written, notes)
 
-    def append(self, df: DataFrame, **notes: Any) -> None:
-        self._commit(df.schema, [*self._parts(), Part(self._write(df))], notes)
+    def append(self, df: DataFrame, slices: list[int] | None = None, **notes: Any) -> None:
+        """Add rows. If their ``slices`` are given, a read of other slices never opens their folder."""
+        base = self.current()
+        earlier = base.parts if base else []
+        self._commit(base, df.schema, [*earlier, Part(self._write(df), slices)], notes)
 
     def replace_slices(self, df: DataFrame, slices: Sequence[int], **notes: Any) -> None:
         """Make ``df`` the whole content of ``slices``, leaving the files of all others as they are.
 
         ``df`` may have more columns than the table had; they are null in the other slices.
         """
+        base = self.current()
+        earlier = [part.without(slices) for part in base.parts] if base else []
         added = [Part(self._write(df), list(slices))] if slices else []
-        earlier = (part.without(slices) for part in self._parts())
-        self._commit(df.schema, [part for part in earlier if part.holds_any(None)] + added, notes)
+        self._commit(base, df.schema, [part for part in earlier if part.holds_any(None)] + added, notes)
 
     def _parts(self) -> list[Part]:
         version = self.current()
@@ -173,9 +180,8 @@ class VersionedTable:
         writer.partitionBy(*self._partition_by).save(self._folder(name))
         return name
 
-    def _commit(self, schema: StructType, parts: list[Part], notes: dict[str, Any]) -> None:
-        earlier = self.current()
-        version = Version(earlier.number + 1 if earlier else 1, schema.jsonValue(), parts, notes)
+    def _commit(self, base: Version | None, schema: StructType, parts: list[Part], notes: Notes) -> None:
+        version = Version(base.number + 1 if base else 1, schema.jsonValue(), parts, notes)
         (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
 
 

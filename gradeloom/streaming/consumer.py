@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from gradeloom.files import ScratchFolder, SharedPath
-from gradeloom.functions.dates import utc_day
+from gradeloom.functions.dates import epoch_day
 from gradeloom.runtime import output_folder
 from gradeloom.sources.schemas import TABLES, UPDATE, Fields, ddl
 from gradeloom.sources.versioned import VersionedTable
@@ -27,7 +28,7 @@ from gradeloom.sources.warehouse import Source, open_warehouse
 FILES_PER_PIECE = 1_000
 REPLAY_DELIVERIES = 3
 
-JOURNAL_ENTRY = {**UPDATE, "posted_day": "date", "piece_no": "bigint"}
+JOURNAL_ENTRY = {**UPDATE, "piece_no": "bigint"}
 
 
 class Consumer(ABC):
@@ -47,7 +48,7 @@ class Consumer(ABC):
         """Open the job's tables, creating those that are absent."""
 
     @abstractmethod
-    def consume(self, piece: DataFrame, piece_no: int) -> None:
+    def consume(self, delivered: DataFrame, piece_no: int) -> None:
         """Fold one piece of the stream into the tables that do not have it yet."""
 
     @abstractmethod
@@ -100,13 +101,25 @@ class Consumer(ABC):
             yield str(landing)
 
 
+@dataclass(frozen=True)
+class Piece:
+    """The ``postings`` that one piece of the stream delivered for the first time.
+
+    ``days`` lists, in order and counted from the epoch, the UTC days on which any may have been posted.
+    """
+
+    number: int
+    postings: DataFrame
+    days: list[int]
+
+
 class PostingConsumer(Consumer):
     """A consumer of grade updates that sees each of them once, however often it is delivered.
 
     First deliveries are kept in the table ``journal``. Spark's ``dropDuplicates`` would hold every id
     in the state store for ever, as there is no watermark, and send all copies of one to a single
-    task. Here copies are combined before the shuffle, and only the journal's files that overlap
-    the piece's ids are read.
+    task. Here copies are combined before the shuffle. A repeat has the time of its original, so only
+    the days that a piece brings are looked up, however long the journal has grown.
     """
 
     feed = "grade_updates"
@@ -114,41 +127,41 @@ class PostingConsumer(Consumer):
 
     def __init__(self, spark: SparkSession, source: Source, output: str | None = None):
         super().__init__(spark, source, output)
-        self.journal = self.table("journal", JOURNAL_ENTRY, slice_by=F.col("piece_no"))
+        self.journal = self.table("journal", JOURNAL_ENTRY, slice_by=epoch_day("posted_at"))
 
     @abstractmethod
-    def store(self, postings: DataFrame, piece_no: int) -> None:
-        """Fold one piece's journal entries into the tables that do not have them yet."""
+    def store(self, piece: Piece) -> None:
+        """Fold one piece's postings into the tables that do not have them yet."""
 
-    def consume(self, piece: DataFrame, piece_no: int) -> None:
-        if not has_piece(self.journal, piece_no):
-            stamps = {"posted_day": utc_day("posted_at"), "piece_no": F.lit(piece_no).cast("long")}
-            entries = self._first_deliveries(piece).withColumns(stamps)
-            self.journal.replace_slices(entries, [piece_no], piece_no=piece_no)
-        self.store(self.journal.read([piece_no]), piece_no)
+    def consume(self, delivered: DataFrame, piece_no: int) -> None:
+        days = self.journal.slices_of(delivered)
+        if not days:
+            return
+        entries = self._first_deliveries(delivered, days).withColumn("piece_no", F.lit(piece_no).cast("long"))
+        append_once(self.journal, entries, piece_no, days)
+        postings = self.journal.read(days).where(F.col("piece_no") == piece_no).drop("piece_no")
+        self.store(Piece(piece_no, postings, days))
 
-    def _first_deliveries(self, piece: DataFrame) -> DataFrame:
-        update_id = F.col("update_id")
-        first, last = piece.agg(F.min(update_id), F.max(update_id)).first()
-        nearby = self.journal.read().where(update_id.between(first, last))
-        repeated = nearby.join(piece.select(update_id).distinct(), "update_id")
-        return piece.distinct().join(repeated, "update_id", "left_anti")
+    def _first_deliveries(self, delivered: DataFrame, days: list[int]) -> DataFrame:
+        # Finding the repeats first lets Spark broadcast a small piece instead of shuffling the journal.
+        repeated = self.journal.read(days).join(delivered.select("update_id").distinct(), "update_id")
+        return delivered.distinct().join(repeated, "update_id", "left_anti")
 
 
 def has_piece(table: VersionedTable, piece_no: int) -> bool:
-    return table.notes().get("piece_no", -1) >= piece_no
+    last = table.notes().get("piece_no", -1)
+    if last > piece_no:
+        raise RuntimeError(f"{table.path} is ahead of the stream's saved progress, which must have been lost")
+    return last == piece_no
 
 
-def append_once(table: VersionedTable, rows: DataFrame, piece_no: int) -> None:
+def append_once(table: VersionedTable, rows: DataFrame, piece_no: int, slices: list[int] | None = None) -> None:
     if not has_piece(table, piece_no):
-        table.append(rows, piece_no=piece_no)
+        table.append(rows, slices, piece_no=piece_no)
 
 
 def merge_once(
-    table: VersionedTable,
-    slices: Sequence[int],
-    merge: Callable[[DataFrame], DataFrame],
-    piece_no: int,
+    table: VersionedTable, slices: Sequence[int], merge: Callable[[DataFrame], DataFrame], piece_no: int
 ) -> None:
     """Replace the stored rows of some slices with what ``merge`` makes of them."""
     if slices and not has_piece(table, piece_no):

@@ -25,7 +25,7 @@ from gradeloom.runtime import materialized, run_concurrently, spread_small_scan
 from gradeloom.sources.jsonl import JSON_OPTIONS
 from gradeloom.sources.schemas import GRADE_DOCUMENT, RAW_LINE, STUDENT_DOCUMENT, UPDATE
 from gradeloom.sources.warehouse import Source
-from gradeloom.streaming.consumer import Consumer, PostingConsumer, append_once, merge_once
+from gradeloom.streaming.consumer import Consumer, Piece, PostingConsumer, append_once, merge_once
 
 POSTED_DOCUMENT = {"update_id": "bigint", **GRADE_DOCUMENT}
 IMPORTED_STUDENT = {**STUDENT_DOCUMENT, "line_id": "bigint", "versions": "bigint"}
@@ -44,14 +44,14 @@ class GradeDocuments(PostingConsumer):
         )
         self.quarantine = self.table("quarantine", {**UPDATE, "reason": "string"})
 
-    def store(self, postings: DataFrame, piece_no: int) -> None:
-        documents = flat_documents(grade_records(postings, self.warehouse), self.warehouse, "update_id")
-        unmatched = unmatched_rows(postings.select(*UPDATE), self.warehouse)
+    def store(self, piece: Piece) -> None:
+        documents = flat_documents(grade_records(piece.postings, self.warehouse), self.warehouse, "update_id")
+        unmatched = unmatched_rows(piece.postings, self.warehouse)
         run_concurrently(
             self.spark,
             [
-                partial(append_once, self.documents, documents.select(*POSTED_DOCUMENT), piece_no),
-                partial(append_once, self.quarantine, unmatched, piece_no),
+                partial(append_once, self.documents, documents.select(*POSTED_DOCUMENT), piece.number),
+                partial(append_once, self.quarantine, unmatched, piece.number),
             ],
         )
 
@@ -70,11 +70,11 @@ class DocumentImport(Consumer):
         self.collection = self.table(STUDENT_LINES.collection, IMPORTED_STUDENT, slice_by=id_run)
         self.quarantine = self.table("quarantine", {**RAW_LINE, "reason": "string"})
 
-    def consume(self, piece: DataFrame, piece_no: int) -> None:
-        with materialized(parse_lines(spread_small_scan(piece, "line_id"), STUDENT_LINES)) as parsed:
-            self.store(parsed, piece_no)
+    def consume(self, delivered: DataFrame, piece_no: int) -> None:
+        with materialized(parse_lines(spread_small_scan(delivered, "line_id"), STUDENT_LINES)) as parsed:
+            self._store(parsed, piece_no)
 
-    def store(self, parsed: DataFrame, piece_no: int) -> None:
+    def _store(self, parsed: DataFrame, piece_no: int) -> None:
         arrived = accepted_documents(parsed).withColumn("versions", F.lit(1))
 
         def merge(stored: DataFrame) -> DataFrame:

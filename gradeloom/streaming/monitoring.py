@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, period_index
+from gradeloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_day, period_index
 from gradeloom.operators.intervals import merge_intervals
 from gradeloom.operators.relational import drop_null_keys
 from gradeloom.sources.warehouse import Source
-from gradeloom.streaming.consumer import PostingConsumer, append_once, merge_once
+from gradeloom.streaming.consumer import Piece, PostingConsumer, append_once, merge_once
 
 SESSION_GAP_SECONDS = 30 * 60
 REVERSAL_DAYS = 7
@@ -43,9 +43,10 @@ class DailyPostings(PostingConsumer):
         day = F.unix_date("posted_day")
         self.figures = self.table("daily_postings", DAILY_KEY | DAILY_SUMS, slice_by=day)
 
-    def store(self, postings: DataFrame, piece_no: int) -> None:
-        added = drop_null_keys(postings, ["program_id"]).select(
-            *DAILY_KEY,
+    def store(self, piece: Piece) -> None:
+        added = drop_null_keys(piece.postings, ["program_id"]).select(
+            F.date_from_unix_date(epoch_day("posted_at")).alias("posted_day"),
+            "program_id",
             F.lit(1).alias("postings"),
             F.col("approved").eqNullSafe(False).cast("int").alias("failed"),
             F.isnull("grade").cast("int").alias("ungraded"),
@@ -56,7 +57,7 @@ class DailyPostings(PostingConsumer):
             sums = (F.sum(name).alias(name) for name in DAILY_SUMS)
             return stored.unionByName(added).groupBy(*DAILY_KEY).agg(*sums)
 
-        merge_once(self.figures, self.figures.slices_of(added), merge, piece_no)
+        merge_once(self.figures, piece.days, merge, piece.number)
 
     def result(self) -> DataFrame:
         mean_grade = F.try_divide("grade_sum", F.col("postings") - F.col("ungraded"))
@@ -70,11 +71,10 @@ class GradingSessions(PostingConsumer):
     """
 
     def open_tables(self) -> None:
-        last_day = period_index("last_posted", SECONDS_PER_DAY)
-        self.sessions = self.table("grading_sessions", SESSION, slice_by=last_day)
+        self.sessions = self.table("grading_sessions", SESSION, slice_by=epoch_day("last_posted"))
 
-    def store(self, postings: DataFrame, piece_no: int) -> None:
-        instants = drop_null_keys(postings, ["professor_id"]).select(
+    def store(self, piece: Piece) -> None:
+        instants = drop_null_keys(piece.postings, ["professor_id"]).select(
             "professor_id",
             F.col("posted_at").alias("first_posted"),
             F.col("posted_at").alias("last_posted"),
@@ -92,10 +92,9 @@ class GradingSessions(PostingConsumer):
                 sums=["postings", "failed"],
             )
 
-        if posted_days := self.sessions.slices_of(instants):
-            # The gap is under a day, so a session that ended before the eve cannot be extended.
-            reopened = [day for day in self.sessions.written_slices() if day >= posted_days[0] - 1]
-            merge_once(self.sessions, sorted({*posted_days, *reopened}), merge, piece_no)
+        # The gap is under a day, so a session that ended before the eve cannot be extended.
+        reopened = [day for day in self.sessions.written_slices() if day >= piece.days[0] - 1]
+        merge_once(self.sessions, sorted({*piece.days, *reopened}), merge, piece.number)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -110,16 +109,12 @@ class VerdictReversals(PostingConsumer):
     def open_tables(self) -> None:
         self.alerts = self.table("reversal_alerts", ALERT)
 
-    def store(self, postings: DataFrame, piece_no: int) -> None:
-        day = F.col("posted_day")
-        first, last = postings.agg(F.min(F.unix_date(day)), F.max(F.unix_date(day))).first()
-        if first is None:
-            return
-        reach = (F.date_from_unix_date(F.lit(end)) for end in (first - REVERSAL_DAYS, last + REVERSAL_DAYS))
-        earlier_pieces = self.journal.read().where(F.col("piece_no") < piece_no)
-        new, known = _verdicts(postings), _verdicts(earlier_pieces.where(day.between(*reach)))
+    def store(self, piece: Piece) -> None:
+        in_reach = {day + apart for day in piece.days for apart in range(-REVERSAL_DAYS, REVERSAL_DAYS + 1)}
+        earlier_pieces = self.journal.read(sorted(in_reach)).where(F.col("piece_no") < piece.number)
+        new, known = _verdicts(piece.postings), _verdicts(earlier_pieces)
         among_new = _opposed(new.where("approved"), new)
-        append_once(self.alerts, _as_alerts(_opposed(new, known).unionByName(among_new)), piece_no)
+        append_once(self.alerts, _as_alerts(_opposed(new, known).unionByName(among_new)), piece.number)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

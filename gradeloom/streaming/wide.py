@@ -6,13 +6,16 @@ Each piece rewrites only the terms that it touches.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM, term_index
+from gradeloom.functions.grades import total
 from gradeloom.operators.cells import unpivot_cells, widen_cells
+from gradeloom.operators.dedup import dedup_last
 from gradeloom.plans.wide_grades import (
     CELL_KEY,
     course_labels,
@@ -26,9 +29,17 @@ from gradeloom.sources.schemas import UPDATE, WIDE_KEY
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.warehouse import POSTING_ORDER, Source, Warehouse
 from gradeloom.sources.wide_tables import BY_TERM
-from gradeloom.streaming.consumer import PostingConsumer, append_once, merge_once
+from gradeloom.streaming.consumer import Piece, PostingConsumer, append_once, merge_once
 
 WIDE_ROW = {**WIDE_KEY, "postings": "map<string, struct<posted_at: timestamp_ltz, update_id: bigint>>"}
+POSTED_CELL = {
+    **WIDE_KEY,
+    "label": "string",
+    "grade": "float",
+    "posted_at": "timestamp_ltz",
+    "update_id": "bigint",
+    "fact_grade": "float",
+}
 
 
 def _written_cells(postings: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -44,9 +55,9 @@ class WideUpsert(PostingConsumer):
         self.quarantine = self.table("quarantine", {**UPDATE, "reason": "string"})
         self.labels = course_labels(self.warehouse)
 
-    def store(self, postings: DataFrame, piece_no: int) -> None:
-        written = _written_cells(postings, self.warehouse)
-        unloadable = unloadable_rows(postings.select(*UPDATE), self.warehouse)
+    def store(self, piece: Piece) -> None:
+        written = _written_cells(piece.postings, self.warehouse)
+        unloadable = unloadable_rows(piece.postings, self.warehouse)
 
         def merge(stored: DataFrame) -> DataFrame:
             cells = latest_cells(self._cells(stored).unionByName(written))
@@ -58,8 +69,8 @@ class WideUpsert(PostingConsumer):
         run_concurrently(
             self.spark,
             [
-                lambda: merge_once(self.wide, self.wide.slices_of(written), merge, piece_no),
-                partial(append_once, self.quarantine, unloadable, piece_no),
+                lambda: merge_once(self.wide, self.wide.slices_of(written), merge, piece.number),
+                partial(append_once, self.quarantine, unloadable, piece.number),
             ],
         )
 
@@ -74,42 +85,53 @@ class WideUpsert(PostingConsumer):
 
 
 class TermAverages(PostingConsumer):
-    """The current cells, at first those of the facts, and their averages per term and label."""
+    """Averages per term and label: the facts' totals, corrected by the cells that postings have set.
+
+    The facts' cells are written once. A posted cell remembers the ``fact_grade`` that it replaces,
+    so a piece only looks facts up and never rewrites or adds up any of them again.
+    """
 
     def open_tables(self) -> None:
-        self.cells = VersionedTable(self.spark, f"{self.output}/cells", TERM, term_index())
+        self.posted = self.table("posted_cells", POSTED_CELL, slice_by=term_index())
+        self.facts = VersionedTable(self.spark, f"{self.output}/fact_cells", TERM, term_index())
         self.averages = VersionedTable(self.spark, f"{self.output}/averages", slice_by=term_index())
-        if not self.cells.exists():
-            never_posted = {name: F.lit(None).cast(UPDATE[name]) for name in POSTING_ORDER}
-            self.cells.replace(self._by_term(fact_cells(self.warehouse).withColumns(never_posted)))
+        if not self.facts.exists():
+            graded = fact_cells(self.warehouse).where(F.isnotnull("grade"))
+            self.facts.replace(graded.withColumnRenamed("grade", "fact_grade").hint("rebalance", *TERM))
         if not self.averages.exists():
-            self.averages.replace(self._averaged(self.cells.read()))
+            totals = [F.count("*").alias("fact_count"), F.sum("fact_grade").alias("fact_sum")]
+            self.averages.replace(self._corrected(self.facts.read().groupBy(*TERM, "label").agg(*totals)))
 
-    def store(self, postings: DataFrame, piece_no: int) -> None:
-        written = _written_cells(postings, self.warehouse)
-        terms = self.cells.slices_of(written)
+    def store(self, piece: Piece) -> None:
+        written = _written_cells(piece.postings, self.warehouse)
+        terms = self.posted.slices_of(written)
 
         def merge(stored: DataFrame) -> DataFrame:
-            return self._by_term(latest_cells(stored.unionByName(written)))
+            replaced = self.facts.read(terms).join(written.select(*CELL_KEY).distinct(), list(CELL_KEY))
+            arrived = written.unionByName(replaced, allowMissingColumns=True)
+            fact_grade = F.max("fact_grade")
+            return dedup_last(stored.unionByName(arrived), CELL_KEY, POSTING_ORDER, fact_grade=fact_grade)
 
-        merge_once(self.cells, terms, merge, piece_no)
-        merge_once(self.averages, terms, lambda _: self._averaged(self.cells.read(terms)), piece_no)
+        merge_once(self.posted, terms, merge, piece.number)
+        merge_once(self.averages, terms, partial(self._corrected, terms=terms), piece.number)
 
     def result(self) -> DataFrame:
-        return self.averages.read()
-
-    @staticmethod
-    def _by_term(cells: DataFrame) -> DataFrame:
-        return cells.hint("rebalance", *TERM)
-
-    @staticmethod
-    def _averaged(cells: DataFrame) -> DataFrame:
-        figures = cells.groupBy(*TERM, "label").agg(
-            F.count("grade").alias("cell_count"),
-            F.count("update_id").alias("updated_cells"),
-            F.avg("grade").alias("avg_grade"),
+        return self.averages.read().drop("fact_count", "fact_sum")
+
+    def _corrected(self, fact_totals: DataFrame, terms: Sequence[int] | None = None) -> DataFrame:
+        cell_count = total("fact_count") + F.count("grade") - F.count("fact_grade")
+        grade_sum = total("fact_sum") + total("grade") - total("fact_grade")
+        return (
+            fact_totals.unionByName(self.posted.read(terms), allowMissingColumns=True)
+            .groupBy(*TERM, "label")
+            .agg(
+                cell_count.alias("cell_count"),
+                F.count("grade").alias("updated_cells"),
+                (grade_sum / cell_count).alias("avg_grade"),
+                total("fact_count").alias("fact_count"),
+                total("fact_sum").alias("fact_sum"),
+            )
         )
-        return figures.where(F.col("cell_count") > 0)
 
 
 def stream_wide_upsert(

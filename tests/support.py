@@ -112,4 +112,6 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
 
     found = actual.toArrow()
     assert columns(found) == columns(expected), (columns(found), columns(expected))
-    assert_same_rows(found, rows_of(expected))
+    by_all_columns = [(name, "ascending") for name in found.column_names]
+    if found.sort_by(by_all_columns).columns != expected.sort_by(by_all_columns).columns:
+        assert_same_rows(found, rows_of(expected))
