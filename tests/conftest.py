@@ -11,11 +11,12 @@ from tests.support import Dataset
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "3g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         # Not UTC, so that a job which depends on the session's time zone fails.
         .config("spark.sql.session.timeZone", "America/Bogota")
         .config("spark.ui.enabled", "false")
@@ -24,7 +25,11 @@ def spark():
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.ui.retainedExecutions", "20")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.shuffle.sort.bypassMergeThreshold", "1")
+        .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,18 +1,21 @@
-"""Building small warehouses, and comparing results."""
+"""Building small warehouses, comparing results, and making jobs fail on purpose."""
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom.sources.schemas import TABLES
+from gradeloom.sources.versioned import VersionedTable
 
 DATED_FACTS = "grades_fact JOIN date_dim ON date_id = grade_date_id"
 DATED_FACTS_OF_GROUPS = f"{DATED_FACTS} JOIN course_group USING (course_id, group_id)"
@@ -115,3 +118,47 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     by_all_columns = [(name, "ascending") for name in found.column_names]
     if found.sort_by(by_all_columns).columns != expected.sort_by(by_all_columns).columns:
         assert_same_rows(found, rows_of(expected))
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after an action on ``df`` it shows what adaptive execution did."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """When each data file below a folder was last written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Outage(Exception):
+    """Stands for the machine going down."""
+
+
+@contextmanager
+def outage_while_writing(table_name: str) -> Iterator[None]:
+    """Stop every write to one table after its files are written and before they are committed."""
+    write = VersionedTable._write
+
+    def interrupted(table: VersionedTable, df: DataFrame) -> str:
+        folder = write(table, df)
+        if table.path.endswith(f"/{table_name}"):
+            raise Outage(table_name)
+        return folder
+
+    with patch.object(VersionedTable, "_write", interrupted):
+        yield
