@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def nulls_last_key(columns: Sequence[str]) -> Column:
+    """One value that sorts as the columns do in ascending order, nulls last, for use in aggregates."""
+    return F.struct(*(part for name in columns for part in (F.isnull(name), name)))
+
+
 def fraction_key(numerator: str, denominator: str) -> Column:
     """A key that orders non-negative fractions of integers exactly, equal ones comparing equal.
 

@@ -1,9 +1,14 @@
 """Audits: is the source fit to migrate, do the results agree, and will they fit their stores."""
 
-from gradeloom.jobs.audits.agreement import reconcile_documents_with_wide
+from gradeloom.jobs.audits.agreement import attempt_choice_impact, reconcile_documents_with_wide
 from gradeloom.jobs.audits.feed import update_feed_audit
-from gradeloom.jobs.audits.integrity import course_attribute_conflicts, warehouse_integrity_report
+from gradeloom.jobs.audits.integrity import (
+    course_attribute_conflicts,
+    missing_dimension_keys,
+    warehouse_integrity_report,
+)
 from gradeloom.jobs.audits.sizing import (
+    document_layout_sizes,
     largest_student_documents,
     partition_size_profile,
     shard_key_profile,
@@ -11,8 +16,11 @@ from gradeloom.jobs.audits.sizing import (
 from gradeloom.jobs.audits.staging import sample_students_for_staging
 
 __all__ = [
+    "attempt_choice_impact",
     "course_attribute_conflicts",
+    "document_layout_sizes",
     "largest_student_documents",
+    "missing_dimension_keys",
     "partition_size_profile",
     "reconcile_documents_with_wide",
     "sample_students_for_staging",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM
-from gradeloom.plans.documents import DOCUMENT_KEY, first_records, of_known_owners
+from gradeloom.functions.ordering import nulls_last_key
+from gradeloom.plans.documents import ATTEMPT_ORDER, DOCUMENT_KEY, first_records, of_known_owners
+from gradeloom.plans.star import with_group
 from gradeloom.plans.wide_grades import loadable_rows
 from gradeloom.sources.warehouse import Source, open_warehouse
 
@@ -37,3 +39,37 @@ def reconcile_documents_with_wide(spark: SparkSession, source: Source) -> DataFr
         .where(F.isnotnull("problem"))
         .fillna(0, ["wide_terms"])
     )
+
+
+def attempt_choice_impact(spark: SparkSession, source: Source) -> DataFrame:
+    """Show per course what it changes that documents keep the first attempt, not the last or the best.
+
+    ``repeated`` counts the documents that had a choice, and ``passed_later`` those that show no pass
+    although another attempt has one.
+    """
+    warehouse = open_warehouse(spark, source)
+    turn, result = nulls_last_key(ATTEMPT_ORDER), F.struct("grade", "approved")
+    choices = (
+        with_group(warehouse.facts, warehouse)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.min_by(result, turn).alias("first"),
+            F.max_by(result, turn).alias("last"),
+            F.struct(F.max("grade").alias("grade"), F.max("approved").alias("approved")).alias("best"),
+        )
+    )
+
+    def passes(choice: str) -> Column:
+        return F.col(f"{choice}.approved").eqNullSafe(True)
+
+    return (
+        of_known_owners(choices, warehouse)
+        .groupBy("course_id")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_if(F.col("attempts") > 1).alias("repeated"),
+            F.count_if(passes("best") & ~passes("first")).alias("passed_later"),
+            *(F.avg(f"{choice}.grade").alias(f"mean_{choice}") for choice in ("first", "last", "best")),
+        )
+    )

@@ -6,9 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.grades import on_scale, total
-from gradeloom.operators.relational import union_all
+from gradeloom.operators.relational import drop_null_keys, union_all
 from gradeloom.sources.schemas import COURSE_ATTRIBUTES, FACT
-from gradeloom.sources.warehouse import GROUP_KEY, Source, open_warehouse
+from gradeloom.sources.warehouse import GROUP_KEY, Source, Warehouse, open_warehouse
+
+# Each dimension, and the columns by which facts and updates refer to it.
+REFERENCES = {
+    "student": ["student_id"],
+    "academic_history": ["academic_history_id"],
+    "course_group": list(GROUP_KEY),
+    "date_dim": ["grade_date_id"],
+    "professor": ["professor_id"],
+    "study_program": ["program_id"],
+}
 
 
 def warehouse_integrity_report(spark: SparkSession, source: Source) -> DataFrame:
@@ -20,7 +30,8 @@ def warehouse_integrity_report(spark: SparkSession, source: Source) -> DataFrame
     facts, histories = warehouse.facts, warehouse.histories
     copies, found = F.col("count"), F.lit(True).alias("found")
 
-    def dangling(check: str, ids: DataFrame) -> DataFrame:
+    def dangling(check: str, dimension: str) -> DataFrame:
+        ids = _known_ids(warehouse, dimension)
         looked_up = facts.groupBy(*ids.columns).count().join(ids.select("*", found), ids.columns, "left")
         return _tally(looked_up, copies, **{check: F.when(F.isnull("found"), copies)})
 
@@ -30,11 +41,11 @@ def warehouse_integrity_report(spark: SparkSession, source: Source) -> DataFrame
     )
     return union_all(
         [
-            dangling("no_student", warehouse.students.select("student_id")),
-            dangling("no_group", warehouse.groups.select(*GROUP_KEY)),
-            dangling("no_date", warehouse.dates.select(F.col("date_id").alias("grade_date_id"))),
-            dangling("no_professor", warehouse.professors.select("professor_id")),
-            dangling("no_program", warehouse.programs.select("program_id")),
+            dangling("no_student", "student"),
+            dangling("no_group", "course_group"),
+            dangling("no_date", "date_dim"),
+            dangling("no_professor", "professor"),
+            dangling("no_program", "study_program"),
             _tally(
                 facts.groupBy("academic_history_id", "program_id")
                 .count()
@@ -44,7 +55,7 @@ def warehouse_integrity_report(spark: SparkSession, source: Source) -> DataFrame
                 program_mismatch=F.when(F.col("program_id") != F.col("enrolled_in"), copies),
             ),
             _tally(
-                warehouse.facts.groupBy(*FACT).count(),
+                facts.groupBy(*FACT).count(),
                 copies,
                 grade_range=F.when(~on_scale(), copies),
                 repeated_fact=copies - 1,
@@ -60,6 +71,32 @@ def warehouse_integrity_report(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def missing_dimension_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """List the ids that facts or updates refer to and a dimension lacks, with the rows that wait for each.
+
+    Adding these rows to the dimensions is what rescues the grades from quarantine. A group is shown
+    as ``course/group``. Null ids are not listed, since no row could match them.
+    """
+    warehouse = open_warehouse(spark, source)
+    rows = warehouse.facts.unionByName(warehouse.updates, allowMissingColumns=True)
+
+    def missing(dimension: str, key: list[str]) -> DataFrame:
+        return (
+            drop_null_keys(rows, key)
+            .groupBy(*key)
+            .agg(F.count_if(F.isnull("update_id")).alias("facts"), F.count("update_id").alias("updates"))
+            .join(_known_ids(warehouse, dimension), key, "left_anti")
+            .withColumns({"dimension": F.lit(dimension), "missing_key": F.concat_ws("/", *key)})
+            .select("dimension", "missing_key", "facts", "updates")
+        )
+
+    return union_all(missing(dimension, key) for dimension, key in REFERENCES.items())
+
+
+def _known_ids(warehouse: Warehouse, dimension: str) -> DataFrame:
+    return warehouse.table(dimension).withColumnRenamed("date_id", "grade_date_id").select(REFERENCES[dimension])
+
+
 def _tally(df: DataFrame, checked: Column, **violations: Column) -> DataFrame:
     """One report row per check, from how many source rows each row of ``df`` stands for and fails."""
     sums = [total(count).alias(check) for check, count in violations.items()]

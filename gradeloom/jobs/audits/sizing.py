@@ -8,9 +8,25 @@ from pyspark.sql import functions as F
 from gradeloom.functions.grades import total
 from gradeloom.functions.records import make_record, record_to_json
 from gradeloom.functions.text import text_array
-from gradeloom.plans.documents import OWNER_KEY, dates_as_text, documented_students, first_records
+from gradeloom.jobs.documents.sets import GRADES, STUDENTS
+from gradeloom.operators.relational import union_all
+from gradeloom.plans.documents import (
+    OWNER_KEY,
+    dates_as_text,
+    documented_students,
+    first_records,
+    flat_documents,
+)
 from gradeloom.plans.wide_grades import loadable_facts
-from gradeloom.sources.schemas import GRADE_RECORD, HISTORY_RECORD, STUDENT_DOCUMENT, Fields, is_list
+from gradeloom.runtime import materialize
+from gradeloom.sources.schemas import (
+    GRADE_DOCUMENT,
+    GRADE_RECORD,
+    HISTORY_RECORD,
+    STUDENT_DOCUMENT,
+    Fields,
+    is_list,
+)
 from gradeloom.sources.warehouse import Source, Warehouse, open_warehouse
 from gradeloom.sources.wide_tables import BY_STUDENT, LAYOUTS, Layout
 
@@ -88,22 +104,23 @@ def shard_key_profile(spark: SparkSession, source: Source) -> DataFrame:
     return fields.join(profile, "field_name", "left").fillna(0, ["distinct_values", "null_documents"])
 
 
-def student_document_sizes(warehouse: Warehouse) -> DataFrame:
+def own_bytes(fields: Fields) -> Column:
+    """The size of a record as compact UTF-8 JSON, with its lists empty."""
+    values = (F.array().alias(name) if is_list(kind) else name for name, kind in fields.items())
+    return F.octet_length(record_to_json(make_record(*values))).cast("long")
+
+
+def student_document_sizes(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The ``size_bytes`` and ``grade_records`` of each nested student document.
 
     Sizes are added up from those of the parts, so a document too large to build can be measured.
     """
 
-    def own_bytes(fields: Fields) -> Column:
-        values = (F.array().alias(name) if is_list(kind) else name for name, kind in fields.items())
-        return F.octet_length(record_to_json(make_record(*values))).cast("long")
-
     def with_commas(item_bytes: Column) -> Column:
         return (F.sum(item_bytes + 1) - 1).alias("list_bytes")
 
     return (
-        first_records(warehouse)
-        .groupBy(*OWNER_KEY)
+        records.groupBy(*OWNER_KEY)
         .agg(with_commas(own_bytes(GRADE_RECORD)), F.count("*").alias("grade_records"))
         .join(dates_as_text(warehouse.histories), "academic_history_id")
         .groupBy("student_id")
@@ -119,11 +136,37 @@ def student_document_sizes(warehouse: Warehouse) -> DataFrame:
 
 def largest_student_documents(spark: SparkSession, source: Source, top: int = 100) -> DataFrame:
     """Rank the largest nested student documents by their size as compact UTF-8 JSON."""
+    warehouse = open_warehouse(spark, source)
     largest_first = [F.desc("size_bytes"), F.asc("student_id")]
     return (
-        student_document_sizes(open_warehouse(spark, source))
+        student_document_sizes(first_records(warehouse), warehouse)
         .orderBy(*largest_first)
         .limit(top)
         .withColumn("size_rank", F.row_number().over(Window.orderBy(*largest_first)))
         .select("student_id", "size_rank", "size_bytes", "grade_records")
     )
+
+
+def document_layout_sizes(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the space that the grades take nested under students and as flat documents.
+
+    The bytes are exactly those of an export, line ends aside, and are known before any set is written.
+    """
+    warehouse = open_warehouse(spark, source)
+    records = materialize(first_records(warehouse))
+    flat = flat_documents(records, warehouse).withColumn("size_bytes", own_bytes(GRADE_DOCUMENT))
+    layouts = {
+        STUDENTS.name: student_document_sizes(records, warehouse),
+        GRADES.name: flat.withColumn("grade_records", F.lit(1)),
+    }
+    return union_all(
+        sizes.agg(
+            F.lit(name).alias("set_name"),
+            F.count("*").alias("documents"),
+            total("grade_records").alias("grade_records"),
+            total("size_bytes").alias("total_bytes"),
+            F.max("size_bytes").alias("largest_bytes"),
+            F.try_divide(F.sum("size_bytes"), F.sum("grade_records")).alias("bytes_per_grade"),
+        )
+        for name, sizes in layouts.items()
+    )

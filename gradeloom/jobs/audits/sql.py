@@ -122,3 +122,47 @@ SELECT batch_no, count(*) AS delivered, count(DISTINCT update_id) AS updates,
            AS max_late_seconds
 FROM marked GROUP BY batch_no
 """
+
+MISSING_KEYS = """
+WITH r AS (SELECT * FROM grades_fact UNION ALL BY NAME SELECT * FROM grade_updates),
+dangling(dimension, missing_key, update_id) AS (
+    SELECT 'student', student_id::VARCHAR, update_id FROM r ANTI JOIN student USING (student_id)
+    UNION ALL SELECT 'academic_history', academic_history_id, update_id
+    FROM r ANTI JOIN academic_history USING (academic_history_id)
+    UNION ALL SELECT 'course_group', course_id || '/' || group_id, update_id
+    FROM r ANTI JOIN course_group USING (course_id, group_id)
+    UNION ALL SELECT 'date_dim', grade_date_id, update_id FROM r ANTI JOIN date_dim ON date_id = grade_date_id
+    UNION ALL SELECT 'professor', professor_id, update_id FROM r ANTI JOIN professor USING (professor_id)
+    UNION ALL SELECT 'study_program', program_id, update_id FROM r ANTI JOIN study_program USING (program_id)
+)
+SELECT dimension, missing_key, count(*) - count(update_id) AS facts, count(update_id) AS updates
+FROM dangling WHERE missing_key IS NOT NULL GROUP BY ALL
+"""
+
+LAYOUT_SIZES = f"""
+WITH {DOCUMENT_PLANS}, records AS (SELECT * FROM grade_documents), {NESTED_STUDENTS},
+sizes(set_name, bytes, grades) AS (
+    SELECT 'alt_grades', strlen(to_json(records)), 1 FROM records
+    UNION ALL SELECT 'students', strlen(to_json(nested_students)),
+                     list_sum([len(history.grades) FOR history IN academic_histories])
+    FROM nested_students
+)
+SELECT set_name, count(bytes) AS documents, coalesce(sum(grades), 0)::BIGINT AS grade_records,
+       coalesce(sum(bytes), 0)::BIGINT AS total_bytes, max(bytes) AS largest_bytes,
+       sum(bytes) / sum(grades) AS bytes_per_grade
+FROM (VALUES ('students'), ('alt_grades')) sets(set_name) LEFT JOIN sizes USING (set_name) GROUP BY set_name
+"""
+
+ATTEMPT_CHOICES = f"""
+WITH {DOCUMENT_PLANS},
+choices AS (
+    SELECT course_id, count(*) AS tries, first(grade ORDER BY attempt_no) AS earliest,
+           last(grade ORDER BY attempt_no) AS latest, max(grade) AS best,
+           min(attempt_no) FILTER (approved) AS first_pass
+    FROM attempts GROUP BY {TRIPLE}
+)
+SELECT course_id, count(*) AS documents, count(*) FILTER (tries > 1) AS repeated,
+       count(*) FILTER (first_pass > 1) AS passed_later,
+       avg(earliest) AS mean_first, avg(latest) AS mean_last, avg(best) AS mean_best
+FROM choices GROUP BY course_id
+"""

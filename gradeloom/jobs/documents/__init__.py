@@ -15,8 +15,13 @@ from gradeloom.jobs.documents.imports import (
     flatten_student_documents,
     import_grade_documents,
     import_student_documents,
+    nest_imported_grades,
+)
+from gradeloom.jobs.documents.incremental import (
+    grade_document_patches,
+    refresh_student_documents,
+    upsert_grade_documents,
 )
-from gradeloom.jobs.documents.incremental import refresh_student_documents, upsert_grade_documents
 from gradeloom.jobs.documents.omissions import grade_detail, incomplete_students
 from gradeloom.jobs.documents.teaching import group_roster_documents, professor_teaching_documents
 from gradeloom.jobs.documents.workloads import (
@@ -37,6 +42,7 @@ __all__ = [
     "export_student_documents",
     "flatten_student_documents",
     "grade_detail",
+    "grade_document_patches",
     "group_roster_documents",
     "import_grade_documents",
     "import_student_documents",
@@ -44,6 +50,7 @@ __all__ = [
     "match_group",
     "match_history",
     "match_nested_grades",
+    "nest_imported_grades",
     "professor_teaching_documents",
     "publish_document_sets",
     "refresh_student_documents",

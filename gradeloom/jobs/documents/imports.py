@@ -7,14 +7,23 @@ history id written as a list of one is unwrapped. Of several lines with one key,
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.jobs.documents.sets import lists_as_text
-from gradeloom.operators.nesting import unnest_children
-from gradeloom.operators.relational import union_all
+from gradeloom.jobs.documents.sets import DocumentSet, lists_as_text
+from gradeloom.operators.dedup import dedup_last
+from gradeloom.operators.nesting import MAX_DOCUMENT_RECORDS, nest_within_limit, unnest_children
+from gradeloom.operators.relational import join_by_group, union_all
+from gradeloom.plans.documents import (
+    FLAT_HISTORY_NAMES,
+    GRADES_LEVEL,
+    HISTORIES_LEVEL,
+    OWNER_KEY,
+    RECORD_COLUMNS,
+)
 from gradeloom.plans.raw_documents import (
     GRADE_LINES,
     RAW_FILES,
@@ -26,9 +35,12 @@ from gradeloom.plans.raw_documents import (
     rejected_lines,
 )
 from gradeloom.runtime import materialize, output_folder, run_concurrently
+from gradeloom.sources.schemas import STUDENT, STUDENT_DOCUMENT
 from gradeloom.sources.versioned import store_table
 from gradeloom.sources.warehouse import Source, Warehouse, open_warehouse
 
+NESTED_IMPORTS = DocumentSet("nested_imported_grades", STUDENT_DOCUMENT, ("student_id",))
+
 
 def import_file(warehouse: Warehouse, file: RawFile, output: str | None) -> DataFrame:
     """Replace the file's typed collection and its quarantine, and return the collection."""
@@ -118,3 +130,23 @@ def flatten_student_documents(
             *("course_id", "group_id", "professor_id", "credits", "grade", "approved"),
         )
     )
+
+
+def nest_imported_grades(
+    spark: SparkSession, source: Source, output: str | None = None, max_records: int = MAX_DOCUMENT_RECORDS
+) -> DataFrame:
+    """Convert the raw flat grade documents into nested student documents, so that one shape serves all.
+
+    Flat documents repeat their student and history and may disagree on them: the last line counts.
+    Students with missing attributes are kept, as the file is the only record of their grades.
+    """
+    imported = newest_documents(parse_file(open_warehouse(spark, source), GRADE_LINES), GRADE_LINES)
+    flat = materialize(imported.withColumnsRenamed({long: short for short, long in FLAT_HISTORY_NAMES.items()}))
+
+    def latest(key: Sequence[str], attributes: Iterable[str]) -> DataFrame:
+        return dedup_last(flat.select(*key, *attributes, "line_id"), key, ["line_id"]).drop("line_id")
+
+    records = join_by_group(flat.select(*RECORD_COLUMNS), latest(OWNER_KEY, GRADES_LEVEL.header), OWNER_KEY)
+    nested = nest_within_limit(records, [GRADES_LEVEL, HISTORIES_LEVEL], max_records, drawn_from=flat)
+    students = latest(["student_id"], (name for name in STUDENT if name != "student_id"))
+    return NESTED_IMPORTS.export(nested.join(students, "student_id"), output)

@@ -1,6 +1,6 @@
 """What the document jobs return, as plain SQL in DuckDB's dialect."""
 
-from gradeloom.plans.sql import DOCUMENT_PLANS, NESTED_STUDENTS
+from gradeloom.plans.sql import DOCUMENT_PLANS, NESTED_STUDENTS, TRIPLE
 
 ATTEMPTS = f"WITH {DOCUMENT_PLANS} SELECT * FROM attempts"
 
@@ -111,3 +111,14 @@ SELECT professor_id, name, status, coalesce(to_json(
 )::VARCHAR, '[]') AS terms
 FROM professor LEFT JOIN taught_terms USING (professor_id) GROUP BY ALL
 """
+
+FIELD_PATCHES = f"""
+WITH {DOCUMENT_PLANS},
+compared AS (
+    SELECT {TRIPLE}, to_json(stored) AS earlier, to_json(posted) AS later,
+           unnest(json_keys(to_json(stored))) AS field_name
+    FROM grade_documents stored JOIN posted_documents posted USING ({TRIPLE})
+)
+SELECT {TRIPLE}, field_name, earlier ->> field_name AS old_value, later ->> field_name AS new_value
+FROM compared WHERE old_value IS DISTINCT FROM new_value
+"""

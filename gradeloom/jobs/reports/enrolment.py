@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM, term_index
 from gradeloom.functions.text import normal_code
-from gradeloom.operators.numbering import number_rows
+from gradeloom.operators.numbering import with_next
 from gradeloom.operators.relational import drop_null_keys
 from gradeloom.plans.documents import OWNER_KEY
 from gradeloom.plans.star import with_term
@@ -77,16 +77,11 @@ def program_transfer_flows(spark: SparkSession, source: Source) -> DataFrame:
     histories = drop_null_keys(warehouse.histories, ["program_id", "start_date"])
     held = drop_null_keys(warehouse.facts, OWNER_KEY).select(*OWNER_KEY).distinct()
     enrolments = materialize(held.join(histories, "academic_history_id"))
-    ordered = number_rows(enrolments, ["student_id"], ["start_date", "academic_history_id"])
-    following = ordered.select(
-        "student_id",
-        (F.col("row_no") - 1).alias("row_no"),
-        F.col("program_id").alias("to_program"),
-        F.col("start_date").alias("next_start"),
-    )
+    following = {"program_id": "to_program", "start_date": "next_start"}
     overlaps = F.isnull("end_date") | (F.col("end_date") > F.col("next_start"))
     return (
-        ordered.join(following, ["student_id", "row_no"])
+        with_next(enrolments, ["student_id"], ["start_date", "academic_history_id"], following)
+        .where(F.isnotnull("to_program"))
         .groupBy(F.col("program_id").alias("from_program"), "to_program")
         .agg(
             F.count("*").alias("moves"),

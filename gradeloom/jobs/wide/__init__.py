@@ -3,6 +3,7 @@
 from gradeloom.jobs.wide.batched import resume_wide_load, run_batched_load
 from gradeloom.jobs.wide.extract import extract_sql_source
 from gradeloom.jobs.wide.incremental import (
+    grade_validity_periods,
     reload_changed_terms,
     wide_cell_changes,
     widen_wide_table,
@@ -35,6 +36,7 @@ __all__ = [
     "compact_wide_tables",
     "duplicate_grade_cells",
     "extract_sql_source",
+    "grade_validity_periods",
     "lookup_students",
     "lookup_terms",
     "merge_student_rows_last_write",

@@ -11,6 +11,8 @@ from gradeloom.functions.dates import TERM, term_index
 from gradeloom.functions.text import text_array
 from gradeloom.jobs.wide.migrate import loaded_tables
 from gradeloom.operators.cells import cell_totals
+from gradeloom.operators.dedup import dedup_last
+from gradeloom.operators.numbering import with_next
 from gradeloom.plans.wide_grades import (
     CELL_KEY,
     batch_cells,
@@ -123,3 +125,18 @@ def wide_cell_changes(spark: SparkSession, source: Source) -> DataFrame:
             F.col("grade").alias("new_grade"),
         )
     )
+
+
+def grade_validity_periods(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell from when until when each posted grade was its cell's current one, for as-of questions.
+
+    Periods follow the time of entry, whenever a posting arrived. Of postings at the same instant
+    the last to arrive counts. ``valid_to`` is exclusive, and null for the grade that holds now.
+    """
+    warehouse = open_warehouse(spark, source)
+    postings = loadable_rows(warehouse.updates, warehouse).select(
+        *CELL_KEY, F.col("posted_at").alias("valid_from"), F.col("grade").cast("float"), "update_id"
+    )
+    versions = materialize(dedup_last(postings, [*CELL_KEY, "valid_from"], ["update_id"]))
+    periods = with_next(versions, CELL_KEY, ["valid_from"], {"valid_from": "valid_to"})
+    return periods.select(*CELL_KEY, "valid_from", "valid_to", "grade", "update_id")

@@ -192,3 +192,11 @@ SELECT batch_no::INT AS batch_no, {KEY}, label,
        if(old_grade IS NULL, 'insert', 'update') AS change_type, old_grade, grade AS new_grade
 FROM writes SEMI JOIN grade_updates USING (batch_no) WHERE grade IS DISTINCT FROM old_grade
 """
+
+VALIDITY_PERIODS = f"""
+WITH {WIDE_PLANS}
+SELECT {KEY}, label, posted_at AS valid_from,
+       lead(posted_at) OVER (PARTITION BY {KEY}, label ORDER BY posted_at, update_id) AS valid_to,
+       grade::FLOAT AS grade, update_id
+FROM loadable_updates QUALIFY valid_to IS DISTINCT FROM valid_from
+"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradeloom.operators.relational import join_by_group
 from gradeloom.runtime import materialize
 
 LARGE_GROUP_ROWS = 20_000
@@ -51,6 +52,26 @@ def paginate(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], page_s
     return number_rows(df, keys, order_by).withColumns(pages).drop("row_no", "row_count")
 
 
+def with_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    names: Mapping[str, str],
+    large_group_rows: int = LARGE_GROUP_ROWS,
+) -> DataFrame:
+    """Add some columns of the key's next row, under new ``names``; they are null in its last row.
+
+    This is ``lead``, except that where a group is large, rows find their successor by its number.
+    """
+    if not has_group_above(df, keys, large_group_rows):
+        in_order = Window.partitionBy(*keys).orderBy(*map(F.asc_nulls_last, order_by))
+        return df.withColumns({new: F.lead(old).over(in_order) for old, new in names.items()})
+    numbered = materialize(number_rows(df, keys, order_by, large_group_rows))
+    renamed = (F.col(old).alias(new) for old, new in names.items())
+    successors = numbered.select(*keys, (F.col("row_no") - 1).alias("row_no"), *renamed)
+    return join_by_group(numbered, successors, [*keys, "row_no"], "left").drop("row_no", "row_count")
+
+
 def _number_whole_groups(df: DataFrame, keys: Sequence[str], order: list[Column]) -> DataFrame:
     group = Window.partitionBy(*keys)
     return df.withColumns(

@@ -29,6 +29,8 @@ ATTEMPT_ORDER = ("grade_date_id", "group_id", "professor_id", "grade", "approved
 
 # A student who lacks any of these has no nested document.
 REQUIRED_STUDENT_FIELDS = ("name", "nationality", "gender", "country", "city")
+# How a flat document names the attributes of its history.
+FLAT_HISTORY_NAMES = {name: f"history_{name}" for name in ("start_date", "end_date", "status")}
 
 GRADES_LEVEL = Level(
     keys=OWNER_KEY,
@@ -97,8 +99,7 @@ def unmatched_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def flat_documents(records: DataFrame, warehouse: Warehouse, *extra: str) -> DataFrame:
     """Make each record self-contained by adding its student and history; keep ``extra`` columns."""
-    prefixed = {name: f"history_{name}" for name in ("start_date", "end_date", "status")}
-    histories = dates_as_text(warehouse.histories).withColumnsRenamed(prefixed)
+    histories = dates_as_text(warehouse.histories).withColumnsRenamed(FLAT_HISTORY_NAMES)
     with_history = join_dimension(records, histories, "academic_history_id")
     with_student = join_dimension(with_history, dates_as_text(warehouse.students), "student_id")
     return with_student.select(*schemas.GRADE_DOCUMENT, *extra)

@@ -2,13 +2,15 @@
 
 import json
 from collections import Counter
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
 from gradeloom import streaming
 from gradeloom.jobs import documents
 from gradeloom.plans.raw_documents import GRADE_LINES, RAW_FILES, STUDENT_LINES
-from gradeloom.sources.schemas import GRADE_RECORD, HISTORY_RECORD
+from gradeloom.sources.schemas import GRADE_RECORD, HISTORY, HISTORY_RECORD, STUDENT
 from gradeloom.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, rows_of
 
@@ -93,11 +95,11 @@ def grades_in(student):
     return [(history, grade) for history in histories for grade in items(history, "grades")]
 
 
-def test_student_import(spark, dataset):
-    def as_text(value):
-        is_list = isinstance(value, list)
-        return json.dumps(value, ensure_ascii=False, separators=(",", ":")) if is_list else value
+def as_text(value):
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":")) if isinstance(value, list) else value
+
 
+def test_student_import(spark, dataset):
     expected = [map(as_text, student.values()) for student in Reading(dataset, STUDENT_LINES).winners]
     assert_same_rows(documents.import_student_documents(spark, dataset.folder), expected)
 
@@ -107,6 +109,23 @@ def test_grade_import(spark, dataset):
     assert_same_rows(documents.import_grade_documents(spark, dataset.folder), expected)
 
 
+def test_flat_documents_nest_under_their_latest_attributes(spark, dataset):
+    def grouped(grades, key):
+        for _, group in groupby(sorted(grades, key=itemgetter(key)), itemgetter(key)):
+            group = list(group)
+            yield max(group, key=itemgetter("line_id")), group
+
+    def history(latest, grades):
+        records = [{name: grade[name] for name in GRADE_RECORD} for grade, _ in grouped(grades, "course_id")]
+        return {name: latest.get(name, latest.get(f"history_{name}")) for name in HISTORY} | {"grades": records}
+
+    expected = [
+        (*map(latest.get, STUDENT), as_text([history(*own) for own in grouped(grades, "academic_history_id")]))
+        for latest, grades in grouped(Reading(dataset, GRADE_LINES).winners, "student_id")
+    ]
+    assert_same_rows(documents.nest_imported_grades(spark, dataset.folder), expected)
+
+
 def test_every_other_line_is_accounted_for(spark, dataset):
     expected = [(file.table, *line) for file in RAW_FILES for line in Reading(dataset, file).reasons.items()]
     assert_same_rows(documents.document_import_rejects(spark, dataset.folder), expected)

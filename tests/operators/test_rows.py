@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gradeloom.operators.dedup import dedup_first, dedup_last
 from gradeloom.operators.intervals import merge_intervals
 from gradeloom.operators.nesting import Level, nest_levels, nest_within_limit, unnest_children
-from gradeloom.operators.numbering import number_rows, paginate
+from gradeloom.operators.numbering import number_rows, paginate, with_next
 from gradeloom.operators.relational import cast_keys, join_by_group
 from tests.support import assert_same_rows, rows_of
 
@@ -53,6 +53,14 @@ def test_large_groups_are_numbered_as_a_window_would(spark):
     assert_same_rows(number_rows(df, ["key"], ["value"], large_group_rows=50), expected)
 
 
+@pytest.mark.parametrize("large_group_rows", [5, 500])
+def test_each_row_finds_its_successor(spark, large_group_rows):
+    df = spark.createDataFrame([(None, step) for step in range(40)] + [(1, 7), (1, 3)], "key int, step int")
+    linked = with_next(df, ["key"], ["step"], {"step": "next_step"}, large_group_rows)
+    ends = [(None, 39, None), (1, 3, 7), (1, 7, None)]
+    assert_same_rows(linked, [(None, step, step + 1) for step in range(39)] + ends)
+
+
 def test_only_the_last_page_is_short(spark):
     pages = paginate(spark.range(7).withColumn("key", F.lit(0)), ["key"], ["id"], page_size=3)
     assert_same_rows(pages, [(number, 0, number // 3 + 1, 3) for number in range(7)])
