@@ -11,7 +11,7 @@ from gradeloom.sources.schemas import COURSE_ATTRIBUTES, FACT
 from gradeloom.sources.warehouse import GROUP_KEY, Source, Warehouse, open_warehouse
 
 # Each dimension, and the columns by which facts and updates refer to it.
-REFERENCES = {
+FOREIGN_KEYS = {
     "student": ["student_id"],
     "academic_history": ["academic_history_id"],
     "course_group": list(GROUP_KEY),
@@ -90,11 +90,11 @@ def missing_dimension_keys(spark: SparkSession, source: Source) -> DataFrame:
             .select("dimension", "missing_key", "facts", "updates")
         )
 
-    return union_all(missing(dimension, key) for dimension, key in REFERENCES.items())
+    return union_all(missing(dimension, key) for dimension, key in FOREIGN_KEYS.items())
 
 
 def _known_ids(warehouse: Warehouse, dimension: str) -> DataFrame:
-    return warehouse.table(dimension).withColumnRenamed("date_id", "grade_date_id").select(REFERENCES[dimension])
+    return warehouse.table(dimension).withColumnRenamed("date_id", "grade_date_id").select(FOREIGN_KEYS[dimension])
 
 
 def _tally(df: DataFrame, checked: Column, **violations: Column) -> DataFrame:

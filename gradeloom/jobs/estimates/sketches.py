@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.grades import on_scale
@@ -26,6 +26,8 @@ QUANTILE_ACCURACY = 2_000
 BOUNDARY_SKETCH_SIZE = 10_000
 # Counters per column for each value that could be hot; counts are off by under 5% of the hot share.
 COUNTERS_PER_HOT_VALUE = 50
+# Sketches of a whole table are merged in two steps, so that no task receives one from every other.
+MERGING_TASKS = 256
 
 # What a cube over course and year sums, by grouping id.
 SCOPES = ("course_year", "course", "year", "all")
@@ -90,18 +92,18 @@ def approx_hot_keys(spark: SparkSession, source: Source, hot_share: float = 0.00
     """
     reported_share = 0.9 * hot_share
     most = math.ceil(1 / reported_share)
-    ids = [name for name in FACT if name.endswith("_id")]
-    sketches = (
-        F.expr(f"approx_top_k({name}, {2 * most}, {most * COUNTERS_PER_HOT_VALUE})").alias(name)
+    ids, counters = [name for name in FACT if name.endswith("_id")], most * COUNTERS_PER_HOT_VALUE
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {counters})").alias(name) for name in ids)
+    frequent = (
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {2 * most})").alias(name)
         for name in ids
     )
     return (
-        open_warehouse(spark, source)
-        .facts.agg(F.count("*").alias("facts"), *sketches)
-        .unpivot("facts", ids, "column_name", "frequent")
-        .select("facts", "column_name", F.inline("frequent").alias("key_value", "approx_rows"))
-        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("facts") * reported_share))
-        .drop("facts")
+        _summarise(open_warehouse(spark, source).facts, sketches, frequent)
+        .unpivot("rows", ids, "column_name", "frequent")
+        .select("rows", "column_name", F.inline("frequent").alias("key_value", "approx_rows"))
+        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("rows") * reported_share))
+        .drop("rows")
     )
 
 
@@ -115,12 +117,23 @@ def approx_shard_boundaries(spark: SparkSession, source: Source, chunks: int = 3
     matched = with_group(warehouse.facts, warehouse)
     documents = of_known_owners(matched.select(*DOCUMENT_KEY).distinct(), warehouse)
     shares = F.lit([number / chunks for number in range(1, chunks)]).cast("array<double>")
-    cuts = F.when(F.col("total_documents") > 0, F.kll_sketch_get_quantile_bigint("ids", shares))
+    sketch = F.kll_sketch_agg_bigint("student_id", BOUNDARY_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("ids", BOUNDARY_SKETCH_SIZE)
+    cuts = F.kll_sketch_get_quantile_bigint("ids", shares)
     return materialize(
-        documents.agg(
-            F.count("*").alias("total_documents"),
-            F.kll_sketch_agg_bigint("student_id", BOUNDARY_SKETCH_SIZE).alias("ids"),
-        )
-        .select(F.posexplode(cuts).alias("boundary_no", "upper_student_id"), "total_documents")
+        _summarise(documents, [sketch.alias("ids")], [merged.alias("ids")])
+        .select(F.posexplode(cuts).alias("boundary_no", "upper_student_id"), "rows")
         .withColumn("boundary_no", F.col("boundary_no") + 1)
+        .withColumnRenamed("rows", "total_documents")
+    )
+
+
+def _summarise(df: DataFrame, sketches: Iterable[Column], merges: Iterable[Column]) -> DataFrame:
+    """One row with the number of ``rows`` and the merged sketches, or none if ``df`` is empty."""
+    return (
+        df.withColumn("merger", F.spark_partition_id() % MERGING_TASKS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), *merges)
     )

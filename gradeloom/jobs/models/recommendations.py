@@ -13,11 +13,12 @@ from gradeloom.sources.warehouse import Source, open_warehouse
 
 HISTORY = "academic_history_id"
 
-# How much each kind of evidence adds to a course's score.
-SAME_STAGE_WEIGHT = 1.0
-SAME_PROGRAM_WEIGHT = 1.0
-RETAKE_WEIGHT = 1.0
-POPULARITY_WEIGHT = 0.001
+# The most points that each kind of evidence adds to a course's score. Votes are cut to whole points,
+# which add up the same in any order, so a retried task ranks the same.
+SAME_STAGE_WEIGHT = 10_000_000
+SAME_PROGRAM_WEIGHT = 10_000_000
+RETAKE_WEIGHT = 10_000_000
+POPULARITY_WEIGHT = 10_000
 
 
 def recommend_courses(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:
@@ -35,19 +36,21 @@ def recommend_courses(spark: SparkSession, source: Source, places: int = 5) -> D
     taken = materialize(_with_stages(dated.where(F.col("term") <= now)))
 
     latest = taken.where(F.col("term") == now)
-    current = latest.select(HISTORY, "program_id", (F.col("stage") + 1).alias("stage")).distinct()
-    passed = taken.where("approved").join(current, HISTORY, "left_semi")
+    next_stage = (F.col("stage") + 1).alias("stage")
+    current = materialize(latest.select(HISTORY, "program_id", next_stage).distinct())
+    passed = materialize(taken.where("approved").join(current, HISTORY).select(HISTORY, "course_id"))
+    uptake = materialize(taken.groupBy("program_id", "stage", "course_id").count())
     votes = [
-        _votes_of_peers(current, taken, ["program_id", "stage"], SAME_STAGE_WEIGHT),
-        _votes_of_peers(current, taken, ["program_id"], SAME_PROGRAM_WEIGHT),
+        _votes_of_peers(current, uptake, ["program_id", "stage"], SAME_STAGE_WEIGHT),
+        _votes_of_peers(current, uptake, ["program_id"], SAME_PROGRAM_WEIGHT),
         latest.select(HISTORY, "course_id", F.lit(RETAKE_WEIGHT).alias("vote")),
-        _votes_of_popularity(current, taken, passed, places),
+        _votes_of_popularity(current, uptake, passed, places),
     ]
     best_first = Window.partitionBy(HISTORY).orderBy(F.desc("score"), "course_id")
     return (
         union_all(votes)
         .groupBy(HISTORY, "course_id")
-        .agg(F.sum(F.col("vote").cast("decimal(8,7)")).alias("score"))
+        .agg(F.sum(F.col("vote").cast("long")).alias("score"))
         .join(passed, [HISTORY, "course_id"], "left_anti")
         .select(HISTORY, F.row_number().over(best_first).alias("place"), "course_id")
         .where(F.col("place") <= places)
@@ -67,19 +70,21 @@ def _with_stages(facts: DataFrame) -> DataFrame:
     return courses.join(stages, [HISTORY, "term"])
 
 
-def _votes_of_peers(current: DataFrame, taken: DataFrame, peers: list[str], weight: float) -> DataFrame:
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*peers))
-    shares = taken.groupBy(*peers, "course_id").count().withColumn("vote", share * weight)
+def _takers(uptake: DataFrame, *peers: str) -> DataFrame:
+    return uptake.groupBy(*peers, "course_id").agg(F.sum("count").alias("takers"))
+
+
+def _votes_of_peers(current: DataFrame, uptake: DataFrame, peers: list[str], weight: int) -> DataFrame:
+    share = F.col("takers") / F.sum("takers").over(Window.partitionBy(*peers))
+    shares = _takers(uptake, *peers).withColumn("vote", share * weight)
     return join_by_group(current, shares, peers).select(HISTORY, "course_id", "vote")
 
 
-def _votes_of_popularity(
-    current: DataFrame, taken: DataFrame, passed: DataFrame, places: int
-) -> DataFrame:
+def _votes_of_popularity(current: DataFrame, uptake: DataFrame, passed: DataFrame, places: int) -> DataFrame:
     """As many of the most popular courses as fill all places even if every passed one is among them."""
     # This window orders one row per course.
-    most_taken = Window.orderBy(F.desc("count"), "course_id")
-    ranking = taken.groupBy("course_id").count().withColumn("rank", F.row_number().over(most_taken))
+    most_taken = Window.orderBy(F.desc("takers"), "course_id")
+    ranking = _takers(uptake).withColumn("rank", F.row_number().over(most_taken))
     return (
         current.join(passed.groupBy(HISTORY).count(), HISTORY, "left")
         .select(HISTORY, F.explode(F.sequence(F.lit(1), F.zeroifnull("count") + places)).alias("rank"))

@@ -19,10 +19,10 @@ def course_flow_rank(spark: SparkSession, source: Source, damping: float = 0.85)
     Each history that takes one course and, in its next term with facts, another adds 1 to their edge.
     """
     warehouse = open_warehouse(spark, source)
-    facts = warehouse.facts
+    facts = warehouse.facts.where(F.isnotnull("academic_history_id"))
     in_time = Window.partitionBy("academic_history_id").orderBy(*TERM)
     terms = materialize(
-        with_term_and_group(facts.where(F.isnotnull("academic_history_id")), warehouse)
+        with_term_and_group(facts, warehouse)
         .select("academic_history_id", *TERM, "course_id")
         .distinct()
         .groupBy("academic_history_id", *TERM)
