@@ -15,12 +15,7 @@ from gradeloom.operators.relational import (
     join_dimension,
     project_rename,
 )
-from gradeloom.plans.documents import (
-    ATTEMPT_ORDER,
-    DOCUMENT_KEY,
-    REQUIRED_STUDENT_FIELDS,
-    course_headers,
-)
+from gradeloom.plans.documents import ATTEMPT_ORDER, DOCUMENT_KEY, REQUIRED_STUDENT_FIELDS, course_headers
 from gradeloom.plans.star import grades_long
 from gradeloom.plans.wide_grades import OWNER_IDS, distinct_courses
 from gradeloom.sources.schemas import WIDE_KEY

@@ -94,7 +94,8 @@ def missing_dimension_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _known_ids(warehouse: Warehouse, dimension: str) -> DataFrame:
-    return warehouse.table(dimension).withColumnRenamed("date_id", "grade_date_id").select(FOREIGN_KEYS[dimension])
+    as_in_facts = warehouse.table(dimension).withColumnRenamed("date_id", "grade_date_id")
+    return as_in_facts.select(FOREIGN_KEYS[dimension])
 
 
 def _tally(df: DataFrame, checked: Column, **violations: Column) -> DataFrame:

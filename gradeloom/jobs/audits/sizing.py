@@ -82,7 +82,11 @@ def partition_size_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def shard_key_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Rate the id fields of the flat grade documents as shard keys: values, nulls, hottest value."""
+    """Rate the id fields of the flat grade documents as shard keys: values, nulls, hottest value.
+
+    All documents with one value share a shard, so ``top_share`` is the least share of the collection
+    that the fullest shard would hold, however many shards there are.
+    """
     warehouse = open_warehouse(spark, source)
     counts = (
         first_records(warehouse)
@@ -135,7 +139,11 @@ def student_document_sizes(records: DataFrame, warehouse: Warehouse) -> DataFram
 
 
 def largest_student_documents(spark: SparkSession, source: Source, top: int = 100) -> DataFrame:
-    """Rank the largest nested student documents by their size as compact UTF-8 JSON."""
+    """Rank the largest nested student documents by their size as compact UTF-8 JSON.
+
+    A document store refuses documents above its size limit. This tells how near the export comes to it,
+    and so what ``max_records`` to export with.
+    """
     warehouse = open_warehouse(spark, source)
     largest_first = [F.desc("size_bytes"), F.asc("student_id")]
     return (

@@ -13,7 +13,11 @@ from gradeloom.sources.warehouse import Source, open_warehouse
 
 
 def document_field_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Count every path and value type in the raw document files, known to the importer or not."""
+    """Count every path and value type in the raw document files, known to the importer or not.
+
+    Run it before declaring a schema. A path reads like ``academic_histories[].grades[].grade``.
+    ``occurrences`` counts its values of one type, and ``line_count`` the lines that hold such a value.
+    """
     warehouse = open_warehouse(spark, source)
 
     def profile(table: str) -> DataFrame:

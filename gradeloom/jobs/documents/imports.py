@@ -56,9 +56,7 @@ def import_file(warehouse: Warehouse, file: RawFile, output: str | None) -> Data
     return collection
 
 
-def import_student_documents(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
+def import_student_documents(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Import raw nested student documents into a typed collection, quarantining bad lines.
 
     The lists are stored typed, in the order of the line, and returned as JSON text.
@@ -66,16 +64,12 @@ def import_student_documents(
     return lists_as_text(import_file(open_warehouse(spark, source), STUDENT_LINES, output))
 
 
-def import_grade_documents(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
+def import_grade_documents(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Import raw flat grade documents into a typed collection, quarantining bad lines."""
     return import_file(open_warehouse(spark, source), GRADE_LINES, output)
 
 
-def document_import_rejects(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
+def document_import_rejects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Account for every raw line that does not reach its collection, and quarantine its text.
 
     Beside the faulty lines these are the ones ``superseded`` by a later line with the same key.
@@ -97,9 +91,7 @@ def document_import_rejects(
     return store_table(lines, quarantine).drop("line_text")
 
 
-def flatten_student_documents(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
+def flatten_student_documents(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Turn raw student documents back into student, history and grade tables, and return them joined.
 
     Rows are keyed by their position in the document's lists, so repeated records survive. In the
@@ -120,15 +112,14 @@ def flatten_student_documents(
     students, histories, grades, _ = run_concurrently(
         spark, [partial(store_table, rows, f"{output}/{name}") for name, rows in tables.items()]
     )
+    place = ["student_id", "history_pos", "grade_pos"]
+    of_history = ["academic_history_id", "program_id", "status"]
+    of_grade = ["course_id", "group_id", "professor_id", "credits", "grade", "approved"]
     return (
         students.join(histories, "student_id", "left")
         .join(grades, ["student_id", "history_pos"], "left")
         .fillna(0, ["history_pos", "grade_pos"])
-        .select(
-            *("student_id", "history_pos", "grade_pos"),
-            *("academic_history_id", "program_id", "status"),
-            *("course_id", "group_id", "professor_id", "credits", "grade", "approved"),
-        )
+        .select(*place, *of_history, *of_grade)
     )
 
 
@@ -141,7 +132,8 @@ def nest_imported_grades(
     Students with missing attributes are kept, as the file is the only record of their grades.
     """
     imported = newest_documents(parse_file(open_warehouse(spark, source), GRADE_LINES), GRADE_LINES)
-    flat = materialize(imported.withColumnsRenamed({long: short for short, long in FLAT_HISTORY_NAMES.items()}))
+    nested_names = {prefixed: name for name, prefixed in FLAT_HISTORY_NAMES.items()}
+    flat = materialize(imported.withColumnsRenamed(nested_names))
 
     def latest(key: Sequence[str], attributes: Iterable[str]) -> DataFrame:
         return dedup_last(flat.select(*key, *attributes, "line_id"), key, ["line_id"]).drop("line_id")

@@ -19,7 +19,10 @@ from gradeloom.sources.warehouse import Source, open_warehouse
 
 
 def grade_detail(spark: SparkSession, source: Source) -> DataFrame:
-    """Denormalise every attempt, numbered per student, history and course; documents keep number 1."""
+    """Denormalise every attempt, numbered per student, history and course; documents keep number 1.
+
+    Rows with a higher ``attempt_no`` are what the exports drop: retakes, second grades and repeats.
+    """
     warehouse = open_warehouse(spark, source)
     records = grade_records(warehouse.facts, warehouse)
     numbered = number_rows(records, DOCUMENT_KEY, ATTEMPT_ORDER)
@@ -28,7 +31,11 @@ def grade_detail(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def incomplete_students(spark: SparkSession, source: Source) -> DataFrame:
-    """List the students whom the nested export drops for a missing attribute, and what they hold."""
+    """List the students whom the nested export drops for a missing attribute, and what they hold.
+
+    ``missing_fields`` tells what to fill in; ``histories`` and ``grade_records`` count what the export
+    loses until then. A missing birthdate, or empty text, drops nobody.
+    """
     warehouse = open_warehouse(spark, source)
     missing = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in REQUIRED_STUDENT_FIELDS))
     incomplete = warehouse.students.select("student_id", missing.alias("missing_fields"))

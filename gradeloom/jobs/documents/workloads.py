@@ -65,10 +65,12 @@ def match_history(
     return grades.where(F.col("academic_history_id").isin(list(history_ids)))
 
 
-def run_document_workloads(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
-    """Run the standard filters on the exported grades; return their sizes and log their times."""
+def run_document_workloads(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Run the standard filters on the exported grades; return their sizes and log their times.
+
+    Each filter gets a row with its documents, their students and the sum of their grades, also if it
+    finds nothing.
+    """
     return time_document_statements(exported_grades(spark, source, output)).results
 
 

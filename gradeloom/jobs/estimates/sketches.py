@@ -33,9 +33,7 @@ MERGING_TASKS = 256
 SCOPES = ("course_year", "course", "year", "all")
 
 
-def approx_distinct_students(
-    spark: SparkSession, source: Source, output: str | None = None
-) -> DataFrame:
+def approx_distinct_students(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Estimate distinct students per course and year, per course, per year and overall.
 
     One sketch per course and year is stored as ``student_sketches``. All totals are merged from
@@ -65,7 +63,11 @@ def approx_distinct_students(
 def approx_grade_quantiles(
     spark: SparkSession, source: Source, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate each program's cut-offs among its histories' mean grades, for honours and probation."""
+    """Estimate each program's cut-offs among its histories' mean grades, for honours and probation.
+
+    Only grades on the scale count, and exact repeats once. Each ``cutoff`` is the mean of an actual
+    history, whose rank is within 0.05% of the wanted one.
+    """
     warehouse = open_warehouse(spark, source)
     shares = [percent / 100 for percent in percentiles]
     return (

@@ -1,11 +1,7 @@
 """Students and courses as networks."""
 
 from gradeloom.jobs.networks.courses import course_flow_rank
-from gradeloom.jobs.networks.students import (
-    classmate_distance,
-    similar_schedules,
-    student_identity_clusters,
-)
+from gradeloom.jobs.networks.students import classmate_distance, similar_schedules, student_identity_clusters
 
 __all__ = [
     "classmate_distance",

@@ -23,9 +23,7 @@ HISTORY_COURSE = ("academic_history_id", "course_id")
 DOUBTFUL_VARIANCE = 1e-3
 
 
-def course_grade_correlation(
-    spark: SparkSession, source: Source, min_histories: int = 30
-) -> DataFrame:
+def course_grade_correlation(spark: SparkSession, source: Source, min_histories: int = 30) -> DataFrame:
     """Correlate the best grades of every two courses over the histories that have both.
 
     The moments of all pairs come from matrix products. The few pairs in which a course's grades

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM
 from gradeloom.functions.grades import on_scale
+from gradeloom.operators.median import exact_median
 from gradeloom.operators.relational import drop_null_keys, join_by_group
 from gradeloom.plans.documents import DOCUMENT_KEY
 from gradeloom.plans.star import distinct_facts, with_term, with_term_and_group
@@ -19,8 +20,8 @@ COURSE_TERM = ["course_id", *TERM]
 def course_term_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """Report each course's grade level, spread and pass rate per term, beside its previous mean.
 
-    Exact repeats of a fact count once. The median is exact and is read off a histogram of the
-    grades, so a mass course is never sorted or held whole.
+    Exact repeats of a fact count once, and grades off the scale count like any other. The median is
+    exact, and ``pass_rate`` is the share of passes among the attempts that have a verdict.
     """
     warehouse = open_warehouse(spark, source)
     matched = with_term_and_group(distinct_facts(warehouse), warehouse)
@@ -33,30 +34,24 @@ def course_term_statistics(spark: SparkSession, source: Source) -> DataFrame:
         F.avg(F.col("approved").cast("int")).alias("pass_rate"),
     )
     previous_mean = F.lag("mean_grade").over(Window.partitionBy("course_id").orderBy(*TERM))
-    return figures.join(_median_grades(attempts), COURSE_TERM, "left").select(
+    return figures.join(exact_median(attempts, COURSE_TERM, "grade"), COURSE_TERM, "left").select(
         *COURSE_TERM,
-        *("attempts", "students", "mean_grade", "median_grade", "stddev_grade", "pass_rate"),
+        "attempts",
+        "students",
+        "mean_grade",
+        "median_grade",
+        "stddev_grade",
+        "pass_rate",
         previous_mean.alias("previous_mean"),
     )
 
 
-def _median_grades(attempts: DataFrame) -> DataFrame:
-    """The mean of the one or two grades that have at most half of all grades on either side."""
-    course_term = Window.partitionBy(*COURSE_TERM)
-    return (
-        attempts.where(F.isnotnull("grade"))
-        .groupBy(*COURSE_TERM, "grade")
-        .count()
-        .withColumn("up_to", F.sum("count").over(course_term.orderBy("grade")))
-        .withColumn("graded", F.sum("count").over(course_term))
-        .where("2 * up_to >= graded AND 2 * (up_to - count) <= graded")
-        .groupBy(*COURSE_TERM)
-        .agg(F.avg("grade").alias("median_grade"))
-    )
-
-
 def retake_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how first, second and later tries at each course end; a try is one term of it."""
+    """Show how first, second and later tries at each course end; a try is one term of it.
+
+    A try has the term's best grade and passes if any of its facts does. ``improved`` counts the tries
+    with a better grade than the try just before.
+    """
     warehouse = open_warehouse(spark, source)
     facts = drop_null_keys(warehouse.facts, DOCUMENT_KEY)
     in_time = Window.partitionBy(*DOCUMENT_KEY).orderBy(*TERM)
@@ -76,7 +71,11 @@ def retake_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def group_occupancy(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare every group's enrolment per term with its seats, to find crowded and unused groups."""
+    """Compare every group's enrolment per term with its seats, to find crowded and unused groups.
+
+    Enrolment is the number of distinct students with a fact, graded or not. ``peak_occupancy`` and
+    ``overbooked_terms`` are null for a group without seats.
+    """
     warehouse = open_warehouse(spark, source)
     facts = warehouse.facts.where(F.isnotnull("student_id"))
     enrolments = (

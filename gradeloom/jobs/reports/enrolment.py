@@ -16,7 +16,11 @@ from gradeloom.sources.warehouse import Source, open_warehouse
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow the histories that began in each program and term: how many are graded in later terms."""
+    """Follow the histories that began in each program and term: how many are graded in later terms.
+
+    A cohort is the histories of one program with the same first graded term. ``retention`` is the share
+    of them with a fact ``terms_since`` terms later; one that returns after a pause counts again.
+    """
     warehouse = open_warehouse(spark, source)
     programs = drop_null_keys(warehouse.histories, ["program_id"])
     in_time = Window.partitionBy("academic_history_id").orderBy(*TERM)
@@ -72,7 +76,11 @@ def enrolment_spells(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def program_transfer_flows(spark: SparkSession, source: Source) -> DataFrame:
-    """Count students' moves from each history's program to that of their next history."""
+    """Count students' moves from each history's program to that of their next history.
+
+    Histories are ordered by their start and belong to the students whose facts name them. A move is
+    ``overlapping`` if the earlier history had not ended when the later one began.
+    """
     warehouse = open_warehouse(spark, source)
     histories = drop_null_keys(warehouse.histories, ["program_id", "start_date"])
     held = drop_null_keys(warehouse.facts, OWNER_KEY).select(*OWNER_KEY).distinct()

@@ -71,7 +71,11 @@ def top_students_by_term(spark: SparkSession, source: Source, places: int = 10)
 
 
 def degree_progress(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the credits that each history has earned, once per course, with its program's quotas."""
+    """Compare the credits that each history has earned, once per course, with its program's quotas.
+
+    ``progress`` is earned over required credits and may exceed 1. It is null where the program is
+    unknown or requires nothing. Histories without a pass are listed with 0 credits.
+    """
     warehouse = open_warehouse(spark, source)
     passes = warehouse.facts.where("approved")
     earned = (
@@ -88,8 +92,11 @@ def degree_progress(spark: SparkSession, source: Source) -> DataFrame:
         .join(required, "program_id", "left")
         .fillna(0, ["courses_passed", "earned_credits"])
         .select(
-            *("academic_history_id", "program_id"),
-            *("courses_passed", "earned_credits", "required_credits"),
+            "academic_history_id",
+            "program_id",
+            "courses_passed",
+            "earned_credits",
+            "required_credits",
             F.try_divide("earned_credits", "required_credits").alias("progress"),
         )
     )

@@ -9,11 +9,7 @@ from gradeloom.jobs.wide.incremental import (
     widen_wide_table,
 )
 from gradeloom.jobs.wide.migrate import migrate_wide_tables, publish_wide_tables, upsert_wide_tables
-from gradeloom.jobs.wide.preflight import (
-    duplicate_grade_cells,
-    wide_column_catalog,
-    wide_load_rejects,
-)
+from gradeloom.jobs.wide.preflight import duplicate_grade_cells, wide_column_catalog, wide_load_rejects
 from gradeloom.jobs.wide.repair import compact_wide_tables, repair_term_table
 from gradeloom.jobs.wide.variants import (
     merge_student_rows_last_write,

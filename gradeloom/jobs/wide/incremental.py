@@ -29,9 +29,7 @@ from gradeloom.sources.warehouse import Source, open_warehouse
 from gradeloom.sources.wide_tables import BY_TERM, WideTable
 
 
-def reload_changed_terms(
-    spark: SparkSession, source: Source, namespace: str | None = None
-) -> DataFrame:
+def reload_changed_terms(spark: SparkSession, source: Source, namespace: str | None = None) -> DataFrame:
     """Rewrite the terms of the term table that later postings touch, and summarise every term.
 
     A cell takes its latest posting. Unlike in an upsert, a posting without a grade withdraws the

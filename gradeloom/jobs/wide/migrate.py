@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.jobs.wide.preflight import fail_on_duplicates, quarantine_facts, quarantine_updates
 from gradeloom.operators.relational import union_all
-from gradeloom.plans.wide_grades import (
-    batch_cells,
-    course_labels,
-    fact_cells,
-    greatest_cells,
-    loadable_facts,
-)
+from gradeloom.plans.wide_grades import batch_cells, course_labels, fact_cells, greatest_cells, loadable_facts
 from gradeloom.runtime import materialize, output_folder, run_concurrently
 from gradeloom.sources.sinks import CassandraSink, FolderSink, publish
 from gradeloom.sources.versioned import store_table
@@ -87,9 +81,7 @@ def migrate_wide_tables(
     return stored_cells(tables)
 
 
-def upsert_wide_tables(
-    spark: SparkSession, source: Source, namespace: str | None = None
-) -> DataFrame:
+def upsert_wide_tables(spark: SparkSession, source: Source, namespace: str | None = None) -> DataFrame:
     """Merge the batches of later grades into the three wide tables and return their cells.
 
     Tables that were never loaded start from the facts. Batches take effect in ascending order: a

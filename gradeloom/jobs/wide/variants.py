@@ -19,7 +19,11 @@ from gradeloom.sources.wide_tables import BY_STUDENT
 def pivot_selected_courses(
     spark: SparkSession, source: Source, labels: Sequence[str] = STANDARD_LABELS
 ) -> DataFrame:
-    """Build the wide rows with columns for some courses only; rows without them are kept."""
+    """Build the wide rows with columns for some courses only; rows without them are kept.
+
+    This equals the full table cut down to ``labels``, without the cost of the other columns. A label
+    that no course has gives a column of nulls.
+    """
     return wide_grades(open_warehouse(spark, source), labels, on_duplicate="max")
 
 

@@ -59,7 +59,11 @@ def lookup_students(
     namespace: str | None = None,
     student_ids: Sequence[int] = STANDARD_STUDENTS,
 ) -> DataFrame:
-    """Fetch every stored cell of some students, reading only their buckets of the student table."""
+    """Fetch every stored cell of some students, reading only their buckets of the student table.
+
+    The result has a row per filled cell, named in ``label``. A stored row without any appears once,
+    with an empty label, so that ungraded terms are not lost.
+    """
     [table] = loaded_tables(open_warehouse(spark, source), namespace, BY_STUDENT)
     return unpivot_cells(table.lookup(student_id=student_ids), BY_STUDENT.columns, "grade")
 
@@ -71,7 +75,10 @@ def lookup_terms(
     years: Sequence[int] = STANDARD_YEARS,
     semester: int = STANDARD_SEMESTER,
 ) -> DataFrame:
-    """Fetch every stored cell of one semester in some years, reading only those terms' folders."""
+    """Fetch every stored cell of one semester in some years, reading only those terms' folders.
+
+    As for students, the result has a row per filled cell, and one for each stored row without any.
+    """
     [table] = loaded_tables(open_warehouse(spark, source), namespace, BY_TERM)
     return unpivot_cells(table.lookup(year=years, semester=[semester]), BY_TERM.columns, "grade")
 
@@ -97,7 +104,10 @@ def avg_by_term(
     namespace: str | None = None,
     labels: Sequence[str] = STANDARD_LABELS,
 ) -> DataFrame:
-    """Average some courses per term, from the term table; the average of no cells is 0."""
+    """Average some courses per term, from the term table; the average of no cells is 0.
+
+    The table has a row per group, so a student who was graded in two groups counts twice.
+    """
     [table] = loaded_tables(open_warehouse(spark, source), namespace, BY_TERM)
     return term_averages(table, labels)
 
@@ -131,9 +141,11 @@ def avg_by_program(spark: SparkSession, source: Source, namespace: str | None =
     )
 
 
-def run_wide_workloads(
-    spark: SparkSession, source: Source, namespace: str | None = None
-) -> DataFrame:
-    """Run the four standard statements on a namespace; return their sizes and log their times."""
+def run_wide_workloads(spark: SparkSession, source: Source, namespace: str | None = None) -> DataFrame:
+    """Run the four standard statements on a namespace; return their sizes and log their times.
+
+    They are the two lookups and the two averages. ``result_rows`` and ``value_sum`` cover a statement's
+    whole result, so they also tell whether two namespaces give the same answers.
+    """
     tables = loaded_tables(open_warehouse(spark, source), namespace, BY_STUDENT, BY_TERM)
     return time_wide_statements(*tables).results

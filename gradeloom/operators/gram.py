@@ -49,9 +49,7 @@ def pair_sums(df: DataFrame, left: str, right: str, **products: tuple[str, str])
     )
 
 
-def _multiply_batches(
-    products: Products, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _multiply_batches(products: Products, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first_row in range(0, batch.num_rows, TILE_ROWS):
             baskets = batch.slice(first_row, TILE_ROWS).columns

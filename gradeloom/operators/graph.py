@@ -64,9 +64,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("is_high = 1 AND edges > 1").isEmpty()
 
 
-def nearest_sources(
-    members: DataFrame, node: str, group: Sequence[str], sources: DataFrame
-) -> DataFrame:
+def nearest_sources(members: DataFrame, node: str, group: Sequence[str], sources: DataFrame) -> DataFrame:
     """For every node that can be reached: its ``hops`` and the least ``nearest_source`` that near.
 
     One hop leads to everyone who shares a group. The search runs until nobody new is reached, and

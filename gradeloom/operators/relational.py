@@ -47,7 +47,9 @@ def join_composite(
     return fact.join(dimension, list(keys), how)
 
 
-def join_by_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_by_group(
+    rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Attach what was aggregated by ``keys`` to rows of which one group may hold a large share.
 
     Spark splits a hot key only if both sides come straight from a shuffle and no later step relies

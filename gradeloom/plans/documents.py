@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 from gradeloom.functions.dates import date_to_string
 from gradeloom.operators.dedup import dedup_first, dedup_last, group_header
 from gradeloom.operators.nesting import MAX_DOCUMENT_RECORDS, Level, nest_within_limit
-from gradeloom.operators.relational import (
-    drop_null_keys,
-    join_composite,
-    join_dimension,
-    project_rename,
-)
+from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension, project_rename
 from gradeloom.sources import schemas
 from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
 

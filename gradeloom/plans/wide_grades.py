@@ -72,9 +72,7 @@ def greatest_cells(loadable: DataFrame, **totals: Column) -> DataFrame:
 def latest_cells(loadable_updates: DataFrame) -> DataFrame:
     """One cell per wide key and label: its latest posting, with the time and id of that posting."""
     grade = F.col("grade").cast("float").alias("grade")
-    return dedup_last(
-        loadable_updates.select(*CELL_KEY, grade, *POSTING_ORDER), CELL_KEY, POSTING_ORDER
-    )
+    return dedup_last(loadable_updates.select(*CELL_KEY, grade, *POSTING_ORDER), CELL_KEY, POSTING_ORDER)
 
 
 def fact_cells(warehouse: Warehouse) -> DataFrame:

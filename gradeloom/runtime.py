@@ -15,8 +15,6 @@ from gradeloom.files import ScratchFolder
 
 T = TypeVar("T")
 
-SMALL_SCAN_SPLITS = 4
-
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """A fresh folder under ``spark.checkpoint.dir``, which every executor can reach."""

@@ -9,6 +9,7 @@ Nothing is ever overwritten or deleted. Of two writes that overlap in time, the
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -21,6 +22,8 @@ from gradeloom.files import SharedPath
 from gradeloom.operators.relational import union_all
 from gradeloom.runtime import collect_values
 
+log = logging.getLogger(__name__)
+
 MAX_SLICES = 100_000
 
 Notes = dict[str, Any]
@@ -123,7 +126,7 @@ class VersionedTable:
             rows = self._scan(parts, declared)
         return rows if slices is None else rows.where(self._slice_by.isin(list(slices)))
 
-    def read_any(self, schema: str) -> DataFrame:
+    def read_any(self, schema: str | None = None) -> DataFrame:
         """As ``read``, but a path at which no versioned write ever began is read as plain files."""
         if self._versions.exists():
             return self.read(schema=schema)
@@ -183,6 +186,7 @@ class VersionedTable:
     def _commit(self, base: Version | None, schema: StructType, parts: list[Part], notes: Notes) -> None:
         version = Version(base.number + 1 if base else 1, schema.jsonValue(), parts, notes)
         (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
+        log.info("%s is at version %d", self.path, version.number)
 
 
 def store_table(df: DataFrame, path: str) -> DataFrame:

@@ -27,10 +27,17 @@ class Warehouse:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
-        """Tables kept as ``<folder>/<table>.parquet``: plain Parquet, or what a job stored there."""
+        """Tables kept as ``<folder>/<table>.parquet``: plain Parquet, or what a job stored there.
+
+        A missing column is an error. Spark would read it as null, and a load would reject every row.
+        """
 
         def scan(name: str) -> DataFrame:
-            return VersionedTable(spark, f"{folder}/{name}.parquet").read_any(ddl(TABLES[name]))
+            files = VersionedTable(spark, f"{folder}/{name}.parquet")
+            present = {column.lower() for column in files.read_any().columns}
+            if missing := [column for column in TABLES[name] if column not in present]:
+                raise ValueError(f"{files.path} lacks the columns {', '.join(missing)}")
+            return files.read_any(ddl(TABLES[name]))
 
         return cls(spark, scan)
 

@@ -60,9 +60,7 @@ class Layout:
 BY_PROGRAM = Layout(
     "grades_fact_v1", ("program_id",), ("student_id", "academic_history_id", *TERM, "group_id")
 )
-BY_TERM = Layout(
-    "grades_fact_v2", TERM, ("program_id", "student_id", "academic_history_id", "group_id")
-)
+BY_TERM = Layout("grades_fact_v2", TERM, ("program_id", "student_id", "academic_history_id", "group_id"))
 BY_STUDENT = Layout(
     "grades_fact_student", ("student_id",), ("academic_history_id", "program_id", *TERM), hashed=True
 )
@@ -198,9 +196,7 @@ class WideTable:
         return widen_cells(cells, key, "grade", sorted(labels), sort_by=order, **newest)
 
 
-def wide_tables(
-    spark: SparkSession, namespace: str, layouts: Sequence[Layout] = LAYOUTS
-) -> list[WideTable]:
+def wide_tables(spark: SparkSession, namespace: str, layouts: Sequence[Layout] = LAYOUTS) -> list[WideTable]:
     return [WideTable(spark, namespace, layout) for layout in layouts]
 
 

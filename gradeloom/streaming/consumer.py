@@ -78,6 +78,7 @@ class Consumer(ABC):
         return self.result()
 
     def table(self, name: str, fields: Fields, **layout: object) -> VersionedTable:
+        """Open a table below ``output``, creating it empty if it is absent."""
         table = VersionedTable(self.spark, f"{self.output}/{name}", **layout)
         table.create(StructType.fromDDL(ddl(fields)))
         return table
@@ -149,13 +150,16 @@ class PostingConsumer(Consumer):
 
 
 def has_piece(table: VersionedTable, piece_no: int) -> bool:
+    """Whether the table took this piece before a stop; only the last one is ever delivered again."""
     last = table.notes().get("piece_no", -1)
     if last > piece_no:
         raise RuntimeError(f"{table.path} is ahead of the stream's saved progress, which must have been lost")
     return last == piece_no
 
 
-def append_once(table: VersionedTable, rows: DataFrame, piece_no: int, slices: list[int] | None = None) -> None:
+def append_once(
+    table: VersionedTable, rows: DataFrame, piece_no: int, slices: list[int] | None = None
+) -> None:
     if not has_piece(table, piece_no):
         table.append(rows, slices, piece_no=piece_no)
 

@@ -8,19 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.operators.dedup import dedup_last
-from gradeloom.plans.documents import (
-    flat_documents,
-    grade_records,
-    list_length,
-    record_count,
-    unmatched_rows,
-)
-from gradeloom.plans.raw_documents import (
-    STUDENT_LINES,
-    accepted_documents,
-    parse_lines,
-    rejected_lines,
-)
+from gradeloom.plans.documents import flat_documents, grade_records, list_length, record_count, unmatched_rows
+from gradeloom.plans.raw_documents import STUDENT_LINES, accepted_documents, parse_lines, rejected_lines
 from gradeloom.runtime import materialized, run_concurrently, spread_small_scan
 from gradeloom.sources.jsonl import JSON_OPTIONS
 from gradeloom.sources.schemas import GRADE_DOCUMENT, RAW_LINE, STUDENT_DOCUMENT, UPDATE

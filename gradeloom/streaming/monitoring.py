@@ -156,7 +156,11 @@ def _as_alerts(pairs: DataFrame) -> DataFrame:
 def stream_daily_postings(
     spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Keep figures per program and UTC day of posting; repeats count once, late ones on their day."""
+    """Keep figures per program and UTC day of posting; repeats count once, late ones on their day.
+
+    ``failed`` counts the postings with a negative verdict and ``ungraded`` those without a grade. A
+    day's figures are never final: a posting that arrives weeks later still changes them.
+    """
     return DailyPostings(spark, source, output).run(landing)
 
 

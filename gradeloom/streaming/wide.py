@@ -147,5 +147,9 @@ def stream_wide_upsert(
 def stream_term_averages(
     spark: SparkSession, source: Source, output: str | None = None, landing: str | None = None
 ) -> DataFrame:
-    """Keep every course's term average current; a corrected grade stops counting."""
+    """Keep every course's term average current; a corrected grade stops counting.
+
+    The averages start from the facts. Each cell then counts with its latest posted grade, and
+    ``updated_cells`` tells how many cells a posting has set.
+    """
     return TermAverages(spark, source, output).run(landing)

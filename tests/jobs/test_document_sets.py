@@ -10,7 +10,14 @@ from gradeloom.jobs.documents import sql
 from gradeloom.jobs.documents.sets import STUDENTS, WAREHOUSE_SETS
 from gradeloom.sources.jsonl import document_set
 from gradeloom.sources.versioned import VersionedTable
-from tests.support import Outage, assert_same_rows, assert_same_table, data_files, outage_while_writing, rows_of
+from tests.support import (
+    Outage,
+    assert_same_rows,
+    assert_same_table,
+    data_files,
+    outage_while_writing,
+    rows_of,
+)
 
 
 def lines_of(spark, exported, output):
@@ -18,7 +25,7 @@ def lines_of(spark, exported, output):
     return sorted(line for path in files for line in path.read_bytes().splitlines())
 
 
-def test_a_stopped_export_keeps_the_earlier_manifest_and_a_rerun_completes(spark, awkward, ungraded, tmp_path):
+def test_a_stopped_export_keeps_the_old_manifest_and_a_rerun_completes(spark, awkward, ungraded, tmp_path):
     earlier = documents.export_document_sets(spark, ungraded.folder, tmp_path).toArrow()
     with outage_while_writing(STUDENTS.name), pytest.raises(Outage):
         documents.export_document_sets(spark, awkward.folder, tmp_path)
@@ -84,6 +91,7 @@ def test_the_staging_sample_is_a_tenth_of_the_students_with_all_their_facts(spar
 
 
 def test_the_staging_sample_migrates_like_the_whole_warehouse(spark, awkward, tmp_path):
-    chosen = {row[0] for row in rows_of(audits.sample_students_for_staging(spark, awkward.folder, tmp_path, 0.5))}
+    sample = audits.sample_students_for_staging(spark, awkward.folder, tmp_path, share=0.5)
+    chosen = {row[0] for row in rows_of(sample)}
     expected = [row for row in awkward.rows(sql.GRADE_DOCUMENTS) if row[0] in chosen]
     assert_same_rows(documents.export_grade_documents(spark, tmp_path), expected)

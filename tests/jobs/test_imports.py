@@ -117,12 +117,14 @@ def test_flat_documents_nest_under_their_latest_attributes(spark, dataset):
 
     def history(latest, grades):
         records = [{name: grade[name] for name in GRADE_RECORD} for grade, _ in grouped(grades, "course_id")]
-        return {name: latest.get(name, latest.get(f"history_{name}")) for name in HISTORY} | {"grades": records}
+        header = {name: latest.get(name, latest.get(f"history_{name}")) for name in HISTORY}
+        return {**header, "grades": records}
 
-    expected = [
-        (*map(latest.get, STUDENT), as_text([history(*own) for own in grouped(grades, "academic_history_id")]))
-        for latest, grades in grouped(Reading(dataset, GRADE_LINES).winners, "student_id")
-    ]
+    def student(latest, grades):
+        histories = [history(*own) for own in grouped(grades, "academic_history_id")]
+        return *map(latest.get, STUDENT), as_text(histories)
+
+    expected = [student(*own) for own in grouped(Reading(dataset, GRADE_LINES).winners, "student_id")]
     assert_same_rows(documents.nest_imported_grades(spark, dataset.folder), expected)
 
 

@@ -50,7 +50,8 @@ def test_grades_are_predicted_better_than_by_course_means(spark, dataset):
     latest = dataset.rows(
         f"""WITH seen AS {OBSERVATIONS}, earlier AS (FROM seen WHERE term < (SELECT max(term) FROM seen))
         SELECT student_id, course_id, grade, coalesce(usual, (SELECT avg(grade) FROM earlier))
-        FROM seen LEFT JOIN (SELECT course_id, avg(grade) AS usual FROM earlier GROUP BY ALL) USING (course_id)
+        FROM seen
+        LEFT JOIN (SELECT course_id, avg(grade) AS usual FROM earlier GROUP BY ALL) USING (course_id)
         WHERE term = (SELECT max(term) FROM seen)"""
     )
     found = rows_of(models.predict_grades(spark, dataset.folder))
@@ -73,10 +74,12 @@ def test_grade_predictions_ignore_the_latest_term(spark, awkward, other_ending):
 
 def test_withdrawals_get_higher_risks_than_graduations(spark, dataset):
     histories = dataset.rows(
-        f"""SELECT academic_history_id, if(withdrew IS NULL, 'open', if(began < 2016, 'train', 'test')), withdrew
+        f"""SELECT academic_history_id,
+               if(withdrew IS NULL, 'open', if(began < 2016, 'train', 'test')), withdrew
         FROM (
             SELECT academic_history_id, min(year) AS began,
-                   CASE upper(trim(status)) WHEN 'WITHDRAWN' THEN true WHEN 'GRADUATED' THEN false END withdrew
+                   CASE upper(trim(status)) WHEN 'WITHDRAWN' THEN true WHEN 'GRADUATED' THEN false
+                   END AS withdrew
             FROM {DATED_FACTS} JOIN academic_history USING (academic_history_id) GROUP BY ALL
         )"""
     )

@@ -12,7 +12,8 @@ from tests.support import DATED_FACTS, DATED_FACTS_OF_GROUPS, assert_same_rows,
 
 def test_identity_clusters(spark, dataset):
     namesakes = dataset.rows(
-        r"""SELECT trim(regexp_replace(lower(name), '[ \t\r\n]+', ' ', 'g'), ' ') AS plain, birthdate, student_id
+        r"""SELECT trim(regexp_replace(lower(name), '[ \t\r\n]+', ' ', 'g'), ' ') AS plain,
+               birthdate, student_id
         FROM student WHERE plain != '' AND birthdate IS NOT NULL"""
     )
     owners = dataset.rows(

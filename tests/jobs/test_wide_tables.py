@@ -10,7 +10,14 @@ from gradeloom.jobs import wide
 from gradeloom.jobs.wide import sql
 from gradeloom.jobs.wide.preflight import DuplicateCellError
 from gradeloom.sources.versioned import VersionedTable
-from gradeloom.sources.wide_tables import BY_TERM, LAYOUTS, WideTable, register_views, stored_cells, wide_tables
+from gradeloom.sources.wide_tables import (
+    BY_TERM,
+    LAYOUTS,
+    WideTable,
+    register_views,
+    stored_cells,
+    wide_tables,
+)
 from tests.awkward import awkward_tables
 from tests.support import (
     Dataset,

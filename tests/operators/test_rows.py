@@ -1,6 +1,7 @@
-"""Keys, the choice of one row per key, numbering, nesting and intervals."""
+"""Keys, the choice of one row per key, numbering, medians, nesting and intervals."""
 
 import random
+import statistics
 from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators.dedup import dedup_first, dedup_last
 from gradeloom.operators.intervals import merge_intervals
+from gradeloom.operators.median import exact_median
 from gradeloom.operators.nesting import Level, nest_levels, nest_within_limit, unnest_children
 from gradeloom.operators.numbering import number_rows, paginate, with_next
 from gradeloom.operators.relational import cast_keys, join_by_group
@@ -61,6 +63,16 @@ def test_each_row_finds_its_successor(spark, large_group_rows):
     assert_same_rows(linked, [(None, step, step + 1) for step in range(39)] + ends)
 
 
+@pytest.mark.parametrize("large_group_rows", [5, 500])
+def test_medians_are_exact_however_many_values_differ(spark, large_group_rows):
+    chance = random.Random(8)
+    groups = {1: [chance.random() for _ in range(100)], 2: [1.0, 1.0, 4.0, 9.0], None: [2.0, 3.0, 3.0]}
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(3, None)]
+    df = spark.createDataFrame(rows, "key int, value double")
+    expected = [(key, statistics.median(values)) for key, values in groups.items()]
+    assert_same_rows(exact_median(df, ["key"], "value", large_group_rows), expected)
+
+
 def test_only_the_last_page_is_short(spark):
     pages = paginate(spark.range(7).withColumn("key", F.lit(0)), ["key"], ["id"], page_size=3)
     assert_same_rows(pages, [(number, 0, number // 3 + 1, 3) for number in range(7)])

@@ -41,7 +41,9 @@ def run_shuffled_and_interrupted(spark, dataset, folder, job, feed, failing_tabl
     return run()
 
 
-@pytest.mark.parametrize(("job", "table", "expected"), POSTING_JOBS, ids=[case[0].__name__ for case in POSTING_JOBS])
+@pytest.mark.parametrize(
+    ("job", "table", "expected"), POSTING_JOBS, ids=[case[0].__name__ for case in POSTING_JOBS]
+)
 def test_postings_count_once_in_any_order(spark, awkward, tmp_path, job, table, expected):
     result = run_shuffled_and_interrupted(spark, awkward, tmp_path, job, "grade_updates", table)
     assert_same_table(result, awkward.sql(expected))
