@@ -58,7 +58,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if "database" in inspect.signature(job).parameters:
             options["database"] = database
     elif folder:
-        warehouse = Warehouse.from_folder(spark, folder)
+        warehouse = Warehouse.from_folder(spark, folder, check_columns=True)
     else:
         warehouse = Warehouse(spark, _no_source)
 

@@ -13,7 +13,8 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        # By its full name the class takes one call to the JVM, instead of one per package.
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:

@@ -16,6 +16,7 @@ from gradeloom.operators.relational import drop_null_keys, join_by_group
 from gradeloom.operators.similarity import similar_sets
 from gradeloom.plans.documents import OWNER_KEY, of_known_owners
 from gradeloom.plans.star import with_group, with_term
+from gradeloom.runtime import materialize
 from gradeloom.sources.warehouse import GROUP_KEY, Source, open_warehouse
 
 
@@ -28,7 +29,7 @@ def student_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     named = warehouse.students.withColumn("name", normal_name("name"))
     identified = named.where((F.col("name") != "") & F.isnotnull("birthdate"))
-    enrolled = of_known_owners(warehouse.facts.select(*OWNER_KEY).distinct(), warehouse)
+    enrolled = materialize(of_known_owners(warehouse.facts.select(*OWNER_KEY).distinct(), warehouse))
     namesakes = group_edges(identified, "student_id", ["name", "birthdate"])
     co_owners = group_edges(enrolled, "student_id", ["academic_history_id"])
     people = connected_components(namesakes.union(co_owners)).toDF("student_id", "person_id")

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from gradeloom.jobs.wide.preflight import fail_on_duplicates, quarantine_facts, quarantine_updates
 from gradeloom.operators.relational import union_all
-from gradeloom.plans.wide_grades import batch_cells, course_labels, fact_cells, greatest_cells, loadable_facts
+from gradeloom.plans.wide_grades import (
+    batch_cells,
+    course_labels,
+    fact_cells,
+    fact_claims,
+    greatest_cells,
+    loadable_facts,
+)
 from gradeloom.runtime import materialize, output_folder, run_concurrently
 from gradeloom.sources.sinks import CassandraSink, FolderSink, publish
 from gradeloom.sources.versioned import store_table
@@ -55,7 +62,9 @@ def loaded_tables(warehouse: Warehouse, namespace: str | None, *layouts: Layout)
     tables = wide_tables(warehouse.spark, output_folder(warehouse.spark, namespace), layouts)
     missing = [table for table in tables if not table.is_loaded()]
     if missing:
-        cells = fact_cells(warehouse)
+        # A layout with a coarser key merges the claims on a cell itself, which saves a shuffle.
+        all_merge = all(table.layout.carried for table in missing)
+        cells = fact_claims(warehouse) if all_merge else fact_cells(warehouse)
         shared = materialize(cells) if len(missing) > 1 else cells
         write_fanout(missing, shared, course_labels(warehouse))
     return tables

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.jobs.wide.workloads import STANDARD_LABELS
 from gradeloom.operators.cells import merge_by_key, pack_cells
-from gradeloom.plans.wide_grades import fact_cells, loadable_facts, wide_grades
+from gradeloom.plans.wide_grades import fact_cells, fact_claims, wide_grades
 from gradeloom.runtime import output_folder
 from gradeloom.sources.versioned import store_table
 from gradeloom.sources.warehouse import Source, open_warehouse
@@ -33,9 +33,8 @@ def sparse_grade_rows(spark: SparkSession, source: Source, namespace: str | None
     The stored rows are returned with their cells as text: ``label=hundredths``, in label order.
     """
     key, carried = BY_STUDENT.key, BY_STUDENT.carried
-    cells = merge_by_key(loadable_facts(open_warehouse(spark, source)), key, "grade", carried)
-    floats = cells.withColumn("grade", F.col("grade").cast("float"))
-    rows = pack_cells(floats, key, "grade", group_id=F.max("group_id"))
+    cells = merge_by_key(fact_claims(open_warehouse(spark, source)), key, "grade", carried)
+    rows = pack_cells(cells, key, "grade", group_id=F.max("group_id"))
     stored = store_table(rows, f"{output_folder(spark, namespace)}/sparse_student_terms")
 
     def as_text(cell: Column) -> Column:

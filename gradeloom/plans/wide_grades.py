@@ -75,6 +75,11 @@ def latest_cells(loadable_updates: DataFrame) -> DataFrame:
     return dedup_last(loadable_updates.select(*CELL_KEY, grade, *POSTING_ORDER), CELL_KEY, POSTING_ORDER)
 
 
+def fact_claims(warehouse: Warehouse) -> DataFrame:
+    """The loadable facts with float grades; unlike in ``fact_cells``, several may claim one cell."""
+    return loadable_facts(warehouse).withColumn("grade", F.col("grade").cast("float"))
+
+
 def fact_cells(warehouse: Warehouse) -> DataFrame:
     return greatest_cells(loadable_facts(warehouse))
 
@@ -96,9 +101,8 @@ def wide_grades(
     on_duplicate: Literal["error", "max"] = "error",
 ) -> DataFrame:
     """Every wide row, with a column for each of ``labels``, by default for every course."""
-    long_rows = loadable_facts(warehouse).withColumn("grade", F.col("grade").cast("float"))
     labels = course_labels(warehouse) if labels is None else labels
-    return pivot_wide(long_rows, list(WIDE_KEY), "label", "grade", labels, on_duplicate)
+    return pivot_wide(fact_claims(warehouse), list(WIDE_KEY), "label", "grade", labels, on_duplicate)
 
 
 def _labelled_groups(warehouse: Warehouse) -> DataFrame:

@@ -26,17 +26,19 @@ class Warehouse:
         self._opening = {name: Lock() for name in TABLES}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
+    def from_folder(cls, spark: SparkSession, folder: str, check_columns: bool = False) -> Warehouse:
         """Tables kept as ``<folder>/<table>.parquet``: plain Parquet, or what a job stored there.
 
-        A missing column is an error. Spark would read it as null, and a load would reject every row.
+        Spark reads a missing column as null, after which a load would reject every row. With
+        ``check_columns`` that is an error, at the price of one short job per table.
         """
 
         def scan(name: str) -> DataFrame:
             files = VersionedTable(spark, f"{folder}/{name}.parquet")
-            present = {column.lower() for column in files.read_any().columns}
-            if missing := [column for column in TABLES[name] if column not in present]:
-                raise ValueError(f"{files.path} lacks the columns {', '.join(missing)}")
+            if check_columns:
+                present = {column.lower() for column in files.read_any().columns}
+                if missing := [column for column in TABLES[name] if column not in present]:
+                    raise ValueError(f"{files.path} lacks the columns {', '.join(missing)}")
             return files.read_any(ddl(TABLES[name]))
 
         return cls(spark, scan)

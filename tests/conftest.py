@@ -9,6 +9,20 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.support import Dataset
 
+# The tests run thousands of short queries, for which compiling and bookkeeping cost more than computing.
+FOR_SHORT_QUERIES = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.buffer.pageSize": "1m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,15 +35,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Bogota")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tests run thousands of short queries, for which compiling costs more than computing.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.sql.ui.explainMode", "simple")
-        .config("spark.shuffle.sort.bypassMergeThreshold", "1")
-        .config("spark.buffer.pageSize", "1m")
+        .config(map=FOR_SHORT_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -12,7 +12,7 @@ def test_columns_are_found_by_name_and_others_are_ignored(spark, tmp_path):
     columns = {"Semester": 2, "weekday": 3, "year": 2021, "date_id": 20210901}
     dates = pa.table({name: pa.array([value], pa.int32()) for name, value in columns.items()})
     pq.write_table(dates, tmp_path / "date_dim.parquet")
-    found = Warehouse.from_folder(spark, tmp_path).dates
+    found = Warehouse.from_folder(spark, tmp_path, check_columns=True).dates
     assert found.dtypes == [("date_id", "bigint"), ("year", "int"), ("semester", "int")]
     assert_same_rows(found, [(20210901, 2021, 2)])
 
@@ -20,4 +20,4 @@ def test_columns_are_found_by_name_and_others_are_ignored(spark, tmp_path):
 def test_a_missing_column_is_not_read_as_null(spark, tmp_path):
     pq.write_table(pa.table({"date_id": [20210901]}), tmp_path / "date_dim.parquet")
     with pytest.raises(ValueError, match="lacks the columns year, semester"):
-        Warehouse.from_folder(spark, tmp_path).table("date_dim")
+        Warehouse.from_folder(spark, tmp_path, check_columns=True).table("date_dim")

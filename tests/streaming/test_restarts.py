@@ -9,6 +9,7 @@ from gradeloom import streaming
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.streaming import sql
 from gradeloom.streaming.consumer import append_once
+from gradeloom.streaming.monitoring import DailyPostings
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, outage_while_writing, write_table
 
@@ -64,6 +65,21 @@ def test_every_posting_is_stored_or_quarantined_once_however_often_the_job_runs(
     assert_same_table(stored.union(quarantined), awkward.sql("SELECT DISTINCT update_id FROM grade_updates"))
 
 
+def test_a_running_stream_is_current_after_each_delivery(spark, awkward, tmp_path):
+    updates = [row for row in awkward_tables()["grade_updates"] if row["program_id"] is not None]
+    landing, consumer = tmp_path / "landing", DailyPostings(spark, awkward.folder, tmp_path / "output")
+    landing.mkdir()
+    query = consumer.start(landing, interval="200 milliseconds")
+    try:
+        for arrived in (10, 25):
+            write_table(landing / "_draft", "grade_updates", updates[:arrived])
+            (landing / "_draft").rename(landing / f"{arrived}.parquet")
+            query.processAllAvailable()
+            assert sum(row.postings for row in consumer.result().collect()) == arrived
+    finally:
+        query.stop()
+
+
 def test_lost_progress_is_an_error_and_not_a_silent_skip(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     append_once(table, spark.range(1), piece_no=5)

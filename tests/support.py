@@ -61,10 +61,13 @@ class Dataset:
         return rows_of(self.sql(query))
 
 
+def as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on how they were computed."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return in_order(zip(*(column.to_pylist() for column in as_table(result).columns)))
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
@@ -107,13 +110,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) ->
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, column types and rows."""
 
     def columns(table: pa.Table) -> list[tuple[str, str]]:
         return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
-    found = actual.toArrow()
+    found = as_table(actual)
     assert columns(found) == columns(expected), (columns(found), columns(expected))
     by_all_columns = [(name, "ascending") for name in found.column_names]
     if found.sort_by(by_all_columns).columns != expected.sort_by(by_all_columns).columns:

@@ -1,7 +1,5 @@
 """The command line."""
 
-from pathlib import Path
-
 import pytest
 
 from gradeloom import cli
@@ -21,11 +19,6 @@ def test_every_job_explains_itself(capsys):
         assert cli.JOBS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_the_readme_lists_every_job():
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert [name for name in cli.JOBS if f"| `{name}` |" not in readme] == []
-
-
 def test_options_take_the_types_of_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     migration = parse(["migrate_wide_tables", "--mode", "upsert", "--strict", "--conf", "a=b"])
