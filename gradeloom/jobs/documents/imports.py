@@ -35,6 +35,7 @@ from gradeloom.plans.raw_documents import (
     rejected_lines,
 )
 from gradeloom.runtime import materialize, output_folder, run_concurrently
+from gradeloom.sources.quarantine import quarantine
 from gradeloom.sources.schemas import STUDENT, STUDENT_DOCUMENT
 from gradeloom.sources.versioned import store_table
 from gradeloom.sources.warehouse import Source, Warehouse, open_warehouse
@@ -50,7 +51,7 @@ def import_file(warehouse: Warehouse, file: RawFile, output: str | None) -> Data
         warehouse.spark,
         [
             partial(store_table, newest_documents(parsed, file), f"{output}/{file.collection}"),
-            partial(store_table, rejected_lines(parsed), f"{output}/quarantine/{file.table}"),
+            partial(quarantine, rejected_lines(parsed), f"{output}/quarantine/{file.table}"),
         ],
     )
     return collection
@@ -87,8 +88,7 @@ def document_import_rejects(spark: SparkSession, source: Source, output: str | N
         return lines.select(F.lit(file.table).alias("source_table"), "line_id", "reason", "line_text")
 
     lines = union_all(run_concurrently(spark, [partial(left_out, file) for file in RAW_FILES]))
-    quarantine = f"{output_folder(spark, output)}/quarantine/unimported_lines"
-    return store_table(lines, quarantine).drop("line_text")
+    return quarantine(lines, f"{output_folder(spark, output)}/quarantine/unimported_lines").drop("line_text")
 
 
 def flatten_student_documents(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -104,14 +104,14 @@ def flatten_student_documents(spark: SparkSession, source: Source, output: str |
     unnested = unnest_children(lists, "academic_histories", "history_pos").where("history_pos > 0")
     grade_lists = unnested.select("student_id", "history_pos", "grades")
     tables = {
-        "relational/student": nested.drop("academic_histories"),
-        "relational/history": unnested.drop("grades"),
-        "relational/grade": unnest_children(grade_lists, "grades", "grade_pos").where("grade_pos > 0"),
-        f"quarantine/{STUDENT_LINES.table}": rejected_lines(parsed),
+        "student": nested.drop("academic_histories"),
+        "history": unnested.drop("grades"),
+        "grade": unnest_children(grade_lists, "grades", "grade_pos").where("grade_pos > 0"),
     }
-    students, histories, grades, _ = run_concurrently(
-        spark, [partial(store_table, rows, f"{output}/{name}") for name, rows in tables.items()]
-    )
+    writes = [partial(store_table, rows, f"{output}/relational/{name}") for name, rows in tables.items()]
+    set_aside = partial(quarantine, rejected_lines(parsed), f"{output}/quarantine/{STUDENT_LINES.table}")
+    students, histories, grades, _ = run_concurrently(spark, [*writes, set_aside])
+
     place = ["student_id", "history_pos", "grade_pos"]
     of_history = ["academic_history_id", "program_id", "status"]
     of_grade = ["course_id", "group_id", "professor_id", "credits", "grade", "approved"]

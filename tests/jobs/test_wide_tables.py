@@ -64,6 +64,18 @@ def test_the_migration_reports_what_needs_attention(spark, awkward, migrated):
     assert duplicates.count() == awkward.sql(sql.DUPLICATE_CELLS).num_rows > 0
 
 
+def test_the_log_tells_how_many_facts_were_quarantined_and_why(spark, awkward, caplog):
+    with caplog.at_level("INFO", "gradeloom"):
+        wide.wide_load_rejects(spark, awkward.folder)
+    reasons = awkward.rows(f"SELECT reason, count(*) FROM ({sql.REJECTED_FACTS}) GROUP BY reason")
+    assert str(dict(reasons)) in caplog.text
+
+
+def test_creating_the_tables_again_leaves_their_rows(spark, awkward, namespace):
+    wide.wide_column_catalog(spark, awkward.folder, namespace)
+    assert_same_table(stored_cells(wide_tables(spark, namespace)), awkward.sql(sql.MIGRATED_CELLS))
+
+
 def test_lookups_need_no_source_and_prune_folders(spark, awkward, migrated):
     terms = wide.lookup_terms(spark, NO_SOURCE, migrated)
     students = wide.lookup_students(spark, NO_SOURCE, migrated)
