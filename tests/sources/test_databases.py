@@ -1,7 +1,10 @@
 """Reading from a SQL database, here the embedded one, and what is sent to the target stores."""
 
+import json
+
 import pytest
 
+from gradeloom import cli
 from gradeloom.jobs import wide
 from gradeloom.jobs.wide import extract
 from gradeloom.jobs.wide.sql import LONG_GRADES
@@ -41,6 +44,14 @@ def test_an_extract_that_does_not_add_up_is_not_landed(spark, awkward, database,
     assert_same_table(VersionedTable(spark, tmp_path / "grades_long").read(), awkward.sql(LONG_GRADES))
 
 
+def test_the_command_line_takes_the_connection_from_a_file(spark, awkward, database, tmp_path):
+    described, result = tmp_path / "database.json", str(tmp_path / "result")
+    described.write_text(json.dumps({"url": database.url}))
+    words = ["extract_sql_source", "--database", str(described), "--student-cuts", "9", "--result", result]
+    cli.run(spark, cli.build_parser().parse_args(words))
+    assert_same_table(spark.read.parquet(result), awkward.sql(LONG_GRADES))
+
+
 def test_a_login_stays_out_of_logs():
     # The address and the password are made up for the test.
     assert "sesame" not in repr(SqlDatabase("jdbc:example://host/db?password=sesame", {"password": "sesame"}))
