@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM, term_index
@@ -40,6 +40,12 @@ POSTED_CELL = {
     "update_id": "bigint",
     "fact_grade": "float",
 }
+# A larger grade could not be taken out of a sum again without taking the others' digits along.
+LARGEST_SUMMED_GRADE = 1e4
+
+
+def _is_summed() -> Column:
+    return F.abs("fact_grade") <= LARGEST_SUMMED_GRADE
 
 
 def _written_cells(postings: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -88,7 +94,8 @@ class TermAverages(PostingConsumer):
     """Averages per term and label: the facts' totals, corrected by the cells that postings have set.
 
     The facts' cells are written once. A posted cell remembers the ``fact_grade`` that it replaces,
-    so a piece only looks facts up and never rewrites or adds up any of them again.
+    so a piece only looks facts up and never rewrites them. Absurdly large ones stay out of the
+    totals and count one by one until they are replaced.
     """
 
     def open_tables(self) -> None:
@@ -100,7 +107,8 @@ class TermAverages(PostingConsumer):
             self.facts.replace(graded.withColumnRenamed("grade", "fact_grade").hint("rebalance", *TERM))
         if not self.averages.exists():
             totals = [F.count("*").alias("fact_count"), F.sum("fact_grade").alias("fact_sum")]
-            self.averages.replace(self._corrected(self.facts.read().groupBy(*TERM, "label").agg(*totals)))
+            summed = self.facts.read().where(_is_summed())
+            self.averages.replace(self._corrected(summed.groupBy(*TERM, "label").agg(*totals)))
 
     def store(self, piece: Piece) -> None:
         written = _written_cells(piece.postings, self.warehouse)
@@ -119,14 +127,19 @@ class TermAverages(PostingConsumer):
         return self.averages.read().drop("fact_count", "fact_sum")
 
     def _corrected(self, fact_totals: DataFrame, terms: Sequence[int] | None = None) -> DataFrame:
+        posted = self.posted.read(terms)
+        absurd = self.facts.read(terms).where(~_is_summed()).withColumnRenamed("fact_grade", "grade")
+        standing = absurd.join(posted.where(~_is_summed()), list(CELL_KEY), "left_anti")
+        corrections = posted.withColumn("fact_grade", F.when(_is_summed(), F.col("fact_grade")))
         cell_count = total("fact_count") + F.count("grade") - F.count("fact_grade")
         grade_sum = total("fact_sum") + total("grade") - total("fact_grade")
         return (
-            fact_totals.unionByName(self.posted.read(terms), allowMissingColumns=True)
+            fact_totals.unionByName(corrections, allowMissingColumns=True)
+            .unionByName(standing, allowMissingColumns=True)
             .groupBy(*TERM, "label")
             .agg(
                 cell_count.alias("cell_count"),
-                F.count("grade").alias("updated_cells"),
+                F.count("update_id").alias("updated_cells"),
                 (grade_sum / cell_count).alias("avg_grade"),
                 total("fact_count").alias("fact_count"),
                 total("fact_sum").alias("fact_sum"),

@@ -10,8 +10,8 @@ from gradeloom.sources.versioned import VersionedTable
 from gradeloom.streaming import sql
 from gradeloom.streaming.consumer import append_once
 from gradeloom.streaming.monitoring import DailyPostings
-from tests.awkward import awkward_tables
-from tests.support import assert_same_table, outage_while_writing, write_table
+from tests.awkward import FEED_START, awkward_tables
+from tests.support import Dataset, assert_same_rows, assert_same_table, outage_while_writing, write_table
 
 # Each job, the table that it writes last, and what it must end with.
 POSTING_JOBS = [
@@ -80,6 +80,18 @@ def test_a_running_stream_is_current_after_each_delivery(spark, awkward, tmp_pat
         query.stop()
 
 
+def test_correcting_an_absurd_grade_leaves_no_trace_in_the_average(spark, tmp_path):
+    tables = awkward_tables()
+    owner = {"academic_history_id": 1, "program_id": 1}
+    exam = {**owner, "course_id": 46, "group_id": 1298, "grade_date_id": 20210301}
+    grades = {1: 3.0, 2: 1e20, 3: -1e300}
+    tables["grades_fact"] = [{**exam, "student_id": key, "grade": grade} for key, grade in grades.items()]
+    correction = {**exam, "batch_no": 1, "posted_at": FEED_START, "grade": 4.5}
+    tables["grade_updates"] = [{**correction, "student_id": key, "update_id": key} for key in (2, 3)]
+    averages = streaming.stream_term_averages(spark, Dataset.of(tmp_path, **tables).folder)
+    assert_same_rows(averages, [(2021, 1, "grades_46_2025972", 3, 2, 4.0)])
+
+
 def test_lost_progress_is_an_error_and_not_a_silent_skip(spark, tmp_path):
     table = VersionedTable(spark, tmp_path)
     append_once(table, spark.range(1), piece_no=5)
