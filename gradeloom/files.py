@@ -23,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._location}/{name}")
 
+    def qualified(self) -> str:
+        """The full URI, as Spark reports the files that it reads."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
