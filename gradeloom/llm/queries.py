@@ -3,14 +3,91 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gradeloom.llm import recipe
+from gradeloom.llm.byte_bpe import encode_texts, read_ranks
+from gradeloom.llm.embedding_dedup import near_duplicate_vectors
+from gradeloom.llm.language_id import identify_languages, train_language_model
 from gradeloom.llm.line_dedup import dedup_lines
+from gradeloom.llm.mixing import Mixture, mix_corpus
+from gradeloom.llm.near_dedup import ChosenPathJoin, near_duplicate_groups
+from gradeloom.llm.quality import judge_quality
+from gradeloom.llm.sharding import shard_by_bytes
+from gradeloom.llm.text import words_of
+from gradeloom.llm.url_filter import judge_urls, rule_table
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def document_shards(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
+    """Each document's place in shards of equal bytes, shuffled by a hash that keeps equal texts adjacent."""
+    content = F.col("text").cast("binary")
+    described = read_table(spark, sf_dir, "documents").select(
+        "doc_id",
+        (F.coalesce(F.length(content), F.lit(0)).cast("long") + 1).alias("size"),
+        F.crc32(F.coalesce(content, F.lit(b""))).alias("text_crc32"),
+        F.xxhash64(content).alias("text_hash"),
+    )
+    sharded = shard_by_bytes(described, ["text_hash", "doc_id"], F.col("size"), shards)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.9, and whether it is the one kept."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def token_digests(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of the ids and of the bytes that they decode to."""
+    documents = read_table(spark, sf_dir, "documents")
+    return encode_texts(documents, read_ranks(spark, vocabulary), packed=True, round_trip=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group at 85% shared three-word shingles, and whether it is the one kept."""
+    documents = read_table(spark, sf_dir, "documents")
+    return near_duplicate_groups(documents, ChosenPathJoin(threshold=0.85, shingle_words=3))
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language by a network that never saw the third of them marked ``held_out``."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", fold.eqNullSafe(1))
+    model = train_language_model(documents.where("NOT held_out"))
+    return identify_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, and whether it is within the fences of its language and source."""
+    judged = judge_quality(read_table(spark, sf_dir, "documents"), carry=["doc_id"])
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A mixture as large as the corpus, in the recipe's weights, that reads no document more than twice."""
+    documents = read_table(spark, sf_dir, "documents").withColumn("domain", recipe.domain_of(F.col("source")))
+    mixed = mix_corpus(documents, Mixture(recipe.MIXTURE_WEIGHTS, max_epochs=2))
+    n_tokens = F.size(words_of(F.col("text"))).cast("long").alias("n_tokens")
+    return mixed.select("doc_id", "domain", "lang", "source", "epoch", n_tokens)
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that share 80% of their words with an earlier line."""
     return dedup_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's verdict. ``rule`` is the site rule that decided; ``pattern`` also shows a word rule."""
+    judged = judge_urls(read_table(spark, sf_dir, "pages"), rule_table(spark, recipe.URL_RULES))
+    site_rule = F.when(F.col("priority") == recipe.SITE_PRIORITY, F.col("rule"))
+    return judged.select("page_id", "host", "path", site_rule.alias("rule"), "verdict", F.col("rule").alias("pattern"))
