@@ -149,7 +149,7 @@ def _selection_plans(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     last_buckets = buckets.withColumn("missing", missing).where("missing > 0 AND missing <= size")
     last_buckets = stage(last_buckets.select(F.struct("path", "bucket").alias("key"), "missing"))
 
-    edge = look_up(keyed, F.struct("path", "bucket"), last_buckets, "last", F.col("seed"), "inner")
+    edge = look_up(keyed, F.struct("path", "bucket"), last_buckets, "last", F.col("place"), "inner")
     places = edge.groupBy("path", "bucket", "last.missing", "place").agg(F.sum("size").alias("size"))
     reached = F.sum("size").over(Window.partitionBy("path").orderBy("place"))
     places = places.withColumn("is_taken", 2 * reached - F.col("size") <= 2 * F.col("missing"))
