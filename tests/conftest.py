@@ -44,9 +44,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def typical():
+def test_data():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def typical(test_data):
     """A warehouse of realistic shape, with some seventy thousand facts."""
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Dataset(test_data / "sf0.01")
 
 
 @pytest.fixture(scope="session")
