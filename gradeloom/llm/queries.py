@@ -83,7 +83,8 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that share 80% of their words with an earlier line."""
-    return dedup_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "removed_lines", "text")
+    remaining = dedup_lines(read_table(spark, sf_dir, "documents"))
+    return remaining.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed_lines"), "text")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
