@@ -47,6 +47,16 @@ class SharedPath:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> list[str]:
+        """The columns of this Parquet file, from its footer; unlike Spark's inference it takes no job."""
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        schema = reader.readFooter(self._fs.getConf(), self._path).getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing; it must not exist yet."""
         draft = SharedPath(self._spark, f"{self._path.getParent()}/_draft-{uuid.uuid4().hex}")
@@ -63,14 +73,26 @@ class SharedPath:
             raise FileExistsError(f"cannot create {target}: another writer got there first")
 
 
-class ScratchFolder(SharedPath):
-    """A new, uniquely named folder that lasts until its ``with`` block or the application ends.
+class OwnFolder(SharedPath):
+    """A folder under a new, unique name, so that whatever it comes to hold was written by this run.
 
     This is the only kind of path that the library ever removes.
     """
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+
+class ScratchFolder(OwnFolder):
+    """A folder that lasts until its ``with`` block or the application ends."""
+
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/gradeloom-{purpose}-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, f"gradeloom-{purpose}-")
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
@@ -78,5 +100,4 @@ class ScratchFolder(SharedPath):
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)
+        self.remove()

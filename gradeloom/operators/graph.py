@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators.linear import solve_fixed_point
 from gradeloom.operators.relational import join_by_group
-from gradeloom.runtime import materialize
+from gradeloom.runtime import Passes, materialize
 
 HOPS_PER_CONSOLIDATION = 8
 
@@ -33,9 +33,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which shrink a chain in logarithmically many passes.
     """
-    edges = materialize(edges)
+    passes = Passes()
+    edges = passes.advance(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
     nodes = edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("root"))
     return nodes.distinct()
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.runtime import materialize
+from gradeloom.runtime import Passes
 
 DIRECT_SOLVE_NODES = 1_000
 TOLERANCE = 1e-11
@@ -35,6 +35,7 @@ def solve_fixed_point(
 
 def _iterate(constants: DataFrame, links: DataFrame) -> DataFrame:
     values, change = constants.withColumn("value", F.col("constant")), float("inf")
+    passes = Passes()
     while change > TOLERANCE:
         inflow = (
             links.join(values.withColumnRenamed("node", "source"), "source")
@@ -43,7 +44,7 @@ def _iterate(constants: DataFrame, links: DataFrame) -> DataFrame:
         )
         updated = F.col("constant") + F.coalesce("inflow", F.lit(0.0))
         moved = F.abs(updated - F.col("value")) / F.greatest(F.abs(updated), F.lit(1.0))
-        values = materialize(
+        values = passes.advance(
             values.join(inflow, "node", "left").select(
                 "node", "constant", updated.alias("value"), moved.alias("change")
             )

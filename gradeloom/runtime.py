@@ -46,6 +46,20 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(scratch, df)
 
 
+class Passes:
+    """Materializes the passes of an iteration, giving each one's space back once the next is written."""
+
+    def __init__(self) -> None:
+        self._latest: ScratchFolder | None = None
+
+    def advance(self, df: DataFrame) -> DataFrame:
+        earlier, self._latest = self._latest, scratch_folder(df.sparkSession, "pass")
+        rows = _written_to(self._latest, df)
+        if earlier:
+            earlier.remove()
+        return rows
+
+
 def spread_small_scan(scan: DataFrame, unique_id: str) -> DataFrame:
     """Deal out a table with too few file splits to keep the cores busy, before heavy per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gradeloom.runtime import collect_values, materialized, run_concurrently, scratch_folder
+from gradeloom.runtime import Passes, collect_values, materialized, run_concurrently, scratch_folder
 
 
 def test_intermediate_results_live_in_the_shared_folder_until_they_are_given_back(spark):
@@ -16,6 +16,14 @@ def test_intermediate_results_live_in_the_shared_folder_until_they_are_given_bac
     assert files and not any(path.exists() for path in files)
 
 
+def test_an_iteration_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.advance(spark.range(5))
+    files = [Path(name.removeprefix("file://")) for name in first.inputFiles()]
+    assert passes.advance(first.where("id > 1")).count() == 3
+    assert files and not any(path.exists() for path in files)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
