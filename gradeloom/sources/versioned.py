@@ -3,14 +3,15 @@
 Spark writes every result to a new folder below ``data/``. Only then is a small version file added
 below ``_versions/``, naming the folders that make up the table. A job that fails or is stopped
 therefore leaves the earlier content readable, and a job may read the table that it is replacing.
-Nothing is ever overwritten or deleted. Of two writes that overlap in time, the later to finish fails.
+Nothing is ever overwritten. Of two writes that overlap in time, the later to finish fails; a job that
+builds on what it has read works on a ``pinned`` table, so that the overlap counts from the read.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -18,7 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gradeloom.files import SharedPath
+from gradeloom.files import OwnFolder, SharedPath
 from gradeloom.operators.relational import union_all
 from gradeloom.runtime import collect_values
 
@@ -28,6 +29,28 @@ MAX_SLICES = 100_000
 
 Notes = dict[str, Any]
 
+# The data folders that this process has written, by their path. No others are ever freed.
+_written_here: dict[str, OwnFolder] = {}
+
+
+class Gate:
+    """Holds back new versions of the tables in one folder until it opens, for all of them in one step."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        self.name = name
+        self._outcome = SharedPath(spark, f"{folder}/_gates/{name}")
+
+    def is_open(self) -> bool:
+        return self._outcome.exists() and self._outcome.read_text() == "open"
+
+    def open(self) -> None:
+        self._outcome.create_text("open")
+
+    def abandon(self) -> None:
+        """Make sure that it never opens; this fails if it already has."""
+        if not self._outcome.exists() or self.is_open():
+            self._outcome.create_text("abandoned")
+
 
 @dataclass(frozen=True)
 class Part:
@@ -56,13 +79,24 @@ class Version:
     schema: dict[str, Any]
     parts: list[Part]
     notes: Notes
+    gate: str | None = None
+
+
+@dataclass(frozen=True)
+class _State:
+    """The visible ``version``, the ``last_number`` given out, and the gates that hide those in between."""
+
+    version: Version | None
+    last_number: int
+    closed_gates: Sequence[Gate] = ()
 
 
 class VersionedTable:
     """A table that can be replaced, appended to, or replaced in the slices that a load touches.
 
     ``slice_by`` maps a row to an integer, such as its term or day. ``partition_by`` is Spark's
-    folder partitioning inside each write, and is independent of it.
+    folder partitioning inside each write, and is independent of it. A note that is known only once
+    the rows are written, such as their number, may be given as a function.
     """
 
     def __init__(
@@ -81,16 +115,27 @@ class VersionedTable:
         self._format = file_format
         self._options = dict(options or {})
         self._versions = SharedPath(spark, f"{self.path}/_versions")
+        self._pin: _State | None = None
+        self._gate: Gate | None = None
+
+    def pinned(self, gate: Gate | None = None) -> VersionedTable:
+        """The table as it is now. Reads ignore the commits of others, and a write fails if there was one.
+
+        With a ``gate``, what is written stays hidden from everybody else until that opens.
+        """
+        table = copy.copy(self)
+        table._pin, table._gate = self._state(), gate or self._gate
+        return table
+
+    @property
+    def is_pinned(self) -> bool:
+        return self._pin is not None
 
     def current(self) -> Version | None:
-        names = self._versions.names()
-        if not names:
-            return None
-        stored = json.loads((self._versions / names[-1]).read_text())
-        return Version(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
+        return self._state().version
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self.current() is not None
 
     def notes(self) -> Notes:
         version = self.current()
@@ -105,6 +150,12 @@ class VersionedTable:
         written = map(self._folder, SharedPath(self.spark, f"{self.path}/data").names())
         return sorted(set(written) - set(self.folders()))
 
+    def free_superseded(self, earlier: Version) -> None:
+        """Remove the folders of an earlier version that are out of use, as far as this run wrote them."""
+        for folder in {self._folder(part.folder) for part in earlier.parts} - set(self.folders()):
+            if folder in _written_here:
+                _written_here.pop(folder).remove()
+
     def slices_of(self, df: DataFrame) -> list[int]:
         """The slices that the rows of ``df`` belong to."""
         return collect_values(df.select(self._slice_by), MAX_SLICES, f"slices of {self.path}")
@@ -134,12 +185,12 @@ class VersionedTable:
 
     def create(self, schema: StructType, **notes: Any) -> None:
         """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self._commit(None, schema, [], notes)
+        if (base := self._state()).version is None:
+            self._commit(base, schema, [], notes)
 
     def replace(self, df: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: Any) -> None:
         """Make ``df`` the whole content. ``check`` sees the written rows first, and may raise to refuse."""
-        base = self.current()
+        base = self._state()
         written = [Part(self._write(df))]
         if check:
             check(self._scan(written, df.schema))
@@ -147,8 +198,8 @@ class VersionedTable:
 
     def append(self, df: DataFrame, slices: list[int] | None = None, **notes: Any) -> None:
         """Add rows. If their ``slices`` are given, a read of other slices never opens their folder."""
-        base = self.current()
-        earlier = base.parts if base else []
+        base = self._state()
+        earlier = base.version.parts if base.version else []
         self._commit(base, df.schema, [*earlier, Part(self._write(df), slices)], notes)
 
     def replace_slices(self, df: DataFrame, slices: Sequence[int], **notes: Any) -> None:
@@ -156,11 +207,31 @@ class VersionedTable:
 
         ``df`` may have more columns than the table had; they are null in the other slices.
         """
-        base = self.current()
-        earlier = [part.without(slices) for part in base.parts] if base else []
+        base = self._state()
+        earlier = [part.without(slices) for part in base.version.parts] if base.version else []
         added = [Part(self._write(df), list(slices))] if slices else []
         self._commit(base, df.schema, [part for part in earlier if part.holds_any(None)] + added, notes)
 
+    def gather_slices(self, slices: Sequence[int], most_folders: int) -> None:
+        """Rewrite some slices as one folder if appends have spread them over more than ``most_folders``."""
+        table = self.pinned()
+        if sum(part.holds_any(slices) for part in table._parts()) > most_folders:
+            table.replace_slices(table.read(slices), slices, **table.notes())
+
+    def _state(self) -> _State:
+        if self._pin:
+            return self._pin
+        names, closed = self._versions.names(), []
+        last_number = int(names[-1].removesuffix(".json")) if names else 0
+        for name in reversed(names):
+            stored = json.loads((self._versions / name).read_text())
+            version = Version(**{**stored, "parts": [Part(**part) for part in stored["parts"]]})
+            gate = version.gate and Gate(self.spark, self.path.rpartition("/")[0], version.gate)
+            if not gate or gate.is_open():
+                return _State(version, last_number, closed)
+            closed.append(gate)
+        return _State(None, last_number, closed)
+
     def _parts(self) -> list[Part]:
         version = self.current()
         return version.parts if version else []
@@ -178,14 +249,20 @@ class VersionedTable:
 
     def _write(self, df: DataFrame) -> str:
         self._versions.make_folder()
-        name = uuid.uuid4().hex
+        folder = OwnFolder(self.spark, f"{self.path}/data")
         writer = df.write.format(self._format).options(**self._options)
-        writer.partitionBy(*self._partition_by).save(self._folder(name))
-        return name
-
-    def _commit(self, base: Version | None, schema: StructType, parts: list[Part], notes: Notes) -> None:
-        version = Version(base.number + 1 if base else 1, schema.jsonValue(), parts, notes)
+        writer.partitionBy(*self._partition_by).save(str(folder))
+        _written_here[str(folder)] = folder
+        return folder.name
+
+    def _commit(self, base: _State, schema: StructType, parts: list[Part], notes: Notes) -> None:
+        notes = {name: value() if callable(value) else value for name, value in notes.items()}
+        for gate in base.closed_gates:
+            gate.abandon()
+        version = Version(base.last_number + 1, schema.jsonValue(), parts, notes, self._gate and self._gate.name)
         (self._versions / f"{version.number:010d}.json").create_text(json.dumps(asdict(version)))
+        if self._pin:
+            self._pin = _State(version, version.number)
         log.info("%s is at version %d", self.path, version.number)
 
 

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gradeloom.sources.jsonl import scan_documents, write_jsonl
-from gradeloom.sources.versioned import VersionedTable
+from gradeloom.sources.versioned import Gate, VersionedTable
 from tests.support import Outage, assert_same_rows, data_files, outage_while_writing, rows_of
 
 
@@ -45,6 +45,32 @@ def test_of_two_overlapping_writes_the_later_fails(spark, table):
     assert ids(table.read()) == [0, 1]
 
 
+def test_a_commit_between_reading_and_writing_is_not_lost(spark, table):
+    job = table.pinned()
+    merged = job.read().union(spark.range(1))
+    table.append(spark.range(99, 100))
+    with pytest.raises(FileExistsError):
+        job.replace(merged)
+    assert ids(table.read()) == [*range(30), 99]
+
+
+def test_a_write_past_a_closed_gate_keeps_it_from_opening(spark, table, tmp_path):
+    gate = Gate(spark, tmp_path, "load")
+    table.pinned(gate).replace(spark.range(1))
+    table.append(spark.range(99, 100))
+    with pytest.raises(FileExistsError):
+        gate.open()
+    assert ids(table.read()) == [*range(30), 99]
+
+
+def test_scattered_slices_are_gathered_with_their_notes(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path, slice_by=F.col("id"))
+    for piece_no in range(3):
+        table.append(spark.range(2), [0, 1], piece_no=piece_no)
+        table.gather_slices([0, 1], most_folders=2)
+    assert (ids(table.read()), len(table.folders()), table.notes()) == ([0, 0, 0, 1, 1, 1], 1, {"piece_no": 2})
+
+
 def test_replacing_slices_leaves_other_files_alone_and_may_add_columns(spark, table, tmp_path):
     files = data_files(tmp_path)
     table.replace_slices(spark.range(10, 12).withColumn("note", F.lit("new")), [1, 2])
