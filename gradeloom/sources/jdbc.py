@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from gradeloom.sources.schemas import Fields
 
 FETCH_ROWS = 10_000
 SLICE_MODULUS = 1009
+PROBES_PER_RANGE = 32
 
 
 @dataclass(frozen=True)
@@ -37,10 +40,36 @@ def range_slices(column: str, cuts: Sequence[int]) -> list[str]:
     return [f"({column} < {bounds[0]:d} OR {column} IS NULL)", *inner, f"{column} >= {bounds[-1]:d}"]
 
 
+def even_cuts(spark: SparkSession, database: SqlDatabase, table: str, column: str, count: int) -> list[int]:
+    """Values that cut an integer column into about ``count`` ranges of similar numbers of rows.
+
+    The database counts the rows between probes, which an index on the column answers alone. Ranges that
+    are still too full are probed again, so an outlying id costs one more query and no balance.
+    """
+    fields = {"least_id": "bigint", "greatest_id": "bigint", "row_total": "bigint"}
+    probes: list[int] = []
+    while True:
+        cases = " ".join(f"WHEN {column} < {probe:d} THEN {number}" for number, probe in enumerate(probes))
+        part = f"CASE {cases} ELSE -1 END" if probes else "0"
+        counting = (
+            "SELECT MIN(id) AS least_id, MAX(id) AS greatest_id, COUNT(*) AS row_total FROM"
+            f" (SELECT {column} AS id, {part} AS part FROM {table} WHERE {column} IS NOT NULL) probed GROUP BY part"
+        )
+        ranges = sorted(read_sql(spark, database, counting, fields).collect())
+        share = sum(rows for *_, rows in ranges) / count
+        full = [(low, high) for low, high, rows in ranges if rows > share / 2 and low < high]
+        if not full:
+            break
+        finer = (at for low, high in full for at in range(low, high + 1, (high - low) // PROBES_PER_RANGE + 1))
+        probes = sorted({*probes, *finer})
+    ends = list(accumulate(rows for *_, rows in ranges))
+    return sorted({ranges[bisect_right(ends, share * number)].least_id for number in range(1, count) if ranges})
+
+
 def hash_slices(columns: Sequence[str], count: int) -> list[str]:
     """Conditions that deal rows evenly by several integer columns; each row meets exactly one.
 
-    Unlike ranges, they need no bounds and stay even with outlying ids or a hot value in one column.
+    They stay even with a hot value in one column, but no index helps: each connection scans all rows.
     """
     if not 1 <= count <= SLICE_MODULUS:
         raise ValueError(f"the number of slices must be from 1 to {SLICE_MODULUS}")

@@ -95,6 +95,7 @@ PROGRAM = {
     "campus": "string",
     **dict.fromkeys(CREDIT_QUOTAS, "int"),
 }
+CHANGE = {"change_id": "bigint", "posted_at": "timestamp_ltz"}
 RAW_LINE = {"line_id": "bigint", "line_text": "string"}
 
 TABLES = {
@@ -108,6 +109,9 @@ TABLES = {
     "study_program": PROGRAM,
     "student_json_lines": RAW_LINE,
     "grade_json_lines": RAW_LINE,
+    "student_changes": {**CHANGE, **STUDENT},
+    "academic_history_changes": {**CHANGE, **HISTORY},
+    "course_group_changes": {**CHANGE, **COURSE_GROUP},
 }
 
 # The columns that identify a wide row, in the order in which the wide tables lead with them.

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gradeloom.files import SharedPath
+from gradeloom.operators.dedup import dedup_last
 from gradeloom.runtime import materialize
-from gradeloom.sources.jdbc import SqlDatabase, hash_slices, read_sql
+from gradeloom.sources.jdbc import SqlDatabase, even_cuts, range_slices, read_sql
 from gradeloom.sources.schemas import TABLES, ddl
 from gradeloom.sources.versioned import VersionedTable
 
 GROUP_KEY = ("course_id", "group_id")
 POSTING_ORDER = ("posted_at", "update_id")
+# The dimensions that have a feed of changes, and their keys.
+CHANGING_KEYS = {"student": ("student_id",), "academic_history": ("academic_history_id",), "course_group": GROUP_KEY}
 
 
 class Warehouse:
@@ -26,20 +31,22 @@ class Warehouse:
         self._opening = {name: Lock() for name in TABLES}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, check_columns: bool = False) -> Warehouse:
+    def from_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
         """Tables kept as ``<folder>/<table>.parquet``: plain Parquet, or what a job stored there.
 
-        Spark reads a missing column as null, after which a load would reject every row. With
-        ``check_columns`` that is an error, at the price of one short job per table.
+        A table that lacks a declared column is an error. Spark would read the column as null, after
+        which a load would reject every row and replace its target with nothing.
         """
 
         def scan(name: str) -> DataFrame:
             files = VersionedTable(spark, f"{folder}/{name}.parquet")
-            if check_columns:
-                present = {column.lower() for column in files.read_any().columns}
+            rows = files.read_any(ddl(TABLES[name]))
+            if first_file := min(rows.inputFiles(), default=None):
+                present = {column.lower() for column in SharedPath(spark, unquote(first_file)).parquet_columns()}
+                present.update(folder.partition("=")[0].lower() for folder in first_file.split("/") if "=" in folder)
                 if missing := [column for column in TABLES[name] if column not in present]:
                     raise ValueError(f"{files.path} lacks the columns {', '.join(missing)}")
-            return files.read_any(ddl(TABLES[name]))
+            return rows
 
         return cls(spark, scan)
 
@@ -54,14 +61,14 @@ class Warehouse:
         """Tables of a SQL database; ``table_names`` gives those that it names differently.
 
         Each is copied to scratch space once, so that every step of a job, and every retried task,
-        sees the same rows and the database is read a single time.
+        sees the same rows and the database is read a single time, in ranges of each table's first id.
         """
 
         def extract(name: str) -> DataFrame:
             fields = TABLES[name]
-            ids = [column for column, kind in fields.items() if kind == "bigint"]
-            query = f"SELECT * FROM {(table_names or {}).get(name, name)}"
-            return materialize(read_sql(spark, database, query, fields, hash_slices(ids, connections)))
+            table, leading_id = (table_names or {}).get(name, name), next(iter(fields))
+            slices = range_slices(leading_id, even_cuts(spark, database, table, leading_id, connections))
+            return materialize(read_sql(spark, database, f"SELECT * FROM {table}", fields, slices))
 
         return cls(spark, extract)
 
@@ -71,6 +78,24 @@ class Warehouse:
                 self._tables[name] = self._open_table(name)
             return self._tables[name]
 
+    def latest_changes(self, dimension: str) -> DataFrame:
+        """The whole new row of each key that the dimension's feed changes or adds."""
+        changes = self.table(f"{dimension}_changes")
+        return dedup_last(changes, CHANGING_KEYS[dimension], ["posted_at", "change_id"]).select(*TABLES[dimension])
+
+    def with_changes(self) -> Warehouse:
+        """The warehouse as it stands once the feeds of changes are applied to its dimensions."""
+
+        def changed(name: str) -> DataFrame:
+            if name not in CHANGING_KEYS:
+                return self.table(name)
+            latest = self.latest_changes(name)
+            return materialize(
+                self.table(name).join(latest, list(CHANGING_KEYS[name]), "left_anti").unionByName(latest)
+            )
+
+        return Warehouse(self.spark, changed)
+
     @property
     def facts(self) -> DataFrame:
         return self.table("grades_fact")

@@ -176,6 +176,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         chance.shuffle(texts)
         return [{"line_id": 3 * number - 9, "line_text": text} for number, text in enumerate(texts)]
 
+    def changes(rows):
+        numbered = [
+            {**row, "change_id": number, "posted_at": FEED_START + timedelta(days=chance.randrange(2))}
+            for number, row in enumerate(rows)
+        ]
+        return numbered + numbered[:3]
+
     return {
         "grades_fact": facts,
         "grade_updates": updates + chance.choices(updates, k=30),
@@ -212,4 +219,16 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "grade_json_lines": lines(
             lambda: {"academic_history_id": pick([1]), "history_end_date": "NaT", **record()}
         ),
+        "student_changes": changes(
+            {**person("student_id", number), "country": "X", "city": pick(TEXTS, 0.2)}
+            for number in [*chance.choices(STUDENT_IDS, k=30), 999, 12345]
+        ),
+        "academic_history_changes": changes(
+            {"academic_history_id": number, "program_id": pick([0, 1]), "end_date": day(), "status": pick(["ACTIVE"])}
+            for number in [*chance.choices(HISTORY_IDS, k=20), 999]
+        ),
+        "course_group_changes": changes(
+            {**group, "sia_code": pick([group["sia_code"], "New-1", "new_1", "2025972"], 0.15), "credits": pick([3])}
+            for group in [*chance.choices(groups, k=24), *({**group, "course_id": 999} for group in groups[:2])]
+        ),
     }

@@ -9,7 +9,7 @@ from gradeloom.jobs import wide
 from gradeloom.jobs.wide import extract
 from gradeloom.jobs.wide.sql import LONG_GRADES
 from gradeloom.sources.embedded_sql import embedded_warehouse
-from gradeloom.sources.jdbc import SqlDatabase, hash_slices, range_slices, read_sql
+from gradeloom.sources.jdbc import SqlDatabase, even_cuts, hash_slices, range_slices, read_sql
 from gradeloom.sources.schemas import FACT
 from gradeloom.sources.sinks import CassandraSink, FolderSink, publish
 from gradeloom.sources.versioned import VersionedTable
@@ -32,13 +32,19 @@ def test_slices_neither_lose_nor_double_rows_with_null_or_outlying_ids(spark, aw
     assert_same_table(facts, awkward.sql("FROM grades_fact"))
 
 
+def test_ranges_are_even_despite_outlying_ids(spark, awkward, database):
+    slices = range_slices("student_id", even_cuts(spark, database, "grades_fact", "student_id", 4))
+    sizes = [awkward.sql(f"FROM grades_fact WHERE {condition}").num_rows for condition in slices]
+    assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
+
+
 def test_a_database_can_be_the_source_of_jobs(spark, awkward, database):
     assert_same_table(Warehouse.from_database(spark, database).facts, awkward.sql("FROM grades_fact"))
 
 
 def test_an_extract_that_does_not_add_up_is_not_landed(spark, awkward, database, tmp_path, monkeypatch):
     wide.extract_sql_source(spark, awkward.folder, tmp_path, database)
-    monkeypatch.setattr(extract, "hash_slices", lambda *_: ["student_id > 5"])
+    monkeypatch.setattr(extract, "range_slices", lambda *_: ["student_id > 5"])
     with pytest.raises(RuntimeError, match="but the source has"):
         wide.extract_sql_source(spark, awkward.folder, tmp_path, database)
     assert_same_table(VersionedTable(spark, tmp_path / "grades_long").read(), awkward.sql(LONG_GRADES))

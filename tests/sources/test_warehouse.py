@@ -4,15 +4,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gradeloom.jobs import wide
 from gradeloom.sources.warehouse import Warehouse
-from tests.support import assert_same_rows
+from tests.awkward import awkward_tables
+from tests.support import Dataset, assert_same_rows
 
 
 def test_columns_are_found_by_name_and_others_are_ignored(spark, tmp_path):
     columns = {"Semester": 2, "weekday": 3, "year": 2021, "date_id": 20210901}
     dates = pa.table({name: pa.array([value], pa.int32()) for name, value in columns.items()})
     pq.write_table(dates, tmp_path / "date_dim.parquet")
-    found = Warehouse.from_folder(spark, tmp_path, check_columns=True).dates
+    found = Warehouse.from_folder(spark, tmp_path).dates
     assert found.dtypes == [("date_id", "bigint"), ("year", "int"), ("semester", "int")]
     assert_same_rows(found, [(20210901, 2021, 2)])
 
@@ -20,4 +22,12 @@ def test_columns_are_found_by_name_and_others_are_ignored(spark, tmp_path):
 def test_a_missing_column_is_not_read_as_null(spark, tmp_path):
     pq.write_table(pa.table({"date_id": [20210901]}), tmp_path / "date_dim.parquet")
     with pytest.raises(ValueError, match="lacks the columns year, semester"):
-        Warehouse.from_folder(spark, tmp_path, check_columns=True).table("date_dim")
+        Warehouse.from_folder(spark, tmp_path).table("date_dim")
+
+
+def test_a_migration_from_python_refuses_facts_without_a_column(spark, tmp_path):
+    source = Dataset.of(tmp_path / "a source", **awkward_tables())
+    pq.write_table(source.sql("SELECT * EXCLUDE (program_id) FROM grades_fact"), f"{source.folder}/grades_fact.parquet")
+    with pytest.raises(ValueError, match="lacks the columns program_id"):
+        wide.migrate_wide_tables(spark, source.folder, tmp_path / "namespace")
+    assert not (tmp_path / "namespace").exists()

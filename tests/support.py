@@ -128,6 +128,12 @@ def plan_of(df: DataFrame) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
+def files_opened(df: DataFrame) -> int:
+    """How many files the one scan of a query without shuffles reads, after folders are pruned."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """When each data file below a folder was last written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
