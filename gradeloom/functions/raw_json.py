@@ -21,13 +21,18 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 # How the exporter wrote a missing date.
 MISSING_DATES = ("None", "NaT")
 # Fields that the exporter sometimes wrote as a list of one, inside nested records only.
 BOXED_FIELDS = ("academic_history_id",)
 
+# Just inside the limits of Spark's JSON parser.
+PARSER_DEPTH = 990
+PARSER_DIGITS = 990
+PARSER_NAME_BYTES = 50_000
+
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_NEXT_BARE_NAN = rf'\G((?:[^"N]++|{_JSON_STRING})*+)NaN'
 
@@ -55,6 +60,13 @@ def is_json_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & ends_there
 
 
+def may_exceed_parser(text: Column) -> Column:
+    """Whether an object might be valid, yet nested too deeply or with too long a number or name for Spark."""
+    is_deep = F.regexp_count(text, F.lit(r"[\[{]")) >= PARSER_DEPTH
+    is_long = text.rlike(rf"(?<![0-9.eE+-])[0-9.eE+-]{{{PARSER_DIGITS}}}") | (F.octet_length(text) >= PARSER_NAME_BYTES)
+    return text.rlike(r"^\s*\{") & (is_long | is_deep)
+
+
 def parse_loosely(text: Column, declared: StructType) -> Column:
     """The declared fields of a JSON object, with numbers and flags as they were written."""
     return F.from_json(text, _loose(declared), STRICT_JSON)

@@ -1,20 +1,23 @@
-"""Profiling JSON of unknown shape.
+"""JSON of unknown shape and any depth: profiling it, and trimming it to a schema.
 
-Spark has no expression that descends to any depth, so tasks walk their lines in Python. Each Arrow
-batch is reduced to one row per path and type before the shuffle.
+Spark has no expression that descends to any depth, so tasks walk their lines in Python. For a profile,
+each Arrow batch is reduced to one row per path and type before the shuffle.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # Executors receive this module's code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,16 +47,55 @@ def count_json_paths(df: DataFrame, column: str) -> DataFrame:
     )
 
 
+def trim_json(text: Column, declared: StructType) -> Column:
+    """The JSON text of only the declared fields of an object, however large the rest; else null."""
+
+    def trim(texts: pa.Array) -> pa.Array:
+        documents = (_object_in(text, _bounded_integer) for text in texts.fill_null("").to_pylist())
+        trimmed = [None if document is None else json.dumps(_trimmed(document, declared)) for document in documents]
+        return pa.array(trimmed, pa.string())
+
+    return F.arrow_udf(trim, "string")(text)
+
+
+def _trimmed(value: object, declared: DataType) -> object:
+    if isinstance(value, dict):
+        fields = declared if isinstance(declared, StructType) else ()
+        return {field.name: _trimmed(value.get(field.name), field.dataType) for field in fields}
+    if isinstance(value, list) and isinstance(declared, ArrayType):
+        return [_trimmed(item, declared.elementType) for item in value]
+    if isinstance(value, list):
+        return [[] if isinstance(item, list) else _trimmed(item, declared) for item in value]
+    return None if isinstance(value, float) and not math.isfinite(value) else value
+
+
+def _bounded_integer(digits: str) -> int | float:
+    return int(digits) if len(digits) <= 38 else float(digits)
+
+
+def _object_in(text: str, parse_int: Callable[[str], object]) -> dict | None:
+    """The one JSON object that the text is, at any depth, or None."""
+    decoder, limit = json.JSONDecoder(parse_int=parse_int, parse_constant=_only_nan), sys.getrecursionlimit()
+    try:
+        try:
+            document = decoder.decode(text)
+        except RecursionError:
+            # The scanner written in Python keeps its frames on the heap, so it may go as deep as the text.
+            decoder.scan_once = py_make_scanner(decoder)
+            sys.setrecursionlimit(min(limit + 2 * len(text), 2**31 - 1))
+            document = decoder.decode(text)
+    except ValueError:
+        return None
+    finally:
+        sys.setrecursionlimit(limit)
+    return document if isinstance(document, dict) else None
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(parse_int=float, parse_constant=_only_nan)
     for batch in batches:
         occurrences, lines = Counter(), Counter()
         for text in batch.column(0).drop_null().to_pylist():
-            try:
-                document = decoder.decode(text)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
+            if document := _object_in(text, float):
                 found = _typed_paths(document)
                 occurrences.update(found)
                 lines.update(set(found))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gradeloom.functions import raw_json
 from gradeloom.operators.dedup import dedup_last
+from gradeloom.operators.json_paths import trim_json
 from gradeloom.plans.documents import DOCUMENT_KEY
 from gradeloom.runtime import materialize, spread_small_scan
 from gradeloom.sources.schemas import GRADE_DOCUMENT, STUDENT_DOCUMENT, Fields, ddl
@@ -31,11 +32,11 @@ GRADE_LINES = RawFile("grade_json_lines", "imported_grades", GRADE_DOCUMENT, DOC
 RAW_FILES = (STUDENT_LINES, GRADE_LINES)
 
 
-def parse_lines(lines: DataFrame, file: RawFile) -> DataFrame:
+def parse_lines(lines: DataFrame, file: RawFile, json_text: Column | None = None) -> DataFrame:
     """Every line with its typed ``document``, or else with its text and the ``reason`` against it.
 
     Write the result down before filtering it: a filter would be pushed below the parsing and
-    repeat it for every field that it looks at.
+    repeat it for every field that it looks at. ``json_text`` is parsed in place of the line, if given.
     """
     declared = StructType.fromDDL(ddl(file.fields))
     text, json, loose = F.col("line_text"), F.col("json"), F.col("loose")
@@ -47,7 +48,7 @@ def parse_lines(lines: DataFrame, file: RawFile) -> DataFrame:
         .when(raw_json.has_text_for_number(loose, declared), "bad_number")
     )
     return (
-        lines.withColumn("json", raw_json.nan_as_null(text))
+        lines.withColumn("json", raw_json.nan_as_null(text) if json_text is None else json_text)
         .withColumn("loose", raw_json.parse_loosely(json, declared))
         .withColumn("reason", reason)
         .select(
@@ -59,8 +60,23 @@ def parse_lines(lines: DataFrame, file: RawFile) -> DataFrame:
     )
 
 
+def with_outsized_lines(parsed: DataFrame, file: RawFile) -> DataFrame:
+    """Judge again the written-down lines that may only have been beyond the limits of Spark's parser.
+
+    Only these go through Python, which trims them to the declared fields.
+    """
+    text = F.col("line_text")
+    refused = F.col("reason").eqNullSafe("not_object") & raw_json.may_exceed_parser(text)
+    if parsed.where(refused).isEmpty():
+        return parsed
+    trimmed = F.coalesce(trim_json(text, StructType.fromDDL(ddl(file.fields))), F.lit(""))
+    judged = parse_lines(parsed.where(refused).select("line_id", text), file, trimmed)
+    return parsed.where(~refused).unionByName(materialize(judged))
+
+
 def parse_file(warehouse: Warehouse, file: RawFile) -> DataFrame:
-    return materialize(parse_lines(spread_small_scan(warehouse.table(file.table), "line_id"), file))
+    lines = spread_small_scan(warehouse.table(file.table), "line_id")
+    return with_outsized_lines(materialize(parse_lines(lines, file)), file)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

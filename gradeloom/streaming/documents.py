@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators.dedup import dedup_last
 from gradeloom.plans.documents import flat_documents, grade_records, list_length, record_count, unmatched_rows
-from gradeloom.plans.raw_documents import STUDENT_LINES, accepted_documents, parse_lines, rejected_lines
+from gradeloom.plans.raw_documents import (
+    STUDENT_LINES,
+    accepted_documents,
+    parse_lines,
+    rejected_lines,
+    with_outsized_lines,
+)
 from gradeloom.runtime import materialized, run_concurrently, spread_small_scan
 from gradeloom.sources.jsonl import JSON_OPTIONS
 from gradeloom.sources.schemas import GRADE_DOCUMENT, RAW_LINE, STUDENT_DOCUMENT, UPDATE
@@ -61,7 +67,7 @@ class DocumentImport(Consumer):
 
     def consume(self, delivered: DataFrame, piece_no: int) -> None:
         with materialized(parse_lines(spread_small_scan(delivered, "line_id"), STUDENT_LINES)) as parsed:
-            self._store(parsed, piece_no)
+            self._store(with_outsized_lines(parsed, STUDENT_LINES), piece_no)
 
     def _store(self, parsed: DataFrame, piece_no: int) -> None:
         arrived = accepted_documents(parsed).withColumn("versions", F.lit(1))
