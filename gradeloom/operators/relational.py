@@ -9,9 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCK_ROWS = 256
+
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Keep the mapping's columns, in its order, under their new names."""
@@ -61,6 +63,27 @@ def join_by_group(
     return rows.join(keyed, group == F.col("joined_group"), how).drop("joined_group")
 
 
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: Column, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """An inner join in which one key may have many rows on both sides, and so very many pairs.
+
+    Adaptive execution sees only the bytes that go in, and would leave all of those pairs to one task.
+    Here a key's right rows are dealt into blocks of about ``block_rows``, and each block meets a copy of
+    the left rows in a task of its own.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    crowded = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+
+    def dealt(rows: DataFrame, block: Column) -> DataFrame:
+        blocked = join_by_group(rows, crowded, keys, "left").withColumn("block", block).drop("blocks")
+        return blocked.repartition(tasks, *keys, "block").hint("merge")
+
+    copies = dealt(left, F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return copies.join(dealt(right, F.pmod(F.xxhash64(right_id), blocks)), [*keys, "block"]).drop("block")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matching columns by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

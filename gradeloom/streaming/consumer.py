@@ -20,13 +20,15 @@ from pyspark.sql.types import StructType
 
 from gradeloom.files import ScratchFolder, SharedPath
 from gradeloom.functions.dates import epoch_day
-from gradeloom.runtime import output_folder
+from gradeloom.runtime import materialize, output_folder
 from gradeloom.sources.schemas import TABLES, UPDATE, Fields, ddl
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.warehouse import Source, open_warehouse
 
 FILES_PER_PIECE = 1_000
 REPLAY_DELIVERIES = 3
+# The days of a piece are gathered into one folder of the journal once they lie in more than so many.
+JOURNAL_FOLDERS = 32
 
 JOURNAL_ENTRY = {**UPDATE, "piece_no": "bigint"}
 
@@ -84,21 +86,23 @@ class Consumer(ABC):
         return table
 
     def _replay(self) -> Iterator[str]:
-        """Land the feed in a few deliveries by arrival number, pausing after each."""
+        """Land the rows of the feed that are not there yet in a few deliveries, pausing after each."""
         rows, arrival = self.warehouse.table(self.feed), F.col(self.arrival_no)
+        landing = SharedPath(self.spark, f"{self.output}/landing")
+        landing.make_folder()
+        if earlier := landing.names():
+            # A stop may have come between landing a delivery and consuming it.
+            yield str(landing)
+            landed = self.spark.read.schema(rows.schema).option("recursiveFileLookup", True).parquet(str(landing))
+            rows = materialize(rows.join(landed.select(arrival).distinct(), self.arrival_no, "left_anti"))
         first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
         if first is None:
             return
-        landing = SharedPath(self.spark, f"{self.output}/landing")
-        landing.make_folder()
-        # Deliveries are named after their last arrival number; a later replay carries on from there.
-        first = max([first, *(int(name.removeprefix("until")) + 1 for name in landing.names())])
-        length = max(last - first, 0) // REPLAY_DELIVERIES + 1
-        for low in range(first, last + 1, length):
-            high = min(low + length - 1, last)
+        length = (last - first) // REPLAY_DELIVERIES + 1
+        for number, low in enumerate(range(first, last + 1, length), len(earlier)):
             with ScratchFolder(self.spark, self.output, "delivery") as scratch:
-                rows.where(arrival.between(low, high)).write.parquet(f"{scratch}/rows")
-                (scratch / "rows").publish_as(landing / f"until{high}")
+                rows.where(arrival.between(low, min(low + length - 1, last))).write.parquet(f"{scratch}/rows")
+                (scratch / "rows").publish_as(landing / f"delivery{number}")
             yield str(landing)
 
 
@@ -142,6 +146,7 @@ class PostingConsumer(Consumer):
         append_once(self.journal, entries, piece_no, days)
         postings = self.journal.read(days).where(F.col("piece_no") == piece_no).drop("piece_no")
         self.store(Piece(piece_no, postings, days))
+        self.journal.gather_slices(days, JOURNAL_FOLDERS)
 
     def _first_deliveries(self, delivered: DataFrame, days: list[int]) -> DataFrame:
         # Finding the repeats first lets Spark broadcast a small piece instead of shuffling the journal.
@@ -160,6 +165,7 @@ def has_piece(table: VersionedTable, piece_no: int) -> bool:
 def append_once(
     table: VersionedTable, rows: DataFrame, piece_no: int, slices: list[int] | None = None
 ) -> None:
+    table = table.pinned()
     if not has_piece(table, piece_no):
         table.append(rows, slices, piece_no=piece_no)
 
@@ -168,5 +174,6 @@ def merge_once(
     table: VersionedTable, slices: Sequence[int], merge: Callable[[DataFrame], DataFrame], piece_no: int
 ) -> None:
     """Replace the stored rows of some slices with what ``merge`` makes of them."""
+    table = table.pinned()
     if slices and not has_piece(table, piece_no):
         table.replace_slices(merge(table.read(slices)), slices, piece_no=piece_no)

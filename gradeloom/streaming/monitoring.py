@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_day, period_index
 from gradeloom.operators.intervals import merge_intervals
-from gradeloom.operators.relational import drop_null_keys
+from gradeloom.operators.relational import drop_null_keys, join_in_blocks
 from gradeloom.sources.warehouse import Source
 from gradeloom.streaming.consumer import Piece, PostingConsumer, append_once, merge_once
 
@@ -135,7 +135,8 @@ def _opposed(verdicts: DataFrame, others: DataFrame) -> DataFrame:
     week = F.col("week")
     wanted = verdicts.withColumn("approved", ~F.col("approved"))
     nearby = wanted.withColumn("week", F.explode(F.array(week - 1, week, week + 1)))
-    pairs = nearby.join(others.withColumnRenamed("posting", "other"), [*EXAM_KEY, "approved", "week"])
+    key = [*EXAM_KEY, "approved", "week"]
+    pairs = join_in_blocks(nearby, others.withColumnRenamed("posting", "other"), key, F.col("other.update_id"))
     apart = F.abs(F.col("posting.micros") - F.col("other.micros"))
     return pairs.where(apart <= REVERSAL_SECONDS * MICROS_PER_SECOND)
 

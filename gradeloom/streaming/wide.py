@@ -1,7 +1,7 @@
 """Keeping wide cells, and their averages, current from the stream of postings.
 
 A cell remembers which posting wrote it, so one that arrives late cannot overwrite a newer grade.
-Each piece rewrites only the terms that it touches.
+Cells are stored in slices by term and a hash of the student, and a piece rewrites only those it touches.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM, term_index
 from gradeloom.functions.grades import total
+from gradeloom.functions.ordering import hash_bucket
 from gradeloom.operators.cells import unpivot_cells, widen_cells
 from gradeloom.operators.dedup import dedup_last
 from gradeloom.plans.wide_grades import (
@@ -31,7 +32,13 @@ from gradeloom.sources.warehouse import POSTING_ORDER, Source, Warehouse
 from gradeloom.sources.wide_tables import BY_TERM
 from gradeloom.streaming.consumer import Piece, PostingConsumer, append_once, merge_once
 
-WIDE_ROW = {**WIDE_KEY, "postings": "map<string, struct<posted_at: timestamp_ltz, update_id: bigint>>"}
+SLICE = "slice_no"
+SLICES_PER_TERM = 32
+WIDE_ROW = {
+    **WIDE_KEY,
+    SLICE: "bigint",
+    "postings": "map<string, struct<posted_at: timestamp_ltz, update_id: bigint>>",
+}
 POSTED_CELL = {
     **WIDE_KEY,
     "label": "string",
@@ -39,6 +46,7 @@ POSTED_CELL = {
     "posted_at": "timestamp_ltz",
     "update_id": "bigint",
     "fact_grade": "float",
+    SLICE: "bigint",
 }
 # A larger grade could not be taken out of a sum again without taking the others' digits along.
 LARGEST_SUMMED_GRADE = 1e4
@@ -48,16 +56,21 @@ def _is_summed() -> Column:
     return F.abs("fact_grade") <= LARGEST_SUMMED_GRADE
 
 
+def _with_slice(cells: DataFrame) -> DataFrame:
+    """Files are sorted by this stored column, so a read of some slices skips the pages of the others."""
+    return cells.withColumn(SLICE, term_index() * SLICES_PER_TERM + hash_bucket("student_id", SLICES_PER_TERM))
+
+
 def _written_cells(postings: DataFrame, warehouse: Warehouse) -> DataFrame:
     graded = loadable_rows(postings.where(F.isnotnull("grade")), warehouse)
-    return graded.select(*CELL_KEY, F.col("grade").cast("float"), *POSTING_ORDER)
+    return _with_slice(graded.select(*CELL_KEY, F.col("grade").cast("float"), *POSTING_ORDER))
 
 
 class WideUpsert(PostingConsumer):
     """A wide table by term, whose extra column ``postings`` maps each label to its posting."""
 
     def open_tables(self) -> None:
-        self.wide = self.table("wide_grades", WIDE_ROW, partition_by=TERM, slice_by=term_index())
+        self.wide = self.table("wide_grades", WIDE_ROW, partition_by=TERM, slice_by=F.col(SLICE))
         self.quarantine = self.table("quarantine", {**UPDATE, "reason": "string"})
         self.labels = course_labels(self.warehouse)
 
@@ -66,10 +79,11 @@ class WideUpsert(PostingConsumer):
         unloadable = unloadable_rows(piece.postings, self.warehouse)
 
         def merge(stored: DataFrame) -> DataFrame:
-            cells = latest_cells(self._cells(stored).unionByName(written))
+            cells = _with_slice(latest_cells(self._cells(stored).unionByName(written.drop(SLICE))))
             labels = sorted({*self.labels, *stored.columns} - {*WIDE_ROW})
             origins = F.collect_list(F.struct("label", F.struct(*POSTING_ORDER)))
-            rows = widen_cells(cells, list(WIDE_KEY), "grade", labels, BY_TERM.key, postings=origins)
+            order = [*TERM, SLICE, *BY_TERM.clustering_key]
+            rows = widen_cells(cells, [*WIDE_KEY, SLICE], "grade", labels, order, postings=origins)
             return rows.withColumn("postings", F.map_from_entries("postings"))
 
         run_concurrently(
@@ -99,12 +113,13 @@ class TermAverages(PostingConsumer):
     """
 
     def open_tables(self) -> None:
-        self.posted = self.table("posted_cells", POSTED_CELL, slice_by=term_index())
+        self.posted = self.table("posted_cells", POSTED_CELL, slice_by=F.col(SLICE))
         self.facts = VersionedTable(self.spark, f"{self.output}/fact_cells", TERM, term_index())
         self.averages = VersionedTable(self.spark, f"{self.output}/averages", slice_by=term_index())
         if not self.facts.exists():
             graded = fact_cells(self.warehouse).where(F.isnotnull("grade"))
-            self.facts.replace(graded.withColumnRenamed("grade", "fact_grade").hint("rebalance", *TERM))
+            cells = _with_slice(graded.withColumnRenamed("grade", "fact_grade"))
+            self.facts.replace(cells.hint("rebalance", *TERM).sortWithinPartitions(*TERM, SLICE))
         if not self.averages.exists():
             totals = [F.count("*").alias("fact_count"), F.sum("fact_grade").alias("fact_sum")]
             summed = self.facts.read().where(_is_summed())
@@ -112,22 +127,25 @@ class TermAverages(PostingConsumer):
 
     def store(self, piece: Piece) -> None:
         written = _written_cells(piece.postings, self.warehouse)
-        terms = self.posted.slices_of(written)
+        slices = self.posted.slices_of(written)
+        terms = sorted({number // SLICES_PER_TERM for number in slices})
 
         def merge(stored: DataFrame) -> DataFrame:
-            replaced = self.facts.read(terms).join(written.select(*CELL_KEY).distinct(), list(CELL_KEY))
+            facts = self.facts.read(terms).where(F.col(SLICE).isin(slices))
+            replaced = facts.join(written.select(*CELL_KEY).distinct(), list(CELL_KEY))
             arrived = written.unionByName(replaced, allowMissingColumns=True)
             fact_grade = F.max("fact_grade")
-            return dedup_last(stored.unionByName(arrived), CELL_KEY, POSTING_ORDER, fact_grade=fact_grade)
+            merged = dedup_last(stored.unionByName(arrived), CELL_KEY, POSTING_ORDER, fact_grade=fact_grade)
+            return merged.sortWithinPartitions(SLICE)
 
-        merge_once(self.posted, terms, merge, piece.number)
+        merge_once(self.posted, slices, merge, piece.number)
         merge_once(self.averages, terms, partial(self._corrected, terms=terms), piece.number)
 
     def result(self) -> DataFrame:
         return self.averages.read().drop("fact_count", "fact_sum")
 
     def _corrected(self, fact_totals: DataFrame, terms: Sequence[int] | None = None) -> DataFrame:
-        posted = self.posted.read(terms)
+        posted = self.posted.read() if terms is None else self.posted.read().where(term_index().isin(terms))
         absurd = self.facts.read(terms).where(~_is_summed()).withColumnRenamed("fact_grade", "grade")
         standing = absurd.join(posted.where(~_is_summed()), list(CELL_KEY), "left_anti")
         corrections = posted.withColumn("fact_grade", F.when(_is_summed(), F.col("fact_grade")))

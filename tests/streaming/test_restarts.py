@@ -65,6 +65,27 @@ def test_every_posting_is_stored_or_quarantined_once_however_often_the_job_runs(
     assert_same_table(stored.union(quarantined), awkward.sql("SELECT DISTINCT update_id FROM grade_updates"))
 
 
+def test_a_resumed_backfill_takes_rows_with_lower_ids_too(spark, tmp_path):
+    for ids in ([10, 30], [10, 20, 30, 31]):
+        source = Dataset.of(
+            tmp_path / f"source{len(ids)}",
+            grade_updates=[{"update_id": n, "batch_no": 1, "posted_at": FEED_START, "program_id": 1} for n in ids],
+            student_json_lines=[{"line_id": n, "line_text": '{"student_id": 1}'} for n in ids],
+        )
+        assert streaming.stream_daily_postings(spark, source.folder, tmp_path / "days").first().postings == len(ids)
+        assert streaming.stream_document_import(spark, source.folder, tmp_path / "lines").first().versions == len(ids)
+
+
+def test_one_posting_rewrites_a_small_share_of_its_term(spark, awkward, tmp_path):
+    exam = {"academic_history_id": 1, "program_id": 1, "course_id": 46, "group_id": 1298, "grade_date_id": 20210301}
+    postings = [{**exam, "update_id": n, "student_id": n, "posted_at": FEED_START, "grade": 3.0} for n in range(1000)]
+    for number, delivery in enumerate([postings[1:], postings[:1]]):
+        write_table(tmp_path / "landing" / f"{number}.parquet", "grade_updates", delivery)
+        cells = streaming.stream_wide_upsert(spark, awkward.folder, tmp_path, tmp_path / "landing")
+    assert cells.count() == 1000
+    assert spark.read.parquet(VersionedTable(spark, tmp_path / "wide_grades").folders()[-1]).count() < 100
+
+
 def test_a_running_stream_is_current_after_each_delivery(spark, awkward, tmp_path):
     updates = [row for row in awkward_tables()["grade_updates"] if row["program_id"] is not None]
     landing, consumer = tmp_path / "landing", DailyPostings(spark, awkward.folder, tmp_path / "output")
