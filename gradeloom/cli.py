@@ -14,14 +14,14 @@ from typing import Any, Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from gradeloom import streaming
-from gradeloom.jobs import audits, documents, estimates, models, networks, reports, wide
+from gradeloom.jobs import audits, changes, documents, estimates, models, networks, reports, wide
 from gradeloom.session import build_session
 from gradeloom.sources.jdbc import SqlDatabase
 from gradeloom.sources.warehouse import Warehouse
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(package, name)
-    for package in (wide, documents, audits, reports, estimates, networks, models, streaming)
+    for package in (wide, documents, changes, audits, reports, estimates, networks, models, streaming)
     for name in package.__all__
 }
 SHOWN_ROWS = 50
@@ -58,7 +58,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         if "database" in inspect.signature(job).parameters:
             options["database"] = database
     elif folder:
-        warehouse = Warehouse.from_folder(spark, folder, check_columns=True)
+        warehouse = Warehouse.from_folder(spark, folder)
     else:
         warehouse = Warehouse(spark, _no_source)
 

@@ -142,7 +142,7 @@ def largest_student_documents(spark: SparkSession, source: Source, top: int = 10
     """Rank the largest nested student documents by their size as compact UTF-8 JSON.
 
     A document store refuses documents above its size limit. This tells how near the export comes to it,
-    and so what ``max_records`` to export with.
+    and so whether to export with a ``page_size``.
     """
     warehouse = open_warehouse(spark, source)
     largest_first = [F.desc("size_bytes"), F.asc("student_id")]

@@ -10,6 +10,7 @@ from gradeloom.jobs.documents.export import (
     publish_document_sets,
 )
 from gradeloom.jobs.documents.field_profile import document_field_profile
+from gradeloom.jobs.documents.hand_over import hand_over_document_sets
 from gradeloom.jobs.documents.imports import (
     document_import_rejects,
     flatten_student_documents,
@@ -44,6 +45,7 @@ __all__ = [
     "grade_detail",
     "grade_document_patches",
     "group_roster_documents",
+    "hand_over_document_sets",
     "import_grade_documents",
     "import_student_documents",
     "incomplete_students",

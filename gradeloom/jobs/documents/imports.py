@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.jobs.documents.sets import DocumentSet, lists_as_text
 from gradeloom.operators.dedup import dedup_last
-from gradeloom.operators.nesting import MAX_DOCUMENT_RECORDS, nest_within_limit, unnest_children
+from gradeloom.operators.nesting import nest_levels, unnest_children
 from gradeloom.operators.relational import join_by_group, union_all
 from gradeloom.plans.documents import (
     FLAT_HISTORY_NAMES,
@@ -123,9 +123,7 @@ def flatten_student_documents(spark: SparkSession, source: Source, output: str |
     )
 
 
-def nest_imported_grades(
-    spark: SparkSession, source: Source, output: str | None = None, max_records: int = MAX_DOCUMENT_RECORDS
-) -> DataFrame:
+def nest_imported_grades(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Convert the raw flat grade documents into nested student documents, so that one shape serves all.
 
     Flat documents repeat their student and history and may disagree on them: the last line counts.
@@ -139,6 +137,6 @@ def nest_imported_grades(
         return dedup_last(flat.select(*key, *attributes, "line_id"), key, ["line_id"]).drop("line_id")
 
     records = join_by_group(flat.select(*RECORD_COLUMNS), latest(OWNER_KEY, GRADES_LEVEL.header), OWNER_KEY)
-    nested = nest_within_limit(records, [GRADES_LEVEL, HISTORIES_LEVEL], max_records, drawn_from=flat)
+    nested = nest_levels(records, [GRADES_LEVEL, HISTORIES_LEVEL])
     students = latest(["student_id"], (name for name in STUDENT if name != "student_id"))
     return NESTED_IMPORTS.export(nested.join(students, "student_id"), output)

@@ -2,55 +2,107 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from gradeloom.functions.ordering import hash_bucket
 from gradeloom.functions.records import record_to_json
+from gradeloom.operators.nesting import PAGE_FIELDS
 from gradeloom.plans.documents import DOCUMENT_KEY
 from gradeloom.runtime import output_folder
 from gradeloom.sources import schemas
-from gradeloom.sources.jsonl import document_set, scan_documents, write_jsonl
+from gradeloom.sources.jsonl import document_set
+from gradeloom.sources.manifest import Manifest
+from gradeloom.sources.versioned import VersionedTable
+
+DEFAULT_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class DocumentSet:
-    """A set's folder name, declared fields and the fields that identify a document."""
+    """A set's folder name, declared fields and the fields that identify a document.
+
+    Its files lie in one level of hash folders for each field in ``hashed``; the lines do not show that.
+    A lookup by any of these fields opens only its folders, and a merge rewrites only the folders of the
+    first field that it touches.
+    """
 
     name: str
     fields: schemas.Fields
     key: tuple[str, ...]
+    hashed: tuple[str, ...] = ()
 
-    def is_exported(self, spark: SparkSession, output: str) -> bool:
-        return document_set(spark, f"{output}/{self.name}").exists()
-
-    def folder(self, spark: SparkSession, output: str) -> str:
-        """Where the files of the latest finished export are."""
-        [folder] = document_set(spark, f"{output}/{self.name}").folders()
-        return folder
-
-    def write(self, documents: DataFrame, output: str) -> None:
-        write_jsonl(documents.select(*self.fields), f"{output}/{self.name}")
+    def in_pages(self) -> DocumentSet:
+        """The set that holds the same documents cut into numbered pages."""
+        return DocumentSet(f"{self.name}_pages", {**self.fields, **PAGE_FIELDS}, (*self.key, "page_no"))
 
-    def scan(self, spark: SparkSession, output: str) -> DataFrame:
-        return scan_documents(spark, f"{output}/{self.name}", self.fields)
+    def table(self, spark: SparkSession, output: str) -> VersionedTable:
+        return document_set(spark, f"{output}/{self.name}", [_bucket_of(name) for name in self.hashed])
 
-    def export(self, documents: DataFrame, output: str | None) -> DataFrame:
-        """Replace the set and return what the files hold, with lists as JSON text."""
+    def is_exported(self, spark: SparkSession, output: str) -> bool:
+        return self.table(spark, output).exists()
+
+    def write(self, documents: DataFrame, output: str, buckets: int | None = None) -> None:
+        """Replace the set, with ``buckets`` folders per level or as many as it had."""
+        table = self.table(documents.sparkSession, output)
+        buckets = buckets or table.notes().get("buckets", DEFAULT_BUCKETS)
+        rows, count = self._laid_out(documents, buckets)
+        table.replace(rows, buckets=buckets, documents=count)
+
+    def merge(self, concerned: DataFrame, change: Callable[[DataFrame], DataFrame], output: str) -> None:
+        """Replace the documents in the folders of the ``concerned`` rows with what ``change`` makes of them."""
+        table = self.table(concerned.sparkSession, output).pinned()
+        buckets, leading = table.notes()["buckets"], self.hashed[0]
+        slices = table.slices_of(concerned.select(hash_bucket(leading, buckets).alias(_bucket_of(leading))))
+        if slices:
+            stored = table.read(slices).select(*self.fields)
+            others = table.notes()["documents"] - stored.count()
+            rows, count = self._laid_out(change(stored), buckets)
+            table.replace_slices(rows, slices, buckets=buckets, documents=lambda: others + count())
+
+    def scan(self, spark: SparkSession, output: str, **wanted: Sequence[int]) -> DataFrame:
+        """The documents, read against the declared fields; only those with ``wanted`` values if any are given."""
+        table = self.table(spark, output).pinned()
+        rows = table.read_any(schemas.ddl({**self.fields, **{_bucket_of(name): "int" for name in self.hashed}}))
+        for name, values in wanted.items():
+            rows = rows.where(F.col(name).isin(list(values)))
+            if name in self.hashed and (buckets := table.notes().get("buckets")):
+                folders = [hash_bucket(F.lit(value).cast(self.fields[name]), buckets) for value in values]
+                rows = rows.where(F.col(_bucket_of(name)).isin(folders))
+        return rows.select(*self.fields)
+
+    def export(self, documents: DataFrame, output: str | None, buckets: int | None = None) -> DataFrame:
+        """Replace the set, enter it in the manifest and return what the files hold, with lists as JSON text."""
         spark = documents.sparkSession
         output = output_folder(spark, output)
-        self.write(documents, output)
+        self.write(documents, output, buckets)
+        Manifest(spark, output).update([self.name])
         return lists_as_text(self.scan(spark, output))
 
+    def _laid_out(self, documents: DataFrame, buckets: int) -> tuple[DataFrame, Callable[[], int]]:
+        """The rows to write, and a function that tells their number once they are written."""
+        folders = {_bucket_of(name): hash_bucket(name, buckets) for name in self.hashed}
+        rows, written = documents.select(*self.fields), Observation()
+        if folders:
+            rows = rows.withColumns(folders).hint("rebalance", *folders)
+        return rows.observe(written, F.count("*").alias("count")), lambda: written.get["count"]
+
+
+def _bucket_of(field: str) -> str:
+    return f"{field}_bucket"
+
 
 def lists_as_text(documents: DataFrame) -> DataFrame:
     lists = [name for name, kind in documents.dtypes if schemas.is_list(kind)]
     return documents.withColumns({name: record_to_json(name) for name in lists})
 
 
-STUDENTS = DocumentSet("students", schemas.STUDENT_DOCUMENT, ("student_id",))
+STUDENTS = DocumentSet("students", schemas.STUDENT_DOCUMENT, ("student_id",), hashed=("student_id",))
 COURSES = DocumentSet("courses", schemas.COURSE_DOCUMENT, ("course_id",))
 PROFESSORS = DocumentSet("professors", schemas.PROFESSOR_DOCUMENT, ("professor_id",))
 PROGRAMS = DocumentSet("programs", schemas.PROGRAM, ("program_id",))
-GRADES = DocumentSet("alt_grades", schemas.GRADE_DOCUMENT, DOCUMENT_KEY)
+GRADES = DocumentSet("alt_grades", schemas.GRADE_DOCUMENT, DOCUMENT_KEY, hashed=("academic_history_id", "group_id"))
 WAREHOUSE_SETS = (STUDENTS, COURSES, PROFESSORS, PROGRAMS, GRADES)

@@ -122,3 +122,27 @@ compared AS (
 SELECT {TRIPLE}, field_name, earlier ->> field_name AS old_value, later ->> field_name AS new_value
 FROM compared WHERE old_value IS DISTINCT FROM new_value
 """
+
+HANDED_OVER_SETS = f"""
+WITH {DOCUMENT_PLANS},
+stages AS (SELECT unnest([1, 2, 3]) AS stage),
+records AS (
+    SELECT unnest([1, 2]) AS stage, * FROM grade_documents
+    UNION ALL BY NAME SELECT 3 AS stage, * FROM merged_documents
+),
+figures AS (
+    SELECT stage, 'alt_grades' AS set_name, count(student_id) AS documents, count(student_id) AS leaf_records,
+           sum(grade) AS grade_sum
+    FROM stages LEFT JOIN records USING (stage) GROUP BY stage
+    UNION ALL
+    SELECT stage, 'students', count(DISTINCT student_id), count(student_id), sum(grade)
+    FROM stages LEFT JOIN (FROM records WHERE name || nationality || gender || country || city IS NOT NULL)
+    USING (stage) GROUP BY stage
+    UNION ALL
+    SELECT unnest([1, 2, 3]), set_name, documents, leaf_records, NULL
+    FROM ({EXPORT_MANIFEST}) WHERE set_name IN ('courses', 'professors', 'programs')
+)
+SELECT stage, set_name, set_name || '.json' AS path, documents, documents AS manifest_documents, leaf_records,
+       coalesce(grade_sum, 0) AS grade_sum
+FROM figures
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM
 from gradeloom.jobs.documents.sets import DocumentSet
-from gradeloom.operators.nesting import MAX_DOCUMENT_RECORDS, Level, nest_children, nest_within_limit
+from gradeloom.operators.nesting import Level, nest_children, nest_levels
 from gradeloom.operators.numbering import paginate
 from gradeloom.plans.documents import OWNER_KEY, first_records, of_known_owners
 from gradeloom.plans.star import with_group, with_term
@@ -58,13 +58,8 @@ def group_roster_documents(
     return ROSTER_PAGES.export(pages, output)
 
 
-def professor_teaching_documents(
-    spark: SparkSession, source: Source, output: str | None = None, max_records: int = MAX_DOCUMENT_RECORDS
-) -> DataFrame:
-    """Export one document per professor: the terms taught, and each group's students and passes.
-
-    A record of more than ``max_records`` groups continues in further documents.
-    """
+def professor_teaching_documents(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Export one document per professor: the terms taught, and each group's students and passes."""
     warehouse = open_warehouse(spark, source)
     taught = ["professor_id", *TERM, *GROUP_KEY]
     counted = (
@@ -82,6 +77,6 @@ def professor_teaching_documents(
         Level(["professor_id", *TERM], "groups", list(TAUGHT_GROUP), GROUP_KEY),
         Level(["professor_id"], "terms", list(TAUGHT_TERM), TERM),
     ]
-    terms = nest_within_limit(groups, levels, max_records, drawn_from=warehouse.facts)
+    terms = nest_levels(groups, levels)
     everyone = warehouse.professors.join(terms, "professor_id", "left")
     return TEACHING_RECORDS.export(everyone.withColumn("terms", F.coalesce("terms", F.array())), output)

@@ -6,7 +6,8 @@ not there. They filter after the first attempt was chosen, so a retake is never
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from gradeloom.jobs.timing import WorkloadReport, time_statements
 from gradeloom.plans.documents import grade_documents, list_length, record_count
 from gradeloom.plans.raw_documents import STUDENT_LINES, newest_documents, parse_file
 from gradeloom.runtime import output_folder
+from gradeloom.sources.manifest import Manifest
 from gradeloom.sources.warehouse import Source, open_warehouse
 
 # The group and the histories that the standard filters ask for.
@@ -24,18 +26,20 @@ STANDARD_GROUP = 1298
 STANDARD_HISTORIES = (113, 134)
 
 
-def exported_grades(spark: SparkSession, source: Source, output: str | None) -> DataFrame:
+def exported_grades(spark: SparkSession, source: Source, output: str | None) -> Callable[..., DataFrame]:
+    """A function that finds the exported grades with some values of a field, opening only their folders."""
     output = output_folder(spark, output)
     if not GRADES.is_exported(spark, output):
         GRADES.write(grade_documents(open_warehouse(spark, source)), output)
-    return GRADES.scan(spark, output)
+        Manifest(spark, output).update([GRADES.name])
+    return partial(GRADES.scan, spark, output)
 
 
-def time_document_statements(grades: DataFrame) -> WorkloadReport:
+def time_document_statements(find: Callable[..., DataFrame]) -> WorkloadReport:
     """Run the standard filters on a collection of flat grade documents."""
 
     def summary(field: str, value: int) -> DataFrame:
-        return grades.where(F.col(field) == value).agg(
+        return find(**{field: [value]}).agg(
             F.count("*").alias("documents"),
             F.count_distinct("student_id").alias("students"),
             total("grade").alias("grade_sum"),
@@ -51,7 +55,7 @@ def match_group(
     spark: SparkSession, source: Source, output: str | None = None, group_id: int = STANDARD_GROUP
 ) -> DataFrame:
     """Fetch the whole grade documents with one group id, in whichever course."""
-    return exported_grades(spark, source, output).where(F.col("group_id") == group_id)
+    return exported_grades(spark, source, output)(group_id=[group_id])
 
 
 def match_history(
@@ -61,8 +65,7 @@ def match_history(
     history_ids: Sequence[int] = STANDARD_HISTORIES,
 ) -> DataFrame:
     """Fetch the whole grade documents of some academic histories, under whichever student."""
-    grades = exported_grades(spark, source, output)
-    return grades.where(F.col("academic_history_id").isin(list(history_ids)))
+    return exported_grades(spark, source, output)(academic_history_id=history_ids)
 
 
 def run_document_workloads(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from gradeloom.jobs.wide.incremental import (
 from gradeloom.jobs.wide.migrate import migrate_wide_tables, publish_wide_tables, upsert_wide_tables
 from gradeloom.jobs.wide.preflight import duplicate_grade_cells, wide_column_catalog, wide_load_rejects
 from gradeloom.jobs.wide.repair import compact_wide_tables, repair_term_table
+from gradeloom.jobs.wide.sending import send_wide_insert_batches
+from gradeloom.jobs.wide.switching import switch_wide_tables_together
 from gradeloom.jobs.wide.variants import (
     merge_student_rows_last_write,
     pivot_selected_courses,
@@ -44,7 +46,9 @@ __all__ = [
     "resume_wide_load",
     "run_batched_load",
     "run_wide_workloads",
+    "send_wide_insert_batches",
     "sparse_grade_rows",
+    "switch_wide_tables_together",
     "upsert_wide_tables",
     "wide_cell_changes",
     "wide_column_catalog",

@@ -7,18 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.jobs.wide.preflight import fail_on_duplicates, quarantine_facts, quarantine_updates
-from gradeloom.operators.relational import union_all
-from gradeloom.plans.wide_grades import (
-    batch_cells,
-    course_labels,
-    fact_cells,
-    fact_claims,
-    greatest_cells,
-    loadable_facts,
-)
+from gradeloom.jobs.wide.preflight import FACT_QUARANTINE, fail_on_duplicates, quarantine_updates
+from gradeloom.plans.wide_grades import batch_cells, cells_and_rejects, course_labels, fact_cells, fact_claims
 from gradeloom.runtime import materialize, output_folder, run_concurrently
-from gradeloom.sources.sinks import CassandraSink, FolderSink, publish
+from gradeloom.sources.quarantine import quarantine
+from gradeloom.sources.sinks import CassandraSink, Delivery, FolderSink, publish_together
 from gradeloom.sources.versioned import store_table
 from gradeloom.sources.warehouse import Source, Warehouse, open_warehouse
 from gradeloom.sources.wide_tables import (
@@ -26,6 +19,7 @@ from gradeloom.sources.wide_tables import (
     Layout,
     LoadMode,
     WideTable,
+    of_one_load,
     stored_cells,
     wide_tables,
     write_fanout,
@@ -38,11 +32,11 @@ def load_facts(
     tables: list[WideTable],
     mode: LoadMode = "replace",
     strict: bool = False,
+    buckets: int | None = None,
 ) -> None:
     """Join and aggregate the facts once, load the tables, and store what needs attention."""
-    claimed = greatest_cells(loadable_facts(warehouse), fact_count=F.count("*"))
-    cells, labels = run_concurrently(
-        warehouse.spark, [partial(materialize, claimed), partial(course_labels, warehouse)]
+    (cells, rejects), labels = run_concurrently(
+        warehouse.spark, [partial(cells_and_rejects, warehouse), partial(course_labels, warehouse)]
     )
     duplicates = cells.where(F.col("fact_count") > 1)
     if strict:
@@ -50,8 +44,8 @@ def load_facts(
     run_concurrently(
         warehouse.spark,
         [
-            partial(write_fanout, tables, cells, labels, mode),
-            partial(quarantine_facts, warehouse, namespace),
+            partial(write_fanout, tables, cells, labels, mode, buckets),
+            partial(quarantine, rejects, f"{namespace}/{FACT_QUARANTINE}"),
             partial(store_table, duplicates, f"{namespace}/reports/duplicate_cells"),
         ],
     )
@@ -76,17 +70,19 @@ def migrate_wide_tables(
     namespace: str | None = None,
     mode: LoadMode = "replace",
     strict: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Migrate the star schema into the three wide tables and return their cells as stored.
 
     ``replace`` discards what the tables held; ``upsert`` writes the facts over it. A cell that
     several facts claim keeps the greatest grade and is listed in ``reports/duplicate_cells``, or
     with ``strict`` stops the job before anything is written. Facts that cannot be loaded go to
-    ``quarantine/grades_fact``. After a stop, run the job again.
+    ``quarantine/grades_fact``. The student table gets ``buckets`` folders, of which a lookup opens one
+    per student. Readers see the load in all three tables or in none; after a stop, run the job again.
     """
     warehouse, namespace = open_warehouse(spark, source), output_folder(spark, namespace)
     tables = wide_tables(spark, namespace)
-    load_facts(warehouse, namespace, tables, mode, strict)
+    load_facts(warehouse, namespace, tables, mode, strict, buckets)
     return stored_cells(tables)
 
 
@@ -123,16 +119,18 @@ def publish_wide_tables(
     """Copy the three stored wide tables to a Cassandra keyspace and return a receipt for each.
 
     ``catalog`` names the Spark catalog of the cluster; without it the publication is rehearsed
-    into the folder ``published``. All three tables are pinned before the first is sent, and each
-    is counted at the target. The job fails unless all three arrived, and is safe to run again.
+    into the folder ``published``. All three tables are pinned to one load before the first is sent,
+    and each is counted at the target, where the table ``publication`` tells readers whether they are
+    in step. The job fails unless all three arrived, and is safe to run again.
     """
     warehouse, namespace = open_warehouse(spark, source), output_folder(spark, namespace)
     if catalog:
         sink = CassandraSink(catalog, keyspace, replication_factor)
     else:
         sink = FolderSink(f"{namespace}/published", omit_nulls=True)
+    tables = of_one_load(loaded_tables(warehouse, namespace, *LAYOUTS))
     deliveries = [
-        partial(publish, sink, layout.name, table.scan(), layout.partition_key, layout.clustering_key)
-        for layout, table in zip(LAYOUTS, loaded_tables(warehouse, namespace, *LAYOUTS))
+        Delivery(layout.name, table.scan(), layout.partition_key, layout.clustering_key)
+        for layout, table in zip(LAYOUTS, tables)
     ]
-    return union_all(run_concurrently(spark, deliveries))
+    return publish_together(sink, deliveries)

@@ -200,3 +200,38 @@ SELECT {KEY}, label, posted_at AS valid_from,
        grade::FLOAT AS grade, update_id
 FROM loadable_updates QUALIFY valid_to IS DISTINCT FROM valid_from
 """
+
+TERMS_AROUND_A_SWITCH = f"""
+WITH {WIDE_PLANS},
+seen AS (
+    SELECT unnest(['grades_fact_v1', 'grades_fact_v2', 'grades_fact_student']) AS table_name, *
+    FROM (SELECT 0 AS load_no, * FROM loadable_facts UNION ALL SELECT 1, * FROM loadable)
+),
+cells_seen AS (
+    SELECT table_name, load_no, {STUDENT_KEY}, label,
+           if(table_name = 'grades_fact_student', 0, group_id) AS keyed_group,
+           coalesce(max(grade) FILTER (update_id IS NOT NULL), max(grade))::FLOAT AS cell
+    FROM seen GROUP BY ALL
+)
+SELECT if(load_no = 0, 'failed', 'retried') AS phase, table_name, year, semester, load_no,
+       count(DISTINCT ({STUDENT_KEY}, keyed_group)) AS row_count, count(cell) AS cell_count,
+       coalesce(sum(cell), 0) AS grade_sum
+FROM cells_seen GROUP BY ALL
+"""
+
+BATCH_RECEIPTS = f"""
+WITH {WIDE_PLANS},
+numbered AS (
+    SELECT row_number() OVER (ORDER BY {KEY}) AS row_no, concat_ws(',', {KEY}) AS key,
+           count(grade) AS filled, sum(grade) AS total
+    FROM cells GROUP BY {KEY}
+),
+batches AS (
+    SELECT (row_no - 1) // 200 + 1 AS batch_no, count(*) AS inserts, sum(filled)::BIGINT AS cell_count,
+           coalesce(sum(total), 0) AS grade_sum, arg_min(key, row_no) AS first_key, arg_max(key, row_no) AS last_key
+    FROM numbered GROUP BY ALL
+)
+SELECT batch_no, unnest(['grades_fact_v1', 'grades_fact_v2', 'grades_fact_student']) AS table_name,
+       * EXCLUDE (batch_no)
+FROM batches
+"""

@@ -16,7 +16,7 @@ from gradeloom.jobs.timing import WorkloadReport, time_statements
 from gradeloom.jobs.wide.migrate import loaded_tables
 from gradeloom.operators.cells import cell_totals, pack_cells, sparse_avg, unpivot_cells
 from gradeloom.sources.warehouse import Source, open_warehouse
-from gradeloom.sources.wide_tables import BY_PROGRAM, BY_STUDENT, BY_TERM, WideTable
+from gradeloom.sources.wide_tables import BY_PROGRAM, BY_STUDENT, BY_TERM, WideTable, of_one_load
 
 # The students, terms and course columns that the standard statements ask about.
 STANDARD_STUDENTS = (2, 6, 8, 10, 15, 20, 25, 30, 55)
@@ -40,6 +40,7 @@ def time_wide_statements(by_student: WideTable, by_term: WideTable) -> WorkloadR
     def summary(result: DataFrame, key: Sequence[str]) -> DataFrame:
         return cell_totals(result, key).select(F.col("row_count").alias("result_rows"), "value_sum")
 
+    by_student, by_term = of_one_load([by_student, by_term])
     students = by_student.lookup(student_id=STANDARD_STUDENTS)
     terms = by_term.lookup(year=STANDARD_YEARS, semester=[STANDARD_SEMESTER])
     per_student = student_averages(by_student, STANDARD_LABELS)
@@ -145,7 +146,8 @@ def run_wide_workloads(spark: SparkSession, source: Source, namespace: str | Non
     """Run the four standard statements on a namespace; return their sizes and log their times.
 
     They are the two lookups and the two averages. ``result_rows`` and ``value_sum`` cover a statement's
-    whole result, so they also tell whether two namespaces give the same answers.
+    whole result, so they also tell whether two namespaces give the same answers. The job fails if
+    the two tables that it reads hold different loads.
     """
     tables = loaded_tables(open_warehouse(spark, source), namespace, BY_STUDENT, BY_TERM)
     return time_wide_statements(*tables).results

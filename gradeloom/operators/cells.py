@@ -77,33 +77,28 @@ def upsert_load(
 
 
 def load_effects(
-    existing: DataFrame | None, incoming: DataFrame, key: Sequence[str], value: str
+    existing: DataFrame | None, incoming: DataFrame, key: Sequence[str], value: str, *by: Column | str
 ) -> DataFrame:
-    """What each load of an ``upsert_load`` does to the table as the loads before it left it.
+    """What the table holds after each load of an ``upsert_load``, in pieces that only need adding up.
 
-    Per ``load_no``: ``rows_written``, ``rows_added``, ``cells_added`` and ``sum_added``. A key brings
-    its task at most one cell per label and load.
+    Per ``by``, ``load_no`` and ``replaced_in``, the next load to write those cells or null: ``cell_count``
+    and ``value_sum``. Nothing is ever subtracted, so a huge value that is corrected costs no digits.
+    The pieces of a load also add up to its ``rows_written`` and ``rows_added``. Existing cells are the
+    load ``BEFORE_ALL_LOADS``. A key brings its task at most one cell per label and load.
     """
-    addressed = None if existing is None else existing.join(incoming, list(key), "left_semi")
-    earlier = Window.partitionBy(*key, "label").orderBy("load_no").rowsBetween(Window.unboundedPreceding, -1)
-    new, old = F.col(value).cast("double"), F.col("old")
+    later = Window.partitionBy(*key, "label").orderBy(F.desc("load_no")).rowsBetween(Window.unboundedPreceding, -1)
+    previous_load = F.lag("load_no").over(Window.partitionBy(*key).orderBy("load_no"))
     return (
-        _stack(addressed, incoming)
+        _stack(existing, incoming)
         .repartition(*key)
-        .withColumn("old", F.last(new, ignorenulls=True).over(earlier))
-        .groupBy(*key, "load_no")
-        .agg(
-            F.count_if(F.isnotnull(new) & F.isnull(old)).alias("cells_added"),
-            F.sum(F.zeroifnull(new - F.zeroifnull(old))).alias("sum_added"),
-        )
-        .withColumn("first_load", F.min("load_no").over(Window.partitionBy(*key)))
-        .where(F.col("load_no") != BEFORE_ALL_LOADS)
-        .groupBy("load_no")
+        .withColumn("replaced_in", F.min(F.when(F.isnotnull(value), F.col("load_no"))).over(later))
+        .withColumn("previous_load", previous_load)
+        .groupBy(*by, "load_no", "replaced_in")
         .agg(
-            F.count("*").alias("rows_written"),
-            F.count_if(F.col("load_no") == F.col("first_load")).alias("rows_added"),
-            F.sum("cells_added").alias("cells_added"),
-            F.sum("sum_added").alias("sum_added"),
+            F.count_if(~F.col("load_no").eqNullSafe(F.col("previous_load"))).alias("rows_written"),
+            F.count_if(F.isnull("previous_load")).alias("rows_added"),
+            F.count(value).alias("cell_count"),
+            F.coalesce(F.sum(value), F.lit(0.0)).alias("value_sum"),
         )
     )
 
@@ -183,12 +178,13 @@ def pivot_wide(
 
 
 def sparse_cells(wide: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Wide rows of floats to sparse rows; every column outside ``key`` is a label.
-
-    JSON skips nulls in compiled code and keeps floats exact; ``map_filter`` would interpret every cell.
-    """
-    filled = F.to_json(F.expr(f"struct({_all_but(key)})"), {"ignoreNullFields": "true"})
-    return wide.select(*key, F.from_json(filled, "map<string, float>").alias("cells"))
+    """Wide rows to sparse rows; every column outside ``key`` is a label, and the cells keep their one type."""
+    kinds = {name: kind for name, kind in wide.dtypes if name not in key}
+    if len(set(kinds.values())) > 1:
+        raise TypeError(f"cells must have one type, not {', '.join(sorted(set(kinds.values())))}")
+    values = F.expr(f"array({_all_but(key)})") if kinds else F.array().cast("array<float>")
+    cells = F.map_filter(F.map_from_arrays(text_array(list(kinds)), values), lambda _, value: F.isnotnull(value))
+    return wide.select(*key, cells.alias("cells"))
 
 
 def unpivot_cells(wide: DataFrame, key: Sequence[str], value: str) -> DataFrame:

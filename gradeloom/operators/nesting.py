@@ -6,15 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.records import make_record
-from gradeloom.operators.numbering import has_group_above, paginate
+from gradeloom.operators.numbering import paginate
 from gradeloom.runtime import materialize
 
-# Most of a gigabyte of JSON. Spark cannot hold a value of more than two.
-MAX_DOCUMENT_RECORDS = 5_000_000
+# Spark cannot hold a value of more than 2 GB, and the smallest record takes 48 bytes of it.
+MAX_DOCUMENT_RECORDS = 2**31 // 48
+PAGE_FIELDS = {"page_no": "int", "page_count": "int"}
 
 
 @dataclass(frozen=True)
@@ -39,27 +40,41 @@ def nest_children(df: DataFrame, level: Level) -> DataFrame:
 
 
 def nest_levels(df: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Nest several levels in one shuffle, innermost first; each may list what the one before made."""
-    return reduce(nest_children, levels, df.repartition(*levels[-1].keys))
+    """Nest several levels in one shuffle, innermost first; each may list what the one before made.
 
+    Every parent is one row. One with more records than a value can hold is an error that names it.
+    """
+    innermost, *outer = levels
+    lists = nest_children(df.repartition(*levels[-1].keys), innermost)
+    return reduce(nest_children, outer, _within_limit(lists, levels[-1].keys, innermost.name))
 
-def nest_within_limit(
-    df: DataFrame, levels: Sequence[Level], max_records: int, drawn_from: DataFrame | None = None
-) -> DataFrame:
-    """As ``nest_levels``, where nothing bounds the number of a parent's rows.
 
-    A parent with more than ``max_records`` continues in further rows with the same keys. Each has
-    the next stretch of the list and is built by a task of its own, so no record is left out and
-    no task gathers more than the limit. If ``df`` is costly, name a table that it is ``drawn_from``,
-    with at least as many rows for each parent: counting that is enough to rule such parents out.
-    """
-    parent = levels[-1].keys
-    if not has_group_above(df if drawn_from is None else drawn_from, parent, max_records):
-        return nest_levels(df, levels)
+def nest_in_ranges(df: DataFrame, level: Level) -> DataFrame:
+    """As ``nest_children``, for few parents with long lists: the last task only joins sorted stretches."""
+    stretches = _within_limit(sorted_stretches(df, level), level.keys, level.name)
+    joined = F.flatten(F.sort_array(F.collect_list(make_record("stretch", level.name))).getField(level.name))
+    return stretches.groupBy(*level.keys, *level.header).agg(joined.alias(level.name))
+
+
+def sorted_stretches(df: DataFrame, level: Level) -> DataFrame:
+    """Each parent's list in consecutive pieces, numbered by ``stretch``; a long one spans many tasks."""
+    ranged = df.repartitionByRange(*level.keys, *level.order_by).withColumn("stretch", F.spark_partition_id())
+    return nest_children(ranged, replace(level, keys=[*level.keys, "stretch"]))
+
+
+def nest_pages(df: DataFrame, levels: Sequence[Level], page_size: int) -> DataFrame:
+    """As ``nest_levels``, with a row per parent and ``page_no`` of ``page_count``, for stores with a size limit."""
     document_order = [name for level in reversed(levels) for name in level.order_by]
-    pages = paginate(materialize(df), parent, document_order, max_records)
-    by_page = [replace(level, keys=[*level.keys, "page_no"]) for level in levels]
-    return nest_levels(pages, by_page).drop("page_no")
+    pages = paginate(materialize(df), levels[-1].keys, document_order, page_size)
+    return nest_levels(pages, [replace(level, keys=[*level.keys, *PAGE_FIELDS]) for level in levels])
+
+
+def _within_limit(lists: DataFrame, parent: Sequence[str], name: str) -> DataFrame:
+    records = F.sum(F.size(name)).over(Window.partitionBy(*parent))
+    message = F.format_string("%s has %d records, too many for one document", F.to_json(F.struct(*parent)), "records")
+    # A filter, because an assertion in a projection is pruned when its column goes unused.
+    fits = F.isnull(F.assert_true(F.col("records") <= MAX_DOCUMENT_RECORDS, message))
+    return lists.withColumn("records", records).where(fits).drop("records")
 
 
 def unnest_children(df: DataFrame, name: str, position: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import date_to_string
 from gradeloom.operators.dedup import dedup_first, dedup_last, group_header
-from gradeloom.operators.nesting import MAX_DOCUMENT_RECORDS, Level, nest_within_limit
+from gradeloom.operators.nesting import PAGE_FIELDS, Level, nest_in_ranges, nest_levels, nest_pages
 from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension, project_rename
 from gradeloom.sources import schemas
 from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
@@ -80,6 +80,11 @@ def of_known_owners(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def unmatched_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The facts or updates that give no document, with the first ``reason`` that applies."""
+    return judged_rows(rows, warehouse).where(F.isnotnull("reason"))
+
+
+def judged_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Every fact or update, with the ``reason`` if it gives no document."""
     dimensions = {
         "no_student": warehouse.students.select("student_id"),
         "no_history": warehouse.histories.select("academic_history_id"),
@@ -89,7 +94,7 @@ def unmatched_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     for fault, ids in dimensions.items():
         looked_up = join_composite(looked_up, ids.withColumn(fault, F.lit(False)), ids.columns, "left")
     reason = F.coalesce(*(F.when(F.isnull(fault), fault) for fault in dimensions))
-    return looked_up.select(*rows.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+    return looked_up.select(*rows.columns, reason.alias("reason"))
 
 
 def flat_documents(records: DataFrame, warehouse: Warehouse, *extra: str) -> DataFrame:
@@ -107,17 +112,14 @@ def documented_students(warehouse: Warehouse, drop_incomplete: bool = True) -> D
 
 
 def nested_documents(
-    records: DataFrame,
-    warehouse: Warehouse,
-    drop_incomplete: bool = True,
-    max_records: int = MAX_DOCUMENT_RECORDS,
-    drawn_from: DataFrame | None = None,
+    records: DataFrame, warehouse: Warehouse, drop_incomplete: bool = True, page_size: int | None = None
 ) -> DataFrame:
-    """Nest records under their history, and histories under their student; see ``nest_within_limit``."""
+    """Nest records under their history, and histories under their student, or in pages of a student."""
     with_history = join_dimension(records, dates_as_text(warehouse.histories), "academic_history_id")
-    nested = nest_within_limit(with_history, [GRADES_LEVEL, HISTORIES_LEVEL], max_records, drawn_from)
-    students = documented_students(warehouse, drop_incomplete)
-    return join_dimension(nested, students, "student_id").select(*schemas.STUDENT_DOCUMENT)
+    levels = [GRADES_LEVEL, HISTORIES_LEVEL]
+    nested = nest_pages(with_history, levels, page_size) if page_size else nest_levels(with_history, levels)
+    headed = join_dimension(nested, documented_students(warehouse, drop_incomplete), "student_id")
+    return headed.select(*schemas.STUDENT_DOCUMENT, *(PAGE_FIELDS if page_size else ()))
 
 
 def records_in(student_documents: DataFrame) -> DataFrame:
@@ -140,11 +142,8 @@ def grade_documents(warehouse: Warehouse) -> DataFrame:
     return flat_documents(first_records(warehouse), warehouse)
 
 
-def student_documents(
-    warehouse: Warehouse, drop_incomplete: bool = True, max_records: int = MAX_DOCUMENT_RECORDS
-) -> DataFrame:
-    records = first_records(warehouse)
-    return nested_documents(records, warehouse, drop_incomplete, max_records, drawn_from=warehouse.facts)
+def student_documents(warehouse: Warehouse, drop_incomplete: bool = True, page_size: int | None = None) -> DataFrame:
+    return nested_documents(first_records(warehouse), warehouse, drop_incomplete, page_size)
 
 
 def course_headers(warehouse: Warehouse) -> DataFrame:
@@ -153,9 +152,11 @@ def course_headers(warehouse: Warehouse) -> DataFrame:
     return group_header(warehouse.groups, ["course_id"], attributes, ["group_id"])
 
 
-def course_documents(warehouse: Warehouse, max_records: int = MAX_DOCUMENT_RECORDS) -> DataFrame:
-    nested = nest_within_limit(warehouse.groups, [GROUPS_LEVEL], max_records)
-    return join_dimension(nested, course_headers(warehouse), "course_id").select(*schemas.COURSE_DOCUMENT)
+def course_documents(warehouse: Warehouse, page_size: int | None = None) -> DataFrame:
+    groups = warehouse.groups
+    nested = nest_pages(groups, [GROUPS_LEVEL], page_size) if page_size else nest_in_ranges(groups, GROUPS_LEVEL)
+    headed = join_dimension(nested, course_headers(warehouse), "course_id")
+    return headed.select(*schemas.COURSE_DOCUMENT, *(PAGE_FIELDS if page_size else ()))
 
 
 def professor_documents(warehouse: Warehouse) -> DataFrame:

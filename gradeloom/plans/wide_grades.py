@@ -13,13 +13,14 @@ from gradeloom.operators.cells import merge_by_key, pivot_wide
 from gradeloom.operators.dedup import dedup_last
 from gradeloom.operators.relational import drop_null_keys, join_composite
 from gradeloom.plans.star import with_term
-from gradeloom.runtime import collect_values
-from gradeloom.sources.schemas import WIDE_KEY
+from gradeloom.runtime import collect_values, materialize
+from gradeloom.sources.schemas import FACT, WIDE_KEY
 from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
 
 CELL_KEY = (*WIDE_KEY, "label")
 OWNER_IDS = ("program_id", "student_id", "academic_history_id")
 MAX_LABEL_COLUMNS = 10_000
+REPEATS_PER_RUN = 1_000_000
 # Where the facts are one load among the batches, this number puts them first.
 FACTS_BATCH = -(2**32)
 
@@ -49,17 +50,38 @@ def loadable_facts(warehouse: Warehouse) -> DataFrame:
     return loadable_rows(warehouse.facts, warehouse)
 
 
-def unloadable_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The rows that ``loadable_rows`` leaves out, unchanged, with the first ``reason`` that applies."""
-    groups = warehouse.groups.select(*GROUP_KEY, F.isnotnull("sia_code").alias("has_code"))
-    looked_up = join_composite(with_term(rows, warehouse, "left"), groups, GROUP_KEY, "left")
+def judged_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Every row with its term and ``label`` as far as it has them, and the ``reason`` if it cannot load."""
+    groups = warehouse.groups.select(*GROUP_KEY, course_label().alias("label"), F.lit(True).alias("is_known"))
     reason = (
         F.when(F.isnull("year"), "no_date")
-        .when(F.isnull("has_code"), "no_group")
+        .when(F.isnull("is_known"), "no_group")
         .when(F.greatest(*map(F.isnull, OWNER_IDS)), "null_key")
-        .when(~F.col("has_code"), "null_code")
+        .when(F.isnull("label"), "null_code")
     )
-    return looked_up.select(*rows.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+    return join_composite(with_term(rows, warehouse, "left"), groups, GROUP_KEY, "left").withColumn("reason", reason)
+
+
+def unloadable_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows that ``loadable_rows`` leaves out, unchanged, with the first ``reason`` that applies."""
+    return judged_rows(rows, warehouse).select(*rows.columns, "reason").where(F.isnotnull("reason"))
+
+
+def cells_and_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The facts' cells, each with its ``fact_count``, and the ``unloadable_rows``, from one materialized join.
+
+    Both pass through the same aggregation, in which a rejected fact is keyed by all its columns.
+    """
+    others = [name for name in FACT if name not in WIDE_KEY]
+    rejected = F.when(F.isnotnull("reason"), F.struct(*others, "reason")).alias("rejected")
+    grouped = judged_rows(warehouse.facts, warehouse).groupBy(*CELL_KEY, rejected)
+    staged = materialize(grouped.agg(F.max("grade").cast("float").alias("grade"), F.count("*").alias("fact_count")))
+    # Repeats come back in runs, so that no list is as long as a fact is frequent.
+    run_start = F.explode(F.sequence(F.lit(1), "fact_count", F.lit(REPEATS_PER_RUN)))
+    repeat = F.explode(F.sequence("run", F.least(F.col("run") + REPEATS_PER_RUN - 1, "fact_count")))
+    rejects = staged.where(F.isnotnull("rejected.reason")).withColumn("run", run_start).withColumn("repeat", repeat)
+    columns = [name if name in WIDE_KEY else f"rejected.{name}" for name in (*FACT, "reason")]
+    return staged.where(F.isnull("rejected.reason")).drop("rejected"), rejects.select(*columns)
 
 
 def greatest_cells(loadable: DataFrame, **totals: Column) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeloom.functions.records import KEEP_NULL_FIELDS
 from gradeloom.sources.schemas import Fields, ddl
@@ -11,8 +14,9 @@ from gradeloom.sources.versioned import VersionedTable
 JSON_OPTIONS = {**KEEP_NULL_FIELDS, "mode": "FAILFAST"}
 
 
-def document_set(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, file_format="json", options=JSON_OPTIONS)
+def document_set(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> VersionedTable:
+    """A set with a level of folders for each of the given columns; the first of them numbers its slices."""
+    return VersionedTable(spark, path, folders, F.col(folders[0]) if folders else None, "json", JSON_OPTIONS)
 
 
 def write_jsonl(documents: DataFrame, path: str) -> VersionedTable:
@@ -27,4 +31,4 @@ def scan_documents(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
 
     ``path`` is a set that ``write_jsonl`` wrote, or plain JSON Lines files from elsewhere.
     """
-    return document_set(spark, path).read_any(ddl(fields))
+    return document_set(spark, path).read_any(ddl(fields)).select(*fields)

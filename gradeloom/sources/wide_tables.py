@@ -1,12 +1,16 @@
 """The stored wide tables: the same grades under three keys, one for each way of asking.
 
 A namespace is a folder with one table per layout. Each table is Parquet with one float column per
-course label, in folders by partition key and sorted by clustering key.
+course label, in folders by partition key and sorted by clustering key. A load becomes visible in all
+its tables at once, and marks each with its name and number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import copy
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Literal
@@ -21,11 +25,14 @@ from gradeloom.operators.cells import load_effects, merge_by_key, unpivot_cells,
 from gradeloom.operators.relational import cast_keys, union_all
 from gradeloom.runtime import run_concurrently
 from gradeloom.sources.schemas import WIDE_KEY, ddl
-from gradeloom.sources.versioned import VersionedTable
+from gradeloom.sources.versioned import Gate, Notes, VersionedTable
 
 LoadMode = Literal["replace", "upsert"]
 
 BUCKET = "key_bucket"
+DEFAULT_BUCKETS = 64
+# The notes that a write takes over from the version before it unless it has its own.
+LASTING_NOTES = ("buckets", "load", "load_no")
 # Parquet would count every empty cell into a histogram that Spark never reads.
 SPARSE_PARQUET = {"parquet.size.statistics.enabled": "false"}
 
@@ -84,6 +91,19 @@ class WideTable:
         folders = self._bucket or layout.partition_key
         path = f"{namespace}/{layout.name}"
         self.store = VersionedTable(spark, path, folders, term_index(), options=SPARSE_PARQUET)
+        self.namespace = str(namespace)
+        self._marks: Notes = {}
+
+    def pinned(self, gate: Gate | None = None, **marks: Any) -> WideTable:
+        """The table as it is now, see ``VersionedTable.pinned``; its writes are noted with ``marks``."""
+        table = copy.copy(self)
+        table.store, table._marks = self.store.pinned(gate), {**self._marks, **marks}
+        return table
+
+    def load(self) -> tuple[int, str | None]:
+        """The number and name of the load that the table holds; -1 before the first."""
+        notes = self.store.notes()
+        return notes.get("load_no", -1), notes.get("load")
 
     def labels(self) -> list[str]:
         version = self.store.current()
@@ -104,34 +124,34 @@ class WideTable:
 
     def lookup(self, **wanted: Sequence[int]) -> DataFrame:
         """The rows whose columns each hold one of the wanted values, read from their folders only."""
-        rows = self.store.read()
+        store = self.store.pinned()
+        rows = store.read()
         for name, values in wanted.items():
             rows = rows.where(F.col(name).isin(list(values)))
             if self.layout.hashed and (name,) == self.layout.partition_key:
-                count = self._bucket_count()
+                count = store.notes()["buckets"]
                 buckets = [hash_bucket(F.lit(value).cast(WIDE_KEY[name]), count) for value in values]
                 rows = rows.where(F.col(BUCKET).isin(buckets))
         return rows.drop(BUCKET)
 
-    def create(self, labels: Sequence[str], buckets: int | None = None) -> None:
-        """Create the namespace and the empty table; an existing table is left as it is.
-
-        A hashed layout gets ``buckets`` folders, by default one per core of the cluster.
-        """
+    def create(self, labels: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+        """Create the namespace and the empty table; an existing table is left as it is."""
         schema = StructType.fromDDL(ddl({name: WIDE_KEY[name] for name in self.layout.columns}))
         for label in labels:
             schema.add(label, FloatType())
         for name in self._bucket:
             schema.add(name, IntegerType())
-        self.store.create(schema, buckets=buckets or self.spark.sparkContext.defaultParallelism)
+        self.store.create(schema, buckets=buckets)
 
-    def truncate_reload(self, cells: DataFrame, labels: Sequence[str], **notes: Any) -> None:
-        """Replace all rows and columns."""
-        self.create(labels)
+    def truncate_reload(
+        self, cells: DataFrame, labels: Sequence[str], buckets: int | None = None, **notes: Any
+    ) -> None:
+        """Replace all rows and columns. A hashed layout gets ``buckets`` folders, or as many as it had."""
+        notes = self._notes({**notes, "buckets": buckets} if buckets else notes)
         merged = self._on_own_key(cells)
         if "load_no" in cells.columns:
             merged = upsert_load(None, merged, self.layout.key, "grade", self.layout.carried)
-        self.store.replace(self._rows(merged, labels), buckets=self._bucket_count(), **notes)
+        self.store.replace(self._rows(merged, labels, notes["buckets"]), **notes)
 
     def upsert(
         self,
@@ -145,38 +165,56 @@ class WideTable:
 
         A caller that knows the ``terms`` of the cells saves the pass that finds them.
         """
-        self.create(labels)
-        terms = self.store.slices_of(cells) if terms is None else terms
+        table = self._for_merging(labels)
+        terms = table.store.slices_of(cells) if terms is None else terms
         key, carried = self.layout.key, self.layout.carried
-        merged = upsert_load(self.cells(terms), self._on_own_key(cells), key, "grade", carried, null_clears)
-        self._write_terms(merged, labels, terms, **notes)
-
-    def preview_reload(self, cells: DataFrame) -> DataFrame:
-        """The ``load_effects`` that a reload with the same cells would have."""
-        return load_effects(None, self._on_own_key(cells), self.layout.key, "grade")
-
-    def preview_upsert(self, cells: DataFrame, terms: Sequence[int]) -> DataFrame:
-        """The ``load_effects`` that an upsert of the same cells would have."""
-        return load_effects(self.cells(terms), self._on_own_key(cells), self.layout.key, "grade")
+        merged = upsert_load(table.cells(terms), self._on_own_key(cells), key, "grade", carried, null_clears)
+        table._write_terms(merged, labels, terms, **notes)
+
+    def add_to_load(self, cells: DataFrame, labels: Sequence[str], terms: Sequence[int]) -> None:
+        """Merge cells as if they had come with the stored ones: of two grades the greater stays."""
+        table = self._for_merging(labels)
+        stored = table.cells(terms)
+        both = stored.unionByName(cells.select(*stored.columns)).withColumn("load_no", F.lit(0))
+        merged = merge_by_key(both, [*self.layout.key, "load_no"], "grade", self.layout.carried)
+        table._write_terms(merged, labels, terms)
+
+    def preview(self, cells: DataFrame, terms: Sequence[int] | None) -> DataFrame:
+        """Per ``term``, the ``load_effects`` of an upsert into ``terms``, or of a reload if that is None."""
+        stored = None if terms is None else self.cells(terms)
+        return load_effects(stored, self._on_own_key(cells), self.layout.key, "grade", term_index().alias("term"))
 
     def replace_terms(self, cells: DataFrame, labels: Sequence[str], terms: Sequence[int]) -> None:
         """Make ``cells`` the whole content of ``terms``."""
-        self.create(labels)
-        self._write_terms(self._on_own_key(cells), labels, terms)
+        self._for_merging(labels)._write_terms(self._on_own_key(cells), labels, terms)
 
     def compact(self) -> None:
-        """Rewrite a table that upserts have spread over several writes as one sorted folder."""
-        cells = self.cells().withColumn("load_no", F.lit(0))
-        self.store.replace(self._rows(cells, self.labels()), **self.store.notes())
+        """Rewrite the table as one sorted folder, which takes its place only if it holds the same cells."""
+        table = self._for_merging([])
+        cells, notes = table.cells(), table.store.notes()
+
+        def check_equal(written: DataFrame) -> None:
+            checksum = F.sum(F.xxhash64(*cells.columns).cast("decimal(38,0)"))
+            rewritten = unpivot_cells(written.drop(BUCKET), self.layout.columns, "grade")
+            if rewritten.agg(F.count("*"), checksum).first() != cells.agg(F.count("*"), checksum).first():
+                raise RuntimeError(f"the compacted copy of {self.layout.name} differs from the table")
+
+        rows = self._rows(cells.withColumn("load_no", F.lit(0)), table.labels(), notes["buckets"])
+        table.store.replace(rows, check_equal, **notes)
+
+    def _for_merging(self, labels: Sequence[str]) -> WideTable:
+        self.create(labels)
+        return self if self.store.is_pinned else self.pinned()
 
     def _write_terms(
         self, cells: DataFrame, labels: Sequence[str], terms: Sequence[int], **notes: Any
     ) -> None:
-        rows = self._rows(cells, {*self.labels(), *labels})
-        self.store.replace_slices(rows, terms, buckets=self._bucket_count(), **notes)
+        notes = self._notes(notes)
+        self.store.replace_slices(self._rows(cells, {*self.labels(), *labels}, notes["buckets"]), terms, **notes)
 
-    def _bucket_count(self) -> int:
-        return self.store.notes()["buckets"]
+    def _notes(self, own: Notes) -> Notes:
+        lasting = {name: value for name, value in self.store.notes().items() if name in LASTING_NOTES}
+        return {"buckets": DEFAULT_BUCKETS, **lasting, **self._marks, **own}
 
     def _on_own_key(self, cells: DataFrame) -> DataFrame:
         if "load_no" not in cells.columns:
@@ -185,11 +223,11 @@ class WideTable:
             return cells
         return merge_by_key(cells, [*self.layout.key, "load_no"], "grade", self.layout.carried)
 
-    def _rows(self, cells: DataFrame, labels: Iterable[str]) -> DataFrame:
+    def _rows(self, cells: DataFrame, labels: Iterable[str], buckets: int) -> DataFrame:
         layout = self.layout
         cells = cast_keys(cells, WIDE_KEY)
         if layout.hashed:
-            cells = cells.withColumn(BUCKET, hash_bucket(*layout.partition_key, self._bucket_count()))
+            cells = cells.withColumn(BUCKET, hash_bucket(*layout.partition_key, buckets))
         key = [*self._bucket, *(name for name in layout.columns if name in layout.key)]
         newest = {name: F.max_by(name, F.struct("load_no", name)) for name in layout.carried}
         order = [*self._bucket, *layout.key]
@@ -200,21 +238,50 @@ def wide_tables(spark: SparkSession, namespace: str, layouts: Sequence[Layout] =
     return [WideTable(spark, namespace, layout) for layout in layouts]
 
 
+@contextmanager
+def joint_load(tables: Sequence[WideTable], name: str | None = None) -> Iterator[list[WideTable]]:
+    """The tables of one namespace for writing. Readers see all writes when the block ends well, else none."""
+    gate = Gate(tables[0].spark, tables[0].namespace, uuid.uuid4().hex)
+    load_no = max(table.load()[0] for table in tables) + 1
+    yield [table.pinned(gate, load=name or gate.name, load_no=load_no) for table in tables]
+    gate.open()
+
+
+def of_one_load(tables: Sequence[WideTable]) -> list[WideTable]:
+    """The tables pinned for a reader that combines them; tables that hold different loads are an error."""
+    # A load may become visible between two tables, so a first disagreement proves nothing.
+    for _ in range(2):
+        pinned = [table.pinned() for table in tables]
+        if len({table.load() for table in pinned}) <= 1:
+            return pinned
+    held = ", ".join("{} holds load {} ({})".format(table.layout.name, *table.load()) for table in pinned)
+    raise RuntimeError(f"the tables are not in step: {held}")
+
+
 def write_fanout(
-    tables: Sequence[WideTable], cells: DataFrame, labels: Sequence[str], mode: LoadMode = "replace"
+    tables: Sequence[WideTable],
+    cells: DataFrame,
+    labels: Sequence[str],
+    mode: LoadMode = "replace",
+    buckets: int | None = None,
+    name: str | None = None,
 ) -> None:
-    """Load the same cells into several tables at once. Repeating a load changes nothing.
+    """Load the same cells into several tables, visibly in all or in none. Repeating a load changes no cell.
 
-    Each table reads ``cells``, so materialize them first if they are costly to compute.
+    A load whose ``name`` the tables already hold is skipped. Each table reads ``cells``, so materialize
+    them first if they are costly to compute.
     """
-    if mode == "replace":
-        loads = [partial(table.truncate_reload, cells, labels) for table in tables]
-    elif mode == "upsert":
-        terms = tables[0].store.slices_of(cells)
-        loads = [partial(table.upsert, cells, labels, terms) for table in tables]
-    else:
-        raise ValueError(f"mode must be 'replace' or 'upsert', not {mode!r}")
-    run_concurrently(cells.sparkSession, loads)
+    if mode not in ("replace", "upsert") or (buckets is not None and (mode != "replace" or buckets < 1)):
+        raise ValueError("mode must be 'replace' or 'upsert', and only 'replace' takes a positive number of buckets")
+    if name and all(table.load()[1] == name for table in tables):
+        return
+    with joint_load(tables, name) as targets:
+        if mode == "replace":
+            loads = [partial(table.truncate_reload, cells, labels, buckets) for table in targets]
+        else:
+            terms = targets[0].store.slices_of(cells)
+            loads = [partial(table.upsert, cells, labels, terms) for table in targets]
+        run_concurrently(cells.sparkSession, loads)
 
 
 def stored_cells(tables: Sequence[WideTable]) -> DataFrame:

@@ -1,49 +1,79 @@
 """What the exports leave on disk, and what reruns and failures do to it."""
 
 import json
-from pathlib import Path
 
 import pytest
 
 from gradeloom.jobs import audits, documents
 from gradeloom.jobs.documents import sql
-from gradeloom.jobs.documents.sets import STUDENTS, WAREHOUSE_SETS
-from gradeloom.sources.jsonl import document_set
+from gradeloom.jobs.documents.sets import GRADES, PROGRAMS, STUDENTS, WAREHOUSE_SETS
 from gradeloom.sources.versioned import VersionedTable
+from tests.awkward import awkward_tables
 from tests.support import (
+    Dataset,
     Outage,
     assert_same_rows,
     assert_same_table,
     data_files,
+    files_opened,
     outage_while_writing,
     rows_of,
 )
 
 
-def lines_of(spark, exported, output):
-    files = data_files(Path(exported.folder(spark, output)))
-    return sorted(line for path in files for line in path.read_bytes().splitlines())
+def manifest_of(output):
+    """The current manifest, read without the library."""
+    lines = max((output / "manifest").glob("0*.json")).read_text().splitlines()
+    return {entry["set_name"]: entry for entry in map(json.loads, lines)}
+
+
+def files_of(exported, output):
+    return {path for folder in manifest_of(output)[exported.name]["folders"] for path in data_files(output / folder)}
+
+
+def lines_of(exported, output):
+    lines = sorted(line for path in files_of(exported, output) for line in path.read_bytes().splitlines())
+    assert len(lines) == manifest_of(output)[exported.name]["documents"]
+    return lines
 
 
 def test_a_stopped_export_keeps_the_old_manifest_and_a_rerun_completes(spark, awkward, ungraded, tmp_path):
-    earlier = documents.export_document_sets(spark, ungraded.folder, tmp_path).toArrow()
+    documents.export_document_sets(spark, ungraded.folder, tmp_path)
+    earlier = manifest_of(tmp_path)
     with outage_while_writing(STUDENTS.name), pytest.raises(Outage):
         documents.export_document_sets(spark, awkward.folder, tmp_path)
-    assert_same_table(document_set(spark, tmp_path / "manifest").read().drop("folder"), earlier)
-    assert not lines_of(spark, STUDENTS, tmp_path)
+    assert manifest_of(tmp_path) == earlier
+    assert not lines_of(STUDENTS, tmp_path)
 
     manifest = documents.export_document_sets(spark, awkward.folder, tmp_path)
     assert_same_table(manifest, awkward.sql(sql.EXPORT_MANIFEST))
     for exported in WAREHOUSE_SETS:
-        field_orders = {tuple(json.loads(line)) for line in lines_of(spark, exported, tmp_path)}
+        field_orders = {tuple(json.loads(line)) for line in lines_of(exported, tmp_path)}
         assert field_orders == {tuple(exported.fields)}
 
 
-def test_a_size_limit_splits_documents_and_loses_no_record(spark, awkward):
-    whole = {name: counts for name, *counts in awkward.rows(sql.EXPORT_MANIFEST)}
-    for name, count, *others in rows_of(documents.export_document_sets(spark, awkward.folder, max_records=3)):
-        assert others == whole[name][1:]
-        assert (count > whole[name][0]) == (name in ("students", "courses"))
+def test_a_large_course_is_one_document_unless_pages_are_asked_for(spark, tmp_path):
+    source = Dataset.of(tmp_path / "source", course_group=({"course_id": 1, "group_id": n} for n in range(50_001)))
+    for _ in ("from an empty folder", "after an export"):
+        receipts = documents.publish_document_sets(spark, source.folder, tmp_path / "output")
+        assert ("courses", "folder", 1) in rows_of(receipts)
+    pages = documents.export_course_documents(spark, source.folder, page_size=50_000).collect()
+    assert {(page.page_no, page.page_count, len(json.loads(page.groups))) for page in pages} == {
+        (1, 2, 50_000), (2, 2, 1)
+    }
+
+
+def test_fixed_paths_hold_each_document_once_after_any_later_export(spark, awkward, tmp_path):
+    documents.hand_over_document_sets(spark, awkward.folder, tmp_path)
+    students = data_files(tmp_path / "students.json")
+    documents.export_program_documents(
+        spark, Dataset.of(tmp_path / "later", study_program=[{"program_id": 7}]).folder, tmp_path
+    )
+    assert data_files(tmp_path / "students.json") == students
+    assert len(lines_of(PROGRAMS, tmp_path)) == 1
+    for exported in WAREHOUSE_SETS:
+        files = data_files(tmp_path / manifest_of(tmp_path)[exported.name]["path"])
+        assert sorted(line for path in files for line in path.read_bytes().splitlines()) == lines_of(exported, tmp_path)
 
 
 def test_incomplete_students_can_be_kept(spark, awkward):
@@ -52,29 +82,48 @@ def test_incomplete_students_can_be_kept(spark, awkward):
     assert_same_rows(everyone.select("student_id"), graded)
 
 
-def test_filters_answer_from_the_exported_set_alone(spark, awkward, tmp_path):
+def test_filters_answer_from_a_small_share_of_the_exported_files(spark, awkward, tmp_path):
     documents.export_grade_documents(spark, awkward.folder, tmp_path)
     found = documents.match_group(spark, "a folder that is never read", tmp_path, group_id=1299)
     assert_same_table(found, awkward.sql(f"FROM ({sql.GRADE_DOCUMENTS}) WHERE group_id = 1299"))
+    of_history = documents.match_history(spark, "a folder that is never read", tmp_path, [113])
+    assert 0 < files_opened(found) <= len(files_of(GRADES, tmp_path)) / 4
+    assert 0 < files_opened(of_history) <= len(files_of(GRADES, tmp_path)) / 4
+
+
+def test_one_posting_leaves_most_stored_files_in_use(spark, awkward, tmp_path):
+    [student] = awkward.rows(f"SELECT min(student_id) FROM ({sql.REFRESHED_STUDENT_DOCUMENTS})")[0]
+    tables = awkward_tables()
+    known = {"student_id": student, "academic_history_id": 113, "course_id": 46, "group_id": 1298}
+    source = Dataset.of(tmp_path / "source", **{**tables, "grade_updates": [tables["grade_updates"][0] | known]})
+    documents.export_student_documents(spark, source.folder, tmp_path)
+    exported = files_of(STUDENTS, tmp_path)
+    documents.refresh_student_documents(spark, source.folder, tmp_path)
+    assert len(exported - files_of(STUDENTS, tmp_path)) == 1 < len(exported) / 4
+
+    documents.upsert_grade_documents(spark, source.folder, tmp_path)
+    assert sorted(len(data_files(folder)) for folder in (tmp_path / "grade_collection/data").iterdir()) == [1, 8]
 
 
 def test_a_refresh_changes_only_the_students_concerned_and_only_once(spark, typical, tmp_path):
     documents.export_student_documents(spark, typical.folder, tmp_path)
-    exported = lines_of(spark, STUDENTS, tmp_path)
+    exported = lines_of(STUDENTS, tmp_path)
     concerned = dict(rows_of(documents.refresh_student_documents(spark, typical.folder, tmp_path)))
-    refreshed = lines_of(spark, STUDENTS, tmp_path)
+    refreshed = lines_of(STUDENTS, tmp_path)
     changed = {json.loads(line)["student_id"] for line in set(exported) ^ set(refreshed)}
     assert changed and changed <= set(concerned)
 
     documents.refresh_student_documents(spark, typical.folder, tmp_path)
-    assert lines_of(spark, STUDENTS, tmp_path) == refreshed
+    assert lines_of(STUDENTS, tmp_path) == refreshed
 
 
 def test_a_failed_or_repeated_merge_changes_no_document(spark, awkward, tmp_path):
     merged = documents.upsert_grade_documents(spark, awkward.folder, tmp_path).toArrow()
     with outage_while_writing("grade_collection"), pytest.raises(Outage):
         documents.upsert_grade_documents(spark, awkward.folder, tmp_path)
-    assert_same_table(VersionedTable(spark, tmp_path / "grade_collection").read(), merged)
+    assert_same_table(
+        VersionedTable(spark, tmp_path / "grade_collection").read().drop("bucket"), merged.drop_columns("outcome")
+    )
 
     again = documents.upsert_grade_documents(spark, awkward.folder, tmp_path)
     assert_same_table(again.drop("outcome"), merged.drop_columns("outcome"))

@@ -11,20 +11,23 @@ from gradeloom.jobs.wide import sql
 from gradeloom.jobs.wide.preflight import DuplicateCellError
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.wide_tables import (
+    BY_STUDENT,
     BY_TERM,
     LAYOUTS,
     WideTable,
+    of_one_load,
     register_views,
     stored_cells,
     wide_tables,
 )
-from tests.awkward import awkward_tables
+from tests.awkward import FEED_START, awkward_tables
 from tests.support import (
     Dataset,
     Outage,
     assert_same_rows,
     assert_same_table,
     data_files,
+    files_opened,
     outage_while_writing,
     plan_of,
 )
@@ -109,14 +112,49 @@ def test_only_a_replacing_migration_discards_rows(spark, awkward, ungraded, name
     assert wide.migrate_wide_tables(spark, ungraded.folder, namespace).isEmpty()
 
 
-def test_a_failed_upsert_leaves_the_table_readable_and_a_rerun_completes(spark, awkward, namespace):
-    by_term = WideTable(spark, namespace, BY_TERM)
-    before = by_term.cells().toArrow()
+def test_a_failed_upsert_shows_in_no_table_and_a_rerun_completes(spark, awkward, namespace):
+    early_reader = of_one_load(wide_tables(spark, namespace))
     with outage_while_writing(BY_TERM.name), pytest.raises(Outage):
         wide.upsert_wide_tables(spark, awkward.folder, namespace)
-    assert_same_table(by_term.cells(), before)
+    assert_same_table(stored_cells(wide_tables(spark, namespace)), awkward.sql(sql.MIGRATED_CELLS))
     rerun = wide.upsert_wide_tables(spark, awkward.folder, namespace)
     assert_same_table(rerun, awkward.sql(sql.UPSERTED_CELLS))
+    assert_same_table(stored_cells(early_reader), awkward.sql(sql.MIGRATED_CELLS))
+
+
+def test_a_reload_may_change_the_buckets_of_which_a_lookup_opens_one(spark, namespace):
+    table = WideTable(spark, namespace, BY_STUDENT)
+    found = wide.lookup_students(spark, NO_SOURCE, namespace, [2])
+    assert files_opened(found) == 1 < len(table.scan().inputFiles()) / 10
+    table.truncate_reload(table.cells(), table.labels(), buckets=3)
+    assert len(table.scan().inputFiles()) == 3
+    assert_same_table(wide.lookup_students(spark, NO_SOURCE, namespace, [2]), found.toArrow())
+
+
+def test_a_failed_batch_keeps_the_facts_and_a_corrected_huge_grade_leaves_no_trace(spark, tmp_path, monkeypatch):
+    exam = {"academic_history_id": 1, "program_id": 1, "course_id": 46, "group_id": 1298, "grade_date_id": 20210301}
+    tables = awkward_tables()
+    tables["grades_fact"] = [{**exam, "student_id": 1, "grade": 3.0}, {**exam, "student_id": 2, "grade": 1e20}]
+    tables["grade_updates"] = [
+        {**exam, "student_id": 2, "grade": 4.5, "update_id": 1, "batch_no": 1, "posted_at": FEED_START}
+    ]
+    source, namespace = Dataset.of(tmp_path / "source", **tables).folder, tmp_path / "namespace"
+    upsert = WideTable.upsert
+
+    def fail_by_term(table, *arguments, **notes):
+        if table.layout == BY_TERM:
+            raise Outage
+        upsert(table, *arguments, **notes)
+
+    with monkeypatch.context() as patched, pytest.raises(Outage):
+        patched.setattr(WideTable, "upsert", fail_by_term)
+        wide.run_batched_load(spark, source, namespace)
+    with pytest.raises(RuntimeError, match="student holds load 1.*v2 holds load 0"):
+        wide.run_wide_workloads(spark, NO_SOURCE, namespace)
+
+    monkeypatch.delattr(WideTable, "truncate_reload")
+    ledger = wide.run_batched_load(spark, source, namespace).where("load_no = 1")
+    assert_same_rows(ledger, [(layout.name, 1, 1, 2, 2, 7.5) for layout in LAYOUTS])
 
 
 def test_a_batched_load_resumes_without_redoing_finished_tables(spark, awkward, tmp_path):
@@ -130,7 +168,8 @@ def test_a_batched_load_resumes_without_redoing_finished_tables(spark, awkward,
     assert data_files(tmp_path / "grades_fact_v1") == finished
 
 
-def test_a_reload_writes_only_touched_terms_and_compaction_changes_no_cell(spark, namespace, tmp_path):
+def test_a_reload_writes_only_touched_terms_and_compaction_changes_no_cell(spark, migrated, namespace, tmp_path):
+    originals = data_files(migrated)
     tables = awkward_tables()
     tables["grade_updates"] = [row for row in tables["grade_updates"] if row["grade_date_id"] == 20220301]
     one_term, by_term = Dataset.of(tmp_path / "source", **tables), WideTable(spark, namespace, BY_TERM)
@@ -143,9 +182,15 @@ def test_a_reload_writes_only_touched_terms_and_compaction_changes_no_cell(spark
 
     reloaded = by_term.cells().toArrow()
     wide.reload_changed_terms(spark, one_term.folder, namespace)
-    unused = wide.compact_wide_tables(spark, NO_SOURCE, namespace)
+    wide.compact_wide_tables(spark, NO_SOURCE, namespace)
     assert_same_table(by_term.cells(), reloaded)
-    assert (len(by_term.store.folders()), unused.count()) == (1, 3)
+    report = VersionedTable(spark, namespace / "reports/compaction").read().where(
+        f"table_name = '{BY_TERM.name}'"
+    ).first()
+    # The last reload's folder is freed. The copied one is not this run's, and the first reload's was out of use before.
+    assert (len(by_term.store.folders()), len(report.unused_folders)) == (1, 2)
+    assert report.files_after == len(data_files(Path(*by_term.store.folders())))
+    assert data_files(migrated) == originals
 
 
 def test_a_repair_reports_and_mends_every_kind_of_difference(spark, awkward, namespace):

@@ -67,16 +67,32 @@ def test_loads_applied_at_once_equal_loads_applied_one_by_one(spark):
 
     table, effects = dict(stored), []
     for load_no, load in enumerate(loads):
-        before = totals(table)
         table |= {cell: table.get(cell) if value is None else value for cell, value in load.items()}
-        effects.append((load_no, totals(load)[0], *(new - old for new, old in zip(totals(table), before))))
+        effects.append((load_no, totals(load)[0], *totals(table)))
 
     existing = spark.createDataFrame([(*cell, value) for cell, value in stored.items()], CELLS)
     written = [(*cell, value, load_no) for load_no, load in enumerate(loads) for cell, value in load.items()]
     arguments = (existing, spark.createDataFrame(written, LOADS), ["row"], "value")
     merged = operators.upsert_load(*arguments).drop("load_no")
     assert_same_rows(merged, [(*cell, value) for cell, value in table.items()])
-    assert_same_rows(operators.load_effects(*arguments), effects)
+    pieces = operators.load_effects(*arguments).collect()
+    for load_no, *expected in effects:
+        loaded = [piece for piece in pieces if piece.load_no <= load_no]
+        standing = [piece for piece in loaded if piece.replaced_in is None or piece.replaced_in > load_no]
+        assert expected == [
+            sum(piece.rows_written for piece in loaded if piece.load_no == load_no),
+            sum(piece.rows_added for piece in loaded),
+            sum(piece.cell_count for piece in standing),
+            sum(piece.value_sum for piece in standing),
+        ]
+
+
+def test_sparse_cells_keep_their_type(spark):
+    wide = spark.createDataFrame([(1, 16777217, None, "text")], "k int, a long, b long, c string")
+    assert operators.sparse_cells(wide.drop("c"), ["k"]).first().cells == {"a": 16777217}
+    assert operators.sparse_cells(wide, ["k", "a", "b"]).first().cells == {"c": "text"}
+    with pytest.raises(TypeError, match="bigint, string"):
+        operators.sparse_cells(wide, ["k"])
 
 
 @pytest.mark.parametrize("empty", [0.0, None])

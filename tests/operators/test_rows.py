@@ -2,18 +2,18 @@
 
 import random
 import statistics
-from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import Window
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gradeloom.operators.dedup import dedup_first, dedup_last
 from gradeloom.operators.intervals import merge_intervals
 from gradeloom.operators.median import exact_median
-from gradeloom.operators.nesting import Level, nest_levels, nest_within_limit, unnest_children
+from gradeloom.operators.nesting import Level, nest_levels, nest_pages, unnest_children
 from gradeloom.operators.numbering import number_rows, paginate, with_next
 from gradeloom.operators.relational import cast_keys, join_by_group
 from tests.support import assert_same_rows, rows_of
@@ -85,14 +85,15 @@ def test_nesting_does_not_depend_on_the_order_of_rows(spark):
     assert_same_rows(nested, [(1, [[5], [3, 3, 9]]), (2, [[1]])])
 
 
-def test_an_oversized_parent_continues_in_further_documents(spark):
+def test_pages_are_numbered_and_an_oversized_parent_is_named(spark, monkeypatch):
+    monkeypatch.setattr("gradeloom.operators.nesting.MAX_DOCUMENT_RECORDS", 10)
     rows = [(1, number // 4, number) for number in range(25)] + [(2, 0, 0)]
     df = spark.createDataFrame(rows[::-1], "parent int, child int, leaf int")
-    documents = defaultdict(list)
-    for parent, children in nest_within_limit(df, LEVELS, max_records=10).collect():
-        documents[parent].append([record.leaf for child in children for record in child.leaves])
-    assert sorted(documents[1]) == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
-    assert documents[2] == [[0]]
+    pages = nest_pages(df, LEVELS, 10).selectExpr("parent", "page_no", "page_count", "flatten(children.leaves).leaf")
+    expected = [(1, 1, 3, [*range(10)]), (1, 2, 3, [*range(10, 20)]), (1, 3, 3, [*range(20, 25)]), (2, 1, 1, [0])]
+    assert_same_rows(pages, expected)
+    with pytest.raises(PySparkException, match='{"parent":1} has 25 records'):
+        nest_levels(df, LEVELS).collect()
 
 
 def test_unnesting_keeps_parents_without_children(spark):

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators.cells import widen_cells
 from gradeloom.operators.dedup import dedup_first
-from gradeloom.operators.relational import join_by_group
+from gradeloom.operators.nesting import Level, nest_in_ranges, sorted_stretches
+from gradeloom.operators.relational import join_by_group, join_in_blocks
 from gradeloom.plans.documents import first_records
 from gradeloom.plans.wide_grades import fact_cells
 from gradeloom.sources.warehouse import Warehouse
@@ -61,6 +62,20 @@ def test_a_hot_partition_key_is_widened_by_many_tasks(skewed):
     assert rows_of_busiest_task(rows) < ROWS / 10
 
 
+def test_a_long_list_is_sorted_by_many_tasks_and_stays_one_list(skewed):
+    level = Level(["key"], "items", ["id"], ["id"])
+    assert sorted_stretches(skewed, level).agg(F.max(F.size("items"))).first()[0] < ROWS / 10
+    [hot] = nest_in_ranges(skewed, level).where(F.size("items") > 1).select("items.id").collect()
+    assert hot.id == list(range(0, ROWS, 3))
+
+
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_made_by_many_tasks(skewed):
+    some = skewed.where("id < 900")
+    pairs = join_in_blocks(some, some.toDF("key", "other"), ["key"], F.col("other"), block_rows=5)
+    assert pairs.distinct().count() == pairs.count() == 300**2 + 600
+    assert rows_of_busiest_task(pairs) < 300**2 / 6
+
+
 def test_first_rows_are_chosen_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in plan_of(dedup_first(skewed, ["key"], ["id"]))
 
