@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Jobs work with any session and never change its settings."""
+"""The Spark session of the command line. Its jobs work with any session and never change the settings."""
 
 from __future__ import annotations
 
