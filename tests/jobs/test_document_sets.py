@@ -6,8 +6,8 @@ import pytest
 
 from gradeloom.jobs import audits, documents
 from gradeloom.jobs.documents import sql
+from gradeloom.jobs.documents.incremental import grade_collection
 from gradeloom.jobs.documents.sets import GRADES, PROGRAMS, STUDENTS, WAREHOUSE_SETS
-from gradeloom.sources.versioned import VersionedTable
 from tests.awkward import awkward_tables
 from tests.support import (
     Dataset,
@@ -121,9 +121,7 @@ def test_a_failed_or_repeated_merge_changes_no_document(spark, awkward, tmp_path
     merged = documents.upsert_grade_documents(spark, awkward.folder, tmp_path).toArrow()
     with outage_while_writing("grade_collection"), pytest.raises(Outage):
         documents.upsert_grade_documents(spark, awkward.folder, tmp_path)
-    assert_same_table(
-        VersionedTable(spark, tmp_path / "grade_collection").read().drop("bucket"), merged.drop_columns("outcome")
-    )
+    assert_same_table(grade_collection(spark, tmp_path).read().drop("bucket"), merged.drop_columns("outcome"))
 
     again = documents.upsert_grade_documents(spark, awkward.folder, tmp_path)
     assert_same_table(again.drop("outcome"), merged.drop_columns("outcome"))

@@ -28,7 +28,7 @@ class Connector:
         def save(writer, path=None):
             if path is None:
                 return self._write(writer.remembered["collection"], writer)
-            return save_files(writer, path, **writer.remembered)
+            return save_files(set_options(writer, **writer.remembered), path)
 
         def write_to(writer, df, table):
             writer._df, writer.name = df, last_name(table)
@@ -36,7 +36,7 @@ class Connector:
         def last_name(qualified):
             return re.findall(r"`(\w+)`", qualified)[-1]
 
-        save_files, load_files = DataFrameWriter.save, DataFrameReader.load
+        set_options, save_files, load_files = DataFrameWriter.options, DataFrameWriter.save, DataFrameReader.load
         doubles = {
             (SparkSession, "sql"): lambda _, statement: self.statements.append(statement),
             (SparkSession, "table"): lambda _, name: self.sets.get(last_name(name), spark.range(0)),

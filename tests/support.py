@@ -130,8 +130,9 @@ def plan_of(df: DataFrame) -> str:
 
 def files_opened(df: DataFrame) -> int:
     """How many files the one scan of a query without shuffles reads, after folders are pruned."""
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
+    fresh = df.select("*")
+    fresh.collect()
+    return fresh._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numFiles").value()
 
 
 def data_files(folder: Path) -> dict[Path, int]:
