@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.files import SharedPath
 from gradeloom.llm.archives import percent_encoded, read_arc, write_members
-from gradeloom.llm.frames import broadcast_if_small, look_up, stage
+from gradeloom.llm.frames import SideTable, look_up, stage
 
 # The profile by which the standard marks a revisit of an unchanged payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -44,7 +44,7 @@ def convert_arc_to_warc(
     revisits = _revisits(index.where(F.col("error").isNull() & (F.col("payload_bytes") >= min_revisit_bytes)))
 
     captures = _identified(read_arc(spark, source), source).where("error IS NULL")
-    captures = captures.join(broadcast_if_small(revisits), "record_id", "left")
+    captures = captures.join(revisits.joinable, "record_id", "left")
     write_members(captures, _file_description(), _capture_record(), target, ".warc.gz")
     return index.where("error IS NOT NULL").select("archive", "offset", "error")
 
@@ -56,7 +56,9 @@ def resolve_revisits(records: DataFrame, *more: str) -> DataFrame:
     """
     referred = records.select(F.col("refers_to").alias("record_id")).dropna().distinct()
     originals = records.join(referred, "record_id", "left_semi")
-    originals = stage(originals.select(F.col("record_id").alias("key"), "payload_bytes", "payload_digest", *more).distinct())
+    originals = SideTable.of(
+        originals.select(F.col("record_id").alias("key"), "payload_bytes", "payload_digest", *more).distinct()
+    )
     return look_up(records.drop("original"), F.col("refers_to"), originals, "original", F.col("record_id"))
 
 
@@ -80,14 +82,14 @@ def _identified(captures: DataFrame, source: str) -> DataFrame:
     return captures.withColumns({"record_id": _record_id(name), "date": date, "url": percent_encoded(F.col("url"))})
 
 
-def _revisits(index: DataFrame) -> DataFrame:
+def _revisits(index: DataFrame) -> SideTable:
     """The ``record_id`` of each capture that repeats a payload, and the ``original`` that holds it."""
     order = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "archive", "offset")
     first = F.min_by(F.struct("record_id", "url", "date"), order).alias("original")
     repeated = index.groupBy(F.col("payload_digest").alias("key")).agg(first, F.count("*").alias("copies"))
-    repeated = stage(repeated.where("copies > 1"))
+    repeated = SideTable.of(repeated.where("copies > 1"))
     copies = look_up(index, F.col("payload_digest"), repeated, "payload", F.col("record_id"), "inner")
-    return stage(copies.where("record_id != payload.original.record_id").select("record_id", "payload.original"))
+    return SideTable.of(copies.where("record_id != payload.original.record_id").select("record_id", "payload.original"))
 
 
 def _capture_record() -> Column:

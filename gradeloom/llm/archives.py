@@ -68,14 +68,18 @@ def write_arc(captures: DataFrame, folder: str, version: int = 1) -> None:
         date = F.coalesce(F.date_format(time, "yyyyMMddHHmmss"), F.lit("19700101000000"))
         status = F.regexp_extract(F.substring(block, 1, 16).cast("string"), r"^HTTP/\S+ (\d{3})", 1)
         more = [status, F.md5(block), F.lit(""), F.lit(""), F.lit("")] if version == 2 else []
-        fields = [F.coalesce(F.nullif(percent_encoded(f), F.lit("")), F.lit("-")) for f in (url, address, date, kind, *more)]
+        fields = [
+            F.coalesce(F.nullif(percent_encoded(f), F.lit("")), F.lit("-")) for f in (url, address, date, kind, *more)
+        ]
         return F.concat(F.concat_ws(" ", *fields, F.length(block)), F.lit("\n")).cast("binary")
 
     def record(*fields: Column) -> Column:
         return F.concat(header_line(*fields), fields[-1], F.lit(b"\n"))
 
     legend = F.lit(f"{version} 0 gradeloom\n{ARC_LEGENDS[version]}\n".encode())
-    opening = record(F.lit("filedesc://captures.arc"), F.lit("0.0.0.0"), F.col("captured_at"), F.lit("text/plain"), legend)
+    opening = record(
+        F.lit("filedesc://captures.arc"), F.lit("0.0.0.0"), F.col("captured_at"), F.lit("text/plain"), legend
+    )
     fields = map(F.col, ("url", "ip_address", "captured_at", "content_type"))
     write_members(captures, opening, record(*fields, F.coalesce("block", F.lit(b""))), folder, ".arc.gz")
 

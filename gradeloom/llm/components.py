@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.frames import stage
+from gradeloom.llm.frames import SideTable
 from gradeloom.operators.graph import connected_components
 
 
@@ -23,7 +23,7 @@ def least_linked(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return roots
 
 
-def component_roots(links: DataFrame, one: str, other: str) -> DataFrame:
-    """Each ``node`` that is linked with another, and the least node of its component as ``root``."""
+def component_roots(links: DataFrame, one: str, other: str) -> SideTable:
+    """Each node that is linked with another as ``key``, and the least node of its component as ``root``."""
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return stage(connected_components(edges.where("high > low").distinct()))
+    return SideTable.of(connected_components(edges.where("high > low").distinct()).toDF("key", "root"))

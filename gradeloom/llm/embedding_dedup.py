@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.components import component_roots, least_linked
 from gradeloom.llm.cross_polytope import LEAST_WIDTH, CrossPolytopeHash, padded_width
-from gradeloom.llm.frames import look_up, stage
+from gradeloom.llm.frames import SideTable, look_up, stage
 
 HASHED_AT_ONCE = 1024
 
@@ -75,13 +75,15 @@ def near_duplicate_vectors(
     found = stage(_links(points, join))
     counts = found.groupBy("key").agg(F.sum("n_links").alias("n_links"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    linked = stage(points.join(counts, "key", "left").select("key", "id", n_links.alias("n_links")).where("n_links > 0"))
+    linked = SideTable.of(
+        points.join(counts, "key", "left").select("key", "id", n_links.alias("n_links")).where("n_links > 0")
+    )
     rows = look_up(rows, F.col("key"), linked, "point", F.col("id"))
     rows = stage(rows.select("id", F.col("point.id").alias("linked"), "point.n_links"))
     roots = component_roots(found.select("id", "linked").union(rows.select("id", "linked")), "id", "linked")
 
     component = F.coalesce("root", "id")
-    return rows.join(roots, F.col("id") == F.col("node"), "left").select(
+    return rows.join(roots.joinable, F.col("id") == F.col("key"), "left").select(
         F.col("id").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -108,7 +110,7 @@ def _links(points: DataFrame, join: CosineJoin) -> DataFrame:
     )
     visits = visits.withColumn("bucket", F.struct(F.size("vector").alias("length"), "table", "code"))
     blocks = F.ceil(F.count("*") / join.block_size).cast("int").alias("blocks")
-    crowded = stage(visits.groupBy(F.col("bucket").alias("key")).agg(blocks).where("blocks > 1"))
+    crowded = SideTable.of(visits.groupBy(F.col("bucket").alias("key")).agg(blocks).where("blocks > 1"))
 
     blocks = F.coalesce("crowded.blocks", F.lit(1))
     dealt = look_up(visits, F.col("bucket"), crowded, "crowded", F.col("key"))
@@ -117,7 +119,9 @@ def _links(points: DataFrame, join: CosineJoin) -> DataFrame:
     tile = F.struct("bucket.*", F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"))
     carried = ("key", "id", "copies", "vector", "buckets", "table", "is_resident", "block", "partner")
     tiles = dealt.select(tile.alias("tile"), F.col("key.high").alias("order"), *carried)
-    return tiles.groupBy("tile").applyInArrow(compare, "key struct<high: long, low: long>, id long, linked long, n_links long")
+    return tiles.groupBy("tile").applyInArrow(
+        compare, "key struct<high: long, low: long>, id long, linked long, n_links long"
+    )
 
 
 def _points_by_width(points: DataFrame) -> dict[int, int]:

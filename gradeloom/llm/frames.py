@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradeloom.runtime import materialize
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 8 << 20
 SALTS = 256
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -37,6 +38,11 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), T.ArrayType(row_type))))
 
 
+def literal_array(values: Iterable[object], kind: str) -> Column:
+    """Values without commas as an array that enters the plan as one literal, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def unused_name(df: DataFrame, wish: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {name.lower() for name in df.columns}
@@ -45,29 +51,47 @@ def unused_name(df: DataFrame, wish: str) -> str:
     return wish
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the rows, measured uncompressed, take at most ``BROADCAST_BYTES``."""
-    row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in table.schema), F.lit(8))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+@dataclass(frozen=True)
+class SideTable:
+    """Staged ``rows`` for the smaller side of a join, and their uncompressed ``size`` in bytes."""
+
+    rows: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> SideTable:
+        """Stage the rows, measuring them while they are written."""
+        measured = Observation()
+        row_bytes = sum((_bytes_of(F.col(field.name), field.dataType) for field in df.schema), F.lit(8))
+        rows = stage(df.observe(measured, F.sum(row_bytes).alias("size")))
+        return cls(rows, measured.get["size"] or 0)
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size == 0
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_BYTES
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A staged table for a join on keys without skew: broadcast if it measures small, else shuffled."""
-    return F.broadcast(table) if is_small(table) else table
+    @property
+    def joinable(self) -> DataFrame:
+        """The rows for a join on keys without skew: broadcast if they are small, else to be shuffled."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def look_up(
-    rows: DataFrame, key: Column, table: DataFrame, into: str, spread_by: Column, how: str = "left"
+    rows: DataFrame, key: Column, table: SideTable, into: str, spread_by: Column, how: str = "left"
 ) -> DataFrame:
-    """Add, as the struct ``into``, each row of the staged ``table`` whose ``key`` column equals ``key``.
+    """Add, as the struct ``into``, each row of ``table`` whose ``key`` column equals ``key``.
 
     A table that measures small is broadcast. Otherwise the rows of each key are salted by
     ``spread_by``, and a table row is copied once for each salt that its key really has. A key with a
     third of all rows then spreads over ``SALTS`` tasks, while rare keys cost no copies.
     """
-    entries = table.select(F.struct(*table.columns).alias(into))
+    entries = table.rows.select(F.struct("*").alias(into))
     matches = key == F.col(into)["key"]
-    if is_small(table):
+    if table.is_small:
         return rows.join(F.broadcast(entries), matches, how)
     salt, asked = F.pmod(F.xxhash64(spread_by), F.lit(SALTS)), unused_name(rows, f"{into}_asked")
     requests = rows.select(F.struct(key.alias("key"), salt.alias("salt")).alias(asked)).distinct()
@@ -78,6 +102,8 @@ def look_up(
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return 16 + 8 * F.coalesce(F.array_size(value), F.lit(0)).cast("long")
     if isinstance(kind, T.ArrayType):
         items = F.aggregate(value, F.lit(0).cast("long"), lambda n, x: n + _bytes_of(x, kind.elementType))
         return 16 + F.coalesce(items, F.lit(0))

@@ -19,12 +19,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.frames import broadcast_if_small, look_up, stage, unused_name
-from gradeloom.llm.text import has_word, let, lines_of, words_of
+from gradeloom.llm.frames import SideTable, literal_array, look_up, stage, unused_name
+from gradeloom.llm.text import has_word, let, lines_of, words_in_line
 
-RARITY_CELLS = 1 << 20
 # Posting lists longer than this are first compared with their first line.
-LONG_LIST = 32
+LONG_LIST = 256
 # The postings of one word that a task takes; longer lists are split.
 LANE_POSTINGS = 2048
 
@@ -35,13 +34,15 @@ def dedup_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
     join_passes: int = 2,
+    rarity_bits: int = 18,
 ) -> DataFrame:
     """Rewrite each text without the lines whose word set is similar to that of any earlier line.
 
     Lines end at ``\\n`` and are ordered by document id, then position; the earlier line may be in the
     same document, and may itself be removed. Similar means a Jaccard similarity of ``threshold`` or
     more, with words compared exactly. Every row is returned, with ``removed_lines`` (positions from
-    0). The join runs in ``join_passes`` parts, which divides its disk use and changes no result.
+    0). The join runs in ``join_passes`` parts, which divides its disk use. Words are counted in
+    ``2 ** rarity_bits`` cells; more of them spare a large vocabulary candidates. Neither changes the result.
 
     Lines without a word always stay, so null and empty texts are unchanged. Null ids come last.
     Different texts under one id are ordered by a hash; rows equal in id and text are one document
@@ -52,12 +53,12 @@ def dedup_lines(
     text = F.col(text_column)
     doc = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("version"))
     texts = docs.select(doc.alias("doc"), text.alias("text"))
-    join = _LineJoin.over(texts, Fraction(threshold).limit_denominator(10_000))
-    novel = join.sets.join(broadcast_if_small(join.later_matches(join_passes)), "line", "left_anti")
-    kept = stage(novel.groupBy(F.col("doc").alias("key")).agg(F.collect_list("line_no").alias("line_nos")))
-
+    join = _LineJoin.over(texts, Fraction(threshold).limit_denominator(10_000), rarity_bits)
+    novel = join.novel_lines(join_passes).groupBy(F.col("doc").alias("key"))
     found = unused_name(docs, "kept")
-    joined = docs.join(broadcast_if_small(kept.select(F.struct("*").alias(found))), doc == F.col(found).key, "left")
+    kept = SideTable.of(novel.agg(F.collect_list("line_no").alias("line_nos")).select(F.struct("*").alias(found)))
+
+    joined = docs.join(kept.joinable, doc == F.col(found).key, "left")
     rewritten = _rewritten(text, F.coalesce(F.col(found).line_nos, F.array()))
     outputs = {text_column: F.col(found).text, "removed_lines": F.coalesce(F.col(found).removed, F.array())}
     return joined.withColumn(found, rewritten).withColumns(outputs).drop(found)
@@ -72,9 +73,9 @@ class _LineJoin:
     threshold: Fraction
 
     @classmethod
-    def over(cls, texts: DataFrame, threshold: Fraction) -> _LineJoin:
+    def over(cls, texts: DataFrame, threshold: Fraction, rarity_bits: int) -> _LineJoin:
         lines = texts.select("doc", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
-        tokens = _tokens_by_rarity(F.col("text"), _rarity_levels(texts))
+        tokens = _tokens_by_rarity(F.col("text"), _rarity_levels(lines, 1 << rarity_bits))
         profile = F.inline(F.transform(F.array(tokens), lambda ordered: _profile(ordered, threshold)))
         place = F.struct(F.col("doc.id").isNull().alias("unnamed"), "doc", "line_no", "size", "prefix", "low", "high")
         firsts = (
@@ -88,39 +89,43 @@ class _LineJoin:
         in_order = firsts.orderBy(F.asc_nulls_last("doc.id"), "doc.version", "line_no")
         return cls(texts, stage(in_order.withColumn("line", F.monotonically_increasing_id())), threshold)
 
-    def later_matches(self, passes: int) -> DataFrame:
-        """Every ``line`` that is similar to one with a smaller number."""
+    def novel_lines(self, passes: int) -> DataFrame:
+        """The sets that are similar to none with a smaller number."""
         lists = _postings(self.sets).groupBy("token").agg(F.count("*").alias("length"), F.min("line").alias("line"))
-        long_lists = stage(lists.where(F.col("length") > LONG_LIST))
-        settled = self._verified(stage(self._pairs_with_first_lines(long_lists)))
-        marked = self.sets.join(broadcast_if_small(settled).withColumn("settled", F.lit(True)), "line", "left")
-        postings = _postings(marked.fillna({"settled": False}))
-        lanes = stage(_lane_counts(long_lists, postings))
-        parts = (postings.where(F.pmod("token", F.lit(passes)) == part) for part in range(passes))
+        long_lists = SideTable.of(lists.where(F.col("length") > LONG_LIST))
+        marked, lanes = self.sets.withColumn("settled", F.lit(False)), None
+        if not long_lists.is_empty:
+            settled = self._verified(stage(self._pairs_with_first_lines(long_lists)))
+            marked = self.sets.join(settled.withColumn("settled", F.lit(True)), "line", "left")
+            marked = marked.fillna({"settled": False})
+            lanes = SideTable.of(_lane_counts(long_lists.rows, _postings(marked)))
+        parts = (_postings(marked).where(F.pmod("token", F.lit(passes)) == part) for part in range(passes))
         candidates = reduce(DataFrame.union, [stage(self._open_pairs(part, lanes)) for part in parts])
-        return settled.union(self._verified(candidates.distinct()))
+        return marked.where("NOT settled").join(self._verified(candidates.distinct()), "line", "left_anti")
 
-    def _pairs_with_first_lines(self, long_lists: DataFrame) -> DataFrame:
-        heads = self.sets.join(broadcast_if_small(long_lists), "line")
+    def _pairs_with_first_lines(self, long_lists: SideTable) -> DataFrame:
+        heads = self.sets.join(long_lists.joinable, "line")
         position = (F.array_position("prefix", F.col("token")) - 1).alias("position")
-        heads = stage(heads.select(F.col("token").alias("key"), "line", "size", "low", "high", position))
+        heads = SideTable.of(heads.select(F.col("token").alias("key"), "line", "size", "low", "high", position))
         met = look_up(_postings(self.sets).alias("own"), F.col("token"), heads, "head", F.col("line"), "inner")
         met = met.where((F.col("head.line") < F.col("own.line")) & self._may_match("own", "head"))
         return met.select("own.line", F.col("head.line").alias("earlier")).distinct()
 
-    def _open_pairs(self, postings: DataFrame, lanes: DataFrame) -> DataFrame:
+    def _open_pairs(self, postings: DataFrame, lanes: SideTable | None) -> DataFrame:
         """The pairs that pass all filters and whose later line is not settled yet."""
-        laned = look_up(postings, F.col("token"), lanes, "lanes", F.col("line"))
+        probing_lane = indexed_lane = F.lit(0)
+        if lanes:
+            postings = look_up(postings, F.col("token"), lanes, "lanes", F.col("line"))
+            probing_lane, indexed_lane = map(F.explode, _lanes())
         # The smaller line of a pair must overlap more, so a shorter prefix of it is enough.
-        in_short_prefix = self._is_enough(F.col("size") - F.col("position"), 2 * F.col("size"))
-        carried = ("token", "line", "size", "position", "low", "high", "settled")
-        probing_lanes, indexed_lanes = _lanes()
-        large = laned.select(*carried, F.explode(probing_lanes).alias("lane")).alias("large")
-        small = laned.where(in_short_prefix).select(*carried, F.explode(indexed_lanes).alias("lane")).alias("small")
+        indexed = postings.where(self._is_enough(F.col("size") - F.col("position"), 2 * F.col("size")))
+        # Lines meet in the length class of the larger one, which is most of the length filter.
+        own_class, last_class = (F.floor(F.log2(n)) for n in ("size", F.col("size") / float(self.threshold) + 0.5))
+        large = _keyed(postings, own_class, probing_lane).alias("large")
+        small = _keyed(indexed, F.explode(F.sequence(own_class, last_class)), indexed_lane).alias("small")
         by_size = F.expr("small.size < large.size OR small.size = large.size AND small.line < large.line")
         later_is_open = F.expr("NOT IF(large.line > small.line, large.settled, small.settled)")
-        met = large.join(small.hint("merge"), ["token", "lane"])
-        met = met.where(self._may_match("large", "small") & by_size & later_is_open)
+        met = large.join(small.hint("merge"), "key").where(self._may_match("large", "small") & by_size & later_is_open)
         ends = ("large.line", "small.line")
         return met.select(F.greatest(*ends).alias("line"), F.least(*ends).alias("earlier")).distinct()
 
@@ -131,7 +136,7 @@ class _LineJoin:
         by_bitmap = F.shiftright(sizes - differing, 1)
         by_length = F.expr(f"least({one}.size, {other}.size)")
         by_position = F.expr(f"least({one}.size - {one}.position, {other}.size - {other}.position)")
-        return self._is_enough(by_bitmap, sizes) & self._is_enough(F.least(by_length, by_position), sizes)
+        return self._is_enough(F.least(by_length, by_position), sizes) & self._is_enough(by_bitmap, sizes)
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
         """Whether sets of so many words together are similar if they share ``overlap``; in integers."""
@@ -141,50 +146,53 @@ class _LineJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The later lines of the pairs that are really similar. Only their words are fetched."""
         involved = pairs.select(F.explode(F.array("line", "earlier")).alias("line")).distinct()
-        places = self.sets.join(broadcast_if_small(involved), "line").groupBy("doc")
-        wanted = stage(places.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
+        places = self.sets.join(SideTable.of(involved).joinable, "line").groupBy("doc")
+        wanted = SideTable.of(places.agg(F.collect_list(F.struct("line", "line_no")).alias("wanted")))
         picked = let(
             lines_of(F.col("text")),
             lambda lines: F.transform("wanted", lambda at: at.withField("text", lines[at.line_no])),
         )
-        fetched = self.texts.join(broadcast_if_small(wanted), "doc").select(F.inline(picked))
-        fetched = stage(fetched.select(F.col("line").alias("key"), "text").distinct())
+        fetched = self.texts.join(wanted.joinable, "doc").select(F.inline(picked))
+        fetched = SideTable.of(fetched.select(F.col("line").alias("key"), "text").distinct())
         both = look_up(pairs, F.col("earlier"), fetched, "other", F.col("line"), "inner")
-        both = both.join(fetched.withColumnRenamed("key", "line"), "line")
-        own, other = (F.array_distinct(words_of(F.col(name))) for name in ("text", "other.text"))
+        both = both.join(fetched.rows.withColumnRenamed("key", "line"), "line")
+        own, other = (F.array_distinct(words_in_line(F.col(name))) for name in ("text", "other.text"))
         similar = let(
             F.array(own, other),
             lambda two: self._is_enough(F.size(F.array_intersect(two[0], two[1])), F.size(two[0]) + F.size(two[1])),
         )
-        return stage(both.where(similar).select("line").distinct())
+        return SideTable.of(both.where(similar).select("line").distinct()).joinable
 
 
-def _rarity_levels(texts: DataFrame) -> bytes:
+def _rarity_levels(lines: DataFrame, most_cells: int) -> bytearray:
     """How often the words of each hash cell occur in the whole corpus, on a logarithmic scale.
 
-    The table has a fixed size, so lines are ordered where they are read, without a shuffle of their
+    The table has a bounded size, so lines are ordered where they are read, without a shuffle of their
     words. Words that share a cell seem more frequent than they are; that costs candidates but no
     matches, since the filters hold under any order that all lines agree on.
     """
-    words = texts.select(F.explode(words_of(F.col("text"))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(RARITY_CELLS - 1).alias("cell")).count()
-    level = F.floor(2 * F.log2("count")).alias("level")
-    levels = bytearray(RARITY_CELLS)
-    for row in counts.groupBy(level).agg(F.collect_list("cell").alias("cells")).collect():
-        for cell in row.cells:
-            levels[cell] = row[0]
-    return bytes(levels)
-
-
-def _tokens_by_rarity(line: Column, levels: bytes) -> Column:
+    words = lines.select(F.explode(words_in_line(F.col("text"))).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(most_cells - 1).alias("cell")).count()
+    by_level = sorted(counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("cell")).collect())
+    filled = sum(len(cells) for _, cells in by_level)
+    levels = bytearray(min(most_cells, 1 << filled.bit_length()))
+    for level, cells in by_level:
+        for cell in cells:
+            levels[cell % len(levels)] = level
+    return levels
+
+
+def _tokens_by_rarity(line: Column, levels: bytearray) -> Column:
     """The distinct words as sorted numbers: the level in the top byte, the word's hash below it."""
+    table = literal_array(levels, "long")
 
     def token(word: Column) -> Column:
-        cell = F.xxhash64(word).bitwiseAND(RARITY_CELLS - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(levels), cell + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        level = F.shiftleft(table[word.bitwiseAND(len(levels) - 1)], 56)
+        # Spark sorts an array much faster if it knows that none of it is null.
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0))
 
-    return F.sort_array(F.transform(F.array_distinct(words_of(line)), token))
+    words = F.array_distinct(F.transform(words_in_line(line), lambda word: F.xxhash64(word)))
+    return F.sort_array(F.transform(words, token))
 
 
 def _profile(tokens: Column, threshold: Fraction) -> Column:
@@ -195,11 +203,9 @@ def _profile(tokens: Column, threshold: Fraction) -> Column:
     prefix = F.transform(F.slice(tokens, 1, may_miss + 1), lambda token: token.bitwiseAND(0x7FFFFFFF).cast("int"))
 
     def flipped(half: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int"))
-            return F.when(token.bitwiseAND(64) == half, bits.bitwiseXOR(bit)).otherwise(bits)
-
-        return F.aggregate(tokens, F.lit(0).cast("long"), flip)
+        bits = [*(1 << position for position in range(63)), -(1 << 63)]
+        masks = literal_array([0] * 64 + bits if half else bits + [0] * 64, "long")
+        return F.aggregate(tokens, F.lit(0).cast("long"), lambda so_far, t: so_far.bitwiseXOR(masks[t.bitwiseAND(127)]))
 
     return F.struct(
         F.xxhash64(tokens).alias("digest"),
@@ -207,7 +213,7 @@ def _profile(tokens: Column, threshold: Fraction) -> Column:
         size.alias("size"),
         prefix.alias("prefix"),
         flipped(0).alias("low"),
-        flipped(64).alias("high"),
+        flipped(1).alias("high"),
     )
 
 
@@ -215,6 +221,13 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix", "doc", "line_no")
 
 
+def _keyed(postings: DataFrame, length_class: Column, lane: Column) -> DataFrame:
+    """Postings under one number for word, length class and lane, which Spark can sort by radix."""
+    key = F.expr("shiftleft(CAST(token AS long), 32) ^ shiftleft(length_class, 26) ^ lane").alias("key")
+    classed = postings.withColumn("length_class", length_class).withColumn("lane", lane)
+    return classed.select(key, "line", "size", "position", "low", "high", "settled")
+
+
 def _lane_counts(long_lists: DataFrame, postings: DataFrame) -> DataFrame:
     """For the words that need them: how many lanes hold ``all`` postings, and the ``settled`` ones."""
     settled = postings.where("settled").groupBy("token").count()

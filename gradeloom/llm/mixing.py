@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.llm.frames import literal_table, look_up, stage, unused_name
+from gradeloom.llm.frames import SideTable, literal_table, look_up, stage, unused_name
 from gradeloom.llm.text import words_of
 
 ANY = "*"
@@ -129,9 +129,9 @@ def _sort_key(row_seed: Column, epoch: Column) -> Column:
     return F.xxhash64(row_seed, epoch)
 
 
-def _selection_plans(sized: DataFrame, budgets: DataFrame) -> DataFrame:
+def _selection_plans(sized: DataFrame, budgets: DataFrame) -> SideTable:
     """For each leaf as ``key``: its ``whole_epochs``, and the ``last_key`` taken from the next, if any."""
-    leaves = stage(
+    leaves = SideTable.of(
         budgets.where("budget > 0").select(
             F.col("path").alias("key"),
             F.expr("CAST(budget DIV tokens AS int)").alias("whole_epochs"),
@@ -140,14 +140,14 @@ def _selection_plans(sized: DataFrame, budgets: DataFrame) -> DataFrame:
             (63 - F.ceil(F.log2("documents") / 2)).cast("int").alias("shift"),
         )
     )
-    keyed = look_up(sized, F.col("path"), leaves.where("wanted > 0"), "leaf", F.col("seed"), "inner")
+    keyed = look_up(sized, F.col("path"), leaves, "leaf", F.col("seed"), "inner")
     keyed = keyed.select("path", "size", "leaf.*", _sort_key(F.col("seed"), F.col("leaf.whole_epochs")).alias("place"))
     keyed = keyed.withColumn("bucket", F.expr("shiftleft(shiftright(place, shift), shift)"))
 
     buckets = keyed.groupBy("path", "wanted", "bucket").agg(F.sum("size").alias("size"))
     missing = F.col("wanted") - F.sum("size").over(Window.partitionBy("path").orderBy("bucket")) + F.col("size")
     last_buckets = buckets.withColumn("missing", missing).where("missing > 0 AND missing <= size")
-    last_buckets = stage(last_buckets.select(F.struct("path", "bucket").alias("key"), "missing"))
+    last_buckets = SideTable.of(last_buckets.select(F.struct("path", "bucket").alias("key"), "missing"))
 
     edge = look_up(keyed, F.struct("path", "bucket"), last_buckets, "last", F.col("place"), "inner")
     places = edge.groupBy("path", "bucket", "last.missing", "place").agg(F.sum("size").alias("size"))
@@ -155,4 +155,4 @@ def _selection_plans(sized: DataFrame, budgets: DataFrame) -> DataFrame:
     places = places.withColumn("is_taken", 2 * reached - F.col("size") <= 2 * F.col("missing"))
     last_key = F.coalesce(F.max(F.when(F.col("is_taken"), F.col("place"))), F.try_subtract(F.min("bucket"), F.lit(1)))
     prefixes = places.groupBy(F.col("path").alias("key")).agg(last_key.alias("last_key"))
-    return stage(leaves.join(prefixes, "key", "left").select("key", "whole_epochs", "last_key"))
+    return SideTable.of(leaves.rows.join(prefixes, "key", "left").select("key", "whole_epochs", "last_key"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.batches import slices_by_bytes
 from gradeloom.llm.components import component_roots, least_linked
-from gradeloom.llm.frames import broadcast_if_small, look_up, stage, unused_name
+from gradeloom.llm.frames import SideTable, look_up, stage, unused_name
 from gradeloom.llm.shingles import four_bit_sketches, intersection_sizes, minwise_signatures, shingle_sets
 
 SIGNATURE_LENGTH = 128
@@ -115,7 +115,7 @@ def near_duplicate_groups(
     candidates = _candidate_groups(signed, _look_alikes(signed, distinct, join))
     roots = component_roots(_confirmed_links(candidates, texts, join), "id", "linked")
 
-    labelled = look_up(rows, F.col("id"), roots.toDF("key", "root"), "found", F.col("doc"))
+    labelled = look_up(rows, F.col("id"), roots, "found", F.col("doc"))
     component = F.coalesce("found.root", "id")
     return labelled.select(
         F.col("id").alias(id_column),
@@ -131,8 +131,8 @@ def drop_near_duplicates(
     """The rows, with all their columns, whose id ``near_duplicate_groups`` keeps."""
     groups = near_duplicate_groups(docs, join, id_column, text_column).toDF("id", "size", "component", "kept")
     copy = unused_name(docs, "copy")
-    copies = stage(groups.where("NOT kept").select(F.col("id").alias(copy)))
-    return docs.join(broadcast_if_small(copies), F.col(id_column) == F.col(copy), "left_anti")
+    copies = SideTable.of(groups.where("NOT kept").select(F.col("id").alias(copy)))
+    return docs.join(copies.joinable, F.col(id_column) == F.col(copy), "left_anti")
 
 
 def _look_alikes(signed: DataFrame, count: int, join: ChosenPathJoin) -> DataFrame:
@@ -150,9 +150,10 @@ def _look_alikes(signed: DataFrame, count: int, join: ChosenPathJoin) -> DataFra
         large = _with_leaders(nodes.where(F.col("size") > join.leaf_size), join)
         ends = (F.col("strangers") <= join.leaf_size) | F.lit(passes_left == 0)
         ties.append(large.where(ends).select("doc", F.col("leader").alias("linked"), F.col("size").alias("company")))
-        if large.where(~ends).isEmpty():
+        unsettled = SideTable.of(large.where(~ends).select("doc", "node"))
+        if unsettled.is_empty:
             break
-        members = large.where(~ends).join(signed, "doc").select("doc", "signature", "node")
+        members = signed.join(unsettled.joinable, "doc").select("doc", "signature", "node")
     return stage(reduce(DataFrame.union, ties).groupBy("doc", "linked").agg(F.sum("company").alias("company")))
 
 
@@ -170,7 +171,7 @@ def _descend(members: DataFrame, threshold: float) -> DataFrame:
 
 def _shared_nodes(members: DataFrame, signed: DataFrame) -> DataFrame:
     """The members of the nodes that hold several documents, with the node's ``size`` and their ``sketch``."""
-    sizes = stage(members.groupBy(F.col("node").alias("key")).count().where("count > 1"))
+    sizes = SideTable.of(members.groupBy(F.col("node").alias("key")).count().where("count > 1"))
     shared = look_up(members, F.col("node"), sizes, "counted", F.col("doc"), "inner")
     shared = shared.select("node", "doc", F.col("counted.count").alias("size"))
     return stage(shared.join(signed.select("doc", "sketch"), "doc"))
@@ -179,18 +180,18 @@ def _shared_nodes(members: DataFrame, signed: DataFrame) -> DataFrame:
 def _with_leaders(large: DataFrame, join: ChosenPathJoin) -> DataFrame:
     """Add each node's ``leader``, a seeded pick, and how many members are ``strangers`` to it."""
     leader = F.min(F.struct(F.xxhash64("node", "doc").alias("lot"), "doc", "sketch")).alias("leader")
-    leaders = stage(large.groupBy(F.col("node").alias("key")).agg(leader))
+    leaders = SideTable.of(large.groupBy(F.col("node").alias("key")).agg(leader))
     led = look_up(large, F.col("node"), leaders, "head", F.col("doc"))
     distance = sum(F.expr(f"bit_count(sketch[{n}] ^ head.leader.sketch[{n}])") for n in range(SKETCH_WORDS))
     tallies = led.groupBy(F.col("node").alias("key"), F.col("head.leader.doc").alias("leader"))
-    tallies = stage(tallies.agg(F.count_if(distance > join.sketch_distance).alias("strangers")))
+    tallies = SideTable.of(tallies.agg(F.count_if(distance > join.sketch_distance).alias("strangers")))
     tallied = look_up(large, F.col("node"), tallies, "tally", F.col("doc"), "inner")
     return tallied.select("node", "doc", "size", "tally.leader", "tally.strangers")
 
 
 def _candidate_groups(signed: DataFrame, ties: DataFrame) -> DataFrame:
     """Each tied ``doc`` with its ``group``, its ``n_shingles`` and the ``company`` it had in all nodes."""
-    groups = component_roots(ties, "doc", "linked").toDF("doc", "group")
+    groups = component_roots(ties, "doc", "linked").rows.toDF("doc", "group")
     company = ties.groupBy("doc").agg(F.sum("company").alias("company"))
     return stage(groups.join(company, "doc").join(signed.select("doc", "n_shingles"), "doc"))
 
@@ -205,7 +206,7 @@ def _confirmed_links(candidates: DataFrame, texts: DataFrame, join: ChosenPathJo
     load = F.greatest(F.count("*") / join.block_documents, F.sum("n_shingles") / join.block_shingles)
     anchor = F.max(F.struct("company", "doc")).doc
     plans = candidates.groupBy(F.col("group").alias("key"))
-    plans = stage(plans.agg(F.ceil(load).cast("int").alias("blocks"), anchor.alias("anchor")))
+    plans = SideTable.of(plans.agg(F.ceil(load).cast("int").alias("blocks"), anchor.alias("anchor")))
     members = look_up(candidates, F.col("group"), plans, "plan", F.col("doc"))
     members = members.select("doc", "group", "plan.blocks", F.expr("doc = plan.anchor").alias("is_anchor"))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -215,8 +216,8 @@ def _confirmed_links(candidates: DataFrame, texts: DataFrame, join: ChosenPathJo
 
     split = members.where("blocks > 1").join(within.select("doc", "reaches_anchor").distinct(), "doc")
     apart = split.where("NOT reaches_anchor").join(candidates.select("doc", "n_shingles"), "doc")
-    rests = stage(apart.groupBy(F.col("group").alias("key")).agg(F.ceil(load).cast("int").alias("blocks")))
-    if rests.isEmpty():
+    rests = SideTable.of(apart.groupBy(F.col("group").alias("key")).agg(F.ceil(load).cast("int").alias("blocks")))
+    if rests.is_empty:
         return within
     # The blocks of the documents left apart are numbered below 0.
     rest_block = -1 - F.pmod(F.hash("doc"), F.col("rest.blocks"))
@@ -243,8 +244,8 @@ def _compare_tiles(members: DataFrame, tiles: Column, texts: DataFrame, join: Ch
         linked = tile["id"].take(roots)
         return pa.table({"doc": tile["doc"], "id": tile["id"], "linked": linked, "reaches_anchor": anchored})
 
-    wanted = stage(members.select("doc", "is_anchor", tiles.alias("tiles")))
-    fetched = texts.join(broadcast_if_small(wanted), "doc")
+    wanted = SideTable.of(members.select("doc", "is_anchor", tiles.alias("tiles")))
+    fetched = texts.join(wanted.joinable, "doc")
     dealt = fetched.select(F.explode("tiles").alias("tile"), "doc", "id", "is_anchor", "text").groupBy("tile")
     return stage(dealt.applyInArrow(compare, "doc long, id long, linked long, reaches_anchor boolean"))
 

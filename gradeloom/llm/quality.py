@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeloom.llm.frames import literal_table, look_up, stage, unused_name
+from gradeloom.llm.frames import SideTable, literal_table, look_up, stage, unused_name
 from gradeloom.llm.text import has_word, let, lines_of, words_of
 
 SYMBOL = r"[#*$%&|<>]"
@@ -133,7 +133,9 @@ def fences_from(sketch: DataFrame, rules: Sequence[Rule] = RULES, min_documents:
     sketch = stage(sketch)
     language = F.struct("group.lang", "rule")
     own = stage(_quartiles(sketch, F.struct("group", "rule"), "source")).select("key.*", F.col("found").alias("own"))
-    with_language = look_up(own, language, stage(_quartiles(sketch, language, "language")), "wider", F.col("group"))
+    with_language = look_up(
+        own, language, SideTable.of(_quartiles(sketch, language, "language")), "wider", F.col("group")
+    )
     # The whole corpus has one row per rule.
     overall = F.broadcast(_quartiles(sketch, F.col("rule"), "corpus").toDF("rule", "overall"))
     narrowest = F.coalesce(
@@ -156,7 +158,7 @@ def fences_from(sketch: DataFrame, rules: Sequence[Rule] = RULES, min_documents:
 def apply_fences(measured: DataFrame, group: Column, fences: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Join each document to its group's fences. A group that has none is held to the base rules only."""
     table = fences.groupBy(F.col("group").alias("key"))
-    table = stage(table.agg(F.sort_array(F.collect_list(F.struct("rule", "lower", "upper"))).alias("fences")))
+    table = SideTable.of(table.agg(F.sort_array(F.collect_list(F.struct("rule", "lower", "upper"))).alias("fences")))
     found = unused_name(measured, "fences")
     values = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.value)))
     crossed = F.filter(F.col(found).fences, lambda f: (values[f.rule] < f["lower"]) | (values[f.rule] > f["upper"]))
@@ -188,7 +190,9 @@ def _repeated_words(words: Column) -> Column:
     """How many words the repeated windows cover. Sorting puts equal windows side by side."""
 
     def covered(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))))
+        ordered = F.sort_array(
+            F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
+        )
         starts = F.sort_array(let(ordered, repeated_starts))
         return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(starts, span))
 
@@ -204,4 +208,6 @@ def _repeated_words(words: Column) -> Column:
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
     following = range(1, REPEAT_WINDOW)
-    return let(F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + n] for n in following))), covered)
+    return let(
+        F.transform(firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + n] for n in following))), covered
+    )

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gradeloom.llm.frames import literal_table, stage, unused_name
+from gradeloom.llm.frames import literal_array, literal_table, stage, unused_name
 
 # A round collects at most so many counts, or 18 for each open splitter if that is more.
 MAX_PROBES = 1 << 15
@@ -56,7 +56,7 @@ def shard_by_bytes(
     cuts = _splitters(weighed, everything, ranges, tolerance * everything.bytes / ranges) if everything.rows else []
 
     number, order = unused_name(rows, "range"), unused_name(rows, "sort_key")
-    rows_before = _constants([0, *(cut.rows for cut in cuts)]).cast("array<long>")
+    rows_before = literal_array([0, *(cut.rows for cut in cuts)], "long")
     shard = (F.col(number) / per_shard).cast("int")
     first_slot = F.get(rows_before, F.col(number)) - F.get(rows_before, shard * per_shard)
     slot = first_slot + F.row_number().over(Window.partitionBy(number).orderBy(order)) - 1
@@ -140,14 +140,11 @@ def _rank(key: Column, boundaries: Sequence[str]) -> Column:
     """How many of the sorted boundaries are at most ``key``, by binary search."""
     if not boundaries:
         return F.lit(0)
-    table = _constants(boundaries)
+    table = literal_array(boundaries, "string")
     steps = F.lit([1 << power for power in reversed(range(len(boundaries).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n))
-
-
-def _constants(values: Sequence[object]) -> Column:
-    """An array of strings that enters the plan as one literal, however long it is."""
-    return F.split(F.lit(",".join(map(str, values))), ",")
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n)
+    )
 
 
 def _sortable_text(rows: DataFrame, keys: Sequence[Column | str]) -> Column:

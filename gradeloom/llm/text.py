@@ -15,7 +15,13 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 def words_of(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")
+    return F.flatten(F.transform(lines_of(F.coalesce(text, F.lit(""))), words_in_line))
+
+
+def words_in_line(line: Column) -> Column:
+    """Most lines have no white space but blanks, and splitting at one character needs no pattern."""
+    pieces = F.when(line.rlike(r"[\x09-\x0D]"), F.split(line, SPACE)).otherwise(F.split(line, " "))
+    return F.array_remove(pieces, "")
 
 
 def lines_of(text: Column) -> Column:

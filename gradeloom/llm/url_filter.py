@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.llm.frames import literal_table, look_up, stage, unused_name
+from gradeloom.llm.frames import SideTable, literal_table, look_up, stage, unused_name
 from gradeloom.llm.text import lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,14 +58,15 @@ def judge_urls(
     tokens = F.array_append(F.array_distinct(F.regexp_extract_all("address", F.lit(f"{TOKEN}+"), 0)), CATCH_ALL)
     postings = addresses.select("address", F.explode(tokens).alias("token"))
 
-    candidates = look_up(postings, F.col("token"), index_rules(rules, postings), "rule", F.col("address"), "inner")
+    index = SideTable.of(index_rules(rules, postings))
+    candidates = look_up(postings, F.col("token"), index, "rule", F.col("address"), "inner")
     fitting = candidates.where(F.regexp_instr("address", F.col("rule.regex")) > 0)
     precedence = F.struct("rule.priority", F.length("rule.pattern").alias("length"), "rule.verdict", "rule.pattern")
     winners = fitting.groupBy(F.col("address").alias("key")).agg(F.max(precedence).alias("rule"))
 
     found = unused_name(pages, "winner")
     winner = F.col(found)["rule"]
-    judged = look_up(pages, address, stage(winners), found, F.col(id_column))
+    judged = look_up(pages, address, SideTable.of(winners), found, F.col(id_column))
     outputs = {
         "host": lower_ascii(host),
         "path": path,
@@ -89,8 +90,10 @@ def index_rules(rules: DataFrame, postings: DataFrame) -> DataFrame:
     counted = choices.join(postings.groupBy("token").count(), "token", "left").fillna({"count": 0})
     rarest = F.coalesce(F.min(F.struct("count", "token")).token, F.lit(CATCH_ALL))
     filed = counted.groupBy("pattern", "verdict", "priority").agg(rarest.alias("key"))
-    regex = F.concat(F.lit(r"(?s)\A(?:[^/?]*\.)?"), _expression(host, "[^/?]"), F.lit(r"(?![^/?])"), _expression(path, "."))
-    return stage(filed.withColumn("regex", regex))
+    regex = F.concat(
+        F.lit(r"(?s)\A(?:[^/?]*\.)?"), _expression(host, "[^/?]"), F.lit(r"(?![^/?])"), _expression(path, ".")
+    )
+    return filed.withColumn("regex", regex)
 
 
 def _expression(pattern: Column, any_character: str) -> Column:
