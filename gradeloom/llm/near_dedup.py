@@ -147,9 +147,9 @@ def _look_alikes(signed: DataFrame, count: int, join: ChosenPathJoin) -> DataFra
         small = nodes.where(F.col("size") <= join.leaf_size).groupBy("node")
         leaves = small.agg(F.collect_list(F.struct("doc", "sketch")).alias("members")).select("members")
         ties.append(leaves.mapInArrow(partial(_compare_sketches, join), "doc long, linked long, company long"))
-        large = _with_leaders(nodes.where(F.col("size") > join.leaf_size), join)
+        large = _with_strangers(nodes.where(F.col("size") > join.leaf_size), join)
         ends = (F.col("strangers") <= join.leaf_size) | F.lit(passes_left == 0)
-        ties.append(large.where(ends).select("doc", F.col("leader").alias("linked"), F.col("size").alias("company")))
+        ties.append(large.where(ends).select("doc", "linked", F.col("size").alias("company")))
         unsettled = SideTable.of(large.where(~ends).select("doc", "node"))
         if unsettled.is_empty:
             break
@@ -177,16 +177,19 @@ def _shared_nodes(members: DataFrame, signed: DataFrame) -> DataFrame:
     return stage(shared.join(signed.select("doc", "sketch"), "doc"))
 
 
-def _with_leaders(large: DataFrame, join: ChosenPathJoin) -> DataFrame:
-    """Add each node's ``leader``, a seeded pick, and how many members are ``strangers`` to it."""
+def _with_strangers(large: DataFrame, join: ChosenPathJoin) -> DataFrame:
+    """Add how many of a node's members are ``strangers`` to a seeded pick of them, and its least as ``linked``.
+
+    A group of copies fills a node in every tree. They mostly have the same least member, so their ties merge.
+    """
     leader = F.min(F.struct(F.xxhash64("node", "doc").alias("lot"), "doc", "sketch")).alias("leader")
     leaders = SideTable.of(large.groupBy(F.col("node").alias("key")).agg(leader))
     led = look_up(large, F.col("node"), leaders, "head", F.col("doc"))
     distance = sum(F.expr(f"bit_count(sketch[{n}] ^ head.leader.sketch[{n}])") for n in range(SKETCH_WORDS))
-    tallies = led.groupBy(F.col("node").alias("key"), F.col("head.leader.doc").alias("leader"))
-    tallies = SideTable.of(tallies.agg(F.count_if(distance > join.sketch_distance).alias("strangers")))
+    strangers = F.count_if(distance > join.sketch_distance).alias("strangers")
+    tallies = SideTable.of(led.groupBy(F.col("node").alias("key")).agg(strangers, F.min("doc").alias("linked")))
     tallied = look_up(large, F.col("node"), tallies, "tally", F.col("doc"), "inner")
-    return tallied.select("node", "doc", "size", "tally.leader", "tally.strangers")
+    return tallied.select("node", "doc", "size", "tally.linked", "tally.strangers")
 
 
 def _candidate_groups(signed: DataFrame, ties: DataFrame) -> DataFrame:
