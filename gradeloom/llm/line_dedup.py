@@ -3,10 +3,11 @@
 The join is PPJoin (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 With the words of every line ordered rarest first, two similar lines must share a word among the
 first few of both. Lines that meet on such a word pass a length, a positional and a bitmap filter
-(Sandes et al., 2017), none of which can lose a match, and are then verified on their words.
+(Sandes et al., 2017), none of which can lose a match, and are then verified on their whole word
+sets. A word is known by its 64-bit hash.
 
 A line only needs one earlier match, so groups of copies are never expanded into pairs: equal sets
-are merged by an aggregation, and lines that match the first line of a long posting list are settled
+are merged by an aggregation, and lines that match the head of a long posting list are settled
 before the join and no longer meet each other in it. Everything is built-in Spark functions.
 """
 
@@ -20,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.llm.frames import SideTable, literal_array, look_up, stage, unused_name
-from gradeloom.llm.text import has_word, let, lines_of, words_in_line
+from gradeloom.llm.text import has_word, let, lines_of, split_line
 
-# Posting lists longer than this are first compared with their first line.
+# Posting lists longer than this are first compared with their heads: their first and their most copied line.
 LONG_LIST = 256
 # The postings of one word that a task takes; longer lists are split.
 LANE_POSTINGS = 2048
@@ -82,8 +83,8 @@ class _LineJoin:
             lines.select("doc", "line_no", profile)
             .where("size > 0")
             .groupBy("digest", "second_digest")
-            .agg(F.min(place).alias("first"))
-            .select("first.*")
+            .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+            .select("first.*", "copies")
             .drop("unnamed")
         )
         in_order = firsts.orderBy(F.asc_nulls_last("doc.id"), "doc.version", "line_no")
@@ -91,11 +92,12 @@ class _LineJoin:
 
     def novel_lines(self, passes: int) -> DataFrame:
         """The sets that are similar to none with a smaller number."""
-        lists = _postings(self.sets).groupBy("token").agg(F.count("*").alias("length"), F.min("line").alias("line"))
+        heads = F.array_distinct(F.array(F.min("line"), F.max_by("line", "copies"))).alias("heads")
+        lists = _postings(self.sets).groupBy("token").agg(F.count("*").alias("length"), heads)
         long_lists = SideTable.of(lists.where(F.col("length") > LONG_LIST))
         marked, lanes = self.sets.withColumn("settled", F.lit(False)), None
         if not long_lists.is_empty:
-            settled = self._verified(stage(self._pairs_with_first_lines(long_lists)))
+            settled = self._verified(stage(self._pairs_with_heads(long_lists)))
             marked = self.sets.join(settled.withColumn("settled", F.lit(True)), "line", "left")
             marked = marked.fillna({"settled": False})
             lanes = SideTable.of(_lane_counts(long_lists.rows, _postings(marked)))
@@ -103,8 +105,8 @@ class _LineJoin:
         candidates = reduce(DataFrame.union, [stage(self._open_pairs(part, lanes)) for part in parts])
         return marked.where("NOT settled").join(self._verified(candidates.distinct()), "line", "left_anti")
 
-    def _pairs_with_first_lines(self, long_lists: SideTable) -> DataFrame:
-        heads = self.sets.join(long_lists.joinable, "line")
+    def _pairs_with_heads(self, long_lists: SideTable) -> DataFrame:
+        heads = self.sets.join(long_lists.joinable.select("token", F.explode("heads").alias("line")), "line")
         position = (F.array_position("prefix", F.col("token")) - 1).alias("position")
         heads = SideTable.of(heads.select(F.col("token").alias("key"), "line", "size", "low", "high", position))
         met = look_up(_postings(self.sets).alias("own"), F.col("token"), heads, "head", F.col("line"), "inner")
@@ -153,14 +155,12 @@ class _LineJoin:
             lambda lines: F.transform("wanted", lambda at: at.withField("text", lines[at.line_no])),
         )
         fetched = self.texts.join(wanted.joinable, "doc").select(F.inline(picked))
-        fetched = SideTable.of(fetched.select(F.col("line").alias("key"), "text").distinct())
+        words = _word_hashes(F.col("text")).alias("words")
+        fetched = SideTable.of(fetched.select(F.col("line").alias("key"), words).distinct())
         both = look_up(pairs, F.col("earlier"), fetched, "other", F.col("line"), "inner")
-        both = both.join(fetched.rows.withColumnRenamed("key", "line"), "line")
-        own, other = (F.array_distinct(words_in_line(F.col(name))) for name in ("text", "other.text"))
-        similar = let(
-            F.array(own, other),
-            lambda two: self._is_enough(F.size(F.array_intersect(two[0], two[1])), F.size(two[0]) + F.size(two[1])),
-        )
+        both = both.join(fetched.joinable.withColumnRenamed("key", "line"), "line")
+        shared = F.size(F.array_intersect("words", "other.words"))
+        similar = self._is_enough(shared, F.size("words") + F.size("other.words"))
         return SideTable.of(both.where(similar).select("line").distinct()).joinable
 
 
@@ -171,7 +171,7 @@ def _rarity_levels(lines: DataFrame, most_cells: int) -> bytearray:
     words. Words that share a cell seem more frequent than they are; that costs candidates but no
     matches, since the filters hold under any order that all lines agree on.
     """
-    words = lines.select(F.explode(words_in_line(F.col("text"))).alias("word"))
+    words = lines.select(F.explode(split_line(F.col("text"))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(most_cells - 1).alias("cell")).count()
     by_level = sorted(counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("cell")).collect())
     filled = sum(len(cells) for _, cells in by_level)
@@ -182,6 +182,11 @@ def _rarity_levels(lines: DataFrame, most_cells: int) -> bytearray:
     return levels
 
 
+def _word_hashes(line: Column) -> Column:
+    hashes = F.array_distinct(F.transform(split_line(line), lambda word: F.xxhash64(word)))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+
+
 def _tokens_by_rarity(line: Column, levels: bytearray) -> Column:
     """The distinct words as sorted numbers: the level in the top byte, the word's hash below it."""
     table = literal_array(levels, "long")
@@ -191,8 +196,7 @@ def _tokens_by_rarity(line: Column, levels: bytearray) -> Column:
         # Spark sorts an array much faster if it knows that none of it is null.
         return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0))
 
-    words = F.array_distinct(F.transform(words_in_line(line), lambda word: F.xxhash64(word)))
-    return F.sort_array(F.transform(words, token))
+    return F.sort_array(F.transform(_word_hashes(line), token))
 
 
 def _profile(tokens: Column, threshold: Fraction) -> Column:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +17,16 @@ WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 def words_of(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
-    return F.flatten(F.transform(lines_of(F.coalesce(text, F.lit(""))), words_in_line))
+    return F.array_remove(F.flatten(F.transform(lines_of(F.coalesce(text, F.lit(""))), split_line)), "")
 
 
-def words_in_line(line: Column) -> Column:
-    """Most lines have no white space but blanks, and splitting at one character needs no pattern."""
-    pieces = F.when(line.rlike(r"[\x09-\x0D]"), F.split(line, SPACE)).otherwise(F.split(line, " "))
-    return F.array_remove(pieces, "")
+def split_line(line: Column) -> Column:
+    """The words of a line, with empty strings where white space is doubled or at an end.
+
+    Most lines have no white space but blanks, and splitting at one character needs no pattern.
+    """
+    has_other_space = reduce(operator.or_, [line.contains(character) for character in "\t\v\f\r"])
+    return F.when(has_other_space, F.split(line, SPACE)).otherwise(F.split(line, " "))
 
 
 def lines_of(text: Column) -> Column:
