@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.operators.linear import solve_fixed_point
 from gradeloom.operators.relational import join_by_group
-from gradeloom.runtime import Passes, materialize
+from gradeloom.runtime import Passes, frees_scratch, materialize
 
 HOPS_PER_CONSOLIDATION = 8
 
@@ -65,6 +65,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return roles.where("is_high = 1 AND edges > 1").isEmpty()
 
 
+@frees_scratch
 def nearest_sources(members: DataFrame, node: str, group: Sequence[str], sources: DataFrame) -> DataFrame:
     """For every node that can be reached: its ``hops`` and the least ``nearest_source`` that near.
 

@@ -6,7 +6,9 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any, TypeVar
+from contextvars import ContextVar
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gradeloom.files import ScratchFolder
 
 T = TypeVar("T")
+P = ParamSpec("P")
+
+# The scratch folders of the innermost running function that ``frees_scratch``.
+_made_here: ContextVar[list[ScratchFolder]] = ContextVar("scratch_folders")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
@@ -22,7 +28,31 @@ def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return ScratchFolder(spark, shared or tempfile.gettempdir(), purpose)
+    folder = ScratchFolder(spark, shared or tempfile.gettempdir(), purpose)
+    _made_here.get([]).append(folder)
+    return folder
+
+
+def frees_scratch(function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Give back the scratch space that a function took and that the frame it returns does not read."""
+
+    @wraps(function)
+    def tidy(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        made: list[ScratchFolder] = []
+        outer = _made_here.set(made)
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _made_here.reset(outer)
+        files = " ".join(result.inputFiles())
+        for folder in made:
+            if folder.name in files:
+                _made_here.get([]).append(folder)
+            else:
+                folder.remove()
+        return result
+
+    return tidy
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

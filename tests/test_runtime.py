@@ -5,7 +5,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from gradeloom.runtime import Passes, collect_values, materialized, run_concurrently, scratch_folder
+from gradeloom.runtime import (
+    Passes,
+    collect_values,
+    frees_scratch,
+    materialize,
+    materialized,
+    run_concurrently,
+    scratch_folder,
+)
 
 
 def test_intermediate_results_live_in_the_shared_folder_until_they_are_given_back(spark):
@@ -24,6 +32,13 @@ def test_an_iteration_keeps_only_its_latest_pass(spark):
     assert files and not any(path.exists() for path in files)
 
 
+def test_only_what_a_result_reads_outlasts_its_function(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = frees_scratch(lambda: materialize(materialize(spark.range(5)).where("id > 1")))()
+    assert (result.count(), len(set(shared.iterdir()) - before)) == (3, 1)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
