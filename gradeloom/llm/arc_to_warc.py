@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from gradeloom.files import SharedPath
 from gradeloom.llm.archives import percent_encoded, read_arc, write_members
 from gradeloom.llm.frames import SideTable, look_up, stage
+from gradeloom.runtime import frees_scratch
 
 # The profile by which the standard marks a revisit of an unchanged payload.
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 FILE_DESCRIPTION = b"software: gradeloom\r\nformat: WARC File Format 1.1\r\ndescription: converted from ARC\r\n"
 
 
+@frees_scratch
 def convert_arc_to_warc(
     spark: SparkSession, source: str, target: str, precedence: Column | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from gradeloom.llm.components import component_roots, least_linked
 from gradeloom.llm.cross_polytope import LEAST_WIDTH, CrossPolytopeHash, padded_width
 from gradeloom.llm.frames import SideTable, look_up, stage
+from gradeloom.runtime import frees_scratch
 
 HASHED_AT_ONCE = 1024
 
@@ -48,6 +49,7 @@ class CosineJoin:
             raise ValueError(f"probes must be from 1 to {LEAST_WIDTH}, and sizes at least 1")
 
 
+@frees_scratch
 def near_duplicate_vectors(
     embeddings: DataFrame, join: CosineJoin = CosineJoin(), id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.frames import SideTable, literal_array, look_up, stage, unused_name
 from gradeloom.llm.text import has_word, let, lines_of, split_line
+from gradeloom.runtime import frees_scratch
 
 # Posting lists longer than this are first compared with their heads: their first and their most copied line.
 LONG_LIST = 256
@@ -29,6 +30,7 @@ LONG_LIST = 256
 LANE_POSTINGS = 2048
 
 
+@frees_scratch
 def dedup_lines(
     docs: DataFrame,
     threshold: float = 0.8,

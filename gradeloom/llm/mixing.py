@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.frames import SideTable, literal_table, look_up, stage, unused_name
 from gradeloom.llm.text import words_of
+from gradeloom.runtime import frees_scratch
 
 ANY = "*"
 
@@ -50,6 +51,7 @@ class Mixture:
             raise ValueError("every weighted path needs from one name to one name per level")
 
 
+@frees_scratch
 def mix_corpus(
     docs: DataFrame, mixture: Mixture, tokens: Column | None = None, identity: Sequence[str] = ("doc_id", "text")
 ) -> DataFrame:

@@ -31,6 +31,7 @@ from gradeloom.llm.batches import slices_by_bytes
 from gradeloom.llm.components import component_roots, least_linked
 from gradeloom.llm.frames import SideTable, look_up, stage, unused_name
 from gradeloom.llm.shingles import four_bit_sketches, intersection_sizes, minwise_signatures, shingle_sets
+from gradeloom.runtime import frees_scratch
 
 SIGNATURE_LENGTH = 128
 SKETCH_WORDS = SIGNATURE_LENGTH // 16
@@ -93,6 +94,7 @@ class ChosenPathJoin:
         return 2 * differing + SKETCH_DEVIATIONS * math.sqrt(differing * (4 * self.threshold + 1))
 
 
+@frees_scratch
 def near_duplicate_groups(
     docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -125,6 +127,7 @@ def near_duplicate_groups(
     )
 
 
+@frees_scratch
 def drop_near_duplicates(
     docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:

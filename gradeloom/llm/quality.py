@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.frames import SideTable, literal_table, look_up, stage, unused_name
 from gradeloom.llm.text import has_word, let, lines_of, words_of
+from gradeloom.runtime import frees_scratch
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -57,6 +58,7 @@ RULES = (
 )
 
 
+@frees_scratch
 def judge_quality(
     docs: DataFrame,
     carry: Sequence[str] | None = None,

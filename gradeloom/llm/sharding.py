@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradeloom.llm.frames import literal_array, literal_table, stage, unused_name
+from gradeloom.runtime import frees_scratch
 
 # A round collects at most so many counts, or 18 for each open splitter if that is more.
 MAX_PROBES = 1 << 15
 MAX_RANGES = 1 << 16
 
 
+@frees_scratch
 def shard_by_bytes(
     rows: DataFrame,
     keys: Sequence[Column | str],

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.frames import SideTable, literal_table, look_up, stage, unused_name
 from gradeloom.llm.text import lower_ascii
+from gradeloom.runtime import frees_scratch
 
 ALLOW, BLOCK = "allow", "block"
 # Groups: host, path, query.
@@ -37,6 +38,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, int]]) -> Da
     return literal_table(spark, rules, "pattern string, verdict string, priority int")
 
 
+@frees_scratch
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = ALLOW, id_column: str = "page_id", url_column: str = "url"
 ) -> DataFrame:
