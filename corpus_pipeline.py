@@ -18,6 +18,7 @@ from gradeloom.llm.mixing import Mixture, mix_corpus
 from gradeloom.llm.near_dedup import drop_near_duplicates
 from gradeloom.llm.queries import read_table
 from gradeloom.llm.text import has_word
+from gradeloom.runtime import frees_scratch
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # Low enough for a text that quotes a second language at length.
@@ -70,6 +71,7 @@ STAGES = [
 ]
 
 
+@frees_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each result goes as Parquet to the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
