@@ -1,7 +1,7 @@
 """What the examples return, as plain SQL in DuckDB's dialect."""
 
 from gradeloom.jobs.documents.sql import COURSE_DOCUMENTS
-from gradeloom.jobs.wide.sql import LONG_GRADES, MIGRATED_CELLS, UPSERTED_CELLS
+from gradeloom.jobs.wide.sql import LONG_GRADES, UPSERTED_CELLS
 from gradeloom.plans.sql import KEY, STUDENT_KEY, TRIPLE, WIDE_PLANS
 
 _DATED = "grades_fact JOIN date_dim ON date_id = grade_date_id"
@@ -30,11 +30,6 @@ UPSERTED_STUDENT_CELLS = f"""
 SELECT {STUDENT_KEY}, group_id, label, grade FROM ({UPSERTED_CELLS}) WHERE table_name = 'grades_fact_student'
 """
 
-UPDATE_CELLS_IN_ALL_LAYOUTS = f"""
-WITH grades_fact AS (SELECT * EXCLUDE (update_id, batch_no, posted_at) FROM grade_updates)
-SELECT * FROM ({MIGRATED_CELLS})
-"""
-
 HISTORY_LINES = "SELECT to_json(academic_history)::VARCHAR AS line FROM academic_history"
 
 RENAMED_HISTORIES = "SELECT academic_history_id AS history_id, status AS history_status FROM academic_history"

@@ -1,6 +1,7 @@
 """The session and the warehouses that tests share."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,8 @@ from tests.support import Dataset
 FOR_SHORT_QUERIES = {
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+        # Without its native library, Hadoop starts a process for every file and folder that it creates.
+        " -Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN")
     ),
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -21,6 +24,8 @@ FOR_SHORT_QUERIES = {
     "spark.sql.ui.explainMode": "simple",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.buffer.pageSize": "1m",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 
