@@ -37,6 +37,7 @@ SIGNATURE_LENGTH = 128
 SKETCH_WORDS = SIGNATURE_LENGTH // 16
 # Node sizes are counted, which takes a shuffle, after so many levels.
 LEVELS_PER_PASS = 3
+LEAST_PASSES = 3
 # A pair at the threshold fails the sketch comparison a few times in 100,000.
 SKETCH_DEVIATIONS = 4.5
 SIGNING_BYTES = 1 << 20
@@ -70,7 +71,7 @@ class ChosenPathJoin:
     def passes(self, documents: int) -> int:
         """Enough levels to part so many documents even if all of them share half their shingles."""
         levels = math.log2(max(documents / self.leaf_size, 2))
-        return math.ceil(levels / LEVELS_PER_PASS)
+        return max(math.ceil(levels / LEVELS_PER_PASS), LEAST_PASSES)
 
     def trees(self, levels: int) -> int:
         """The fewest trees for the target recall, even if a pair must survive all ``levels``."""
@@ -131,11 +132,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, join: ChosenPathJoin = ChosenPathJoin(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows, with all their columns, whose id ``near_duplicate_groups`` keeps."""
+    """The rows, with all their columns, whose id ``near_duplicate_groups`` keeps.
+
+    Of rows that are equal in both id and text, one stays.
+    """
     groups = near_duplicate_groups(docs, join, id_column, text_column).toDF("id", "size", "component", "kept")
     copy = unused_name(docs, "copy")
     copies = SideTable.of(groups.where("NOT kept").select(F.col("id").alias(copy)))
-    return docs.join(copies.joinable, F.col(id_column) == F.col(copy), "left_anti")
+    kept = docs.join(copies.joinable, F.col(id_column) == F.col(copy), "left_anti")
+    # Counting ids is far cheaper than the shuffle of all texts that it usually rules out.
+    has_repeated_ids = not groups.groupBy("id").count().where("count > 1").isEmpty()
+    return kept.dropDuplicates([id_column, text_column]) if has_repeated_ids else kept
 
 
 def _look_alikes(signed: DataFrame, count: int, join: ChosenPathJoin) -> DataFrame:

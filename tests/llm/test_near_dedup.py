@@ -74,9 +74,9 @@ def test_odd_rows_have_their_defined_results(spark):
 
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
-    docs = with_clashes(table(spark, [(2, "same text"), (1, "same text"), (None, None)]), "copy kept")
+    docs = with_clashes(table(spark, [(2, "same text"), *[(1, "same text")] * 2, (None, None)]), "copy kept")
     rows = drop_near_duplicates(docs).collect()
-    assert {row.doc_id for row in rows} == {1, None}
+    assert sorted((row.doc_id for row in rows), key=str) == [1, None]
     assert_clashes_survive(rows, "copy kept")
 
 
