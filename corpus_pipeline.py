@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter by language, remove repeats, mix and tokenize.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of ``documents``, so a stage can be left out or run on its own.
+last return the columns of ``documents``, so a stage can be left out or run on its own. Further columns
+are dropped, whatever their names; an empty table stays empty, and texts of any length are read whole.
+Ties go to the least id, with null ids last. A repeated row is treated like its twin until
+near-duplicate removal keeps one of them.
 """
 
 from __future__ import annotations
