@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +56,17 @@ def predict_withdrawal(spark: SparkSession, source: Source, first_test_year: int
             withdrew.alias("withdrew"),
             "features",
         )
-    ).withColumns({"features": array_to_vector(F.col("features")), "label": F.col("withdrew").cast("int")})
+    ).withColumns({"vector": array_to_vector(F.col("features")), "label": F.col("withdrew").cast("int")})
 
     train = examples.where(F.col("data_split") == "train")
     seen, withdrawals = train.agg(F.count("*"), F.count_if("withdrew")).first()
     if 0 < withdrawals < seen:
-        scored = LogisticRegression(regParam=REGULARISATION).fit(train).transform(examples)
-        risk = vector_to_array(F.col("probability"))[1]
+        # Scored by expression: the model holds the session, which cannot be sent to tasks once it has
+        # observed a query.
+        model = LogisticRegression(featuresCol="vector", regParam=REGULARISATION).fit(train)
+        terms = (F.col("features")[at] * weight for at, weight in enumerate(model.coefficients.toArray().tolist()))
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # Nothing tells the outcomes apart, so everyone gets the smoothed base rate.
-        scored, risk = examples, F.lit((withdrawals + 1) / (seen + 2))
-    return scored.select("academic_history_id", "data_split", "withdrew", risk.alias("risk"))
+        risk = F.lit((withdrawals + 1) / (seen + 2))
+    return examples.select("academic_history_id", "data_split", "withdrew", risk.alias("risk"))
