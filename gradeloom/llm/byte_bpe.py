@@ -74,6 +74,8 @@ def encode_texts(
                 fields = {"ids": pa.array(encoded) if packed else ids, "count": pc.list_value_length(ids)}
                 fields["decoded"] = _decoded(ids, spellings) if round_trip else pa.nulls(len(ids), pa.binary())
                 yield pa.StructArray.from_arrays(fields.values(), fields.keys())
+        # Spark keeps the worker for later tasks, and Arrow would keep its freed buffers with it.
+        pa.default_memory_pool().release_unused()
 
     schema = f"ids {'binary' if packed else 'array<int>'}, count int, decoded binary"
     # Marked nondeterministic so that a filter on the result does not encode a second time.

@@ -14,6 +14,7 @@ from gradeloom.runtime import materialize
 
 BROADCAST_BYTES = 32 << 20
 SALTS = 256
+ARROW_BATCH_BYTES = 2 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,6 +32,16 @@ def stage(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session has a setting of its own.
+
+    Spark's default is 64 MB, which the JVM and each Python worker hold several times outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(ARROW_BATCH_BYTES))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """Parameters as a table. Unlike ``createDataFrame``, reading it starts no Python on executors."""
     row_type = T.StructType.fromDDL(schema)
@@ -85,14 +96,22 @@ def look_up(
 ) -> DataFrame:
     """Add, as the struct ``into``, each row of ``table`` whose ``key`` column equals ``key``.
 
-    A table that measures small is broadcast. Otherwise the rows of each key are salted by
-    ``spread_by``, and a table row is copied once for each salt that its key really has. A key with a
-    third of all rows then spreads over ``SALTS`` tasks, while rare keys cost no copies.
+    A table that measures small is broadcast, and any other joined by ``look_up_salted``.
+    """
+    if not table.is_small:
+        return look_up_salted(rows, key, table.rows, into, spread_by, how)
+    return rows.join(table.joinable.select(F.struct("*").alias(into)), key == F.col(into)["key"], how)
+
+
+def look_up_salted(
+    rows: DataFrame, key: Column, table: DataFrame, into: str, spread_by: Column, how: str = "left"
+) -> DataFrame:
+    """As ``look_up``, by a shuffle in which the rows of each key are salted by ``spread_by``.
+
+    A table row is copied once for each salt that its key really has. A key with a third of all rows
+    then spreads over ``SALTS`` tasks, while rare keys cost no copies.
     """
-    entries = table.rows.select(F.struct("*").alias(into))
-    matches = key == F.col(into)["key"]
-    if table.is_small:
-        return rows.join(F.broadcast(entries), matches, how)
+    entries, matches = table.select(F.struct("*").alias(into)), key == F.col(into)["key"]
     salt, asked = F.pmod(F.xxhash64(spread_by), F.lit(SALTS)), unused_name(rows, f"{into}_asked")
     requests = rows.select(F.struct(key.alias("key"), salt.alias("salt")).alias(asked)).distinct()
     copies = requests.join(entries, F.col(asked)["key"] == F.col(into)["key"])

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.frames import SideTable, literal_array, look_up, stage, unused_name
+from gradeloom.llm.frames import SideTable, literal_array, look_up, look_up_salted, stage, unused_name
 from gradeloom.llm.text import has_word, let, lines_of, split_line
 from gradeloom.runtime import frees_scratch
 
@@ -59,9 +59,9 @@ def dedup_lines(
     join = _LineJoin.over(texts, Fraction(threshold).limit_denominator(10_000), rarity_bits)
     novel = join.novel_lines(join_passes).groupBy(F.col("doc").alias("key"))
     found = unused_name(docs, "kept")
-    kept = SideTable.of(novel.agg(F.collect_list("line_no").alias("line_nos")).select(F.struct("*").alias(found)))
+    kept = stage(novel.agg(F.collect_list("line_no").alias("line_nos")).select(F.struct("*").alias(found)))
 
-    joined = docs.join(kept.joinable, doc == F.col(found).key, "left")
+    joined = docs.join(kept, doc == F.col(found).key, "left")
     rewritten = _rewritten(text, F.coalesce(F.col(found).line_nos, F.array()))
     outputs = {text_column: F.col(found).text, "removed_lines": F.coalesce(F.col(found).removed, F.array())}
     return joined.withColumn(found, rewritten).withColumns(outputs).drop(found)
@@ -158,9 +158,9 @@ class _LineJoin:
         )
         fetched = self.texts.join(wanted.joinable, "doc").select(F.inline(picked))
         words = _word_hashes(F.col("text")).alias("words")
-        fetched = SideTable.of(fetched.select(F.col("line").alias("key"), words).distinct())
-        both = look_up(pairs, F.col("earlier"), fetched, "other", F.col("line"), "inner")
-        both = both.join(fetched.joinable.withColumnRenamed("key", "line"), "line")
+        fetched = stage(fetched.select(F.col("line").alias("key"), words).distinct())
+        both = look_up_salted(pairs, F.col("earlier"), fetched, "other", F.col("line"), "inner")
+        both = both.join(fetched.withColumnRenamed("key", "line"), "line")
         shared = F.size(F.array_intersect("words", "other.words"))
         similar = self._is_enough(shared, F.size("words") + F.size("other.words"))
         return SideTable.of(both.where(similar).select("line").distinct()).joinable
