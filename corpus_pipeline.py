@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm import recipe
 from gradeloom.llm.byte_bpe import encode_texts, read_ranks
-from gradeloom.llm.frames import stage
+from gradeloom.llm.frames import bound_arrow_batches, stage
 from gradeloom.llm.language_id import identify_languages, train_language_model
 from gradeloom.llm.line_dedup import dedup_lines
 from gradeloom.llm.mixing import Mixture, mix_corpus
@@ -36,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     The network learns from the documents' own labels, so without any label nothing is kept. A missing
     label is filled in with the prediction.
     """
+    bound_arrow_batches(spark)
     identified = identify_languages(docs, train_language_model(docs))
     known = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT_COLUMNS)
@@ -49,6 +50,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that shares 80% of its five-word shingles; wordless texts stay."""
+    bound_arrow_batches(spark)
     return drop_near_duplicates(docs).select(*DOCUMENT_COLUMNS)
 
 
@@ -60,6 +62,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its packed ``token_ids``; ``round_trip`` says that they decode to it."""
+    bound_arrow_batches(spark)
     encoded = encode_texts(docs, read_ranks(spark), packed=True, round_trip=True)
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip"))
