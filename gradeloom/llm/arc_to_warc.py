@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.files import SharedPath
-from gradeloom.llm.archives import percent_encoded, read_arc, write_members
+from gradeloom.llm.archives import iso_time, percent_encoded, read_arc, write_members
 from gradeloom.llm.frames import SideTable, look_up, stage
 from gradeloom.runtime import frees_scratch
 
@@ -79,7 +79,7 @@ def _record_id(name: Column) -> Column:
 def _identified(captures: DataFrame, source: str) -> DataFrame:
     """Name each capture by its content and its place below ``source``, wherever that is mounted."""
     root = SharedPath(captures.sparkSession, source).qualified()
-    date = F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    date = iso_time(F.col("captured_at"))
     name = F.concat_ws(" ", F.replace("archive", F.lit(root)), "offset", "url", date, "block_digest")
     return captures.withColumns({"record_id": _record_id(name), "date": date, "url": percent_encoded(F.col("url"))})
 

@@ -65,7 +65,7 @@ def write_arc(captures: DataFrame, folder: str, version: int = 1) -> None:
     """
 
     def header_line(url: Column, address: Column, time: Column, kind: Column, block: Column) -> Column:
-        date = F.coalesce(F.date_format(time, "yyyyMMddHHmmss"), F.lit("19700101000000"))
+        date = F.coalesce(F.translate(iso_time(time), "-T:Z", ""), F.lit("19700101000000"))
         status = F.regexp_extract(F.substring(block, 1, 16).cast("string"), r"^HTTP/\S+ (\d{3})", 1)
         more = [status, F.md5(block), F.lit(""), F.lit(""), F.lit("")] if version == 2 else []
         fields = [
@@ -104,6 +104,11 @@ def write_members(rows: DataFrame, opening: Column, record: Column, folder: str,
         (written / name).publish_as(written / f"{name.removesuffix('.txt')}{suffix}")
 
 
+def iso_time(time: Column) -> Column:
+    """A UTC time without zone, to the second. Formatting it would move times that the session's zone skips."""
+    return F.concat(F.translate(F.substring(time.cast("string"), 1, 19), " ", "T"), F.lit("Z"))
+
+
 def percent_encoded(value: Column) -> Column:
     """The text with the white space escaped that would end a header field or line."""
     for character in " \t\n\v\f\r":

@@ -217,9 +217,10 @@ def _confirmed_links(candidates: DataFrame, texts: DataFrame, join: ChosenPathJo
     only the others are then compared with every block.
     """
     load = F.greatest(F.count("*") / join.block_documents, F.sum("n_shingles") / join.block_shingles)
+    block_count = F.least(F.ceil(load), F.count("*")).cast("int").alias("blocks")
     anchor = F.max(F.struct("company", "doc")).doc
     plans = candidates.groupBy(F.col("group").alias("key"))
-    plans = SideTable.of(plans.agg(F.ceil(load).cast("int").alias("blocks"), anchor.alias("anchor")))
+    plans = SideTable.of(plans.agg(block_count, anchor.alias("anchor")))
     members = look_up(candidates, F.col("group"), plans, "plan", F.col("doc"))
     members = members.select("doc", "group", "plan.blocks", F.expr("doc = plan.anchor").alias("is_anchor"))
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -229,7 +230,7 @@ def _confirmed_links(candidates: DataFrame, texts: DataFrame, join: ChosenPathJo
 
     split = members.where("blocks > 1").join(within.select("doc", "reaches_anchor").distinct(), "doc")
     apart = split.where("NOT reaches_anchor").join(candidates.select("doc", "n_shingles"), "doc")
-    rests = SideTable.of(apart.groupBy(F.col("group").alias("key")).agg(F.ceil(load).cast("int").alias("blocks")))
+    rests = SideTable.of(apart.groupBy(F.col("group").alias("key")).agg(block_count))
     if rests.is_empty:
         return within
     # The blocks of the documents left apart are numbered below 0.

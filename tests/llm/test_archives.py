@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from gradeloom.llm.arc_to_warc import convert_arc_to_warc, name_based_uuid, resolve_revisits
 from gradeloom.llm.archive_formats import arc_records, records_in, warc_records
-from gradeloom.llm.archives import read_arc, read_warc, write_arc
+from gradeloom.llm.archives import iso_time, read_arc, read_warc, write_arc
 from gradeloom.llm.frames import stage
 from tests.llm.support import table, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, sql_settings
 
 CAPTURES = "url string, ip_address string, captured_at timestamp_ntz, content_type string, block binary"
 HTTP = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n"
@@ -163,6 +163,12 @@ def test_warc_fields_may_be_folded_and_blocks_are_checked():
     assert (good["fields"]["note"], good["payload"], bad["error"]) == ("one two", b"ok", "wrong_digest")
 
 
+def test_a_time_that_the_sessions_zone_skips_is_kept(spark):
+    with sql_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        times = spark.range(1).select(iso_time(F.expr("TIMESTAMP_NTZ '2001-03-25 02:30:00.5'")))
+        assert_same_rows(times, [("2001-03-25T02:30:00Z",)])
+
+
 def test_identifiers_are_version_5_uuids(spark):
     names = [f"name {number}" for number in range(40)]
     found = table(spark, zip(names), "name string").select("name", name_based_uuid(F.col("name")))
