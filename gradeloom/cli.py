@@ -54,7 +54,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if database_file:
         described = json.loads(database_file.read_text())
         database = SqlDatabase(described["url"], described.get("options", {}))
-        warehouse = Warehouse.from_database(spark, database, described.get("tables"))
+        reading = {name: described[name] for name in ("connections", "snapshot") if name in described}
+        warehouse = Warehouse.from_database(spark, database, described.get("tables"), **reading)
         if "database" in inspect.signature(job).parameters:
             options["database"] = database
     elif folder:

@@ -57,18 +57,22 @@ class Warehouse:
         database: SqlDatabase,
         table_names: Mapping[str, str] | None = None,
         connections: int = 8,
+        snapshot: bool = True,
     ) -> Warehouse:
         """Tables of a SQL database; ``table_names`` gives those that it names differently.
 
         Each is copied to scratch space once, so that every step of a job, and every retried task,
         sees the same rows and the database is read a single time, in ranges of each table's first id.
+        A database that stands still, such as a restored backup, needs no ``snapshot``: each step then
+        asks it for just the columns and rows that it uses.
         """
 
         def extract(name: str) -> DataFrame:
             fields = TABLES[name]
             table, leading_id = (table_names or {}).get(name, name), next(iter(fields))
             slices = range_slices(leading_id, even_cuts(spark, database, table, leading_id, connections))
-            return materialize(read_sql(spark, database, f"SELECT * FROM {table}", fields, slices))
+            rows = read_sql(spark, database, f"SELECT * FROM {table}", fields, slices)
+            return materialize(rows) if snapshot else rows
 
         return cls(spark, extract)
 

@@ -14,7 +14,7 @@ from gradeloom.sources.schemas import FACT
 from gradeloom.sources.sinks import CassandraSink, FolderSink, publish
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.warehouse import Warehouse
-from tests.support import assert_same_table, data_files
+from tests.support import assert_same_table, data_files, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,13 @@ def test_a_database_can_be_the_source_of_jobs(spark, awkward, database):
     assert_same_table(Warehouse.from_database(spark, database).facts, awkward.sql("FROM grades_fact"))
 
 
+def test_without_a_snapshot_the_database_selects_and_filters(spark, awkward, database):
+    grades = Warehouse.from_database(spark, database, snapshot=False).facts.where("student_id > 5").select("grade")
+    assert "*GreaterThan(STUDENT_ID,5)".lower() in plan_of(grades).lower()
+    assert "readschema: struct<grade:double>" in plan_of(grades).lower()
+    assert_same_table(grades, awkward.sql("SELECT grade FROM grades_fact WHERE student_id > 5"))
+
+
 def test_an_extract_that_does_not_add_up_is_not_landed(spark, awkward, database, tmp_path, monkeypatch):
     wide.extract_sql_source(spark, awkward.folder, tmp_path, database)
     monkeypatch.setattr(extract, "range_slices", lambda *_: ["student_id > 5"])
