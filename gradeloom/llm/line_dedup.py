@@ -79,14 +79,15 @@ class _LineJoin:
     def over(cls, texts: DataFrame, threshold: Fraction, rarity_bits: int) -> _LineJoin:
         lines = texts.select("doc", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
         tokens = _tokens_by_rarity(F.col("text"), _rarity_levels(lines, 1 << rarity_bits))
-        profile = F.inline(F.transform(F.array(tokens), lambda ordered: _profile(ordered, threshold)))
+        # Spark compiles a projection, but interprets all that stands inside or below a lambda function.
+        ordered = lines.where("text != ''").select("doc", "line_no", tokens.alias("tokens"))
         place = F.struct(F.col("doc.id").isNull().alias("unnamed"), "doc", "line_no", "size", "prefix", "low", "high")
         firsts = (
-            lines.select("doc", "line_no", profile)
-            .where("size > 0")
+            ordered.select("doc", "line_no", *_profile(F.col("tokens"), threshold))
             .groupBy("digest", "second_digest")
             .agg(F.min(place).alias("first"), F.count("*").alias("copies"))
             .select("first.*", "copies")
+            .where("size > 0")
             .drop("unnamed")
         )
         in_order = firsts.orderBy(F.asc_nulls_last("doc.id"), "doc.version", "line_no")
@@ -198,10 +199,11 @@ def _tokens_by_rarity(line: Column, levels: bytearray) -> Column:
         # Spark sorts an array much faster if it knows that none of it is null.
         return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0))
 
-    return F.sort_array(F.transform(_word_hashes(line), token))
+    tokens = F.transform(F.transform(split_line(line), lambda word: F.xxhash64(word)), token)
+    return F.sort_array(F.array_distinct(F.array_remove(tokens, token(F.xxhash64(F.lit(""))))))
 
 
-def _profile(tokens: Column, threshold: Fraction) -> Column:
+def _profile(tokens: Column, threshold: Fraction) -> tuple[Column, ...]:
     """A line's 128-bit digest, size, prefix, and the 128-bit bitmap in which each word flips one bit."""
     above, below = threshold.as_integer_ratio()
     size = F.size(tokens)
@@ -213,7 +215,7 @@ def _profile(tokens: Column, threshold: Fraction) -> Column:
         masks = literal_array([0] * 64 + bits if half else bits + [0] * 64, "long")
         return F.aggregate(tokens, F.lit(0).cast("long"), lambda so_far, t: so_far.bitwiseXOR(masks[t.bitwiseAND(127)]))
 
-    return F.struct(
+    return (
         F.xxhash64(tokens).alias("digest"),
         F.xxhash64(size, tokens).alias("second_digest"),
         size.alias("size"),
