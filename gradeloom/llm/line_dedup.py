@@ -13,6 +13,7 @@ before the join and no longer meet each other in it. Everything is built-in Spar
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -28,6 +29,8 @@ from gradeloom.runtime import frees_scratch
 LONG_LIST = 256
 # The postings of one word that a task takes; longer lists are split.
 LANE_POSTINGS = 2048
+# A word's rarity level rises by so much each time that its count doubles.
+LEVELS_PER_DOUBLING = 2
 
 
 @frees_scratch
@@ -96,7 +99,7 @@ class _LineJoin:
     def novel_lines(self, passes: int) -> DataFrame:
         """The sets that are similar to none with a smaller number."""
         heads = F.array_distinct(F.array(F.min("line"), F.max_by("line", "copies"))).alias("heads")
-        lists = _postings(self.sets).groupBy("token").agg(F.count("*").alias("length"), heads)
+        lists = _postings(self.sets).where("token < 0").groupBy("token").agg(F.count("*").alias("length"), heads)
         long_lists = SideTable.of(lists.where(F.col("length") > LONG_LIST))
         marked, lanes = self.sets.withColumn("settled", F.lit(False)), None
         if not long_lists.is_empty:
@@ -176,7 +179,8 @@ def _rarity_levels(lines: DataFrame, most_cells: int) -> bytearray:
     """
     words = lines.select(F.explode(split_line(F.col("text"))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(most_cells - 1).alias("cell")).count()
-    by_level = sorted(counts.groupBy(F.floor(2 * F.log2("count"))).agg(F.collect_list("cell")).collect())
+    rarity = F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
+    by_level = sorted(counts.groupBy(rarity).agg(F.collect_list("cell")).collect())
     filled = sum(len(cells) for _, cells in by_level)
     levels = bytearray(min(most_cells, 1 << filled.bit_length()))
     for level, cells in by_level:
@@ -204,11 +208,18 @@ def _tokens_by_rarity(line: Column, levels: bytearray) -> Column:
 
 
 def _profile(tokens: Column, threshold: Fraction) -> tuple[Column, ...]:
-    """A line's 128-bit digest, size, prefix, and the 128-bit bitmap in which each word flips one bit."""
+    """A line's 128-bit digest, size, prefix, and the 128-bit bitmap in which each word flips one bit.
+
+    In the prefix, only words that are frequent enough to have a long posting list are negative numbers.
+    """
     above, below = threshold.as_integer_ratio()
     size = F.size(tokens)
     may_miss = F.floor(size.cast("long") * (below - above) / below).cast("int")
-    prefix = F.transform(F.slice(tokens, 1, may_miss + 1), lambda token: token.bitwiseAND(0x7FFFFFFF).cast("int"))
+    least_frequent = math.floor(LEVELS_PER_DOUBLING * math.log2(LONG_LIST)) << 56
+
+    def shortened(token: Column) -> Column:
+        signed = F.when(token >= least_frequent, token.bitwiseOR(-(1 << 31))).otherwise(token.bitwiseAND(0x7FFFFFFF))
+        return signed.cast("int")
 
     def flipped(half: int) -> Column:
         bits = [*(1 << position for position in range(63)), -(1 << 63)]
@@ -219,7 +230,7 @@ def _profile(tokens: Column, threshold: Fraction) -> tuple[Column, ...]:
         F.xxhash64(tokens).alias("digest"),
         F.xxhash64(size, tokens).alias("second_digest"),
         size.alias("size"),
-        prefix.alias("prefix"),
+        F.transform(F.slice(tokens, 1, may_miss + 1), shortened).alias("prefix"),
         flipped(0).alias("low"),
         flipped(1).alias("high"),
     )

@@ -43,6 +43,22 @@ def test_frequent_words_and_groups_of_copies_are_split_and_lose_no_match(spark,
     assert_same_rows(dedup_lines(table(spark, docs), float(threshold)), by_brute_force(docs, threshold))
 
 
+def test_a_posting_list_just_over_the_limit_is_known_to_be_long(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "LONG_LIST", 6)
+    lengths, lane_counts = [], line_dedup._lane_counts
+
+    def recording(long_lists, postings):
+        lengths.extend(row.length for row in long_lists.collect())
+        return lane_counts(long_lists, postings)
+
+    monkeypatch.setattr(line_dedup, "_lane_counts", recording)
+    # Each line's second word is repeated until it is the more frequent one, so the first is its prefix.
+    lines = [word + f" filler{n}" * 20 for word, count in [("six", 6), ("seven", 7)] for n in range(count)]
+    docs = list(enumerate(lines))
+    assert_same_rows(dedup_lines(table(spark, docs)), by_brute_force(docs, Fraction(4, 5)))
+    assert lengths == [7]
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long_line = [f"w{number}" for number in range(20_000)]
     many_lines = "\n".join(f"line{number % 15_000}" for number in range(20_000))
