@@ -53,7 +53,9 @@ def shard_by_bytes(
     key = _sortable_text(rows, keys)
     weighed = stage(rows.select(key.alias("key"), F.greatest(size.cast("long"), F.lit(0)).alias("size")))
     everything = _Interval(0, 0, *weighed.agg(*_interval_totals()).first())
-    per_shard = max(1, min(math.ceil(everything.bytes / shards / range_bytes), MAX_RANGES // shards))
+    # A row is never cut, so ranges beyond the number of rows would only be empty tasks.
+    most_ranges = min(everything.rows, MAX_RANGES)
+    per_shard = max(1, min(math.ceil(everything.bytes / shards / range_bytes), most_ranges // shards))
     ranges = shards * per_shard
     cuts = _splitters(weighed, everything, ranges, tolerance * everything.bytes / ranges) if everything.rows else []
 

@@ -60,6 +60,11 @@ def test_odd_rows_have_their_defined_results(spark):
     assert_clashes_survive(rows, "key range sort_key")
 
 
+def test_a_few_huge_rows_take_few_tasks(spark):
+    huge = table(spark, [("x", number, 10**15) for number in range(6)], ROWS)
+    assert shard_by_bytes(huge, ["id"], F.col("size"), 3).rdd.getNumPartitions() <= 6
+
+
 @pytest.mark.parametrize("given", [[], [("only", 1, 0)]])
 def test_tables_with_nothing_to_balance(spark, given):
     sharded = shard_by_bytes(table(spark, given, ROWS), ["id"], F.col("size"), 3)
