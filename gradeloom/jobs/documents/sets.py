@@ -19,6 +19,8 @@ from gradeloom.sources.manifest import Manifest
 from gradeloom.sources.versioned import VersionedTable
 
 DEFAULT_BUCKETS = 8
+# A task writes into so many folders of the innermost level rather than have the documents shuffled by it.
+FOLDERS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -27,20 +29,21 @@ class DocumentSet:
 
     Its files lie in one level of hash folders for each field in ``hashed``; the lines do not show that.
     A lookup by any of these fields opens only its folders, and a merge rewrites only the folders of the
-    first field that it touches.
+    first field that it touches. The files of a ``compressed`` set are gzipped.
     """
 
     name: str
     fields: schemas.Fields
     key: tuple[str, ...]
     hashed: tuple[str, ...] = ()
+    compressed: bool = False
 
     def in_pages(self) -> DocumentSet:
         """The set that holds the same documents cut into numbered pages."""
         return DocumentSet(f"{self.name}_pages", {**self.fields, **PAGE_FIELDS}, (*self.key, "page_no"))
 
     def table(self, spark: SparkSession, output: str) -> VersionedTable:
-        return document_set(spark, f"{output}/{self.name}", [_bucket_of(name) for name in self.hashed])
+        return document_set(spark, f"{output}/{self.name}", list(map(_bucket_of, self.hashed)), self.compressed)
 
     def is_exported(self, spark: SparkSession, output: str) -> bool:
         return self.table(spark, output).exists()
@@ -85,9 +88,9 @@ class DocumentSet:
     def _laid_out(self, documents: DataFrame, buckets: int) -> tuple[DataFrame, Callable[[], int]]:
         """The rows to write, and a function that tells their number once they are written."""
         folders = {_bucket_of(name): hash_bucket(name, buckets) for name in self.hashed}
-        rows, written = documents.select(*self.fields), Observation()
-        if folders:
-            rows = rows.withColumns(folders).hint("rebalance", *folders)
+        rows, written = documents.select(*self.fields).withColumns(folders), Observation()
+        if gathered := list(folders)[:-1] if buckets <= FOLDERS_PER_TASK else list(folders):
+            rows = rows.hint("rebalance", *gathered)
         return rows.observe(written, F.count("*").alias("count")), lambda: written.get["count"]
 
 
@@ -104,5 +107,7 @@ STUDENTS = DocumentSet("students", schemas.STUDENT_DOCUMENT, ("student_id",), ha
 COURSES = DocumentSet("courses", schemas.COURSE_DOCUMENT, ("course_id",))
 PROFESSORS = DocumentSet("professors", schemas.PROFESSOR_DOCUMENT, ("professor_id",))
 PROGRAMS = DocumentSet("programs", schemas.PROGRAM, ("program_id",))
-GRADES = DocumentSet("alt_grades", schemas.GRADE_DOCUMENT, DOCUMENT_KEY, hashed=("academic_history_id", "group_id"))
+GRADES = DocumentSet(
+    "alt_grades", schemas.GRADE_DOCUMENT, DOCUMENT_KEY, hashed=("academic_history_id", "group_id"), compressed=True
+)
 WAREHOUSE_SETS = (STUDENTS, COURSES, PROFESSORS, PROGRAMS, GRADES)

@@ -49,6 +49,20 @@ def join_composite(
     return fact.join(dimension, list(keys), how)
 
 
+def join_within(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on ``keys`` that shuffles by all but the last, which must have few values under them.
+
+    Rows that are already dealt by the leading keys stay where they are. Others stay next to the rows
+    whose text they repeat, so they compress well. Neither side is ever broadcast.
+    """
+    joined = {name: f"joined_{name}" for name in keys}
+    *leading, last = keys
+    matches = [F.col(name) == F.col(joined[name]) for name in leading]
+    # Spark would shuffle by an equality, too.
+    matches.append(F.col(last).between(F.col(joined[last]), F.col(joined[last])))
+    return rows.join(others.withColumnsRenamed(joined).hint("merge"), matches, how).drop(*joined.values())
+
+
 def join_by_group(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

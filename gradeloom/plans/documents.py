@@ -7,13 +7,17 @@ narrow; the text of students and histories is joined to the survivors only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import date_to_string
 from gradeloom.operators.dedup import dedup_first, dedup_last, group_header
 from gradeloom.operators.nesting import PAGE_FIELDS, Level, nest_in_ranges, nest_levels, nest_pages
-from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension, project_rename
+from gradeloom.operators.numbering import LARGE_GROUP_ROWS, has_group_above
+from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension, join_within, project_rename
 from gradeloom.sources import schemas
 from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
 
@@ -48,6 +52,28 @@ GROUPS_LEVEL = Level(
 )
 
 
+class Owners:
+    """The pairs of student and history that have facts.
+
+    A pair has dozens of records. So both dimensions are joined to the pairs, and one shuffle by student
+    serves to choose the records, describe them and nest them. If a student has too many facts for one
+    task, the records take a shuffle for each step instead, in which Spark can reduce or split a hot key.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        owned = drop_null_keys(warehouse.facts, OWNER_KEY).select(*OWNER_KEY)
+        self.are_small = not has_group_above(owned, ["student_id"], LARGE_GROUP_ROWS)
+        self._pairs = owned.distinct()
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each student into one task."""
+        return rows.repartition("student_id") if self.are_small else rows
+
+    def attach(self, rows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``describe``, a join by student and history, makes of rows that come from the facts."""
+        return join_within(rows, describe(self._pairs), OWNER_KEY) if self.are_small else describe(rows)
+
+
 def dates_as_text(df: DataFrame) -> DataFrame:
     return df.withColumns({name: date_to_string(name) for name, kind in df.dtypes if kind == "date"})
 
@@ -59,10 +85,11 @@ def grade_records(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return join_composite(drop_null_keys(rows, OWNER_KEY).drop("program_id"), groups, GROUP_KEY)
 
 
-def first_records(warehouse: Warehouse) -> DataFrame:
-    """The earliest attempt per student, history and course."""
+def first_records(warehouse: Warehouse, owners: Owners | None = None) -> DataFrame:
+    """The earliest attempt per student, history and course; with ``owners``, dealt out as those need them."""
     records = grade_records(warehouse.facts, warehouse)
-    return dedup_first(records, DOCUMENT_KEY, ATTEMPT_ORDER).select(*RECORD_COLUMNS)
+    dealt = owners.deal(records) if owners else records
+    return dedup_first(dealt, DOCUMENT_KEY, ATTEMPT_ORDER).select(*RECORD_COLUMNS)
 
 
 def latest_records(updates: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -97,12 +124,21 @@ def judged_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return looked_up.select(*rows.columns, reason.alias("reason"))
 
 
-def flat_documents(records: DataFrame, warehouse: Warehouse, *extra: str) -> DataFrame:
-    """Make each record self-contained by adding its student and history; keep ``extra`` columns."""
+def with_owner_fields(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Keep the rows of known students and histories, and add those as a flat document shows them."""
     histories = dates_as_text(warehouse.histories).withColumnsRenamed(FLAT_HISTORY_NAMES)
-    with_history = join_dimension(records, histories, "academic_history_id")
-    with_student = join_dimension(with_history, dates_as_text(warehouse.students), "student_id")
-    return with_student.select(*schemas.GRADE_DOCUMENT, *extra)
+    with_history = join_dimension(rows, histories, "academic_history_id")
+    return join_dimension(with_history, dates_as_text(warehouse.students), "student_id")
+
+
+def flat_documents(records: DataFrame, warehouse: Warehouse, *extra: str, owners: Owners | None = None) -> DataFrame:
+    """Make each record self-contained by adding its student and history; keep ``extra`` columns.
+
+    For records that come from the facts, ``owners`` saves shuffles.
+    """
+    describe = partial(with_owner_fields, warehouse=warehouse)
+    described = owners.attach(records, describe) if owners else describe(records)
+    return described.select(*schemas.GRADE_DOCUMENT, *extra)
 
 
 def documented_students(warehouse: Warehouse, drop_incomplete: bool = True) -> DataFrame:
@@ -139,7 +175,8 @@ def record_count() -> Column:
 
 
 def grade_documents(warehouse: Warehouse) -> DataFrame:
-    return flat_documents(first_records(warehouse), warehouse)
+    owners = Owners(warehouse)
+    return flat_documents(first_records(warehouse, owners), warehouse, owners=owners)
 
 
 def student_documents(warehouse: Warehouse, drop_incomplete: bool = True, page_size: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from threading import Lock
 from typing import Any, ParamSpec, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,8 +19,13 @@ from gradeloom.files import ScratchFolder
 T = TypeVar("T")
 P = ParamSpec("P")
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The scratch folders of the innermost running function that ``frees_scratch``.
 _made_here: ContextVar[list[ScratchFolder]] = ContextVar("scratch_folders")
+# The session of each running block for which ``freeing_shuffles`` has turned the setting on.
+_freeing: list[SparkSession] = []
+_freeing_lock = Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
@@ -55,6 +61,26 @@ def frees_scratch(function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return tidy
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the block's writes as each ends, not at some later garbage collection.
+
+    Blocks may overlap in several threads; the session has its own setting back when the last one ends.
+    """
+    with _freeing_lock:
+        if borrowed := spark in _freeing or spark.conf.get(SHUFFLE_CLEANUP).lower() != "true":
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+            _freeing.append(spark)
+    try:
+        yield
+    finally:
+        with _freeing_lock:
+            if borrowed:
+                _freeing.remove(spark)
+                if spark not in _freeing:
+                    spark.conf.set(SHUFFLE_CLEANUP, "false")
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose, or a scratch folder for a trial run."""
     return str(chosen).rstrip("/") if chosen else str(scratch_folder(spark, "output"))
@@ -112,5 +138,6 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 
 def _written_to(scratch: ScratchFolder, df: DataFrame) -> DataFrame:
-    df.write.parquet(f"{scratch}/rows")
+    with freeing_shuffles(df.sparkSession):
+        df.write.parquet(f"{scratch}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{scratch}/rows")

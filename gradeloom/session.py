@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Its jobs work with any session and never change the settings."""
+"""The Spark session of the command line. Its jobs work with any session and leave its settings as they were."""
 
 from __future__ import annotations
 

@@ -12,11 +12,16 @@ from gradeloom.sources.schemas import Fields, ddl
 from gradeloom.sources.versioned import VersionedTable
 
 JSON_OPTIONS = {**KEEP_NULL_FIELDS, "mode": "FAILFAST"}
+# Lines repeat their field names, so a fast level already saves nine tenths.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE"}
 
 
-def document_set(spark: SparkSession, path: str, folders: Sequence[str] = ()) -> VersionedTable:
+def document_set(
+    spark: SparkSession, path: str, folders: Sequence[str] = (), compressed: bool = False
+) -> VersionedTable:
     """A set with a level of folders for each of the given columns; the first of them numbers its slices."""
-    return VersionedTable(spark, path, folders, F.col(folders[0]) if folders else None, "json", JSON_OPTIONS)
+    options = JSON_OPTIONS | GZIP_OPTIONS if compressed else JSON_OPTIONS
+    return VersionedTable(spark, path, folders, F.col(folders[0]) if folders else None, "json", options)
 
 
 def write_jsonl(documents: DataFrame, path: str) -> VersionedTable:

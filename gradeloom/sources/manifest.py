@@ -4,9 +4,9 @@ The last file by name in ``<output>/manifest/`` is the current manifest. It has
 
     {"set_name": "programs", "version": 2, "documents": 96, "folders": ["programs/data/3f9c"], "path": null}
 
-The files in and below ``folders`` hold every current document once. Once a set has been handed over,
-they are also kept at the fixed ``path`` ``<set_name>.json``, which is null while it is being replaced.
-All locations are relative to the output folder.
+The files in and below ``folders`` hold every current document once; those named ``*.gz`` are gzipped.
+Once a set has been handed over, the documents are also kept uncompressed at the fixed ``path``
+``<set_name>.json``, which is null while it is being replaced. All locations are relative to the output folder.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from gradeloom.files import OwnFolder, SharedPath
 from gradeloom.operators.relational import union_all
-from gradeloom.runtime import collect_values
+from gradeloom.runtime import collect_values, freeing_shuffles
 
 log = logging.getLogger(__name__)
 
@@ -251,7 +251,8 @@ class VersionedTable:
         self._versions.make_folder()
         folder = OwnFolder(self.spark, f"{self.path}/data")
         writer = df.write.format(self._format).options(**self._options)
-        writer.partitionBy(*self._partition_by).save(str(folder))
+        with freeing_shuffles(df.sparkSession):
+            writer.partitionBy(*self._partition_by).save(str(folder))
         _written_here[str(folder)] = folder
         return folder.name
 

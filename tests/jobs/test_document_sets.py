@@ -1,5 +1,6 @@
 """What the exports leave on disk, and what reruns and failures do to it."""
 
+import gzip
 import json
 
 import pytest
@@ -32,7 +33,8 @@ def files_of(exported, output):
 
 
 def lines_of(exported, output):
-    lines = sorted(line for path in files_of(exported, output) for line in path.read_bytes().splitlines())
+    unpack = gzip.decompress if exported.compressed else bytes
+    lines = sorted(line for path in files_of(exported, output) for line in unpack(path.read_bytes()).splitlines())
     assert len(lines) == manifest_of(output)[exported.name]["documents"]
     return lines
 
