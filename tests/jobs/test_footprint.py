@@ -63,3 +63,8 @@ def test_shuffles_are_freed_until_the_last_of_overlapping_writes_ends(spark):
 def test_a_group_is_matched_in_compressed_files(spark, awkward, tmp_path):
     assert_same_table(documents.match_group(spark, awkward.folder, tmp_path), awkward.sql(sql.GROUP_MATCHES))
     assert_compressed(tmp_path / "alt_grades")
+
+
+def test_histories_are_matched_in_compressed_files(spark, awkward, tmp_path):
+    assert_same_table(documents.match_history(spark, awkward.folder, tmp_path), awkward.sql(sql.HISTORY_MATCHES))
+    assert_compressed(tmp_path / "alt_grades")
