@@ -68,3 +68,8 @@ def test_a_group_is_matched_in_compressed_files(spark, awkward, tmp_path):
 def test_histories_are_matched_in_compressed_files(spark, awkward, tmp_path):
     assert_same_table(documents.match_history(spark, awkward.folder, tmp_path), awkward.sql(sql.HISTORY_MATCHES))
     assert_compressed(tmp_path / "alt_grades")
+
+
+def test_the_standard_filters_are_matched_in_compressed_files(spark, awkward, tmp_path):
+    assert_same_table(documents.run_document_workloads(spark, awkward.folder, tmp_path), awkward.sql(sql.FILTER_SIZES))
+    assert_compressed(tmp_path / "alt_grades")
