@@ -73,3 +73,11 @@ def test_histories_are_matched_in_compressed_files(spark, awkward, tmp_path):
 def test_the_standard_filters_are_matched_in_compressed_files(spark, awkward, tmp_path):
     assert_same_table(documents.run_document_workloads(spark, awkward.folder, tmp_path), awkward.sql(sql.FILTER_SIZES))
     assert_compressed(tmp_path / "alt_grades")
+
+
+@pytest.mark.usefixtures("large_dimensions")
+def test_both_sets_with_grades_are_compressed_and_share_their_records(spark, awkward, tmp_path, last_written):
+    documents.export_document_sets(spark, awkward.folder, tmp_path)
+    for name, shuffles in {"students": 1, "alt_grades": 2}.items():
+        assert_compressed(tmp_path / name)
+        assert exchanges_of(last_written[name], "professor_id") == shuffles
