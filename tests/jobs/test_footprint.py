@@ -81,3 +81,8 @@ def test_both_sets_with_grades_are_compressed_and_share_their_records(spark, awk
     for name, shuffles in {"students": 1, "alt_grades": 2}.items():
         assert_compressed(tmp_path / name)
         assert exchanges_of(last_written[name], "professor_id") == shuffles
+
+
+def test_a_rehearsed_publication_of_documents_is_compressed(spark, awkward, tmp_path):
+    documents.publish_document_sets(spark, awkward.folder, tmp_path)
+    assert_compressed(tmp_path / "published")
