@@ -86,3 +86,9 @@ def test_both_sets_with_grades_are_compressed_and_share_their_records(spark, awk
 def test_a_rehearsed_publication_of_documents_is_compressed(spark, awkward, tmp_path):
     documents.publish_document_sets(spark, awkward.folder, tmp_path)
     assert_compressed(tmp_path / "published")
+
+
+def test_refreshed_students_are_compressed_and_not_shuffled_into_their_folders(spark, awkward, tmp_path, last_written):
+    documents.refresh_student_documents(spark, awkward.folder, tmp_path)
+    assert_compressed(tmp_path / "students")
+    assert exchanges_of(last_written["students"], "student_id_bucket") == 0
