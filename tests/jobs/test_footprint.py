@@ -92,3 +92,11 @@ def test_refreshed_students_are_compressed_and_not_shuffled_into_their_folders(s
     documents.refresh_student_documents(spark, awkward.folder, tmp_path)
     assert_compressed(tmp_path / "students")
     assert exchanges_of(last_written["students"], "student_id_bucket") == 0
+
+
+@pytest.mark.usefixtures("large_dimensions")
+def test_a_merge_keeps_the_documents_of_a_history_together(spark, awkward, tmp_path, last_written):
+    merged = documents.upsert_grade_documents(spark, awkward.folder, tmp_path)
+    for rows in (merged, last_written["grade_collection"]):
+        dealt_by = re.findall(r"Exchange\nInput .*\bcity#.*\nArguments: (.*)", plan_of(rows))
+        assert dealt_by and not any("course_id" in keys for keys in dealt_by)
