@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from gradeloom.jobs import documents
+from gradeloom.jobs import changes, documents
 from gradeloom.jobs.documents import sql
 from gradeloom.runtime import SHUFFLE_CLEANUP, freeing_shuffles
 from gradeloom.sources.versioned import VersionedTable
@@ -100,3 +100,9 @@ def test_a_merge_keeps_the_documents_of_a_history_together(spark, awkward, tmp_p
     for rows in (merged, last_written["grade_collection"]):
         dealt_by = re.findall(r"Exchange\nInput .*\bcity#.*\nArguments: (.*)", plan_of(rows))
         assert dealt_by and not any("course_id" in keys for keys in dealt_by)
+
+
+@pytest.mark.usefixtures("large_dimensions")
+def test_refreshed_attributes_are_reported_with_one_shuffle_of_whole_documents(spark, awkward):
+    refreshed = changes.refresh_changed_dimensions(spark, awkward.folder)
+    assert (exchanges_of(refreshed, "city"), exchanges_of(refreshed, "before")) == (1, 0)
