@@ -106,3 +106,9 @@ def test_a_merge_keeps_the_documents_of_a_history_together(spark, awkward, tmp_p
 def test_refreshed_attributes_are_reported_with_one_shuffle_of_whole_documents(spark, awkward):
     refreshed = changes.refresh_changed_dimensions(spark, awkward.folder)
     assert (exchanges_of(refreshed, "city"), exchanges_of(refreshed, "before")) == (1, 0)
+
+
+def test_a_replay_does_not_broadcast_the_stored_grades(spark, awkward):
+    replayed = changes.replay_quarantined_facts(spark, awkward.folder)
+    assert exchanges_of(replayed, "stored_grade", "BroadcastExchange") == 0
+    assert exchanges_of(replayed, "stored_grade") == 2
