@@ -119,7 +119,7 @@ def publish_wide_tables(
     """Copy the three stored wide tables to a Cassandra keyspace and return a receipt for each.
 
     ``catalog`` names the Spark catalog of the cluster; without it the publication is rehearsed
-    into the folder ``published``. All three tables are pinned to one load before the first is sent,
+    as gzipped files in ``published``. All three tables are pinned to one load before the first is sent,
     and each is counted at the target, where the table ``publication`` tells readers whether they are
     in step. The job fails unless all three arrived, and is safe to run again.
     """
@@ -127,7 +127,7 @@ def publish_wide_tables(
     if catalog:
         sink = CassandraSink(catalog, keyspace, replication_factor)
     else:
-        sink = FolderSink(f"{namespace}/published", omit_nulls=True)
+        sink = FolderSink(f"{namespace}/published", omit_nulls=True, compressed=True)
     tables = of_one_load(loaded_tables(warehouse, namespace, *LAYOUTS))
     deliveries = [
         Delivery(layout.name, table.scan(), layout.partition_key, layout.clustering_key)

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from gradeloom.jobs import changes, documents
+from gradeloom.jobs import changes, documents, wide
 from gradeloom.jobs.documents import sql
 from gradeloom.runtime import SHUFFLE_CLEANUP, freeing_shuffles
 from gradeloom.sources.versioned import VersionedTable
@@ -112,3 +112,8 @@ def test_a_replay_does_not_broadcast_the_stored_grades(spark, awkward):
     replayed = changes.replay_quarantined_facts(spark, awkward.folder)
     assert exchanges_of(replayed, "stored_grade", "BroadcastExchange") == 0
     assert exchanges_of(replayed, "stored_grade") == 2
+
+
+def test_a_rehearsed_publication_of_wide_tables_is_compressed(spark, awkward, tmp_path):
+    wide.publish_wide_tables(spark, awkward.folder, tmp_path)
+    assert_compressed(tmp_path / "published")
