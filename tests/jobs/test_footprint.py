@@ -117,3 +117,11 @@ def test_a_replay_does_not_broadcast_the_stored_grades(spark, awkward):
 def test_a_rehearsed_publication_of_wide_tables_is_compressed(spark, awkward, tmp_path):
     wide.publish_wide_tables(spark, awkward.folder, tmp_path)
     assert_compressed(tmp_path / "published")
+
+
+@pytest.mark.usefixtures("large_dimensions")
+@pytest.mark.parametrize(("buckets", "shuffles"), [(8, 0), (32, 1)])
+def test_nested_students_are_shuffled_only_into_many_folders(spark, awkward, last_written, buckets, shuffles):
+    exported = documents.export_student_documents(spark, awkward.folder, buckets=buckets)
+    assert_same_table(exported, awkward.sql(sql.STUDENT_DOCUMENTS))
+    assert exchanges_of(last_written["students"], "academic_histories") == shuffles
