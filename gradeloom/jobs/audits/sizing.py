@@ -12,10 +12,11 @@ from gradeloom.jobs.documents.sets import GRADES, STUDENTS
 from gradeloom.operators.relational import union_all
 from gradeloom.plans.documents import (
     OWNER_KEY,
+    Owners,
     dates_as_text,
     documented_students,
     first_records,
-    flat_documents,
+    with_owner_fields,
 )
 from gradeloom.plans.wide_grades import loadable_facts
 from gradeloom.runtime import materialize
@@ -114,8 +115,22 @@ def own_bytes(fields: Fields) -> Column:
     return F.octet_length(record_to_json(make_record(*values))).cast("long")
 
 
-def student_document_sizes(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The ``size_bytes`` and ``grade_records`` of each nested student document.
+def record_sizes(warehouse: Warehouse) -> DataFrame:
+    """Per student and history: the ``grade_records``, their ``record_bytes`` and the ``largest_record``."""
+    return (
+        first_records(warehouse, Owners(warehouse))
+        .withColumn("size", own_bytes(GRADE_RECORD))
+        .groupBy(*OWNER_KEY)
+        .agg(
+            F.count("*").alias("grade_records"),
+            F.sum("size").alias("record_bytes"),
+            F.max("size").alias("largest_record"),
+        )
+    )
+
+
+def student_document_sizes(sizes: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The ``size_bytes`` and ``grade_records`` of each nested student document, from the ``record_sizes``.
 
     Sizes are added up from those of the parts, so a document too large to build can be measured.
     """
@@ -124,8 +139,7 @@ def student_document_sizes(records: DataFrame, warehouse: Warehouse) -> DataFram
         return (F.sum(item_bytes + 1) - 1).alias("list_bytes")
 
     return (
-        records.groupBy(*OWNER_KEY)
-        .agg(with_commas(own_bytes(GRADE_RECORD)), F.count("*").alias("grade_records"))
+        sizes.withColumn("list_bytes", F.col("record_bytes") + F.col("grade_records") - 1)
         .join(dates_as_text(warehouse.histories), "academic_history_id")
         .groupBy("student_id")
         .agg(
@@ -147,7 +161,7 @@ def largest_student_documents(spark: SparkSession, source: Source, top: int = 10
     warehouse = open_warehouse(spark, source)
     largest_first = [F.desc("size_bytes"), F.asc("student_id")]
     return (
-        student_document_sizes(first_records(warehouse), warehouse)
+        student_document_sizes(record_sizes(warehouse), warehouse)
         .orderBy(*largest_first)
         .limit(top)
         .withColumn("size_rank", F.row_number().over(Window.orderBy(*largest_first)))
@@ -161,19 +175,26 @@ def document_layout_sizes(spark: SparkSession, source: Source) -> DataFrame:
     The bytes are exactly those of an export, line ends aside, and are known before any set is written.
     """
     warehouse = open_warehouse(spark, source)
-    records = materialize(first_records(warehouse))
-    flat = flat_documents(records, warehouse).withColumn("size_bytes", own_bytes(GRADE_DOCUMENT))
+    records = materialize(record_sizes(warehouse))
+    # A flat document is its owner's fields and its record's, with a comma in place of two braces.
+    owner_bytes = own_bytes({name: kind for name, kind in GRADE_DOCUMENT.items() if name not in GRADE_RECORD}) - 1
+    nested = {"documents": F.lit(1), "largest_bytes": F.col("size_bytes")}
+    flat = {
+        "documents": F.col("grade_records"),
+        "size_bytes": owner_bytes * F.col("grade_records") + F.col("record_bytes"),
+        "largest_bytes": owner_bytes + F.col("largest_record"),
+    }
     layouts = {
-        STUDENTS.name: student_document_sizes(records, warehouse),
-        GRADES.name: flat.withColumn("grade_records", F.lit(1)),
+        STUDENTS.name: student_document_sizes(records, warehouse).withColumns(nested),
+        GRADES.name: with_owner_fields(records, warehouse).withColumns(flat),
     }
     return union_all(
         sizes.agg(
             F.lit(name).alias("set_name"),
-            F.count("*").alias("documents"),
+            total("documents").alias("documents"),
             total("grade_records").alias("grade_records"),
             total("size_bytes").alias("total_bytes"),
-            F.max("size_bytes").alias("largest_bytes"),
+            F.max("largest_bytes").alias("largest_bytes"),
             F.try_divide(F.sum("size_bytes"), F.sum("grade_records")).alias("bytes_per_grade"),
         )
         for name, sizes in layouts.items()

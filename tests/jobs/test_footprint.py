@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from gradeloom.jobs import changes, documents, wide
+from gradeloom.jobs import audits, changes, documents, wide
+from gradeloom.jobs.audits import sql as audits_sql
 from gradeloom.jobs.documents import sql
 from gradeloom.runtime import SHUFFLE_CLEANUP, freeing_shuffles
 from gradeloom.sources.versioned import VersionedTable
@@ -125,3 +126,10 @@ def test_nested_students_are_shuffled_only_into_many_folders(spark, awkward, las
     exported = documents.export_student_documents(spark, awkward.folder, buckets=buckets)
     assert_same_table(exported, awkward.sql(sql.STUDENT_DOCUMENTS))
     assert exchanges_of(last_written["students"], "academic_histories") == shuffles
+
+
+@pytest.mark.usefixtures("large_dimensions")
+def test_layouts_are_sized_from_sums_per_history(spark, awkward):
+    sizes = audits.document_layout_sizes(spark, awkward.folder)
+    assert exchanges_of(sizes, "professor_id") == 0
+    assert_same_table(sizes, awkward.sql(audits_sql.LAYOUT_SIZES))
