@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from gradeloom.functions.grades import on_scale
 from gradeloom.functions.text import text_array
 from gradeloom.operators.relational import drop_null_keys
-from gradeloom.plans.documents import DOCUMENT_KEY, of_known_owners
-from gradeloom.plans.star import distinct_facts, with_group, with_term
+from gradeloom.plans.documents import DOCUMENT_KEY, known_attempts
+from gradeloom.plans.star import distinct_facts, with_term
 from gradeloom.runtime import materialize, output_folder
 from gradeloom.sources.schemas import FACT
 from gradeloom.sources.versioned import store_table
@@ -115,9 +115,7 @@ def approx_shard_boundaries(spark: SparkSession, source: Source, chunks: int = 3
     The sketch keeps ids as 64-bit integers, so every boundary is an id that exists. It samples at
     random, so its answer is written down once instead of being drawn again for every reader.
     """
-    warehouse = open_warehouse(spark, source)
-    matched = with_group(warehouse.facts, warehouse)
-    documents = of_known_owners(matched.select(*DOCUMENT_KEY).distinct(), warehouse)
+    documents = known_attempts(open_warehouse(spark, source)).select(*DOCUMENT_KEY).distinct()
     shares = F.lit([number / chunks for number in range(1, chunks)]).cast("array<double>")
     sketch = F.kll_sketch_agg_bigint("student_id", BOUNDARY_SKETCH_SIZE)
     merged = F.kll_merge_agg_bigint("ids", BOUNDARY_SKETCH_SIZE)

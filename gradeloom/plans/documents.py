@@ -18,6 +18,7 @@ from gradeloom.operators.dedup import dedup_first, dedup_last, group_header
 from gradeloom.operators.nesting import PAGE_FIELDS, Level, nest_in_ranges, nest_levels, nest_pages
 from gradeloom.operators.numbering import LARGE_GROUP_ROWS, has_group_above
 from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension, join_within, project_rename
+from gradeloom.plans.star import with_group
 from gradeloom.sources import schemas
 from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
 
@@ -25,6 +26,7 @@ OWNER_KEY = ("student_id", "academic_history_id")
 DOCUMENT_KEY = (*OWNER_KEY, "course_id")
 RECORD_COLUMNS = (*OWNER_KEY, *schemas.GRADE_RECORD)
 ATTEMPT_ORDER = ("grade_date_id", "group_id", "professor_id", "grade", "approved")
+ATTEMPTS_PER_TASK = 500_000
 
 # A student who lacks any of these has no nested document.
 REQUIRED_STUDENT_FIELDS = ("name", "nationality", "gender", "country", "city")
@@ -65,9 +67,11 @@ class Owners:
         self.are_small = not has_group_above(owned, ["student_id"], LARGE_GROUP_ROWS)
         self._pairs = owned.distinct()
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Bring the rows of each student into one task."""
-        return rows.repartition("student_id") if self.are_small else rows
+    def deal(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Bring the rows of each student into one task, of as many ``tasks`` as are given or as Spark chooses."""
+        if not self.are_small:
+            return rows
+        return rows.repartition(tasks, "student_id") if tasks else rows.repartition("student_id")
 
     def attach(self, rows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """What ``describe``, a join by student and history, makes of rows that come from the facts."""
@@ -105,6 +109,18 @@ def of_known_owners(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return join_dimension(of_students, warehouse.histories, "academic_history_id", how="left_semi")
 
 
+def known_attempts(warehouse: Warehouse) -> DataFrame:
+    """The facts of known students, histories and groups, dealt out for grouping them by document.
+
+    Most documents have one attempt, so grouping before the shuffle would only fill a task's memory with
+    all that it reads. Here the number of tasks grows with the facts, and their size does not.
+    """
+    owners, facts = Owners(warehouse), warehouse.facts
+    tasks = max(facts.count() // ATTEMPTS_PER_TASK + 1, warehouse.spark.sparkContext.defaultParallelism)
+    attempts = owners.deal(with_group(drop_null_keys(facts, OWNER_KEY), warehouse), tasks)
+    return owners.attach(attempts, partial(of_known_owners, warehouse=warehouse))
+
+
 def unmatched_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The facts or updates that give no document, with the first ``reason`` that applies."""
     return judged_rows(rows, warehouse).where(F.isnotnull("reason"))

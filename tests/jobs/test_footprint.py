@@ -8,6 +8,8 @@ import pytest
 from gradeloom.jobs import audits, changes, documents, wide
 from gradeloom.jobs.audits import sql as audits_sql
 from gradeloom.jobs.documents import sql
+from gradeloom.jobs.estimates import sketches
+from gradeloom.plans import documents as plans
 from gradeloom.runtime import SHUFFLE_CLEANUP, freeing_shuffles
 from gradeloom.sources.versioned import VersionedTable
 from tests.support import assert_same_table, data_files, plan_of, sql_settings
@@ -133,3 +135,16 @@ def test_layouts_are_sized_from_sums_per_history(spark, awkward):
     sizes = audits.document_layout_sizes(spark, awkward.folder)
     assert exchanges_of(sizes, "professor_id") == 0
     assert_same_table(sizes, awkward.sql(audits_sql.LAYOUT_SIZES))
+
+
+@pytest.fixture
+def many_tasks(awkward, monkeypatch):
+    """The number of tasks that the facts call for once a task may take only a few of them."""
+    [(facts,)] = awkward.rows("SELECT count(*) FROM grades_fact")
+    monkeypatch.setattr(plans, "ATTEMPTS_PER_TASK", 2)
+    return facts // 2 + 1
+
+
+def test_shard_boundaries_take_more_tasks_for_more_facts(spark, awkward, many_tasks, monkeypatch):
+    monkeypatch.setattr(sketches, "materialize", lambda df: df)
+    assert f", {many_tasks}), REPARTITION_BY_NUM" in plan_of(sketches.approx_shard_boundaries(spark, awkward.folder))
