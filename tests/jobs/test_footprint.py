@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from gradeloom.examples import nesting
 from gradeloom.jobs import audits, changes, documents, wide
 from gradeloom.jobs.audits import sql as audits_sql
 from gradeloom.jobs.documents import sql
@@ -148,3 +149,18 @@ def many_tasks(awkward, monkeypatch):
 def test_shard_boundaries_take_more_tasks_for_more_facts(spark, awkward, many_tasks, monkeypatch):
     monkeypatch.setattr(sketches, "materialize", lambda df: df)
     assert f", {many_tasks}), REPARTITION_BY_NUM" in plan_of(sketches.approx_shard_boundaries(spark, awkward.folder))
+
+
+@pytest.fixture(params=["ordinary students", "outsized students"])
+def record_shuffles(request, large_dimensions, monkeypatch):
+    """How often records are shuffled: by group and by student, or for every step if students are too large."""
+    if request.param == "ordinary students":
+        return 2
+    monkeypatch.setattr(plans, "LARGE_GROUP_ROWS", 1)
+    return 4
+
+
+def test_flat_documents_are_chosen_and_described_in_one_shuffle(spark, awkward, record_shuffles):
+    flat = nesting.flat_grades(spark, awkward.folder)
+    assert exchanges_of(flat, "professor_id") == record_shuffles
+    assert_same_table(flat, awkward.sql(sql.GRADE_DOCUMENTS))
