@@ -11,6 +11,7 @@ from gradeloom.plans.documents import (
     DOCUMENT_KEY,
     OWNER_KEY,
     REQUIRED_STUDENT_FIELDS,
+    Owners,
     flat_documents,
     grade_records,
 )
@@ -24,10 +25,11 @@ def grade_detail(spark: SparkSession, source: Source) -> DataFrame:
     Rows with a higher ``attempt_no`` are what the exports drop: retakes, second grades and repeats.
     """
     warehouse = open_warehouse(spark, source)
-    records = grade_records(warehouse.facts, warehouse)
-    numbered = number_rows(records, DOCUMENT_KEY, ATTEMPT_ORDER)
+    owners = Owners(warehouse)
+    records = owners.deal(grade_records(warehouse.facts, warehouse))
+    numbered = number_rows(records, DOCUMENT_KEY, ATTEMPT_ORDER, known_small=owners.are_small)
     attempts = numbered.withColumn("attempt_no", F.col("row_no").cast("int"))
-    return flat_documents(attempts, warehouse, "grade_date_id", "attempt_no")
+    return flat_documents(attempts, warehouse, "grade_date_id", "attempt_no", owners=owners)
 
 
 def incomplete_students(spark: SparkSession, source: Source) -> DataFrame:

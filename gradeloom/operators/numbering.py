@@ -23,15 +23,17 @@ def number_rows(
     keys: Sequence[str],
     order_by: Sequence[str],
     large_group_rows: int = LARGE_GROUP_ROWS,
+    known_small: bool = False,
 ) -> DataFrame:
     """Add ``row_no``, from 1 within each key (ascending, nulls last), and the key's ``row_count``.
 
     A window sorts each group in a single task. That is kept for ordinary groups; those above
     ``large_group_rows`` are cut into ranges that are numbered in parallel, with the same result.
     Put the key with the most values first, since counting by that alone often rules them out.
+    A caller that has already ruled them out saves that count with ``known_small``.
     """
     order = [F.asc_nulls_last(name) for name in order_by]
-    if not has_group_above(df, keys[:1], large_group_rows):
+    if known_small or not has_group_above(df, keys[:1], large_group_rows):
         return _number_whole_groups(df, keys, order)
     group = F.struct(*keys)
     sizes = df.groupBy(*keys).count()

@@ -164,3 +164,9 @@ def test_flat_documents_are_chosen_and_described_in_one_shuffle(spark, awkward,
     flat = nesting.flat_grades(spark, awkward.folder)
     assert exchanges_of(flat, "professor_id") == record_shuffles
     assert_same_table(flat, awkward.sql(sql.GRADE_DOCUMENTS))
+
+
+def test_attempts_are_numbered_and_described_in_one_shuffle(spark, awkward, record_shuffles):
+    attempts = documents.grade_detail(spark, awkward.folder)
+    assert exchanges_of(attempts, "professor_id") == record_shuffles
+    assert_same_table(attempts, awkward.sql(sql.ATTEMPTS))
