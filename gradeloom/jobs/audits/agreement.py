@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM
 from gradeloom.functions.ordering import nulls_last_key
-from gradeloom.plans.documents import ATTEMPT_ORDER, DOCUMENT_KEY, first_records, of_known_owners
-from gradeloom.plans.star import with_group
+from gradeloom.plans.documents import ATTEMPT_ORDER, DOCUMENT_KEY, first_records, known_attempts, of_known_owners
 from gradeloom.plans.wide_grades import loadable_rows
 from gradeloom.sources.warehouse import Source, open_warehouse
 
@@ -50,7 +49,7 @@ def attempt_choice_impact(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = open_warehouse(spark, source)
     turn, result = nulls_last_key(ATTEMPT_ORDER), F.struct("grade", "approved")
     choices = (
-        with_group(warehouse.facts, warehouse)
+        known_attempts(warehouse)
         .groupBy(*DOCUMENT_KEY)
         .agg(
             F.count("*").alias("attempts"),
@@ -64,8 +63,7 @@ def attempt_choice_impact(spark: SparkSession, source: Source) -> DataFrame:
         return F.col(f"{choice}.approved").eqNullSafe(True)
 
     return (
-        of_known_owners(choices, warehouse)
-        .groupBy("course_id")
+        choices.groupBy("course_id")
         .agg(
             F.count("*").alias("documents"),
             F.count_if(F.col("attempts") > 1).alias("repeated"),

@@ -170,3 +170,9 @@ def test_attempts_are_numbered_and_described_in_one_shuffle(spark, awkward, reco
     attempts = documents.grade_detail(spark, awkward.folder)
     assert exchanges_of(attempts, "professor_id") == record_shuffles
     assert_same_table(attempts, awkward.sql(sql.ATTEMPTS))
+
+
+def test_attempts_are_compared_in_more_tasks_for_more_facts(spark, awkward, many_tasks):
+    impact = audits.attempt_choice_impact(spark, awkward.folder)
+    assert f", {many_tasks}), REPARTITION_BY_NUM" in plan_of(impact)
+    assert exchanges_of(impact, "professor_id") == 1
