@@ -176,3 +176,9 @@ def test_attempts_are_compared_in_more_tasks_for_more_facts(spark, awkward, many
     impact = audits.attempt_choice_impact(spark, awkward.folder)
     assert f", {many_tasks}), REPARTITION_BY_NUM" in plan_of(impact)
     assert exchanges_of(impact, "professor_id") == 1
+
+
+def test_records_are_chosen_and_nested_in_one_shuffle(spark, awkward, record_shuffles):
+    nested = nesting.nested_students(spark, awkward.folder)
+    assert exchanges_of(nested, "professor_id") == record_shuffles
+    assert_same_table(nested, awkward.sql(sql.STUDENT_DOCUMENTS))
