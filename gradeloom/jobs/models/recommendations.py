@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import term_index
@@ -12,6 +12,7 @@ from gradeloom.runtime import materialize
 from gradeloom.sources.warehouse import Source, open_warehouse
 
 HISTORY = "academic_history_id"
+PEERS = ["program_id", "stage"]
 
 # The most points that each kind of evidence adds to a course's score. Votes are cut to whole points,
 # which add up the same in any order, so a retried task ranks the same.
@@ -33,61 +34,93 @@ def recommend_courses(spark: SparkSession, source: Source, places: int = 5) -> D
     dated = with_term_and_group(facts, warehouse).withColumn("term", term_index())
     last_terms = dated.select("term").distinct().orderBy(F.desc("term")).take(2)
     now = F.lit(last_terms[1].term if len(last_terms) == 2 else None)
-    taken = materialize(_with_stages(dated.where(F.col("term") <= now)))
+    terms = materialize(_with_stages(dated.where(F.col("term") <= now), now))
 
-    latest = taken.where(F.col("term") == now)
-    next_stage = (F.col("stage") + 1).alias("stage")
-    current = materialize(latest.select(HISTORY, "program_id", next_stage).distinct())
-    passed = materialize(taken.where("approved").join(current, HISTORY).select(HISTORY, "course_id"))
-    uptake = materialize(taken.groupBy("program_id", "stage", "course_id").count())
-    votes = [
-        _votes_of_peers(current, uptake, ["program_id", "stage"], SAME_STAGE_WEIGHT),
-        _votes_of_peers(current, uptake, ["program_id"], SAME_PROGRAM_WEIGHT),
-        latest.select(HISTORY, "course_id", F.lit(RETAKE_WEIGHT).alias("vote")),
-        _votes_of_popularity(current, uptake, passed, places),
-    ]
-    best_first = Window.partitionBy(HISTORY).orderBy(F.desc("score"), "course_id")
+    current = terms.where(F.col("term") == now).withColumn("stage", F.col("stage") + 1)
+    taken = terms.select(*PEERS, F.explode("courses").alias("course_id"))
+    uptake = materialize(taken.groupBy(*PEERS, "course_id").count())
+    peers = materialize(current.groupBy(*PEERS).agg(F.max(F.size("passed")).alias("most_passed")))
     return (
-        union_all(votes)
-        .groupBy(HISTORY, "course_id")
-        .agg(F.sum(F.col("vote").cast("long")).alias("score"))
-        .join(passed, [HISTORY, "course_id"], "left_anti")
-        .select(HISTORY, F.row_number().over(best_first).alias("place"), "course_id")
-        .where(F.col("place") <= places)
+        join_by_group(current, _offers(peers, uptake, places), PEERS)
+        .select(HISTORY, F.posexplode(_best_courses(places)).alias("place", "course_id"))
+        .withColumn("place", F.col("place") + 1)
     )
 
 
-def _with_stages(facts: DataFrame) -> DataFrame:
-    """One row per history, term and course, with the term's usual program and its ordinal ``stage``."""
-    stages = (
-        facts.groupBy(HISTORY, "term", "program_id")
-        .agg(F.count("program_id").alias("facts"))
+def _with_stages(facts: DataFrame, now: Column) -> DataFrame:
+    """One row per history and term, with its usual program, its ordinal ``stage`` and its ``courses``.
+
+    The term ``now`` also lists what the history has ``passed``, once for each term in which it did.
+    """
+    in_order = Window.partitionBy(HISTORY).orderBy("term")
+    all_terms = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        facts.select(HISTORY, "term", "program_id", "course_id", "approved")
+        .repartition(HISTORY)
+        .groupBy(HISTORY, "term", "program_id")
+        .agg(
+            F.count("program_id").alias("facts"),
+            F.collect_set("course_id").alias("courses"),
+            F.collect_set(F.when(F.col("approved"), F.col("course_id"))).alias("passed"),
+        )
         .groupBy(HISTORY, "term")
-        .agg(F.max_by("program_id", F.struct("facts", "program_id")).alias("program_id"))
-        .withColumn("stage", F.row_number().over(Window.partitionBy(HISTORY).orderBy("term")))
+        .agg(
+            F.max_by("program_id", F.struct("facts", "program_id")).alias("program_id"),
+            *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("courses", "passed")),
+        )
+        .withColumn("stage", F.row_number().over(in_order))
+        .withColumn("passed", F.when(F.col("term") == now, F.flatten(F.collect_list("passed").over(all_terms))))
     )
-    courses = facts.groupBy(HISTORY, "term", "course_id").agg(F.bool_or("approved").alias("approved"))
-    return courses.join(stages, [HISTORY, "term"])
 
 
 def _takers(uptake: DataFrame, *peers: str) -> DataFrame:
     return uptake.groupBy(*peers, "course_id").agg(F.sum("count").alias("takers"))
 
 
-def _votes_of_peers(current: DataFrame, uptake: DataFrame, peers: list[str], weight: int) -> DataFrame:
-    share = F.col("takers") / F.sum("takers").over(Window.partitionBy(*peers))
-    shares = _takers(uptake, *peers).withColumn("vote", share * weight)
-    return join_by_group(current, shares, peers).select(HISTORY, "course_id", "vote")
+def _votes_of_peers(peers: DataFrame, uptake: DataFrame, alike_in: list[str], weight: int) -> DataFrame:
+    share = F.col("takers") / F.sum("takers").over(Window.partitionBy(*alike_in))
+    shares = _takers(uptake, *alike_in).withColumn("vote", share * weight)
+    return join_by_group(peers, shares, alike_in).select(*PEERS, "course_id", "vote")
+
 
+def _offers(peers: DataFrame, uptake: DataFrame, places: int) -> DataFrame:
+    """Per program and stage, the ``offers``: courses with their peers' ``points`` and ``rank`` in popularity.
 
-def _votes_of_popularity(current: DataFrame, uptake: DataFrame, passed: DataFrame, places: int) -> DataFrame:
-    """As many of the most popular courses as fill all places even if every passed one is among them."""
+    Among them, without points, are enough popular courses to fill all places whatever a history has passed.
+    """
     # This window orders one row per course.
     most_taken = Window.orderBy(F.desc("takers"), "course_id")
     ranking = _takers(uptake).withColumn("rank", F.row_number().over(most_taken))
+    ranks = F.explode(F.sequence(F.lit(1), F.col("most_passed") + places))
+    votes = [
+        _votes_of_peers(peers, uptake, PEERS, SAME_STAGE_WEIGHT),
+        _votes_of_peers(peers, uptake, ["program_id"], SAME_PROGRAM_WEIGHT),
+        peers.withColumn("rank", ranks).join(ranking, "rank").select(*PEERS, "course_id", F.lit(None).alias("vote")),
+    ]
     return (
-        current.join(passed.groupBy(HISTORY).count(), HISTORY, "left")
-        .select(HISTORY, F.explode(F.sequence(F.lit(1), F.zeroifnull("count") + places)).alias("rank"))
-        .join(ranking, "rank")
-        .select(HISTORY, "course_id", (POPULARITY_WEIGHT / F.col("rank")).alias("vote"))
+        union_all(votes)
+        .groupBy(*PEERS, "course_id")
+        .agg(F.sum(F.col("vote").cast("long")).alias("points"))
+        .join(ranking, "course_id")
+        .groupBy(*PEERS)
+        .agg(F.collect_list(F.struct("course_id", "points", "rank")).alias("offers"))
     )
+
+
+def _best_courses(places: int) -> Column:
+    """The best of a history's ``offers``, chosen within its row, so that no vote is shuffled per history."""
+
+    def is_popular(offer: Column) -> Column:
+        return offer["rank"] <= F.size("passed") + places
+
+    def is_open(offer: Column) -> Column:
+        return (F.isnotnull(offer["points"]) | is_popular(offer)) & ~F.array_contains("passed", offer["course_id"])
+
+    def best_first(offer: Column) -> Column:
+        retake = F.when(F.array_contains("courses", offer["course_id"]), RETAKE_WEIGHT).otherwise(0)
+        popularity = F.when(is_popular(offer), (POPULARITY_WEIGHT / offer["rank"]).cast("long")).otherwise(0)
+        score = F.coalesce(offer["points"], F.lit(0)) + retake + popularity
+        return F.struct((-score).alias("order"), offer["course_id"].alias("course_id"))
+
+    ranked = F.sort_array(F.transform(F.filter("offers", is_open), best_first))
+    return F.slice(ranked, 1, max(places, 0)).getField("course_id")
