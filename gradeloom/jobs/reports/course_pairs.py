@@ -5,16 +5,15 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import TERM
 from gradeloom.functions.grades import on_scale
 from gradeloom.operators.gram import ONE, basket, pair_sums
-from gradeloom.operators.relational import drop_null_keys
+from gradeloom.operators.relational import drop_null_keys, union_all
 from gradeloom.plans.star import with_term
-from gradeloom.runtime import materialize
+from gradeloom.runtime import Passes, materialize
 from gradeloom.sources.warehouse import Source, open_warehouse
 
 HISTORY_COURSE = ("academic_history_id", "course_id")
@@ -101,21 +100,43 @@ def frequent_course_bundles(
     facts = drop_null_keys(warehouse.facts, HISTORY_COURSE)
     baskets = materialize(
         with_term(facts, warehouse)
+        .repartition("academic_history_id", *TERM)
         .groupBy("academic_history_id", *TERM)
-        .agg(F.collect_set("course_id").alias("items"))
+        .agg(F.sort_array(F.collect_set("course_id")).alias("items"))
         .select("items")
     )
     count = baskets.count()
     needed = max(1, min_baskets, math.ceil(Fraction(str(min_share)) * count))
-    # FP-growth takes a share and rounds up; half a basket less keeps that clear of rounding error.
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(count, needed))
     return (
-        miner.fit(baskets)
-        .freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
+        _frequent_sets(baskets, needed)
+        .where(F.size("items") > 1)
         .select(
-            F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("courses"),
+            F.array_join(F.col("items").cast("array<string>"), ",").alias("courses"),
             F.size("items").alias("course_count"),
             F.col("freq").alias("baskets"),
             (F.col("freq") / count).alias("support"),
         )
     )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int) -> DataFrame:
+    """Every set of ``items`` that ``needed`` of the sorted baskets contain, with their number as ``freq``.
+
+    Each pass extends the frequent sets in a basket by one of its later items, until none is frequent.
+    Only counts are shuffled, and no task holds baskets in memory.
+    """
+    passes, sizes = Passes(), []
+    found = baskets.select(F.slice("items", 1, 0).alias("items"), F.col("items").alias("later"))
+    while True:
+        extended = found.select("*", F.posexplode("later").alias("position", "item")).select(
+            F.concat("items", F.array("item")).alias("items"),
+            F.slice("later", F.col("position") + 2, F.size("later")).alias("later"),
+        )
+        counted = extended.groupBy("items").agg(F.count("*").alias("freq"))
+        sizes.append(materialize(counted.where(F.col("freq") >= needed)))
+        if sizes[-1].isEmpty():
+            return union_all(sizes)
+        found = extended.where(F.size("later") > 0).join(sizes[-1], "items", "left_semi")
+        # Most single items are frequent, so the first pass leaves too much to be worth writing down.
+        if len(sizes) > 1:
+            found = passes.advance(found)

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from gradeloom.examples import nesting
-from gradeloom.jobs import audits, changes, documents, models, wide
+from gradeloom.jobs import audits, changes, documents, models, reports, wide
 from gradeloom.jobs.audits import sql as audits_sql
 from gradeloom.jobs.documents import sql
 from gradeloom.jobs.estimates import sketches
@@ -187,3 +187,7 @@ def test_records_are_chosen_and_nested_in_one_shuffle(spark, awkward, record_shu
 def test_votes_for_courses_are_not_shuffled_per_history(spark, awkward):
     shuffled = re.findall(r"Exchange\nInput (.*)", plan_of(models.recommend_courses(spark, awkward.folder)))
     assert shuffled and not any("academic_history_id#" in columns and "course_id#" in columns for columns in shuffled)
+
+
+def test_bundles_are_counted_without_trees_of_baskets(spark, awkward):
+    assert "ExistingRDD" not in plan_of(reports.frequent_course_bundles(spark, awkward.folder))
