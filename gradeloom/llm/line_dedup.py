@@ -13,6 +13,7 @@ before the join and no longer meet each other in it. Everything is built-in Spar
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -196,15 +197,16 @@ def _word_hashes(line: Column) -> Column:
 
 def _tokens_by_rarity(line: Column, levels: bytearray) -> Column:
     """The distinct words as sorted numbers: the level in the top byte, the word's hash below it."""
-    table = literal_array(levels, "long")
+    # Splitting this long a text would make an object of every cell. Each use puts a copy into the plan.
+    table = F.from_json(F.lit(json.dumps(list(levels), separators=(",", ":"))), "array<long>")
 
     def token(word: Column) -> Column:
         level = F.shiftleft(table[word.bitwiseAND(len(levels) - 1)], 56)
         # Spark sorts an array much faster if it knows that none of it is null.
         return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0))
 
-    tokens = F.transform(F.transform(split_line(line), lambda word: F.xxhash64(word)), token)
-    return F.sort_array(F.array_distinct(F.array_remove(tokens, token(F.xxhash64(F.lit(""))))))
+    hashes = F.array_remove(F.transform(split_line(line), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+    return F.sort_array(F.array_distinct(F.transform(hashes, token)))
 
 
 def _profile(tokens: Column, threshold: Fraction) -> tuple[Column, ...]:
