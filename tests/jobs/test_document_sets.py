@@ -9,6 +9,7 @@ from gradeloom.jobs import audits, documents
 from gradeloom.jobs.documents import sql
 from gradeloom.jobs.documents.incremental import grade_collection
 from gradeloom.jobs.documents.sets import GRADES, PROGRAMS, STUDENTS, WAREHOUSE_SETS
+from gradeloom.sources.manifest import Manifest
 from tests.awkward import awkward_tables
 from tests.support import (
     Dataset,
@@ -144,3 +145,13 @@ def test_the_staging_sample_migrates_like_the_whole_warehouse(spark, awkward, tm
     chosen = {row[0] for row in rows_of(sample)}
     expected = [row for row in awkward.rows(sql.GRADE_DOCUMENTS) if row[0] in chosen]
     assert_same_rows(documents.export_grade_documents(spark, tmp_path), expected)
+
+
+def test_a_hand_over_frees_its_own_outdated_files_and_no_others(spark, awkward, tmp_path):
+    documents.export_program_documents(spark, awkward.folder, tmp_path)
+    Manifest(spark, tmp_path).hand_over()
+    (tmp_path / "programs.json/part-of-another-tool").write_text("{}\n")
+    documents.export_program_documents(spark, awkward.folder, tmp_path)
+    assert [path.name for path in data_files(tmp_path / "_superseded")] == ["part-of-another-tool"]
+    files = data_files(tmp_path / "programs.json")
+    assert sorted(line for path in files for line in path.read_bytes().splitlines()) == lines_of(PROGRAMS, tmp_path)
