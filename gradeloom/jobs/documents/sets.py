@@ -12,7 +12,7 @@ from gradeloom.functions.ordering import hash_bucket
 from gradeloom.functions.records import record_to_json
 from gradeloom.operators.nesting import PAGE_FIELDS
 from gradeloom.plans.documents import DOCUMENT_KEY
-from gradeloom.runtime import output_folder
+from gradeloom.runtime import is_large, output_folder
 from gradeloom.sources import schemas
 from gradeloom.sources.jsonl import document_set
 from gradeloom.sources.manifest import Manifest
@@ -21,6 +21,8 @@ from gradeloom.sources.versioned import VersionedTable
 DEFAULT_BUCKETS = 8
 # A task writes into so many folders of the innermost level rather than have the documents shuffled by it.
 FOLDERS_PER_TASK = 16
+# In a large set, a task has documents enough for a file in each of so many folders of all levels.
+FOLDERS_PER_LARGE_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,8 @@ class DocumentSet:
         """The rows to write, and a function that tells their number once they are written."""
         folders = {_bucket_of(name): hash_bucket(name, buckets) for name in self.hashed}
         rows, written = documents.select(*self.fields).withColumns(folders), Observation()
-        if gathered := list(folders)[:-1] if buckets <= FOLDERS_PER_TASK else list(folders):
+        gathered = list(folders)[:-1] if buckets <= FOLDERS_PER_TASK else list(folders)
+        if gathered and not (buckets ** len(folders) <= FOLDERS_PER_LARGE_TASK and is_large(documents)):
             rows = rows.hint("rebalance", *gathered)
         return rows.observe(written, F.count("*").alias("count")), lambda: written.get["count"]
 

@@ -10,16 +10,20 @@ from contextvars import ContextVar
 from functools import wraps
 from threading import Lock
 from typing import Any, ParamSpec, TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gradeloom.files import ScratchFolder
+from gradeloom.files import ScratchFolder, SharedPath
 
 T = TypeVar("T")
 P = ParamSpec("P")
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Beyond so many bytes of input, the rows cost more than planning a query and opening its files.
+LARGE_INPUT_BYTES = 16 << 20
+MEASURED_FILES = 32
 
 # The scratch folders of the innermost running function that ``frees_scratch``.
 _made_here: ContextVar[list[ScratchFolder]] = ContextVar("scratch_folders")
@@ -122,6 +126,17 @@ def spread_small_scan(scan: DataFrame, unique_id: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, unique_id)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """About how large the files behind ``df`` are, judged by some of them; 0 if it reads none."""
+    files = sorted(df.inputFiles())
+    sizes = [SharedPath(df.sparkSession, unquote(name)).size() for name in files[:: len(files) // MEASURED_FILES + 1]]
+    return sum(sizes) * len(files) // max(len(sizes), 1)
+
+
+def is_large(df: DataFrame) -> bool:
+    return input_bytes(df) > LARGE_INPUT_BYTES
+
+
 def collect_values(df: DataFrame, limit: int, what: str) -> list[Any]:
     """The sorted distinct values of a one-column frame; more than ``limit`` of them is an error."""
     rows = df.distinct().limit(limit + 1).collect()
