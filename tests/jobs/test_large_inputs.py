@@ -33,3 +33,8 @@ def written(monkeypatch):
 def test_a_group_is_matched_without_shuffling_whole_documents(spark, awkward, written):
     assert_same_table(documents.match_group(spark, awkward.folder), awkward.sql(documents_sql.GROUP_MATCHES))
     assert exchanges_of(written["alt_grades"], "group_id_bucket") == 0
+
+
+def test_histories_are_matched_without_shuffling_whole_documents(spark, awkward, written):
+    assert_same_table(documents.match_history(spark, awkward.folder), awkward.sql(documents_sql.HISTORY_MATCHES))
+    assert exchanges_of(written["alt_grades"], "group_id_bucket") == 0
