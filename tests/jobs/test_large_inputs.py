@@ -38,3 +38,8 @@ def test_a_group_is_matched_without_shuffling_whole_documents(spark, awkward, wr
 def test_histories_are_matched_without_shuffling_whole_documents(spark, awkward, written):
     assert_same_table(documents.match_history(spark, awkward.folder), awkward.sql(documents_sql.HISTORY_MATCHES))
     assert exchanges_of(written["alt_grades"], "group_id_bucket") == 0
+
+
+def test_the_standard_filters_run_without_shuffling_whole_documents(spark, awkward, written):
+    assert_same_table(documents.run_document_workloads(spark, awkward.folder), awkward.sql(documents_sql.FILTER_SIZES))
+    assert exchanges_of(written["alt_grades"], "group_id_bucket") == 0
