@@ -1,13 +1,17 @@
 """What the jobs do to save disk and time on large inputs, with the bounds scaled down to the test data."""
 
+import re
+
 import pytest
 
 from gradeloom import runtime
-from gradeloom.jobs import documents
+from gradeloom.jobs import documents, wide
 from gradeloom.jobs.documents import sql as documents_sql
+from gradeloom.jobs.wide import sql as wide_sql
 from gradeloom.sources.versioned import VersionedTable
+from gradeloom.sources.wide_tables import BY_PROGRAM, BY_TERM, LAYOUTS, WideTable
 from tests.jobs.test_footprint import exchanges_of
-from tests.support import assert_same_table, sql_settings
+from tests.support import assert_same_table, plan_of, sql_settings
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +47,28 @@ def test_histories_are_matched_without_shuffling_whole_documents(spark, awkward,
 def test_the_standard_filters_run_without_shuffling_whole_documents(spark, awkward, written):
     assert_same_table(documents.run_document_workloads(spark, awkward.folder), awkward.sql(documents_sql.FILTER_SIZES))
     assert exchanges_of(written["alt_grades"], "group_id_bucket") == 0
+
+
+def reads_wide_rows(df):
+    return bool(re.search(r"ReadSchema: .*grades_\d", plan_of(df)))
+
+
+def test_an_upsert_merges_and_sorts_each_table_in_one_shuffle_of_staged_cells(spark, awkward, written):
+    assert_same_table(wide.upsert_wide_tables(spark, awkward.folder), awkward.sql(wide_sql.UPSERTED_CELLS))
+    for layout in LAYOUTS:
+        assert exchanges_of(written[layout.name], "grade") == 1
+        assert not reads_wide_rows(written[layout.name])
+
+
+@pytest.mark.parametrize("layout", [BY_PROGRAM, BY_TERM], ids=lambda layout: layout.name)
+def test_staged_cells_give_way_to_those_of_a_later_write(spark, tmp_path, layout):
+    table, label = WideTable(spark, tmp_path, layout), "grades_1_ñ"
+    table.create([label])
+    first, second = (
+        spark.createDataFrame([(1, 1, 1, 2020, 1, 1, label, grade)], table.cells().schema) for grade in (4.0, 2.0)
+    )
+    table.truncate_reload(first, [label])
+    with table.staged(terms := table.store.slices_of(first)) as staged_table:
+        assert_same_table(staged_table.cells(terms), first.toArrow())
+        staged_table.upsert(second, [label], terms)
+        assert_same_table(staged_table.cells(terms), second.toArrow())
