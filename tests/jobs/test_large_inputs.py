@@ -8,6 +8,7 @@ from gradeloom import runtime
 from gradeloom.jobs import documents, wide
 from gradeloom.jobs.documents import sql as documents_sql
 from gradeloom.jobs.wide import sql as wide_sql
+from gradeloom.plans.wide_grades import FACTS_BATCH
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.wide_tables import BY_PROGRAM, BY_TERM, LAYOUTS, WideTable
 from tests.jobs.test_footprint import exchanges_of
@@ -72,3 +73,15 @@ def test_staged_cells_give_way_to_those_of_a_later_write(spark, tmp_path, layout
         assert_same_table(staged_table.cells(terms), first.toArrow())
         staged_table.upsert(second, [label], terms)
         assert_same_table(staged_table.cells(terms), second.toArrow())
+
+
+def test_the_ledger_counts_the_facts_without_shuffling_them_again(spark, awkward, monkeypatch):
+    previewed, preview = set(), WideTable.preview
+
+    def recording(table, loads, *arguments):
+        previewed.update(row.load_no for row in loads.select("load_no").collect())
+        return preview(table, loads, *arguments)
+
+    monkeypatch.setattr(WideTable, "preview", recording)
+    assert_same_table(wide.resume_wide_load(spark, awkward.folder), awkward.sql(wide_sql.LOAD_LEDGER))
+    assert previewed and FACTS_BATCH not in previewed
