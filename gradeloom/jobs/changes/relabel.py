@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradeloom.functions.dates import TERM
+from gradeloom.functions.dates import TERM, term_index
 from gradeloom.functions.grades import total
 from gradeloom.functions.text import LABEL_PREFIX, course_label
 from gradeloom.jobs.wide.migrate import loaded_tables
@@ -34,14 +34,12 @@ def relabel_recoded_courses(spark: SparkSession, source: Source, namespace: str
     recoded = materialize(coded.select(*GROUP_KEY, course_label().alias("new_label")))
     moves = F.col("label") != F.col("new_label")
 
-    def with_new_label(cells: DataFrame) -> DataFrame:
-        return _with_course(cells).join(recoded, list(GROUP_KEY), "left")
-
     course_of_student = [*BY_STUDENT.key, "course_id"]
-    concerned = materialize(with_new_label(by_term.cells()).where(moves).select(*course_of_student).distinct())
+    matched = materialize(_with_course(by_term.cells()).join(recoded, list(GROUP_KEY), "left"))
+    concerned = materialize(matched.where(moves).select(*course_of_student).distinct())
     terms, labels = by_term.store.slices_of(concerned), labels_in(recoded.withColumnRenamed("new_label", "label"))
-    relabelled = with_new_label(by_term.cells(terms)).withColumn("label", F.coalesce("new_label", "label"))
-    relabelled = materialize(relabelled.drop("new_label"))
+    rewritten = matched.where(term_index().isin(terms))
+    relabelled = rewritten.withColumn("label", F.coalesce("new_label", "label")).drop("new_label")
     # A stale cell stays without its grade, so that the row keeps its group.
     stale = _with_course(by_student.cells(terms)).join(
         concerned.withColumn("stale", F.lit(True)), course_of_student, "left"

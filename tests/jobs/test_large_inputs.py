@@ -5,7 +5,8 @@ import re
 import pytest
 
 from gradeloom import runtime
-from gradeloom.jobs import documents, wide
+from gradeloom.jobs import changes, documents, wide
+from gradeloom.jobs.changes import sql as changes_sql
 from gradeloom.jobs.documents import sql as documents_sql
 from gradeloom.jobs.wide import sql as wide_sql
 from gradeloom.plans.wide_grades import FACTS_BATCH
@@ -85,3 +86,23 @@ def test_the_ledger_counts_the_facts_without_shuffling_them_again(spark, awkward
     monkeypatch.setattr(WideTable, "preview", recording)
     assert_same_table(wide.resume_wide_load(spark, awkward.folder), awkward.sql(wide_sql.LOAD_LEDGER))
     assert previewed and FACTS_BATCH not in previewed
+
+
+@pytest.fixture
+def staged(monkeypatch):
+    """Each frame that was materialized, with the frame that reads it back."""
+    frames, write = [], runtime._written_to
+
+    def recording(scratch, df):
+        rows = write(scratch, df)
+        frames.append((df, rows))
+        return rows
+
+    monkeypatch.setattr(runtime, "_written_to", recording)
+    return frames
+
+
+def test_stored_cells_meet_the_new_codes_once(spark, awkward, staged):
+    columns = changes.relabel_recoded_courses(spark, awkward.folder)
+    assert sum(any(BY_TERM.name in name for name in df.inputFiles()) for df, _ in staged) == 1
+    assert_same_table(columns, awkward.sql(changes_sql.RELABELLED_COLUMNS))
