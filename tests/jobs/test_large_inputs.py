@@ -106,3 +106,8 @@ def test_stored_cells_meet_the_new_codes_once(spark, awkward, staged):
     columns = changes.relabel_recoded_courses(spark, awkward.folder)
     assert sum(any(BY_TERM.name in name for name in df.inputFiles()) for df, _ in staged) == 1
     assert_same_table(columns, awkward.sql(changes_sql.RELABELLED_COLUMNS))
+
+
+def test_a_compaction_reads_the_scattered_rows_only_to_stage_their_cells(spark, awkward, written):
+    assert_same_table(wide.compact_wide_tables(spark, awkward.folder), awkward.sql(wide_sql.UPSERTED_CELLS))
+    assert not any(reads_wide_rows(written[layout.name]) for layout in LAYOUTS)
