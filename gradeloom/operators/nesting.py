@@ -39,14 +39,16 @@ def nest_children(df: DataFrame, level: Level) -> DataFrame:
     return df.groupBy(*level.keys, *level.header).agg(children.alias(level.name))
 
 
-def nest_levels(df: DataFrame, levels: Sequence[Level]) -> DataFrame:
+def nest_levels(df: DataFrame, levels: Sequence[Level], tasks: int | None = None) -> DataFrame:
     """Nest several levels in one shuffle, innermost first; each may list what the one before made.
 
     Every parent is one row. One with more records than a value can hold is an error that names it.
+    Rows that are already dealt by parent, into as many ``tasks`` as are given, are not shuffled at all.
     """
     innermost, *outer = levels
-    lists = nest_children(df.repartition(*levels[-1].keys), innermost)
-    return reduce(nest_children, outer, _within_limit(lists, levels[-1].keys, innermost.name))
+    parent = levels[-1].keys
+    lists = nest_children(df.repartition(tasks, *parent) if tasks else df.repartition(*parent), innermost)
+    return reduce(nest_children, outer, _within_limit(lists, parent, innermost.name))
 
 
 def nest_in_ranges(df: DataFrame, level: Level) -> DataFrame:

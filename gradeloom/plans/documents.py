@@ -19,6 +19,7 @@ from gradeloom.operators.nesting import PAGE_FIELDS, Level, nest_in_ranges, nest
 from gradeloom.operators.numbering import LARGE_GROUP_ROWS, has_group_above
 from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension, join_within, project_rename
 from gradeloom.plans.star import with_group
+from gradeloom.runtime import tasks_for
 from gradeloom.sources import schemas
 from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
 
@@ -60,17 +61,20 @@ class Owners:
     A pair has dozens of records. So both dimensions are joined to the pairs, and one shuffle by student
     serves to choose the records, describe them and nest them. If a student has too many facts for one
     task, the records take a shuffle for each step instead, in which Spark can reduce or split a hot key.
+    The number of ``tasks`` grows with the facts, so that each sorts its records in memory.
     """
 
     def __init__(self, warehouse: Warehouse):
         owned = drop_null_keys(warehouse.facts, OWNER_KEY).select(*OWNER_KEY)
         self.are_small = not has_group_above(owned, ["student_id"], LARGE_GROUP_ROWS)
+        self.tasks = tasks_for(warehouse.facts)
         self._pairs = owned.distinct()
 
     def deal(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
-        """Bring the rows of each student into one task, of as many ``tasks`` as are given or as Spark chooses."""
+        """Bring the rows of each student into one task, of as many ``tasks`` as are given or as the facts need."""
         if not self.are_small:
             return rows
+        tasks = tasks or self.tasks
         return rows.repartition(tasks, "student_id") if tasks else rows.repartition("student_id")
 
     def attach(self, rows: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -176,8 +180,8 @@ def nested_documents(
     """
     describe = partial(join_dimension, dimension=dates_as_text(warehouse.histories), left="academic_history_id")
     with_history = owners.attach(records, describe) if owners else describe(records)
-    levels = [GRADES_LEVEL, HISTORIES_LEVEL]
-    nested = nest_pages(with_history, levels, page_size) if page_size else nest_levels(with_history, levels)
+    levels, tasks = [GRADES_LEVEL, HISTORIES_LEVEL], owners.tasks if owners else None
+    nested = nest_pages(with_history, levels, page_size) if page_size else nest_levels(with_history, levels, tasks)
     headed = join_dimension(nested, documented_students(warehouse, drop_incomplete), "student_id")
     return headed.select(*schemas.STUDENT_DOCUMENT, *(PAGE_FIELDS if page_size else ()))
 

@@ -1,6 +1,7 @@
 """What the jobs do to save disk and time on large inputs, with the bounds scaled down to the test data."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -111,3 +112,19 @@ def test_stored_cells_meet_the_new_codes_once(spark, awkward, staged):
 def test_a_compaction_reads_the_scattered_rows_only_to_stage_their_cells(spark, awkward, written):
     assert_same_table(wide.compact_wide_tables(spark, awkward.folder), awkward.sql(wide_sql.UPSERTED_CELLS))
     assert not any(reads_wide_rows(written[layout.name]) for layout in LAYOUTS)
+
+
+@pytest.fixture
+def many_tasks(spark, awkward, monkeypatch):
+    """How a shuffle of the facts shows in a plan once they are too many for one task per core."""
+    cores, size = spark.sparkContext.defaultParallelism, Path(awkward.folder, "grades_fact.parquet").stat().st_size
+    monkeypatch.setattr(runtime, "INPUT_BYTES_PER_TASK", size // (cores + 1))
+    return f", {2 * cores}), REPARTITION_BY_NUM"
+
+
+def test_more_facts_are_exported_as_students_by_more_tasks(spark, awkward, written, many_tasks):
+    exported = documents.export_student_documents(spark, awkward.folder)
+    assert many_tasks in plan_of(written["students"])
+    assert exchanges_of(written["students"], "professor_id") == 2
+    assert exchanges_of(written["students"], "academic_histories") == 0
+    assert_same_table(exported, awkward.sql(documents_sql.STUDENT_DOCUMENTS))
