@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gradeloom import runtime
@@ -11,6 +12,7 @@ from gradeloom.jobs.changes import sql as changes_sql
 from gradeloom.jobs.documents import sql as documents_sql
 from gradeloom.jobs.wide import sql as wide_sql
 from gradeloom.plans.wide_grades import FACTS_BATCH
+from gradeloom.sources.schemas import WIDE_KEY
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.wide_tables import BY_PROGRAM, BY_TERM, LAYOUTS, WideTable
 from tests.jobs.test_footprint import exchanges_of
@@ -128,3 +130,15 @@ def test_more_facts_are_exported_as_students_by_more_tasks(spark, awkward, writt
     assert exchanges_of(written["students"], "professor_id") == 2
     assert exchanges_of(written["students"], "academic_histories") == 0
     assert_same_table(exported, awkward.sql(documents_sql.STUDENT_DOCUMENTS))
+
+
+def assert_in_key_order(rows):
+    files = [pq.read_table(name, columns=list(WIDE_KEY)).drop_null() for name in rows.inputFiles()]
+    assert sum(keys.num_rows for keys in files) > len(files)
+    assert all(keys == keys.sort_by([(name, "ascending") for name in WIDE_KEY]) for keys in files)
+
+
+def test_the_load_before_a_switch_is_staged_in_key_order(spark, awkward, staged):
+    terms = wide.switch_wide_tables_together(spark, awkward.folder)
+    assert_same_table(terms, awkward.sql(wide_sql.TERMS_AROUND_A_SWITCH))
+    assert_in_key_order(staged[0][1])
