@@ -142,3 +142,12 @@ def test_the_load_before_a_switch_is_staged_in_key_order(spark, awkward, staged)
     terms = wide.switch_wide_tables_together(spark, awkward.folder)
     assert_same_table(terms, awkward.sql(wide_sql.TERMS_AROUND_A_SWITCH))
     assert_in_key_order(staged[0][1])
+
+
+def test_a_repair_reads_the_program_table_only_to_find_and_stage_the_differing_terms(spark, awkward, tmp_path, written):
+    wide.reload_changed_terms(spark, awkward.folder, tmp_path)
+    assert not wide.repair_term_table(spark, awkward.folder, tmp_path).isEmpty()
+    for name in ("layout_differences", BY_TERM.name):
+        assert not any(BY_PROGRAM.name in path for path in written[name].inputFiles())
+    by_program, by_term = (WideTable(spark, tmp_path, layout).cells() for layout in (BY_PROGRAM, BY_TERM))
+    assert_same_table(by_term, by_program.toArrow())
