@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gradeloom import runtime
+from gradeloom.examples import nesting
 from gradeloom.jobs import changes, documents, wide
 from gradeloom.jobs.changes import sql as changes_sql
 from gradeloom.jobs.documents import sql as documents_sql
@@ -151,3 +152,10 @@ def test_a_repair_reads_the_program_table_only_to_find_and_stage_the_differing_t
         assert not any(BY_PROGRAM.name in path for path in written[name].inputFiles())
     by_program, by_term = (WideTable(spark, tmp_path, layout).cells() for layout in (BY_PROGRAM, BY_TERM))
     assert_same_table(by_term, by_program.toArrow())
+
+
+def test_more_facts_become_flat_documents_in_more_tasks(spark, awkward, many_tasks):
+    flat = nesting.flat_grades(spark, awkward.folder)
+    assert many_tasks in plan_of(flat)
+    assert exchanges_of(flat, "professor_id") == 2
+    assert_same_table(flat, awkward.sql(documents_sql.GRADE_DOCUMENTS))
