@@ -71,11 +71,14 @@ def cells_and_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The facts' cells, each with its ``fact_count``, and the ``unloadable_rows``, from one materialized join.
 
     Both pass through the same aggregation, in which a rejected fact is keyed by all its columns.
+    The cells are ordered, as in ``fact_cells``.
     """
     others = [name for name in FACT if name not in WIDE_KEY]
     rejected = F.when(F.isnotnull("reason"), F.struct(*others, "reason")).alias("rejected")
-    grouped = judged_rows(warehouse.facts, warehouse).groupBy(*CELL_KEY, rejected)
-    staged = materialize(grouped.agg(F.max("grade").cast("float").alias("grade"), F.count("*").alias("fact_count")))
+    claims = judged_rows(warehouse.facts, warehouse).select(*CELL_KEY, rejected, F.col("grade").cast("float"))
+    grouped = in_key_ranges(claims, *WIDE_KEY).groupBy(*CELL_KEY, "rejected")
+    merged = grouped.agg(F.max("grade").alias("grade"), F.count("*").alias("fact_count"))
+    staged = materialize(merged.sortWithinPartitions(*WIDE_KEY))
     # Repeats come back in runs, so that no list is as long as a fact is frequent.
     run_start = F.explode(F.sequence(F.lit(1), "fact_count", F.lit(REPEATS_PER_RUN)))
     repeat = F.explode(F.sequence("run", F.least(F.col("run") + REPEATS_PER_RUN - 1, "fact_count")))

@@ -159,3 +159,9 @@ def test_more_facts_become_flat_documents_in_more_tasks(spark, awkward, many_tas
     assert many_tasks in plan_of(flat)
     assert exchanges_of(flat, "professor_id") == 2
     assert_same_table(flat, awkward.sql(documents_sql.GRADE_DOCUMENTS))
+
+
+def test_a_migration_stages_its_cells_in_key_order(spark, awkward, staged):
+    assert_same_table(wide.migrate_wide_tables(spark, awkward.folder), awkward.sql(wide_sql.MIGRATED_CELLS))
+    [(_, shared)] = staged
+    assert_in_key_order(shared)
