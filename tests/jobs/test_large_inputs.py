@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gradeloom import runtime
-from gradeloom.examples import nesting
+from gradeloom.examples import nesting, storage
 from gradeloom.jobs import changes, documents, wide
 from gradeloom.jobs.changes import sql as changes_sql
 from gradeloom.jobs.documents import sql as documents_sql
@@ -165,3 +165,9 @@ def test_a_migration_stages_its_cells_in_key_order(spark, awkward, staged):
     assert_same_table(wide.migrate_wide_tables(spark, awkward.folder), awkward.sql(wide_sql.MIGRATED_CELLS))
     [(_, shared)] = staged
     assert_in_key_order(shared)
+
+
+def test_cells_are_fanned_out_from_key_order(spark, awkward, staged):
+    assert_same_table(storage.facts_in_all_layouts(spark, awkward.folder), awkward.sql(wide_sql.MIGRATED_CELLS))
+    [(_, shared)] = staged
+    assert_in_key_order(shared)
