@@ -37,7 +37,8 @@ def send_wide_insert_batches(
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     warehouse = open_warehouse(spark, source)
-    rows = materialize(pack_cells(fact_cells(warehouse), list(WIDE_KEY), "grade").withColumn("load", F.lit(0)))
+    cells = fact_cells(warehouse, ordered=True)
+    rows = materialize(pack_cells(cells, list(WIDE_KEY), "grade").withColumn("load", F.lit(0)))
     batches = (
         number_rows(rows, ["load"], list(WIDE_KEY))
         .groupBy(F.expr(f"(row_no - 1) DIV {batch_size:d} + 1").alias("batch_no"))

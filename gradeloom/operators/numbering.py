@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeloom.operators.relational import join_by_group
-from gradeloom.runtime import materialize
+from gradeloom.runtime import in_key_ranges, materialize
 
 LARGE_GROUP_ROWS = 20_000
 
@@ -88,25 +88,26 @@ def _number_in_ranges(df: DataFrame, keys: Sequence[str], order: list[Column]) -
     # The tiebreak lets a run of equal rows span ranges. It and the range number depend on how
     # tasks happened to run, so each is written down before anything relies on it.
     distinct = materialize(df.withColumn("tiebreak", F.monotonically_increasing_id()))
+    # Within a task, these ids count up by one.
+    places = {"group": F.struct(*keys), "range_no": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     ranged = materialize(
-        distinct.repartitionByRange(*keys, *order, "tiebreak").withColumns(
-            {"group": F.struct(*keys), "range_no": F.spark_partition_id()}
-        )
+        in_key_ranges(distinct, *keys, *order, "tiebreak")
+        .drop("tiebreak")
+        .sortWithinPartitions(*keys, *order)
+        .withColumns(places)
     )
     group = Window.partitionBy("group")
+    rows_before = F.sum("count").over(group.orderBy("range_no")) - F.col("count")
     offsets = (
         ranged.groupBy("group", "range_no")
-        .count()
+        .agg(F.count("*").alias("count"), F.min("place").alias("first_place"))
         .select(
             "group",
             "range_no",
-            (F.sum("count").over(group.orderBy("range_no")) - F.col("count")).alias("rows_before"),
+            (rows_before + 1 - F.col("first_place")).alias("place_offset"),
             F.sum("count").over(group).alias("row_count"),
         )
     )
-    place = F.row_number().over(Window.partitionBy("group", "range_no").orderBy(*order))
-    return (
-        ranged.withColumn("row_no", place)
-        .join(offsets, ["group", "range_no"])
-        .select(*df.columns, (F.col("rows_before") + F.col("row_no")).alias("row_no"), "row_count")
+    return ranged.join(materialize(offsets), ["group", "range_no"]).select(
+        *df.columns, (F.col("place") + F.col("place_offset")).alias("row_no"), "row_count"
     )

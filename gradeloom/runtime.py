@@ -14,7 +14,7 @@ from typing import Any, ParamSpec, TypeVar
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gradeloom.files import ScratchFolder, SharedPath
 
@@ -150,7 +150,7 @@ def tasks_for(df: DataFrame) -> int | None:
     return math.ceil(tasks / cores) * cores if tasks > cores else None
 
 
-def in_key_ranges(df: DataFrame, *keys: str) -> DataFrame:
+def in_key_ranges(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Deal the rows into even ranges of ``keys``; grouping by those and further columns then needs no shuffle."""
     tasks = tasks_for(df)
     return df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain, islice, repeat
 from typing import NamedTuple, Protocol
 
 import pyarrow as pa
@@ -81,7 +82,7 @@ class RecordingReceiver:
 
     def send(self, batch_no: int, inserts: Mapping[str, Sequence[Insert]]) -> Mapping[str, Sequence[Insert]]:
         for table, rows in inserts.items():
-            if unknown := {name for row in rows for part in row for name in part} - self.tables[table]:
+            if unknown := set().union(*chain.from_iterable(rows)) - self.tables[table]:
                 raise ValueError(f"batch {batch_no} is refused: {table} has no column {min(unknown)}")
         return inserts
 
@@ -96,7 +97,7 @@ def send_batches(batches: DataFrame, receiver: Receiver, tables: Sequence[str])
         for part in parts:
             receipts = []
             for batch_no, rows in zip(part["batch_no"].to_pylist(), part["rows"]):
-                inserts = [Insert(row["key"], dict(row["cells"])) for row in rows.as_py()]
+                inserts = _inserts(rows.values)
                 received = receiver.send(batch_no, dict.fromkeys(tables, inserts))
                 receipts += [_receipt(batch_no, table, received[table]) for table in tables]
             yield pa.RecordBatch.from_pylist(receipts, RECEIPTS)
@@ -104,6 +105,23 @@ def send_batches(batches: DataFrame, receiver: Receiver, tables: Sequence[str])
     return batches.mapInArrow(send, from_arrow_schema(RECEIPTS))
 
 
+def _inserts(rows: pa.StructArray) -> list[Insert]:
+    """One batch's rows, converted column by column; Arrow is far slower at converting nested values one by one."""
+
+    def values(column: pa.Array) -> list:
+        return column.to_numpy(zero_copy_only=False).tolist()
+
+    keys, cells = rows.flatten()
+    key_values = zip(*map(values, keys.flatten()))
+    offsets = values(cells.offsets)
+    own = slice(offsets[0], offsets[-1])
+    entries = zip(values(cells.keys[own]), values(cells.items[own]))
+    return [
+        Insert(dict(key), dict(islice(entries, end - start)))
+        for key, start, end in zip(map(zip, repeat(keys.type.names), key_values), offsets, offsets[1:])
+    ]
+
+
 def _receipt(batch_no: int, table: str, inserts: Sequence[Insert]) -> dict[str, object]:
     keys = [tuple(insert.key.values()) for insert in inserts]
     grades = [grade for insert in inserts for grade in insert.cells.values()]

@@ -12,12 +12,13 @@ from gradeloom.jobs import changes, documents, wide
 from gradeloom.jobs.changes import sql as changes_sql
 from gradeloom.jobs.documents import sql as documents_sql
 from gradeloom.jobs.wide import sql as wide_sql
+from gradeloom.operators.numbering import number_rows
 from gradeloom.plans.wide_grades import FACTS_BATCH
 from gradeloom.sources.schemas import WIDE_KEY
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.wide_tables import BY_PROGRAM, BY_TERM, LAYOUTS, WideTable
 from tests.jobs.test_footprint import exchanges_of
-from tests.support import assert_same_table, plan_of, sql_settings
+from tests.support import assert_same_rows, assert_same_table, plan_of, sql_settings
 
 
 @pytest.fixture(autouse=True)
@@ -171,3 +172,11 @@ def test_cells_are_fanned_out_from_key_order(spark, awkward, staged):
     assert_same_table(storage.facts_in_all_layouts(spark, awkward.folder), awkward.sql(wide_sql.MIGRATED_CELLS))
     [(_, shared)] = staged
     assert_in_key_order(shared)
+
+
+def test_rows_that_were_dealt_into_ranges_are_numbered_without_another_shuffle(spark):
+    rows = spark.range(500, numPartitions=4).selectExpr("0 AS load", "id * 7 % 500 AS value")
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        numbered = number_rows(rows, ["load"], ["value"], large_group_rows=50)
+        assert not re.search(r"\) Exchange\nInput .*\bvalue#.*\brange_no#", plan_of(numbered))
+        assert_same_rows(numbered, [(0, value, value + 1, 500) for value in range(500)])
