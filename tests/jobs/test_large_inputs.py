@@ -180,3 +180,10 @@ def test_rows_that_were_dealt_into_ranges_are_numbered_without_another_shuffle(s
         numbered = number_rows(rows, ["load"], ["value"], large_group_rows=50)
         assert not re.search(r"\) Exchange\nInput .*\bvalue#.*\brange_no#", plan_of(numbered))
         assert_same_rows(numbered, [(0, value, value + 1, 500) for value in range(500)])
+
+
+def test_more_facts_are_nested_by_more_tasks(spark, awkward, many_tasks):
+    nested = nesting.nested_students(spark, awkward.folder)
+    assert many_tasks in plan_of(nested)
+    assert exchanges_of(nested, "professor_id") == 2
+    assert_same_table(nested, awkward.sql(documents_sql.STUDENT_DOCUMENTS))
