@@ -187,3 +187,9 @@ def test_more_facts_are_nested_by_more_tasks(spark, awkward, many_tasks):
     assert many_tasks in plan_of(nested)
     assert exchanges_of(nested, "professor_id") == 2
     assert_same_table(nested, awkward.sql(documents_sql.STUDENT_DOCUMENTS))
+
+
+def test_the_tables_of_the_standard_statements_take_one_shuffle_of_ordered_cells(spark, awkward, staged, written):
+    assert_same_table(wide.run_wide_workloads(spark, awkward.folder), awkward.sql(wide_sql.STATEMENT_SIZES))
+    assert [exchanges_of(rows, "grade") for rows in written.values()] == [1, 1]
+    assert_in_key_order(staged[0][1])
