@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeloom.functions.grades import total
-from gradeloom.jobs.documents.sets import GRADES
+from gradeloom.jobs.documents.sets import GRADES, write_grades
 from gradeloom.jobs.timing import WorkloadReport, time_statements
-from gradeloom.plans.documents import grade_documents, list_length, record_count
+from gradeloom.plans.documents import list_length, record_count
 from gradeloom.plans.raw_documents import STUDENT_LINES, newest_documents, parse_file
 from gradeloom.runtime import output_folder
 from gradeloom.sources.manifest import Manifest
@@ -30,7 +30,7 @@ def exported_grades(spark: SparkSession, source: Source, output: str | None) ->
     """A function that finds the exported grades with some values of a field, opening only their folders."""
     output = output_folder(spark, output)
     if not GRADES.is_exported(spark, output):
-        GRADES.write(grade_documents(open_warehouse(spark, source)), output)
+        write_grades(open_warehouse(spark, source), output)
         Manifest(spark, output).update([GRADES.name])
     return partial(GRADES.scan, spark, output)
 

@@ -11,9 +11,11 @@ from gradeloom.examples import nesting, storage
 from gradeloom.jobs import changes, documents, wide
 from gradeloom.jobs.changes import sql as changes_sql
 from gradeloom.jobs.documents import sql as documents_sql
+from gradeloom.jobs.documents.sets import GRADES
 from gradeloom.jobs.wide import sql as wide_sql
 from gradeloom.operators.numbering import number_rows
 from gradeloom.plans.wide_grades import FACTS_BATCH
+from gradeloom.sources.manifest import Manifest
 from gradeloom.sources.schemas import WIDE_KEY
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.wide_tables import BY_PROGRAM, BY_TERM, LAYOUTS, WideTable
@@ -193,3 +195,26 @@ def test_the_tables_of_the_standard_statements_take_one_shuffle_of_ordered_cells
     assert_same_table(wide.run_wide_workloads(spark, awkward.folder), awkward.sql(wide_sql.STATEMENT_SIZES))
     assert [exchanges_of(rows, "grade") for rows in written.values()] == [1, 1]
     assert_in_key_order(staged[0][1])
+
+
+def assert_written_in_passes(spark, output):
+    parts = GRADES.table(spark, output).current().parts
+    assert len(parts) > 1 and sorted(number for part in parts for number in part.slices) == list(range(8))
+
+
+def test_histories_are_matched_in_a_set_that_was_written_in_passes(spark, awkward, tmp_path):
+    matched = documents.match_history(spark, awkward.folder, tmp_path)
+    assert_same_table(matched, awkward.sql(documents_sql.HISTORY_MATCHES))
+    assert_written_in_passes(spark, tmp_path)
+    stored = GRADES.scan(spark, tmp_path)
+    assert Manifest(spark, str(tmp_path)).entries()[GRADES.name]["documents"] == stored.count()
+    GRADES.merge(matched, lambda unchanged: unchanged, tmp_path)
+    assert_same_table(GRADES.scan(spark, tmp_path), awkward.sql(documents_sql.GRADE_DOCUMENTS))
+
+
+def test_no_pass_is_visible_unless_the_last_one_ends(spark, tmp_path):
+    table = VersionedTable(spark, tmp_path)
+    table.replace(spark.range(1))
+    with pytest.raises(ZeroDivisionError):
+        table.replace_in_passes([[1], [0]], lambda slices: spark.range(5 // slices[0]))
+    assert_same_rows(table.read(), [(0,)])
