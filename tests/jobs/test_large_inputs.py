@@ -218,3 +218,9 @@ def test_no_pass_is_visible_unless_the_last_one_ends(spark, tmp_path):
     with pytest.raises(ZeroDivisionError):
         table.replace_in_passes([[1], [0]], lambda slices: spark.range(5 // slices[0]))
     assert_same_rows(table.read(), [(0,)])
+
+
+def test_the_standard_filters_run_on_a_set_that_was_written_in_passes(spark, awkward, tmp_path):
+    sizes = documents.run_document_workloads(spark, awkward.folder, tmp_path)
+    assert_same_table(sizes, awkward.sql(documents_sql.FILTER_SIZES))
+    assert_written_in_passes(spark, tmp_path)
