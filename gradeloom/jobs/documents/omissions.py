@@ -26,7 +26,7 @@ def grade_detail(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = open_warehouse(spark, source)
     owners = Owners(warehouse)
-    records = owners.deal(grade_records(warehouse.facts, warehouse))
+    records = owners.deal(grade_records(warehouse.facts, warehouse, owners.tasks))
     numbered = number_rows(records, DOCUMENT_KEY, ATTEMPT_ORDER, known_small=owners.are_small)
     attempts = numbered.withColumn("attempt_no", F.col("row_no").cast("int"))
     return flat_documents(attempts, warehouse, "grade_date_id", "attempt_no", owners=owners)

@@ -1,6 +1,6 @@
 """Projections, key handling and the joins of a star schema.
 
-No join carries a broadcast hint. Dimensions grow with the facts, so Spark decides from their
+No dimension carries a broadcast hint. They grow with the facts, so Spark decides from their
 measured size, and adaptive execution splits the hot keys of the joins that it shuffles.
 """
 
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 256
+# One key brings a task about so many facts at most, which is a quarter of the task's share.
+BLOCK_FACTS = 250_000
 
 
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -87,7 +89,38 @@ def join_in_blocks(
     the left rows in a task of its own.
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    crowded = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
+    return _join_blocks(left, right, keys, right_id, _crowded_keys(right, keys, block_rows), tasks, "inner")
+
+
+def join_in_tasks(
+    fact: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column,
+    tasks: int | None,
+    keep_unmatched: bool = False,
+) -> DataFrame:
+    """As ``join_composite``, in at least as many ``tasks`` as are given, so that each sorts its facts in memory.
+
+    Spark's own join has no more tasks than the session has shuffle partitions, and spills once the facts
+    outgrow those. It splits no hot key among tasks that it is given, so such a key's facts are dealt into
+    blocks by ``spread_by``. There are only a few such keys per task, and only they are broadcast.
+    """
+    plain = join_composite(fact, dimension, keys, "left" if keep_unmatched else "inner")
+    if not tasks or tasks <= int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return plain
+    crowded = F.broadcast(_crowded_keys(fact, keys, BLOCK_FACTS))
+    joined = _join_blocks(dimension, fact, keys, spread_by, crowded, tasks, "right" if keep_unmatched else "inner")
+    return joined.select(*plain.columns)
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str], block_rows: int) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
+
+
+def _join_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: Column, crowded: DataFrame, tasks: int, how: str
+) -> DataFrame:
     blocks = F.coalesce("blocks", F.lit(1))
 
     def dealt(rows: DataFrame, block: Column) -> DataFrame:
@@ -95,7 +128,7 @@ def join_in_blocks(
         return blocked.repartition(tasks, *keys, "block").hint("merge")
 
     copies = dealt(left, F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return copies.join(dealt(right, F.pmod(F.xxhash64(right_id), blocks)), [*keys, "block"]).drop("block")
+    return copies.join(dealt(right, F.pmod(F.xxhash64(right_id), blocks)), [*keys, "block"], how).drop("block")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

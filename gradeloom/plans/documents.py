@@ -18,7 +18,7 @@ from gradeloom.operators.dedup import dedup_first, dedup_last, group_header
 from gradeloom.operators.nesting import PAGE_FIELDS, Level, nest_in_ranges, nest_levels, nest_pages
 from gradeloom.operators.numbering import LARGE_GROUP_ROWS, has_group_above
 from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension, join_within, project_rename
-from gradeloom.plans.star import with_group
+from gradeloom.plans.star import join_groups, with_group
 from gradeloom.runtime import tasks_for
 from gradeloom.sources import schemas
 from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
@@ -86,16 +86,16 @@ def dates_as_text(df: DataFrame) -> DataFrame:
     return df.withColumns({name: date_to_string(name) for name, kind in df.dtypes if kind == "date"})
 
 
-def grade_records(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def grade_records(rows: DataFrame, warehouse: Warehouse, tasks: int | None = None) -> DataFrame:
     """Facts or updates of known groups as records. Their program is dropped: the history's counts."""
     names = {name: name for name in (*GROUP_KEY, "group_number", "credits")}
     groups = project_rename(warehouse.groups, {**names, "name": "course_name"})
-    return join_composite(drop_null_keys(rows, OWNER_KEY).drop("program_id"), groups, GROUP_KEY)
+    return join_groups(drop_null_keys(rows, OWNER_KEY).drop("program_id"), groups, tasks)
 
 
 def first_records(warehouse: Warehouse, owners: Owners | None = None) -> DataFrame:
     """The earliest attempt per student, history and course; with ``owners``, dealt out as those need them."""
-    records = grade_records(warehouse.facts, warehouse)
+    records = grade_records(warehouse.facts, warehouse, tasks_for(warehouse.facts))
     dealt = owners.deal(records) if owners else records
     return dedup_first(dealt, DOCUMENT_KEY, ATTEMPT_ORDER).select(*RECORD_COLUMNS)
 

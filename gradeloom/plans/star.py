@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gradeloom.functions.dates import term_index
 from gradeloom.functions.grades import on_scale
-from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension
+from gradeloom.operators.relational import drop_null_keys, join_composite, join_dimension, join_in_tasks
 from gradeloom.sources.schemas import LONG_GRADE
 from gradeloom.sources.warehouse import GROUP_KEY, Warehouse
 
@@ -22,6 +22,11 @@ def with_group(rows: DataFrame, warehouse: Warehouse, *columns: str) -> DataFram
     return join_composite(rows, warehouse.groups.select(*GROUP_KEY, *columns), GROUP_KEY)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, tasks: int | None, keep_unmatched: bool = False) -> DataFrame:
+    """Attach columns of the teaching groups to facts or updates, in at least as many ``tasks`` as are given."""
+    return join_in_tasks(rows, groups, GROUP_KEY, F.col("student_id"), tasks, keep_unmatched)
+
+
 def with_term_and_group(rows: DataFrame, warehouse: Warehouse, *columns: str) -> DataFrame:
     return with_group(with_term(rows, warehouse), warehouse, *columns)
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gradeloom import runtime
 from gradeloom.examples import nesting, storage
@@ -13,6 +14,7 @@ from gradeloom.jobs.changes import sql as changes_sql
 from gradeloom.jobs.documents import sql as documents_sql
 from gradeloom.jobs.documents.sets import GRADES
 from gradeloom.jobs.wide import sql as wide_sql
+from gradeloom.operators import relational
 from gradeloom.operators.numbering import number_rows
 from gradeloom.plans.wide_grades import FACTS_BATCH
 from gradeloom.sources.manifest import Manifest
@@ -224,3 +226,25 @@ def test_the_standard_filters_run_on_a_set_that_was_written_in_passes(spark, awk
     sizes = documents.run_document_workloads(spark, awkward.folder, tmp_path)
     assert_same_table(sizes, awkward.sql(documents_sql.FILTER_SIZES))
     assert_written_in_passes(spark, tmp_path)
+
+
+def assert_groups_are_joined_by(many_tasks, df):
+    assert re.search(rf"course_id#\w+, group_id#\w+, block#\w+{re.escape(many_tasks)}", plan_of(df))
+
+
+def test_more_facts_meet_their_groups_in_more_tasks(spark, awkward, many_tasks, monkeypatch):
+    monkeypatch.setattr(relational, "BLOCK_FACTS", 2)
+    flat = nesting.flat_grades(spark, awkward.folder)
+    assert_groups_are_joined_by(many_tasks, flat)
+    assert_same_table(flat, awkward.sql(documents_sql.GRADE_DOCUMENTS))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_many_tasks_splits_hot_and_null_keys_and_keeps_its_rows(spark, monkeypatch, how):
+    monkeypatch.setattr(relational, "BLOCK_FACTS", 10)
+    facts = spark.range(900).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    repeating = spark.range(1200).selectExpr("nullif(id % 600, 1) AS key", "id AS value")
+    joined = relational.join_in_tasks(facts, repeating, ["key"], F.col("id"), 32, keep_unmatched=how == "left")
+    assert_same_table(joined, facts.join(repeating, "key", how).toArrow())
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 5
