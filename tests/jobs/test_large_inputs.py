@@ -248,3 +248,10 @@ def test_a_join_in_many_tasks_splits_hot_and_null_keys_and_keeps_its_rows(spark,
     assert_same_table(joined, facts.join(repeating, "key", how).toArrow())
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 5
+
+
+def test_the_facts_of_nested_students_meet_their_groups_in_more_tasks(spark, awkward, many_tasks, monkeypatch):
+    monkeypatch.setattr(relational, "BLOCK_FACTS", 2)
+    nested = nesting.nested_students(spark, awkward.folder)
+    assert_groups_are_joined_by(many_tasks, nested)
+    assert_same_table(nested, awkward.sql(documents_sql.STUDENT_DOCUMENTS))
