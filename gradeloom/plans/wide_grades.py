@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from gradeloom.functions.text import course_label
 from gradeloom.operators.cells import merge_by_key, pivot_wide
 from gradeloom.operators.dedup import dedup_last
-from gradeloom.operators.relational import drop_null_keys, join_composite
-from gradeloom.plans.star import with_term
-from gradeloom.runtime import collect_values, in_key_ranges, materialize
+from gradeloom.operators.relational import drop_null_keys
+from gradeloom.plans.star import join_groups, with_term
+from gradeloom.runtime import collect_values, in_key_ranges, materialize, tasks_for
 from gradeloom.sources.schemas import FACT, WIDE_KEY
 from gradeloom.sources.warehouse import GROUP_KEY, POSTING_ORDER, Warehouse
 
@@ -40,17 +40,17 @@ def course_labels(warehouse: Warehouse) -> list[str]:
     return labels_in(_labelled_groups(warehouse))
 
 
-def loadable_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def loadable_rows(rows: DataFrame, warehouse: Warehouse, tasks: int | None = None) -> DataFrame:
     """The facts or updates that have a whole wide key, with their term and ``label``."""
     keyed = with_term(drop_null_keys(rows, OWNER_IDS), warehouse)
-    return join_composite(keyed, _labelled_groups(warehouse), GROUP_KEY)
+    return join_groups(keyed, _labelled_groups(warehouse), tasks)
 
 
 def loadable_facts(warehouse: Warehouse) -> DataFrame:
-    return loadable_rows(warehouse.facts, warehouse)
+    return loadable_rows(warehouse.facts, warehouse, tasks_for(warehouse.facts))
 
 
-def judged_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def judged_rows(rows: DataFrame, warehouse: Warehouse, tasks: int | None = None) -> DataFrame:
     """Every row with its term and ``label`` as far as it has them, and the ``reason`` if it cannot load."""
     groups = warehouse.groups.select(*GROUP_KEY, course_label().alias("label"), F.lit(True).alias("is_known"))
     reason = (
@@ -59,7 +59,8 @@ def judged_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         .when(F.greatest(*map(F.isnull, OWNER_IDS)), "null_key")
         .when(F.isnull("label"), "null_code")
     )
-    return join_composite(with_term(rows, warehouse, "left"), groups, GROUP_KEY, "left").withColumn("reason", reason)
+    dated = with_term(rows, warehouse, "left")
+    return join_groups(dated, groups, tasks, keep_unmatched=True).withColumn("reason", reason)
 
 
 def unloadable_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -75,7 +76,8 @@ def cells_and_rejects(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """
     others = [name for name in FACT if name not in WIDE_KEY]
     rejected = F.when(F.isnotnull("reason"), F.struct(*others, "reason")).alias("rejected")
-    claims = judged_rows(warehouse.facts, warehouse).select(*CELL_KEY, rejected, F.col("grade").cast("float"))
+    judged = judged_rows(warehouse.facts, warehouse, tasks_for(warehouse.facts))
+    claims = judged.select(*CELL_KEY, rejected, F.col("grade").cast("float"))
     grouped = in_key_ranges(claims, *WIDE_KEY).groupBy(*CELL_KEY, "rejected")
     merged = grouped.agg(F.max("grade").alias("grade"), F.count("*").alias("fact_count"))
     staged = materialize(merged.sortWithinPartitions(*WIDE_KEY))

@@ -255,3 +255,14 @@ def test_the_facts_of_nested_students_meet_their_groups_in_more_tasks(spark, awk
     nested = nesting.nested_students(spark, awkward.folder)
     assert_groups_are_joined_by(many_tasks, nested)
     assert_same_table(nested, awkward.sql(documents_sql.STUDENT_DOCUMENTS))
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [(wide.run_wide_workloads, wide_sql.STATEMENT_SIZES), (wide.migrate_wide_tables, wide_sql.MIGRATED_CELLS)],
+    ids=["workloads", "migration"],
+)
+def test_more_facts_get_their_labels_in_more_tasks(spark, awkward, staged, many_tasks, monkeypatch, job, expected):
+    monkeypatch.setattr(relational, "BLOCK_FACTS", 2)
+    assert_same_table(job(spark, awkward.folder), awkward.sql(expected))
+    assert_groups_are_joined_by(many_tasks, staged[0][0])
