@@ -228,12 +228,19 @@ def test_the_standard_filters_run_on_a_set_that_was_written_in_passes(spark, awk
     assert_written_in_passes(spark, tmp_path)
 
 
+@pytest.fixture
+def crowded_groups(spark, monkeypatch):
+    """Groups that fill several blocks, and too few shuffle partitions however many cores there are."""
+    monkeypatch.setattr(relational, "BLOCK_FACTS", 2)
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        yield
+
+
 def assert_groups_are_joined_by(many_tasks, df):
     assert re.search(rf"course_id#\w+, group_id#\w+, block#\w+{re.escape(many_tasks)}", plan_of(df))
 
 
-def test_more_facts_meet_their_groups_in_more_tasks(spark, awkward, many_tasks, monkeypatch):
-    monkeypatch.setattr(relational, "BLOCK_FACTS", 2)
+def test_more_facts_meet_their_groups_in_more_tasks(spark, awkward, many_tasks, crowded_groups):
     flat = nesting.flat_grades(spark, awkward.folder)
     assert_groups_are_joined_by(many_tasks, flat)
     assert_same_table(flat, awkward.sql(documents_sql.GRADE_DOCUMENTS))
@@ -250,8 +257,7 @@ def test_a_join_in_many_tasks_splits_hot_and_null_keys_and_keeps_its_rows(spark,
     assert max(sizes) < sum(sizes) / 5
 
 
-def test_the_facts_of_nested_students_meet_their_groups_in_more_tasks(spark, awkward, many_tasks, monkeypatch):
-    monkeypatch.setattr(relational, "BLOCK_FACTS", 2)
+def test_the_facts_of_nested_students_meet_their_groups_in_more_tasks(spark, awkward, many_tasks, crowded_groups):
     nested = nesting.nested_students(spark, awkward.folder)
     assert_groups_are_joined_by(many_tasks, nested)
     assert_same_table(nested, awkward.sql(documents_sql.STUDENT_DOCUMENTS))
@@ -262,7 +268,6 @@ def test_the_facts_of_nested_students_meet_their_groups_in_more_tasks(spark, awk
     [(wide.run_wide_workloads, wide_sql.STATEMENT_SIZES), (wide.migrate_wide_tables, wide_sql.MIGRATED_CELLS)],
     ids=["workloads", "migration"],
 )
-def test_more_facts_get_their_labels_in_more_tasks(spark, awkward, staged, many_tasks, monkeypatch, job, expected):
-    monkeypatch.setattr(relational, "BLOCK_FACTS", 2)
+def test_more_facts_get_their_labels_in_more_tasks(spark, awkward, staged, many_tasks, crowded_groups, job, expected):
     assert_same_table(job(spark, awkward.folder), awkward.sql(expected))
     assert_groups_are_joined_by(many_tasks, staged[0][0])
