@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +17,12 @@ BROADCAST_BYTES = 32 << 20
 SALTS = 256
 ARROW_BATCH_BYTES = 2 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MEASURED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
+    # Spark ignores a bound on hash tables that is below the size to which it merges partitions.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -32,6 +39,25 @@ def stage(df: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def measured_joins(spark: SparkSession) -> Iterator[None]:
+    """Have the block's joins hash a side whose shuffled partitions all measure small, and else sort both.
+
+    Nothing is broadcast on an estimate, which is far too low for exploded rows.
+    """
+    before = {key: spark.conf.get(key, None) for key in MEASURED_JOINS}
+    for key, value in MEASURED_JOINS.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Hand texts to Python in small batches, unless the session has a setting of its own.
 

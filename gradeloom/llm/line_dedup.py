@@ -15,14 +15,15 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from fractions import Fraction
 from functools import reduce
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradeloom.llm.frames import SideTable, literal_array, look_up, look_up_salted, stage, unused_name
+from gradeloom.llm.frames import SideTable, literal_array, look_up, look_up_salted, measured_joins, stage, unused_name
 from gradeloom.llm.text import has_word, let, lines_of, split_line
 from gradeloom.runtime import frees_scratch
 
@@ -32,6 +33,12 @@ LONG_LIST = 256
 LANE_POSTINGS = 2048
 # A word's rarity level rises by so much each time that its count doubles.
 LEVELS_PER_DOUBLING = 2
+# Words are counted in rows of 2 ** ROW_BITS cells, so that a task's counters stay in the processor's cache.
+ROW_BITS = 3
+# 64 bits tell unrelated lines of up to so many words apart; longer lines get 128.
+SHORT_LINE = 72
+# What Spark's xxhash64 gives for an empty string, without a sign.
+EMPTY_HASH = xxhash.xxh64_intdigest(b"", seed=42)
 
 
 @frees_scratch
@@ -71,6 +78,28 @@ def dedup_lines(
     return joined.withColumn(found, rewritten).withColumns(outputs).drop(found)
 
 
+@dataclass(frozen=True)
+class _Posting:
+    """What the filters need to know of one side of a join."""
+
+    line: Column
+    folded: Column
+    upper: Column
+    size: Column
+    position: Column
+
+    @classmethod
+    def named(cls, side: str) -> _Posting:
+        return cls(*(F.col(f"{side}.{field.name}") for field in fields(cls)))
+
+    @classmethod
+    def packed(cls, side: str) -> _Posting:
+        """A side that ``_keyed`` made."""
+        packed = F.col(f"{side}.packed")
+        position = F.shiftright(packed, 1).bitwiseAND(0x7FFFFFFF)
+        return replace(cls.named(side), size=F.shiftright(packed, 32), position=position)
+
+
 @dataclass(frozen=True)
 class _LineJoin:
     """The self-join of ``sets``: each distinct word set, numbered as ``line`` by its first occurrence."""
@@ -85,7 +114,8 @@ class _LineJoin:
         tokens = _tokens_by_rarity(F.col("text"), _rarity_levels(lines, 1 << rarity_bits))
         # Spark compiles a projection, but interprets all that stands inside or below a lambda function.
         ordered = lines.where("text != ''").select("doc", "line_no", tokens.alias("tokens"))
-        place = F.struct(F.col("doc.id").isNull().alias("unnamed"), "doc", "line_no", "size", "prefix", "low", "high")
+        unnamed = F.col("doc.id").isNull().alias("unnamed")
+        place = F.struct(unnamed, "doc", "line_no", "size", "prefix", "folded", "upper")
         firsts = (
             ordered.select("doc", "line_no", *_profile(F.col("tokens"), threshold))
             .groupBy("digest", "second_digest")
@@ -109,15 +139,17 @@ class _LineJoin:
             marked = marked.fillna({"settled": False})
             lanes = SideTable.of(_lane_counts(long_lists.rows, _postings(marked)))
         parts = (_postings(marked).where(F.pmod("token", F.lit(passes)) == part) for part in range(passes))
-        candidates = reduce(DataFrame.union, [stage(self._open_pairs(part, lanes)) for part in parts])
+        with measured_joins(self.sets.sparkSession):
+            candidates = reduce(DataFrame.union, [stage(self._open_pairs(part, lanes)) for part in parts])
         return marked.where("NOT settled").join(self._verified(candidates.distinct()), "line", "left_anti")
 
     def _pairs_with_heads(self, long_lists: SideTable) -> DataFrame:
         heads = self.sets.join(long_lists.joinable.select("token", F.explode("heads").alias("line")), "line")
         position = (F.array_position("prefix", F.col("token")) - 1).alias("position")
-        heads = SideTable.of(heads.select(F.col("token").alias("key"), "line", "size", "low", "high", position))
+        heads = SideTable.of(heads.select(F.col("token").alias("key"), "line", "size", "folded", "upper", position))
         met = look_up(_postings(self.sets).alias("own"), F.col("token"), heads, "head", F.col("line"), "inner")
-        met = met.where((F.col("head.line") < F.col("own.line")) & self._may_match("own", "head"))
+        own, head = _Posting.named("own"), _Posting.named("head")
+        met = met.where((head.line < own.line) & self._may_match(own, head))
         return met.select("own.line", F.col("head.line").alias("earlier")).distinct()
 
     def _open_pairs(self, postings: DataFrame, lanes: SideTable | None) -> DataFrame:
@@ -130,21 +162,22 @@ class _LineJoin:
         indexed = postings.where(self._is_enough(F.col("size") - F.col("position"), 2 * F.col("size")))
         # Lines meet in the length class of the larger one, which is most of the length filter.
         own_class, last_class = (F.floor(F.log2(n)) for n in ("size", F.col("size") / float(self.threshold) + 0.5))
-        large = _keyed(postings, own_class, probing_lane).alias("large")
-        small = _keyed(indexed, F.explode(F.sequence(own_class, last_class)), indexed_lane).alias("small")
-        by_size = F.expr("small.size < large.size OR small.size = large.size AND small.line < large.line")
-        later_is_open = F.expr("NOT IF(large.line > small.line, large.settled, small.settled)")
-        met = large.join(small.hint("merge"), "key").where(self._may_match("large", "small") & by_size & later_is_open)
-        ends = ("large.line", "small.line")
+        probes = _keyed(postings, own_class, probing_lane).alias("large")
+        index = _keyed(indexed, F.explode(F.sequence(own_class, last_class)), indexed_lane).alias("small")
+        large, small = _Posting.packed("large"), _Posting.packed("small")
+        by_size = (small.size < large.size) | ((small.size == large.size) & (small.line < large.line))
+        later_is_open = F.expr("IF(large.line > small.line, large.packed, small.packed) & 1 = 0")
+        met = probes.join(index, "key").where(by_size & self._may_match(large, small) & later_is_open)
+        ends = (large.line, small.line)
         return met.select(F.greatest(*ends).alias("line"), F.least(*ends).alias("earlier")).distinct()
 
-    def _may_match(self, one: str, other: str) -> Column:
+    def _may_match(self, one: _Posting, other: _Posting) -> Column:
         """Upper bounds on the overlap of two postings' lines, if theirs is the first shared word."""
-        sizes = F.expr(f"{one}.size + {other}.size")
-        differing = F.expr(f"bit_count({one}.low ^ {other}.low) + bit_count({one}.high ^ {other}.high)")
-        by_bitmap = F.shiftright(sizes - differing, 1)
-        by_length = F.expr(f"least({one}.size, {other}.size)")
-        by_position = F.expr(f"least({one}.size - {one}.position, {other}.size - {other}.position)")
+        sizes, by_length = one.size + other.size, F.least(one.size, other.size)
+        upper = F.when(by_length > SHORT_LINE, one.upper.bitwiseXOR(other.upper)).otherwise(0)
+        lower = one.folded.bitwiseXOR(other.folded).bitwiseXOR(upper)
+        by_bitmap = F.shiftright(sizes - F.bit_count(lower) - F.bit_count(upper), 1)
+        by_position = F.least(one.size - one.position, other.size - other.position)
         return self._is_enough(F.least(by_length, by_position), sizes) & self._is_enough(by_bitmap, sizes)
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
@@ -166,7 +199,7 @@ class _LineJoin:
         fetched = stage(fetched.select(F.col("line").alias("key"), words).distinct())
         both = look_up_salted(pairs, F.col("earlier"), fetched, "other", F.col("line"), "inner")
         both = both.join(fetched.withColumnRenamed("key", "line"), "line")
-        shared = F.size(F.array_intersect("words", "other.words"))
+        shared = F.size("words") - F.size(F.array_except("words", "other.words"))
         similar = self._is_enough(shared, F.size("words") + F.size("other.words"))
         return SideTable.of(both.where(similar).select("line").distinct()).joinable
 
@@ -179,7 +212,17 @@ def _rarity_levels(lines: DataFrame, most_cells: int) -> bytearray:
     matches, since the filters hold under any order that all lines agree on.
     """
     words = lines.select(F.explode(split_line(F.col("text"))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(most_cells - 1).alias("cell")).count()
+    columns = range(1 << ROW_BITS)
+    totals = F.array(*(F.sum(F.shiftright("hit", column).bitwiseAND(1)) for column in columns))
+    counts = (
+        words.select(F.xxhash64("word").bitwiseAND(most_cells - 1).cast("int").alias("cell"))
+        .selectExpr(f"shiftright(cell, {ROW_BITS}) AS row_no", f"shiftleft(1L, cell & {columns[-1]}) AS hit")
+        .groupBy("row_no")
+        .agg(totals.alias("totals"))
+        .select("row_no", F.posexplode("totals").alias("column_no", "count"))
+        .where("count > 0")
+        .withColumn("cell", F.shiftleft("row_no", ROW_BITS) + F.col("column_no"))
+    )
     rarity = F.floor(LEVELS_PER_DOUBLING * F.log2("count"))
     by_level = sorted(counts.groupBy(rarity).agg(F.collect_list("cell")).collect())
     filled = sum(len(cells) for _, cells in by_level)
@@ -205,13 +248,16 @@ def _tokens_by_rarity(line: Column, levels: bytearray) -> Column:
         # Spark sorts an array much faster if it knows that none of it is null.
         return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word, 8)), F.lit(0))
 
-    hashes = F.array_remove(F.transform(split_line(line), lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-    return F.sort_array(F.array_distinct(F.transform(hashes, token)))
+    tokens = F.transform(F.transform(split_line(line), lambda word: F.xxhash64(word)), token)
+    # Empty strings are removed last, in compiled code.
+    empty = levels[EMPTY_HASH % len(levels)] << 56 | EMPTY_HASH >> 8
+    return F.sort_array(F.array_remove(F.array_distinct(tokens), empty))
 
 
 def _profile(tokens: Column, threshold: Fraction) -> tuple[Column, ...]:
     """A line's 128-bit digest, size, prefix, and the 128-bit bitmap in which each word flips one bit.
 
+    The bitmap is given as its two halves ``folded`` into one, and for a long line as its ``upper`` half too.
     In the prefix, only words that are frequent enough to have a long posting list are negative numbers.
     """
     above, below = threshold.as_integer_ratio()
@@ -223,18 +269,18 @@ def _profile(tokens: Column, threshold: Fraction) -> tuple[Column, ...]:
         signed = F.when(token >= least_frequent, token.bitwiseOR(-(1 << 31))).otherwise(token.bitwiseAND(0x7FFFFFFF))
         return signed.cast("int")
 
-    def flipped(half: int) -> Column:
-        bits = [*(1 << position for position in range(63)), -(1 << 63)]
-        masks = literal_array([0] * 64 + bits if half else bits + [0] * 64, "long")
-        return F.aggregate(tokens, F.lit(0).cast("long"), lambda so_far, t: so_far.bitwiseXOR(masks[t.bitwiseAND(127)]))
+    def flipped(masks: list[int]) -> Column:
+        table, last = literal_array(masks, "long"), len(masks) - 1
+        return F.aggregate(tokens, F.lit(0).cast("long"), lambda held, t: held.bitwiseXOR(table[t.bitwiseAND(last)]))
 
+    bits = [*(1 << position for position in range(63)), -(1 << 63)]
     return (
         F.xxhash64(tokens).alias("digest"),
         F.xxhash64(size, tokens).alias("second_digest"),
         size.alias("size"),
         F.transform(F.slice(tokens, 1, may_miss + 1), shortened).alias("prefix"),
-        flipped(0).alias("low"),
-        flipped(1).alias("high"),
+        flipped(bits).alias("folded"),
+        F.when(size > SHORT_LINE, flipped([0] * 64 + bits)).otherwise(0).alias("upper"),
     )
 
 
@@ -243,10 +289,14 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _keyed(postings: DataFrame, length_class: Column, lane: Column) -> DataFrame:
-    """Postings under one number for word, length class and lane, which Spark can sort by radix."""
+    """Postings under one number for word, length class and lane, which Spark can hash or sort by radix.
+
+    Size, position and, in the last bit, whether the line is settled are ``packed`` into another.
+    """
+    packed = F.expr("shiftleft(CAST(size AS long), 32) | shiftleft(CAST(position AS long), 1) | CAST(settled AS long)")
     key = F.expr("shiftleft(CAST(token AS long), 32) ^ shiftleft(length_class, 26) ^ lane").alias("key")
     classed = postings.withColumn("length_class", length_class).withColumn("lane", lane)
-    return classed.select(key, "line", "size", "position", "low", "high", "settled")
+    return classed.select(key, "line", "folded", "upper", packed.alias("packed"))
 
 
 def _lane_counts(long_lists: DataFrame, postings: DataFrame) -> DataFrame:
@@ -283,8 +333,12 @@ def _rewritten(text: Column, kept: Column) -> Column:
 
     def rewrite(lines: Column) -> Column:
         positions = F.transform(lines, lambda _, position: position)
-        removed = F.filter(F.array_except(positions, kept), lambda position: has_word(lines[position]))
-        staying = F.transform(F.array_except(positions, removed), lambda position: lines[position])
-        return F.struct(F.array_join(staying, "\n").alias("text"), removed.alias("removed"))
+
+        def without(removed: Column) -> Column:
+            staying = F.transform(F.array_except(positions, removed), lambda position: lines[position])
+            rest = F.when(F.size(removed) == 0, text).otherwise(F.array_join(staying, "\n"))
+            return F.struct(rest.alias("text"), removed.alias("removed"))
+
+        return let(F.filter(F.array_except(positions, kept), lambda position: has_word(lines[position])), without)
 
     return let(lines_of(text), rewrite)

@@ -25,7 +25,9 @@ def split_line(line: Column) -> Column:
 
     Most lines have no white space but blanks, and splitting at one character needs no pattern.
     """
-    has_other_space = reduce(operator.or_, [line.contains(character) for character in "\t\v\f\r"])
+    # Spark searches bytes faster than text.
+    encoded = line.cast("binary")
+    has_other_space = reduce(operator.or_, [F.contains(encoded, F.lit(bytes([space]))) for space in b"\t\v\f\r"])
     return F.when(has_other_space, F.split(line, SPACE)).otherwise(F.split(line, " "))
 
 

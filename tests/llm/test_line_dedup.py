@@ -4,11 +4,13 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradeloom.llm import line_dedup, queries, sql
+from gradeloom.llm.frames import MEASURED_JOINS
 from gradeloom.llm.line_dedup import dedup_lines
 from tests.llm.support import assert_clashes_survive, edited, made_up_words, table, with_clashes, words_in
-from tests.support import assert_same_rows, assert_same_table
+from tests.support import assert_same_rows, assert_same_table, plan_of
 
 
 def by_brute_force(docs, threshold):
@@ -85,3 +87,36 @@ def test_odd_rows_have_their_defined_results(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(table(spark, [])).isEmpty()
+
+
+def test_lines_match_whether_or_not_they_are_long_enough_for_a_whole_bitmap(spark):
+    chance = random.Random(2)
+    passages = [made_up_words(chance, line_dedup.SHORT_LINE + 10) for _ in range(10)]
+    cuts = [chance.choice(passages)[: line_dedup.SHORT_LINE + chance.randint(-10, 10)] for _ in range(150)]
+    docs = [(number, edited(chance, words, chance.randint(0, 8))) for number, words in enumerate(cuts)]
+    assert_same_rows(dedup_lines(table(spark, docs)), by_brute_force(docs, Fraction(4, 5)))
+
+
+def test_few_postings_are_joined_without_sorting_and_the_session_keeps_its_settings(spark, monkeypatch):
+    plans, open_pairs, before = [], line_dedup._LineJoin._open_pairs, spark.conf.getAll
+
+    def recording(*arguments):
+        pairs = open_pairs(*arguments)
+        pairs.collect()
+        plans.append(plan_of(pairs))
+        return pairs
+
+    monkeypatch.setattr(line_dedup._LineJoin, "_open_pairs", recording)
+    docs = [(1, "a b c d e"), (2, "a b c d\nf g")]
+    assert_same_rows(dedup_lines(table(spark, docs), join_passes=1), by_brute_force(docs, Fraction(4, 5)))
+    assert "ShuffledHashJoin" in plans[0]
+    assert all(spark.conf.getAll.get(key) == before.get(key) for key in MEASURED_JOINS)
+
+
+def test_each_word_has_the_rarity_level_of_its_count(spark):
+    counts = {f"word{number}": 1 << number for number in range(1, 12)}
+    lines = spark.createDataFrame([(" ".join([word] * count),) for word, count in counts.items()], "text string")
+    levels = line_dedup._rarity_levels(lines, 1 << 18)
+    cells = spark.range(1).select(*(F.xxhash64(F.lit(word)).bitwiseAND(len(levels) - 1) for word in counts)).first()
+    expected = {cell: line_dedup.LEVELS_PER_DOUBLING * doublings for doublings, cell in enumerate(cells, 1)}
+    assert {cell: level for cell, level in enumerate(levels) if level} == expected
