@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -24,8 +25,8 @@ DEFAULT_BUCKETS = 8
 FOLDERS_PER_TASK = 16
 # In a large set, a task has documents enough for a file in each of so many folders of all levels.
 FOLDERS_PER_LARGE_TASK = 64
-# With so many passes, the shuffles of one take less disk than the finished set.
-WRITE_PASSES = 4
+# A pass builds one in so many of the missing folders, so its shuffles fit into the disk that the others will take.
+MISSING_PER_BUILT = 3
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ class DocumentSet:
             counts.append(count)
             return rows
 
-        passes = [list(range(first, buckets, WRITE_PASSES)) for first in range(min(buckets, WRITE_PASSES))]
+        passes = _shrinking_passes(buckets)
         table.replace_in_passes(passes, rows_of, buckets=buckets, documents=lambda: sum(count() for count in counts))
 
     def merge(self, concerned: DataFrame, change: Callable[[DataFrame], DataFrame], output: str) -> None:
@@ -129,6 +130,15 @@ def _bucket_of(field: str) -> str:
     return f"{field}_bucket"
 
 
+def _shrinking_passes(buckets: int) -> list[list[int]]:
+    """The folders of each pass. The last, whose shuffles lie beside the whole set, builds a single one."""
+    passes, built = [], 0
+    while built < buckets:
+        passes.append(list(range(built, built + math.ceil((buckets - built) / MISSING_PER_BUILT))))
+        built += len(passes[-1])
+    return passes
+
+
 def lists_as_text(documents: DataFrame) -> DataFrame:
     lists = [name for name, kind in documents.dtypes if schemas.is_list(kind)]
     return documents.withColumns({name: record_to_json(name) for name in lists})

@@ -12,8 +12,8 @@ from gradeloom.sources.schemas import Fields, ddl
 from gradeloom.sources.versioned import VersionedTable
 
 JSON_OPTIONS = {**KEEP_NULL_FIELDS, "mode": "FAILFAST"}
-# Lines repeat their field names, so a fast level already saves nine tenths.
-GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE"}
+# Lines repeat their field names. Lower levels miss the long repeats, and higher ones are slow for little gain.
+GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FIVE"}
 
 
 def document_set(

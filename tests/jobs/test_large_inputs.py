@@ -1,5 +1,6 @@
 """What the jobs do to save disk and time on large inputs, with the bounds scaled down to the test data."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -22,7 +23,7 @@ from gradeloom.sources.schemas import WIDE_KEY
 from gradeloom.sources.versioned import VersionedTable
 from gradeloom.sources.wide_tables import BY_PROGRAM, BY_TERM, LAYOUTS, WideTable
 from tests.jobs.test_footprint import exchanges_of
-from tests.support import assert_same_rows, assert_same_table, plan_of, sql_settings
+from tests.support import assert_same_rows, assert_same_table, data_files, plan_of, sql_settings
 
 
 @pytest.fixture(autouse=True)
@@ -228,6 +229,15 @@ def test_the_standard_filters_run_on_a_set_that_was_written_in_passes(spark, awk
     assert_written_in_passes(spark, tmp_path)
 
 
+def test_passes_shrink_as_the_set_grows_and_pack_it_tightly(spark, typical, tmp_path):
+    sizes = documents.run_document_workloads(spark, typical.folder, tmp_path)
+    assert_same_table(sizes, typical.sql(documents_sql.FILTER_SIZES))
+    assert [part.slices for part in GRADES.table(spark, tmp_path).current().parts] == [[0, 1, 2], [3, 4], [5], [6], [7]]
+    stored = [path.read_bytes() for path in data_files(tmp_path / GRADES.name)]
+    packed_fast = [gzip.compress(gzip.decompress(content), compresslevel=3) for content in stored]
+    assert sum(map(len, stored)) < 0.95 * sum(map(len, packed_fast))
+
+
 @pytest.fixture
 def crowded_groups(spark, monkeypatch):
     """Groups that fill several blocks, and too few shuffle partitions however many cores there are."""
