@@ -184,6 +184,18 @@ def test_records_are_chosen_and_nested_in_one_shuffle(spark, awkward, record_shu
     assert_same_table(nested, awkward.sql(sql.STUDENT_DOCUMENTS))
 
 
+def test_the_tasks_that_nest_students_follow_the_number_of_facts(spark, awkward, last_written, monkeypatch):
+    [(facts,)] = awkward.rows("SELECT count(*) FROM grades_fact")
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(plans, "NESTED_PER_TASK", facts / (tasks - 0.5))
+    nested = nesting.nested_students(spark, awkward.folder)
+    assert_same_table(nested, awkward.sql(sql.STUDENT_DOCUMENTS))
+    documents.export_document_sets(spark, awkward.folder)
+    for rows in (nested, last_written["students"]):
+        assert re.search(rf"hashpartitioning\(student_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(rows))
+        assert exchanges_of(rows, "professor_id") == 1
+
+
 def test_votes_for_courses_are_not_shuffled_per_history(spark, awkward):
     shuffled = re.findall(r"Exchange\nInput (.*)", plan_of(models.recommend_courses(spark, awkward.folder)))
     assert shuffled and not any("academic_history_id#" in columns and "course_id#" in columns for columns in shuffled)
