@@ -13,12 +13,12 @@ before the join and no longer meet each other in it. Everything is built-in Spar
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass, fields, replace
 from fractions import Fraction
 from functools import reduce
 
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ LANE_POSTINGS = 2048
 LEVELS_PER_DOUBLING = 2
 # Words are counted in rows of 2 ** ROW_BITS cells, so that a task's counters stay in the processor's cache.
 ROW_BITS = 3
+# A table of rarity levels with more cells than this is kept out of the plan.
+CONSTANT_CELLS = 1024
 # 64 bits tell unrelated lines of up to so many words apart; longer lines get 128.
 SHORT_LINE = 72
 # What Spark's xxhash64 gives for an empty string, without a sign.
@@ -111,9 +113,8 @@ class _LineJoin:
     @classmethod
     def over(cls, texts: DataFrame, threshold: Fraction, rarity_bits: int) -> _LineJoin:
         lines = texts.select("doc", F.posexplode(lines_of(F.col("text"))).alias("line_no", "text"))
-        tokens = _tokens_by_rarity(F.col("text"), _rarity_levels(lines, 1 << rarity_bits))
         # Spark compiles a projection, but interprets all that stands inside or below a lambda function.
-        ordered = lines.where("text != ''").select("doc", "line_no", tokens.alias("tokens"))
+        ordered = _with_tokens(lines.where("text != ''"), _rarity_levels(lines, 1 << rarity_bits))
         unnamed = F.col("doc.id").isNull().alias("unnamed")
         place = F.struct(unnamed, "doc", "line_no", "size", "prefix", "folded", "upper")
         firsts = (
@@ -238,10 +239,25 @@ def _word_hashes(line: Column) -> Column:
     return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
-def _tokens_by_rarity(line: Column, levels: bytearray) -> Column:
-    """The distinct words as sorted numbers: the level in the top byte, the word's hash below it."""
-    # Splitting this long a text would make an object of every cell. Each use puts a copy into the plan.
-    table = F.from_json(F.lit(json.dumps(list(levels), separators=(",", ":"))), "array<long>")
+def _with_tokens(lines: DataFrame, levels: bytearray) -> DataFrame:
+    """Each line's place and ``tokens``. A long table of levels reaches the tasks as the result of a subquery.
+
+    Spark prints a constant, cell by cell, whenever it describes or revises a plan, and keeps the text.
+    """
+    table = None
+    if len(levels) > CONSTANT_CELLS:
+        stored = lines.sparkSession.createDataFrame(pa.table({"levels": [list(levels)]}))
+        # A lambda function may not name a subquery. Spark inlines a column that is used once, so no row carries it.
+        lines, table = lines.withColumn("levels", stored.scalar()), F.col("levels")
+    return lines.select("doc", "line_no", _tokens_by_rarity(F.col("text"), levels, table).alias("tokens"))
+
+
+def _tokens_by_rarity(line: Column, levels: bytearray, table: Column | None = None) -> Column:
+    """The distinct words as sorted numbers: the level in the top byte, the word's hash below it.
+
+    Unless a ``table`` holds the levels as an array, they enter the plan as a constant.
+    """
+    table = literal_array(levels, "long") if table is None else table
 
     def token(word: Column) -> Column:
         level = F.shiftleft(table[word.bitwiseAND(len(levels) - 1)], 56)

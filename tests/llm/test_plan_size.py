@@ -1,12 +1,31 @@
 """What the corpus operators put into a plan, which the submitting process prints and copies many times."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from gradeloom.llm import line_dedup
 from gradeloom.llm.line_dedup import _tokens_by_rarity
-from tests.support import plan_of
+from tests.support import assert_same_rows, plan_of
 
 
 def test_the_rarity_of_words_enters_the_plan_once_as_a_constant(spark):
     tokens = _tokens_by_rarity(F.col("id").cast("string"), bytearray([3, 1, 4, 1]))
     plan = plan_of(spark.range(3).select(tokens.alias("tokens")))
     assert plan.count("3,1,4,1") == 1 and "from_json" not in plan
+
+
+def test_the_rarity_of_a_large_vocabulary_enters_neither_the_plans_nor_the_rows(spark, monkeypatch):
+    plans, stage = [], line_dedup.stage
+
+    def recording(df):
+        plans.append(plan_of(df))
+        return stage(df)
+
+    monkeypatch.setattr(line_dedup, "stage", recording)
+    words = "transform(sequence(1, 50), n -> concat('w', id % 1000, '_', n))"
+    docs = spark.range(1010).selectExpr("id AS doc_id", f"concat_ws(' ', {words}, string(id)) AS text")
+    removed = line_dedup.dedup_lines(docs).select("doc_id", "removed_lines")
+    assert_same_rows(removed, [(doc_id, [0] if doc_id >= 1000 else []) for doc_id in range(1010)])
+    assert max(map(len, plans)) < 50_000
+    assert not any(re.search(r"\blevels#", plan.partition("===== Subqueries")[0]) for plan in plans)
